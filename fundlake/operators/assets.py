@@ -141,7 +141,7 @@ def summary(assets: DataFrame, listed: Roster, month: date) -> DataFrame:
     held = held.where(F.col("month") == month).withColumnRenamed("administrator", "label")
     places = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values()))).cast("map<string, int>")
     lines = system.select("site_id", F.col("total").alias("system_change"), F.explode(places).alias("label", "position"))
-    lines = lines.join(held, ["site_id", "label"], "left")
+    lines = lines.join(held, ["site_id", "label"], "left").fillna(0.0, ["total"])
     sums = lines.groupBy("site_id").agg(
         *[_sum_or_zero(column).alias(column) for column in amounts], F.max("system_change").alias("change_pct")
     )
