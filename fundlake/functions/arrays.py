@@ -1,5 +1,7 @@
 """Array expressions that Spark has no single function for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ def total(numbers: Column, data_type: str = "double") -> Column:
     return F.aggregate(F.array_compact(numbers), F.lit(0).cast(data_type), lambda sum_, item: sum_ + item)
 
 
-def first_where(items: Column, condition) -> Column:
+def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     """The first element that meets ``condition``, or null."""
     return F.get(F.filter(items, condition), 0)
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, for a new column that is filtered on afterwards.
+
+    Catalyst pushes a filter below a projection by copying the expression into each place where the
+    filter uses it. It cannot do so with a generator, which this is.
+    """
+    return F.explode(F.array(costly))

@@ -5,7 +5,6 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from html.entities import html5
-from itertools import dropwhile, takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,25 +54,30 @@ def cell_text(pieces: Iterable[str]) -> str | None:
     return " ".join(html.unescape("".join(pieces)).split()) or None
 
 
-def _first_heading(page: str) -> str | None:
-    from_heading = dropwhile(lambda tag: tag[0] != "h3", tags(page))
-    inside = takewhile(lambda tag: tag[0] != "/h3", from_heading)
-    pieces = [html.unescape(text).strip() for _, _, text in inside]
-    return " ".join(filter(None, pieces)) if pieces else None
+def _find_tag(page: str, name: str, start: int = 0) -> re.Match | None:
+    return next((tag for tag in _MARKUP.finditer(page, start) if tag[1] and tag[1].lower() == name), None)
 
 
-def _lower_ascii(title: str) -> str:
-    return unicodedata.normalize("NFKD", html.unescape(title).strip()).encode("ascii", "ignore").decode().lower()
+def _first_heading(page: str) -> dict | None:
+    if not (opening := _find_tag(page, "h3")):
+        return None
+    closing = _find_tag(page, "/h3", opening.end())
+    pieces = [html.unescape(text).strip() for _, _, text in tags(page[opening.start() : closing and closing.start()])]
+    title = " ".join(filter(None, pieces))
+    decomposed = unicodedata.normalize("NFKD", html.unescape(title).strip())
+    return {"title": title, "plain": decomposed.encode("ascii", "ignore").decode().lower()}
 
 
-def page_title(page: Column) -> Column:
-    """The text of a page's first ``h3``, or null without one."""
-    return arrow_map(_first_heading, "string", page)
+def page_heading(page: Column) -> Column:
+    """The text of a page's first ``h3`` as ``title``, and in lower-case ASCII as ``plain``; null without one.
+
+    Some sites encode a title's entities twice, so ``plain`` has them decoded once more.
+    """
+    return arrow_map(_first_heading, "struct<title: string, plain: string>", page)
 
 
-def slug(title: Column) -> Column:
-    """A title as a safe file name of ASCII letters, digits, ``_`` and ``-``; null if nothing is left."""
-    words = F.regexp_replace(arrow_map(_lower_ascii, "string", title), r"[^\w\s\x1c-\x1f-]", "")
-    joined = F.regexp_replace(words, r"[\s\x1c-\x1f_]+", "_")
-    without_outer_underscores = F.lit("[^_](?:.*[^_])?")
-    return F.get(F.regexp_extract_all(F.substring(joined, 1, MAX_SLUG_LENGTH), without_outer_underscores, 0), 0)
+def slug(plain: Column) -> Column:
+    """A plain title as a safe file name of letters, digits, ``_`` and ``-``; null if nothing is left."""
+    words = F.regexp_replace(plain, r"[^\w\s\x1c-\x1f-]", "")
+    shortened = F.substring(F.regexp_replace(words, r"[\s\x1c-\x1f_]+", "_"), 1, MAX_SLUG_LENGTH)
+    return F.nullif(F.btrim(shortened, F.lit("_")), F.lit(""))

@@ -87,6 +87,11 @@ def sheet_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
+def sheet_month(text: Column) -> Column:
+    """The first day of the month of a :func:`sheet_date`."""
+    return F.trunc(sheet_date(text), "month")
+
+
 def compact_date(text: Column) -> Column:
     """Read ``YYYYMMDD``; anything but a real day gives null."""
     dashed = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")

@@ -1,0 +1,156 @@
+"""Take the cell records out of binary ``.xls`` workbooks held in a column.
+
+The layouts are those of the public specifications [MS-CFB] and [MS-XLS]. Only values are read:
+nothing is known here of fonts, formulas or charts.
+"""
+
+import struct
+from collections.abc import Iterator
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fundlake.functions.arrow import arrow_map
+
+CELLS = """array<struct<
+    sheet: string, row_no: int, col_no: int, label: string, number: double, format: string, from_1904: boolean
+>>"""
+
+# From [MS-XLS]: record types, the last day number of either calendar, the version mark and the
+# built-in date formats.
+_FORMULA, _EOF, _DATE_1904, _PASSWORD, _CONTINUE, _SHEET = 0x06, 0x0A, 0x22, 0x2F, 0x3C, 0x85
+_SHORT_NUMBERS, _STYLE, _SHARED_STRINGS, _SHARED_LABEL = 0xBD, 0xE0, 0xFC, 0xFD
+_NUMBER, _LABEL, _FORMULA_TEXT, _SHORT_NUMBER, _FORMAT = 0x203, 0x204, 0x207, 0x27E, 0x41E
+_LAST_DAY = 2_957_003
+_VERSION = b"\x00\x06"
+_DATE_FORMATS = dict.fromkeys([14, 15, 16, 17, 22], "yyyy-mm-dd")
+
+_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
+_LAST_SECTOR = 0xFFFFFFFA
+
+
+def _chain(data: bytes, size: int, links: bytes, sector: int) -> bytes:
+    """The sectors of ``data`` from ``sector`` on, as the allocation table ``links`` chains them."""
+    parts = {}
+    while sector <= _LAST_SECTOR and sector not in parts:
+        parts[sector] = data[sector * size : (sector + 1) * size]
+        (sector,) = struct.unpack_from("<I", links, 4 * sector)
+    return b"".join(parts.values())
+
+
+def _workbook_stream(file: bytes) -> bytes:
+    shift, directory, small_limit, small_links, more, more_count = struct.unpack_from("<H16xI4xII4xII", file, 30)
+    if not file.startswith(_SIGNATURE) or shift not in (9, 12) or more_count > len(file) >> shift:
+        raise ValueError("not a compound file")
+    size, places = 1 << shift, file[76:512]
+    data = file[size:]
+    for _ in range(more_count):
+        places += data[more * size : (more + 1) * size - 4]
+        (more,) = struct.unpack_from("<I", data, (more + 1) * size - 4)
+    links = b"".join(data[at * size : (at + 1) * size] for (at,) in struct.iter_unpack("<I", places))
+    entries = list(struct.iter_unpack("<64s52xII4x", _chain(data, size, links, directory)))
+    start, length = {name.decode("utf-16-le", "replace").partition("\0")[0]: rest for name, *rest in entries}["Workbook"]
+    if length >= small_limit:
+        return _chain(data, size, links, start)[:length]
+    return _chain(_chain(data, size, links, entries[0][1]), 64, _chain(data, size, links, small_links), start)[:length]
+
+
+def _records(stream: bytes, at: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The records from ``at`` to the next end marker, each as its type and its body with any continuations."""
+    kind, parts = None, []
+    while kind != _EOF:
+        following, length = struct.unpack_from("<HH", stream, at)
+        if following != _CONTINUE:
+            yield kind, parts
+            kind, parts = following, []
+        parts.append(stream[at + 4 : at + 4 + length])
+        at += 4 + length
+
+
+def _strings(parts: list[bytes], at: int) -> Iterator[str]:
+    """The strings from ``at`` on. One that runs into a continuation states its character width again."""
+    data, ends = b"".join(parts), iter(accumulate(map(len, parts)))
+    end = 0
+    while at < len(data):
+        count, flags = struct.unpack_from("<HB", data, at)
+        runs, phonetic = struct.unpack_from(layout := f"<{flags >> 2 & 2}s{flags & 4}s", data, at + 3)
+        at, units = at + 3 + struct.calcsize(layout), b""
+        while count:
+            while end <= at:
+                if end == at:
+                    flags, at = data[at], at + 1
+                end = next(ends)
+            taken = min(count, (end - at + (flags & 1)) >> (flags & 1))
+            piece = data[at : at + (taken << (flags & 1))]
+            units += piece if flags & 1 else piece.decode("latin-1").encode("utf-16-le")
+            at, count = at + len(piece), count - taken
+        at += 4 * int.from_bytes(runs, "little") + int.from_bytes(phonetic, "little")
+        yield units.decode("utf-16-le", "replace")
+
+
+def _short_number(bits: int) -> float:
+    number = bits >> 2 if bits & 2 else struct.unpack("<d", struct.pack("<4xi", bits & ~3))[0]
+    return number / 100 if bits & 1 else float(number)
+
+
+def _sheet_values(stream: bytes, start: int, shared: list[str]) -> Iterator[tuple[int, int, int, str | float]]:
+    """A sheet's cells as row, column, style and value; a formula gives its last result."""
+    place = ()
+    for kind, parts in _records(stream, start):
+        if kind in (_FORMULA, _NUMBER, _LABEL, _SHARED_LABEL, _SHORT_NUMBER, _SHORT_NUMBERS):
+            place = struct.unpack_from("<HHH", body := parts[0])
+        if kind == _NUMBER or kind == _FORMULA and body[12:14] != b"\xff\xff":
+            yield *place, *struct.unpack_from("<d", body, 6)
+        elif kind == _SHARED_LABEL:
+            yield *place, shared[int.from_bytes(body[6:10], "little")]
+        elif kind in (_LABEL, _FORMULA_TEXT):
+            yield *place, next(_strings(parts, 6 if kind == _LABEL else 0))
+        elif kind in (_SHORT_NUMBER, _SHORT_NUMBERS):
+            for step, (style, bits) in enumerate(struct.iter_unpack("<Hi", body[4 : 4 + (len(body) - 4) // 6 * 6])):
+                yield place[0], place[1] + step, style, _short_number(bits)
+
+
+def _workbook_cells(file: bytes) -> list[tuple] | None:
+    sheets, shared, styles, formats, from_1904 = {}, [], [], dict(_DATE_FORMATS), False
+    try:
+        stream = _workbook_stream(file)
+        for kind, parts in _records(stream, 0):
+            if kind == _PASSWORD or stream[4:6] != _VERSION:
+                return None
+            if kind == _SHEET:
+                name = parts[0][8:].decode("utf-16-le" if parts[0][7] & 1 else "latin-1")
+                sheets[name] = int.from_bytes(parts[0][:4], "little")
+            elif kind == _SHARED_STRINGS:
+                shared = list(_strings(parts, 8))
+            elif kind == _STYLE:
+                styles.append(int.from_bytes(parts[0][2:4], "little"))
+            elif kind == _FORMAT:
+                formats[int.from_bytes(parts[0][:2], "little")] = next(_strings(parts, 2), None)
+            elif kind == _DATE_1904:
+                from_1904 = any(parts[0])
+        return [
+            (name, row, column, value, None, None, from_1904)
+            if isinstance(value, str)
+            else (name, row, column, None, value, formats.get(styles[style]), from_1904)
+            for name, start in sheets.items()
+            for row, column, style, value in _sheet_values(stream, start, shared)
+        ]
+    except (struct.error, LookupError, RuntimeError, ValueError):
+        return None
+
+
+def workbook_cells(content: Column) -> Column:
+    """The filled cells of all sheets; null for anything but a whole, unencrypted workbook of 1997 or later."""
+    return arrow_map(_workbook_cells, CELLS, content)
+
+
+def cell_text(cell: Column) -> Column:
+    """One of :func:`workbook_cells` as text: its label, a plain number, or ``yyyy-MM-dd`` if formatted as a date."""
+    number = cell["number"]
+    pattern = F.regexp_replace(cell["format"], r'"[^"]*"|\[[^\]]*\]|[\\_*].', "")
+    is_date = pattern.rlike("(?i)[dy]") & number.between(0, _LAST_DAY)
+    day_zero = F.when(cell["from_1904"], date(1904, 1, 1)).otherwise(date(1899, 12, 30))
+    day = F.when(is_date, F.date_add(day_zero, number.cast("int")))
+    return F.coalesce(cell["label"], day.cast("string"), F.regexp_replace(number.cast("string"), r"\.0\z", ""))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.functions.arrays import computed_once
 from fundlake.functions.numbers import plain_number
-from fundlake.functions.periods import sheet_date
+from fundlake.functions.periods import sheet_month
 from fundlake.functions.text import numbered, trimmed
 from fundlake.vocabulary import FUNDS
 
@@ -44,8 +45,8 @@ def column_names(cells: DataFrame) -> DataFrame:
 def _body_rows(cells: DataFrame) -> DataFrame:
     """The first cell of each row below the header, with its ``month`` if it is a date."""
     first_cells = cells.where(F.col("col_no") == 0).join(_header_rows(cells), SHEET)
-    month = F.trunc(sheet_date(F.col("text")), "month")
-    return first_cells.where(F.col("row_no") > F.col("header_row")).select(*SHEET, "row_no", "text", month.alias("month"))
+    below = first_cells.where(F.col("row_no") > F.col("header_row"))
+    return below.select(*SHEET, "row_no", "text", computed_once(sheet_month(F.col("text"))).alias("month"))
 
 
 def _month_rows(cells: DataFrame) -> DataFrame:

@@ -31,18 +31,17 @@ def value_cells(
     Adds its ``row_no`` and ``col_no`` in the grid, its ``line_no`` in the body, the row's ``label``,
     the column's ``first_header`` and ``second_header``, the cell's ``text`` and its ``value``.
     """
-    col_no = F.col("col_no")
     rows = pages.select("*", "grid.header", F.posexplode("grid.body").alias("line_no", "row"))
     if skip_empty_rows:
         rows = rows.where(grids.has_text(F.col("row")))
-    cells = rows.select("*", F.get("row", 0).alias("label"), F.posexplode("row").alias("col_no", "text"))
-    described = {
-        "row_no": F.col("line_no") + F.array_size("header"),
-        "first_header": F.get(F.get("header", 0), col_no),
-        "second_header": F.get(F.get("header", 1), col_no),
-        "value": read_number(F.col("text")),
-    }
-    return cells.where(col_no > 0).withColumns(described).drop("grid", "header", "row")
+    rows = rows.withColumns({"row_no": F.col("line_no") + F.array_size("header"), "label": F.get("row", 0)})
+    columns = F.arrays_zip(
+        F.get("header", 0).alias("first_header"),
+        F.coalesce(F.get("header", 1), F.array()).alias("second_header"),
+        F.col("row").alias("text"),
+    )
+    cells = rows.select("*", F.posexplode(columns).alias("col_no", "cell")).where(F.col("col_no") > 0)
+    return cells.select("*", "cell.*", read_number(F.col("cell.text")).alias("value")).drop("grid", "header", "row", "cell")
 
 
 def with_number_totals(pages: DataFrame) -> DataFrame:
@@ -58,6 +57,7 @@ def with_number_totals(pages: DataFrame) -> DataFrame:
 def rejected_shapes(pages: DataFrame) -> DataFrame:
     """The texts of value cells that are no numbers, counted per dataset and shape (digit runs as ``9``)."""
     rejects = value_cells(pages).where(F.col("text").isNotNull() & F.col("value").isNull())
+    rejects = rejects.select("dataset", "fetch_id", "row_no", "col_no", "text").distinct()
     return rejects.groupBy("dataset", F.regexp_replace("text", "[0-9]+", "9").alias("shape")).agg(
         F.count("*").alias("cells"), F.count_distinct("fetch_id").alias("pages"), F.min("text").alias("example")
     )

@@ -126,13 +126,13 @@ def served_archives(downloads: DataFrame) -> DataFrame:
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
-    """One row per entry of each distinct download, or one of kind ``corrupt`` if it cannot be read.
+    """One row per entry of each archive, or one of kind ``corrupt`` if it cannot be read.
 
     Adds ``member_no``, ``member``, ``kind`` and ``is_last``; for files also ``bytes``, ``sha256`` and
     their own ``content`` in place of the archive's.
     """
     entry = F.col("entry")
-    unpacked = archives.dropDuplicates(["download_id"]).withColumn("entries", zip_entries(F.col("content")))
+    unpacked = archives.withColumn("entries", zip_entries(F.col("content")))
     unpacked = unpacked.where(~F.array_size("entries").eqNullSafe(0))
     entries = unpacked.select("*", F.posexplode_outer("entries").alias("position", "entry"))
     kind = F.when(entry.isNull(), "corrupt").otherwise(member_kind(entry["member"]))

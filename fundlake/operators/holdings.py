@@ -1,14 +1,15 @@
 """Portfolios in the current panel: weights, their movement over time, and likeness between agents.
 
-A portfolio is one agent's column of one table in one period. Its totals are aggregated and joined
-back instead of being taken from a window, so a portfolio of any size can be spread over tasks.
+A portfolio is one agent's column of one table in one period. The analyses here take the rows of
+:func:`weights` and are run through :func:`analyse_holdings`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.periods import period_at, period_number
-from fundlake.operators.panel import TABLE_PERIOD
+from fundlake.operators.groups import Analysis, Attach
+from fundlake.operators.panel import TABLE, TABLE_PERIOD, analyse_current, current_lines
 from fundlake.vocabulary import AMOUNT, FUNDS, SHARE, TOTAL, TOTAL_LINE
 
 PORTFOLIO = [*TABLE_PERIOD, "agent"]
@@ -21,113 +22,110 @@ _MIN_WEIGHT = 1e-12
 _AGENTS_PER_BLOCK = 64
 
 
-def _parts(panel: DataFrame, metric: str) -> DataFrame:
-    """The lines of one metric that have a label and a value and are not totals."""
-    is_part = (F.col("agent") != TOTAL) & (F.col("instrument") != TOTAL_LINE)
-    return panel.where((F.col("metric") == metric) & is_part & F.col("value").isNotNull())
+def _is_part(metric: str) -> Column:
+    """Whether a line gives this metric for one labelled instrument of one agent, and not a total."""
+    return (F.col("metric") == metric) & (F.col("agent") != TOTAL) & (F.col("instrument") != TOTAL_LINE)
 
 
-def _portfolios(amounts: DataFrame) -> DataFrame:
-    """Each portfolio that has weights, with its ``assets`` and its ``fund``."""
-    fund = F.when(F.col("agent").isin(*FUNDS), F.col("agent")).otherwise(F.min("fund"))
-    totals = amounts.groupBy(*PORTFOLIO).agg(F.sum("value").alias("assets"), fund.alias("fund"))
-    return totals.where(F.col("assets") >= _MIN_ASSETS)
+def _weigh(lines: DataFrame, attach: Attach) -> DataFrame:
+    holdings = lines.where(F.col("value").isNotNull()).groupBy(*PORTFOLIO, "instrument")
+    holdings = holdings.agg(F.sum("value").alias("amount"), F.min("fund").alias("fund"))
+    holdings = attach(holdings, PORTFOLIO, assets=F.sum("amount"), least_fund=F.min("fund"))
+    fund = F.when(F.col("agent").isin(*FUNDS), F.col("agent")).otherwise(F.col("least_fund"))
+    return holdings.where(F.col("assets") >= _MIN_ASSETS).select(
+        *PORTFOLIO, "instrument", fund.alias("fund"), "amount", F.try_divide("amount", "assets").alias("weight")
+    )
 
 
-def weights(panel: DataFrame) -> DataFrame:
-    """Each holding's ``amount`` and its ``weight`` in its portfolio; repeated labels add up."""
-    amounts = _parts(panel, AMOUNT)
-    holdings = amounts.groupBy(*PORTFOLIO, "instrument").agg(F.sum("value").alias("amount"))
-    return holdings.join(_portfolios(amounts), PORTFOLIO).select(
-        *PORTFOLIO, "instrument", "fund", "amount", F.try_divide("amount", "assets").alias("weight")
-    )
+def analyse_holdings(deliveries: DataFrame, analysis: Analysis) -> DataFrame:
+    """Run an analysis that stays within tables on the :func:`weights`, in the shuffle that makes them."""
+    return analyse_current(deliveries, lambda lines, attach: analysis(_weigh(lines, attach), attach), _is_part(AMOUNT))
 
 
-def _against_earlier(panel: DataFrame, months: int) -> DataFrame:
-    """Each portfolio's ``weight`` and ``previous_weight``, ``months`` earlier, in what it held at either time.
+def weights(deliveries: DataFrame) -> DataFrame:
+    """Each current holding's ``amount`` and ``weight``, with its portfolio's ``fund``; repeated labels add up."""
+    return analyse_current(deliveries, _weigh, _is_part(AMOUNT))
 
-    A weight is null where the instrument was not held; ``comparable`` says whether there was an
-    earlier portfolio at all. Every line is sent to its own period and to the later one, which pairs
-    the two in one aggregate instead of an outer self-join.
-    """
-    amounts = _parts(panel, AMOUNT)
-    month = period_number(F.col("period"))
-    history = Window.partitionBy("site_id", "stem", "agent").orderBy(month)
-    portfolios = _portfolios(amounts).select(
-        *PORTFOLIO,
-        "assets",
-        (F.count("*").over(history.rangeBetween(-months, -months)) > 0).alias("comparable"),
-        F.when(F.count("*").over(history.rangeBetween(months, months)) > 0, period_at(month + months)).alias("later"),
-    )
-    sent = amounts.join(portfolios, PORTFOLIO).select(
-        "site_id", "stem", "agent", "instrument", "value", "assets", "comparable",
-        F.posexplode(F.array("period", "later")).alias("shift", "period"),
-    )
-    is_own = F.col("shift") == 0
 
-    def weight(condition):
-        return F.sum(F.when(condition, F.col("value"))) / F.max(F.when(condition, F.col("assets")))
+def _beside_earlier(holdings: DataFrame, months: int) -> DataFrame:
+    """Each ``weight`` beside the ``previous_weight`` of ``months`` earlier, null where it was not held.
 
-    return sent.where(F.col("period").isNotNull()).groupBy(*PORTFOLIO, "instrument").agg(
-        weight(is_own).alias("weight"),
-        weight(~is_own).alias("previous_weight"),
-        F.bool_or(~is_own | F.col("comparable")).alias("comparable"),
+    Every holding is sent to its own period and to the later one, which pairs the two in one aggregate
+    instead of an outer self-join.
+    """
+    later = period_at(period_number(F.col("period")) + months)
+    is_own, weight = F.col("shift") == 0, F.col("weight")
+    holder = [*TABLE, "agent", "instrument"]
+    sent = holdings.select(*holder, weight, F.posexplode(F.array("period", later)).alias("shift", "period"))
+    return sent.groupBy(*PORTFOLIO, "instrument").agg(
+        F.max(F.when(is_own, weight)).alias("weight"), F.max(F.when(~is_own, weight)).alias("previous_weight")
     )
 
 
-def allocation_changes(panel: DataFrame, months: int) -> DataFrame:
+def allocation_changes(holdings: DataFrame, attach: Attach, months: int) -> DataFrame:
     """How each weight moved over ``months`` calendar months, and whether the position was entered or left."""
     now, before = F.col("weight"), F.col("previous_weight")
     state = F.when(before.isNull(), "entered").when(now.isNull(), "left").otherwise("held")
-    pairs = _against_earlier(panel, months).where("comparable").withColumn("state", state)
+    pairs = attach(_beside_earlier(holdings, months), PORTFOLIO, held_now=F.count(now), held_before=F.count(before))
+    pairs = pairs.where((F.col("held_now") > 0) & (F.col("held_before") > 0)).withColumn("state", state)
     return pairs.fillna(0.0, ["weight", "previous_weight"]).select(
         *PORTFOLIO, "instrument", now, before, (100 * (now - before)).alias("change_pp"), "state"
     )
 
 
-def turnover(panel: DataFrame) -> DataFrame:
+def turnover(holdings: DataFrame) -> DataFrame:
     """Each portfolio's number of holdings, its effective number, and the share reallocated since last month."""
-    now = F.col("weight")
-    moved = F.abs(F.coalesce(now, F.lit(0.0)) - F.coalesce("previous_weight", F.lit(0.0)))
-    return _against_earlier(panel, 1).groupBy(*PORTFOLIO).agg(
+    now, before = F.col("weight"), F.col("previous_weight")
+    moved = F.abs(F.coalesce(now, F.lit(0.0)) - F.coalesce(before, F.lit(0.0)))
+    portfolios = _beside_earlier(holdings, 1).groupBy(*PORTFOLIO).agg(
         F.count(now).alias("instruments"),
         F.try_divide(F.lit(1.0), F.sum(now * now)).alias("effective_instruments"),
-        (F.sum(F.when(F.col("comparable"), moved)) / 2).alias("turnover"),
+        F.when(F.count(before) > 0, F.sum(moved) / 2).alias("turnover"),
     )
+    return portfolios.where(F.col("instruments") > 0)
 
 
 def largest_instruments(holdings: DataFrame, count: int) -> DataFrame:
     """The ``count`` largest instruments of each table and period, and the agent that holds most of each."""
-    own = F.round("amount", 6)
-    instruments = holdings.groupBy(*TABLE_PERIOD, "instrument").agg(
+    own = F.col("own")
+    instruments = holdings.withColumn("own", F.round("amount", 6)).groupBy(*TABLE_PERIOD, "instrument").agg(
         F.round(F.sum("amount"), 6).alias("amount"),
         F.count_if(own > 0).alias("holders"),
         F.min(F.struct(-own, "agent"))["agent"].alias("top_agent"),
     )
-    position = F.row_number().over(Window.partitionBy(*TABLE_PERIOD).orderBy(F.desc("amount"), "instrument"))
-    ranked = instruments.select(*TABLE_PERIOD, position.alias("position"), "instrument", "amount", "holders", "top_agent")
-    return ranked.where(F.col("position") <= count)
+    largest_first = Window.partitionBy(*TABLE_PERIOD).orderBy(F.desc("amount"), "instrument")
+    ranked = instruments.withColumn("position", F.row_number().over(largest_first)).where(F.col("position") <= count)
+    return ranked.select(*TABLE_PERIOD, "position", "instrument", "amount", "holders", "top_agent")
 
 
-def overlap(panel: DataFrame) -> DataFrame:
+def positions(holdings: DataFrame, attach: Attach) -> DataFrame:
+    """Each portfolio's positive weights by ``label``, plus one row with an empty label that all portfolios have.
+
+    ``blocks`` is the number of parts into which the pairs of the table and period should be divided.
+    """
+    is_first = F.col("instrument") == F.col("first_instrument")
+    holdings = attach(holdings, PORTFOLIO, first_instrument=F.min("instrument"))
+    holdings = attach(holdings, TABLE_PERIOD, agents=F.count_if(is_first))
+    labels = F.array(F.when(is_first, ""), F.when(F.col("weight") > _MIN_WEIGHT, F.concat(F.lit("="), "instrument")))
+    labelled = holdings.withColumn("label", F.explode(labels)).where(F.col("label").isNotNull())
+    return labelled.select(
+        *PORTFOLIO,
+        "label",
+        F.when(F.col("label") != "", F.col("weight")).alias("weight"),
+        F.ceil(F.col("agents") / _AGENTS_PER_BLOCK).alias("blocks"),
+    )
+
+
+def overlap(held: DataFrame) -> DataFrame:
     """For each two agents of a table and period, the instruments both hold and the weight they have in common.
 
-    Holdings meet only on equal instruments. Each portfolio also gets one holding without a label,
-    which keeps the pairs that share nothing. A table with many agents is split into blocks of first
-    agents, so that no task works through all of its pairs.
+    The stored :func:`positions` meet only on equal labels, and the empty label keeps the pairs that
+    share nothing. Pairs are divided into blocks by their first agent, so that no task works through
+    all those of a table with many agents.
     """
-    amounts = _parts(panel, AMOUNT)
-    portfolios = _portfolios(amounts)
-    positions = weights(panel).where(F.col("weight") > _MIN_WEIGHT).select(*PORTFOLIO, "instrument", "weight")
-    blocks = portfolios.groupBy(*TABLE_PERIOD).agg(F.ceil(F.count("*") / _AGENTS_PER_BLOCK).alias("blocks"))
-    entries = positions.unionByName(portfolios.select(*PORTFOLIO), allowMissingColumns=True).join(blocks, TABLE_PERIOD)
-
-    def side(name: str, block) -> DataFrame:
-        label = F.coalesce(F.concat(F.lit("="), "instrument"), F.lit(""))
-        return entries.select(
-            *TABLE_PERIOD, label.alias("label"), block.alias("block"),
-            F.col("agent").alias(f"agent_{name}"), F.col("weight").alias(f"weight_{name}"),
-        )
+
+    def side(name: str, block: Column) -> DataFrame:
+        return held.withColumn("block", block).withColumnsRenamed({"agent": f"agent_{name}", "weight": f"weight_{name}"})
 
     first = side("x", F.pmod(F.xxhash64("agent"), "blocks"))
     second = side("y", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -138,8 +136,10 @@ def overlap(panel: DataFrame) -> DataFrame:
     )
 
 
-def share_quantiles(panel: DataFrame) -> DataFrame:
-    """The 5th, 50th and 95th percentile of each instrument's published share, to 0.1 % in rank."""
+def share_quantiles(deliveries: DataFrame) -> DataFrame:
+    """The 5th, 50th and 95th percentile of each instrument's current published share, to 0.1 % in rank."""
     quantiles = F.percentile_approx("value", [0.05, 0.5, 0.95], accuracy=1000)
-    shares = _parts(panel, SHARE).groupBy("instrument")
-    return shares.agg(F.count("*").alias("n"), *[quantiles[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])])
+    shares = current_lines(deliveries, _is_part(SHARE)).where(F.col("value").isNotNull())
+    return shares.groupBy("instrument").agg(
+        F.count("*").alias("n"), quantiles[0].alias("p05"), quantiles[1].alias("p50"), quantiles[2].alias("p95")
+    )

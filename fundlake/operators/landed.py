@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import csv_text
-from fundlake.functions.arrays import after
+from fundlake.functions.arrays import after, computed_once
 from fundlake.functions.charsets import is_utf8, strict_utf8
 from fundlake.functions.numbers import plain_number
 from fundlake.functions.periods import PERIOD
@@ -48,8 +48,7 @@ def wide_tables(files: DataFrame) -> DataFrame:
     """
     versions = table_files(files).select(*ITEM, "modified_at", "path", "content")
     newest = last_per_key(versions, ITEM, ["modified_at", "path"])
-    # A generator keeps the filter below from being pushed under the split and repeating it.
-    split = newest.select(*ITEM, F.explode(F.array(_records())).alias("records"))
+    split = newest.select(*ITEM, computed_once(_records()).alias("records"))
     has_figures = (F.array_size("records") > _HEADER_RECORDS) & (F.array_size(csv_text.raw_fields(F.get("records", 0))) > 1)
     return split.where(has_figures).select(
         *ITEM,

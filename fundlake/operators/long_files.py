@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions import csv_text
-from fundlake.functions.arrays import after
+from fundlake.functions.arrays import after, computed_once
 from fundlake.functions.numbers import plain_number
 from fundlake.functions.periods import is_period
 from fundlake.functions.text import metric_name, trimmed
@@ -45,8 +45,7 @@ def _checked_records(files: DataFrame) -> DataFrame:
     files = files.withColumns({"positions": positions, "width": F.array_size("header")})
     has_period = F.col("positions.period") >= 0
     rows = files.select("*", F.posexplode_outer(F.when(has_period, after(F.col("records"), 1))).alias("place", "record"))
-    # A generator keeps filters on the reason from being pushed under the split and repeating it.
-    rows = rows.withColumn("fields", F.explode(F.array(csv_text.raw_fields(F.col("record")))))
+    rows = rows.withColumn("fields", computed_once(csv_text.raw_fields(F.col("record"))))
     reason = (
         F.when(F.col("width").isNull(), "no_header")
         .when(~has_period, "no_period_column")

@@ -6,8 +6,9 @@ can read. The functions below it turn the tables found into rows.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
@@ -18,7 +19,7 @@ from fundlake.functions.text import contains_all, metric_name, number_repeats
 from fundlake.operators import links
 from fundlake.operators.cells import value_cells
 from fundlake.operators.pages import linked_pages, with_grid
-from fundlake.operators.reshape import flat_heading, split_heading
+from fundlake.operators.reshape import flat_heading, split_heading, wide_column
 
 MONTH = ["site_id", "period"]
 
@@ -31,7 +32,9 @@ _ROW_LABELS = {fund: f"Fondo {fund}" for fund in v.FUNDS} | {v.TOTAL: "Total de
 
 # The spreadsheet-style page has an amount and a share column for each of these, in this order.
 _POSITIONAL_FUNDS = [*v.FUNDS, v.TOTAL]
+
 _PERIOD_HEADING = "PERIODO"
+_MAX_COLUMNS = 16_000
 
 
 @dataclass(frozen=True)
@@ -161,7 +164,7 @@ def panel_by_administrator(pages: DataFrame) -> DataFrame:
 
 def wide_by_position(pages: DataFrame) -> DataFrame:
     """The non-empty rows of spreadsheet-style pages with an amount and a share column per fund."""
-    names = [f"fondo_{fund}_{metric}".lower() for fund in v.FUNDS for metric in v.METRICS]
+    names = [wide_column(f"fondo_{fund}", metric) for fund in v.FUNDS for metric in v.METRICS]
     rows = pages.select(*MONTH, F.posexplode(F.filter("grid.body", grids.has_text)).alias("line_no", "row"))
     return rows.select(
         *MONTH,
@@ -195,24 +198,28 @@ def csv_with_period() -> Column:
     return csv_text.document_of(F.concat(F.array(header), body))
 
 
+def _free_name(heading: str, taken: list[str]) -> str:
+    used = {name.lower() for name in taken}
+    candidates = chain([heading], (f"{heading} ({number})" for number in count(2)))
+    return next(name for name in candidates if name.lower() not in used)
+
+
 def aligned_by_heading(panel: DataFrame) -> DataFrame:
     """All months of :func:`panel_by_heading` in one wide table, empty where a month lacks a column.
 
-    The headings become column names, so they are collected; ``spark.sql.pivotMaxValues`` bounds
-    them. A heading that is missing, or that could be confused with another column, gets its
-    position or a counter appended.
+    The headings become column names in order of appearance, so they are collected, and more than a
+    spreadsheet can show raise ``ValueError``. Names that Spark could not tell apart get a counter.
     """
-    line = [*MONTH, "line_no", "instrument"]
-    heading, col_no = F.col("heading"), F.col("col_no")
-    first_columns = panel.groupBy(*MONTH, "heading").agg(F.min("col_no").alias("first_col_no"))
-    name = F.when(col_no == F.col("first_col_no"), heading).otherwise(F.concat_ws(" ", heading, F.format_string("(column %d)", col_no)))
-    # Hexadecimal names cannot clash with each other or the line's columns, whatever their case or punctuation.
-    coded = panel.join(first_columns, [*MONTH, "heading"], "left").withColumn("code", F.hex(name))
-    wide = coded.groupBy(*line).pivot("code").agg(F.max("value"))
-    names = list(line)
-    for code in wide.columns[len(line) :]:
-        candidate = bytes.fromhex(code).decode()
-        while candidate.lower() in map(str.lower, names):
-            candidate += f" ({len(names)})"
-        names.append(candidate)
-    return wide.toDF(*names)
+    line, column = [*MONTH, "line_no", "instrument"], ["heading", "occurrence"]
+    cells = panel.withColumn("heading", F.coalesce("heading", F.format_string("(column %d)", "col_no")))
+    in_line = Window.partitionBy(*line, "heading").orderBy("col_no")
+    cells = cells.repartition(*line).withColumn("occurrence", F.row_number().over(in_line))
+    first_seen = cells.groupBy(*column).agg(F.min(F.struct("period", "col_no")).alias("place"))
+    headings = first_seen.orderBy("place", *column).take(_MAX_COLUMNS + 1)
+    if len(headings) > _MAX_COLUMNS:
+        raise ValueError(f"the months have more than {_MAX_COLUMNS} different columns; use the long table")
+    figures = {}
+    for heading, occurrence, _ in headings:
+        in_column = (F.col("heading") == heading) & (F.col("occurrence") == occurrence)
+        figures[_free_name(heading, [*line, *figures])] = F.max(F.when(in_column, F.col("value")))
+    return cells.groupBy(*line).agg(*figures.values()).toDF(*line, *figures) if figures else cells.select(*line)

@@ -46,9 +46,14 @@ def with_html(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("html", charsets.page_text(F.col("content"))).drop("content")
 
 
+def _named(pages: DataFrame) -> DataFrame:
+    names = {"title": F.col("heading.title"), "slug": markup.slug(F.col("heading.plain"))}
+    return pages.withColumns(names).drop("heading")
+
+
 def with_slug(pages: DataFrame) -> DataFrame:
     """The pages with their ``title`` and the file name made from it, ``slug``."""
-    return pages.withColumn("title", markup.page_title(F.col("html"))).withColumn("slug", markup.slug(F.col("title")))
+    return _named(pages.withColumn("heading", markup.page_heading(F.col("html"))))
 
 
 def with_grid(pages: DataFrame) -> DataFrame:
@@ -56,10 +61,17 @@ def with_grid(pages: DataFrame) -> DataFrame:
     return pages.withColumn("grid", page_grid(F.col("html")))
 
 
-def served_pages(fetches: DataFrame, *columns: str) -> DataFrame:
-    """Each fetch that was answered with a page, once: ``fetch_id``, ``columns`` and ``html``."""
-    served = fetches.where(succeeded() & F.col("content").isNotNull())
-    return with_html(served.select("fetch_id", *columns, "content").dropDuplicates(["fetch_id"]))
+def with_grid_and_slug(pages: DataFrame) -> DataFrame:
+    """:func:`with_grid` and :func:`with_slug` for one transfer of each page to Python."""
+    return _named(pages.withColumns({"grid": page_grid(F.col("html")), "heading": markup.page_heading(F.col("html"))}))
+
+
+def served_pages(fetches: DataFrame) -> DataFrame:
+    """The fetches that were answered with a page, with its ``html``.
+
+    Copies stay: dropping them from a small result is cheaper than shuffling every page to find them.
+    """
+    return with_html(fetches.where(succeeded() & F.col("content").isNotNull()))
 
 
 def decode(fetches: DataFrame, mode: str = "auto") -> DataFrame:
@@ -109,10 +121,17 @@ def link_verdicts(tries: DataFrame) -> DataFrame:
     return links.select(*LINK, "accepted.fetch_id", "accepted.attempt", outcome.alias("verdict"), "tries")
 
 
+def _good_tries(fetches: DataFrame) -> DataFrame:
+    return fetches.where((F.col("attempt") <= MAX_ATTEMPTS) & is_good())
+
+
+def _first_per_link(tries: DataFrame, *columns: str) -> DataFrame:
+    return first_per_key(tries.select(*LINK, *TRY_ORDER, *columns), LINK, TRY_ORDER).drop("attempt")
+
+
 def accepted_fetches(fetches: DataFrame, *columns: str) -> DataFrame:
     """The first good try of each link of a visit: ``index_id``, ``url``, ``fetch_id`` and ``columns``."""
-    good = fetches.where((F.col("attempt") <= MAX_ATTEMPTS) & is_good())
-    return first_per_key(good.select(*LINK, *TRY_ORDER, *columns), LINK, TRY_ORDER).drop("attempt")
+    return _first_per_link(_good_tries(fetches), *columns)
 
 
 def linked_pages(links: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -140,8 +159,8 @@ def newest_pages(fetches: DataFrame) -> DataFrame:
 
 def colliding_slugs(fetches: DataFrame) -> DataFrame:
     """The file names that several tables of one visit would be saved under."""
-    named = with_slug(with_html(accepted_fetches(fetches, "content"))).where(F.col("slug").isNotNull())
-    slugs = named.groupBy("index_id", "slug").agg(
+    named = _first_per_link(with_slug(with_html(_good_tries(fetches))), "title", "slug")
+    slugs = named.where(F.col("slug").isNotNull()).groupBy("index_id", "slug").agg(
         F.sort_array(F.collect_list("url")).alias("urls"),
         F.array_size(F.collect_set("title")).cast("bigint").alias("titles"),
         (F.count("*") - 1).alias("lost"),

@@ -1,17 +1,19 @@
 """The delivered long panel: its current version, its revisions and its gaps.
 
 A load is one delivery of one table for one period, and the newest load replaces all earlier ones.
-Loads are chosen on a small aggregate and joined back, so lines never pass through a window.
+``deliveries`` are lines of any loads; the stored current panel will do as well.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import finite
-from fundlake.functions.periods import is_period, period_at, period_number
+from fundlake.functions.periods import is_period, period_at, period_number, periods_between
+from fundlake.operators.groups import Analysis, Attach, Groups
 
-TABLE_PERIOD = ["site_id", "stem", "period"]
-LOAD = ["load_id", "landed_at", *TABLE_PERIOD]
+TABLE = ["site_id", "stem"]
+TABLE_PERIOD = [*TABLE, "period"]
+LOAD_ORDER = ["landed_at", "load_id"]
 
 # Sketches of 2^14 buckets: a standard error of 0.8 % in 8 kB.
 _SKETCH_BITS = 14
@@ -27,21 +29,36 @@ def undated_lines(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~is_period(F.col("period"))).distinct().withColumn("reason", F.lit("bad_period"))
 
 
-def _recent_loads(deliveries: DataFrame, count: int) -> DataFrame:
-    """The ``count`` newest loads of each table and valid period, with their ``age`` from 1.
+def _version() -> Column:
+    return F.struct(*LOAD_ORDER)
 
-    Spark applies a limit on ``row_number`` before the shuffle too, so a table that was delivered
-    again and again does not gather in one task.
+
+def _once_each(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("value", finite(F.col("value"))).distinct()
+
+
+def analyse_current(deliveries: DataFrame, analysis: Analysis, wanted: Column | None = None) -> DataFrame:
+    """Run an analysis that stays within tables on the current lines, or on the ``wanted`` ones among them.
+
+    Choosing the newest load, dropping copies and all steps of the analysis share one shuffle by
+    table. Unwanted lines stay out of it; one row without a line stands in for each load, so that a
+    load without wanted lines still replaces its predecessor. Non-finite values are null.
     """
-    newest_first = Window.partitionBy(*TABLE_PERIOD).orderBy(F.desc("landed_at"), F.desc("load_id"))
-    loads = dated_lines(deliveries).select(*LOAD).distinct()
-    return loads.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count)
+    rows = dated_lines(deliveries)
+    if wanted is not None:
+        loads = rows.select(*TABLE_PERIOD, *LOAD_ORDER).distinct()
+        rows = rows.where(wanted).unionByName(loads, allowMissingColumns=True)
 
+    def on_current(lines: DataFrame, attach: Attach) -> DataFrame:
+        newest = attach(lines, TABLE_PERIOD, newest=F.max(_version())).where(_version() == F.col("newest"))
+        return analysis(_once_each(newest.where(F.col("line_no").isNotNull()).drop("newest")), attach)
 
-def current_lines(deliveries: DataFrame) -> DataFrame:
+    return Groups(deliveries, TABLE).apply(on_current, rows)
+
+
+def current_lines(deliveries: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The lines of the newest load of each table and valid period, once each; non-finite values are null."""
-    newest = deliveries.join(_recent_loads(deliveries, 1), LOAD, "left_semi")
-    return newest.select(*deliveries.columns).withColumn("value", finite(F.col("value"))).distinct()
+    return analyse_current(deliveries, lambda lines, _: lines, wanted)
 
 
 def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -58,14 +75,14 @@ def load_summary(panel: DataFrame) -> DataFrame:
     )
 
 
-def revisions(deliveries: DataFrame) -> DataFrame:
-    """The figures that the newest load of a table added, removed or changed against the load before it."""
-    recent = _recent_loads(deliveries, 2).withColumn("loads", F.count("*").over(Window.partitionBy(*TABLE_PERIOD)))
+def _compare_last_two(lines: DataFrame, attach: Attach) -> DataFrame:
     figure = [*TABLE_PERIOD, "agent", "metric", "instrument"]
-    lines = deliveries.where(F.col("instrument").isNotNull()).join(recent.where(F.col("loads") == 2), LOAD)
-    lines = lines.select(*figure, "age", "line_no", finite(F.col("value")).alias("value")).distinct()
-    is_new, old, new = F.col("age") == 1, F.col("old_value"), F.col("new_value")
-    figures = lines.groupBy(*figure).agg(
+    is_new, old, new = F.col("is_new"), F.col("old_value"), F.col("new_value")
+    lines = attach(lines, TABLE_PERIOD, newest=F.max(_version()))
+    lines = lines.withColumn("is_new", _version() == F.col("newest")).drop("newest")
+    lines = attach(lines, TABLE_PERIOD, previous=F.max(F.when(~is_new, _version())))
+    compared = lines.where((_version() >= F.col("previous")) & F.col("instrument").isNotNull())
+    figures = _once_each(compared.select(*figure, is_new, "line_no", "value")).groupBy(*figure).agg(
         F.bool_and(is_new).alias("only_new"),
         F.bool_and(~is_new).alias("only_old"),
         F.round(F.sum(F.when(~is_new, F.col("value"))), 6).alias("old_value"),
@@ -75,6 +92,11 @@ def revisions(deliveries: DataFrame) -> DataFrame:
     return figures.select(*figure, change.alias("change"), old, new).where(F.col("change").isNotNull())
 
 
+def revisions(deliveries: DataFrame) -> DataFrame:
+    """The figures that the newest load of a table added, removed or changed against the load before it."""
+    return Groups(deliveries, TABLE).apply(_compare_last_two, dated_lines(deliveries))
+
+
 def period_gaps(deliveries: DataFrame) -> DataFrame:
     """The runs of months without any line between a table's first and last period."""
     month, previous = F.col("month"), F.col("previous")
@@ -90,6 +112,12 @@ def period_gaps(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def months_to_refetch(gaps: DataFrame) -> DataFrame:
+    """The months inside :func:`period_gaps`, once per site, with the number of ``tables`` that lack each."""
+    months = gaps.select("site_id", F.explode(periods_between(F.col("gap_from"), F.col("gap_to"))).alias("period"))
+    return months.groupBy("site_id", "period").agg(F.count("*").alias("tables"))
+
+
 def cardinality(deliveries: DataFrame) -> DataFrame:
     """Lines, and estimates of distinct instruments and series, per period, per year and overall.
 

@@ -1,27 +1,38 @@
 """Find figures of the current panel that contradict each other or their own history."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.groups import Attach
 from fundlake.operators.holdings import PORTFOLIO
-from fundlake.operators.panel import TABLE_PERIOD
+from fundlake.operators.panel import TABLE, TABLE_PERIOD, analyse_current
 from fundlake.vocabulary import AMOUNT, SHARE, TOTAL, TOTAL_LINE
 
 # Figures are published with two decimals, so sums and shares may be off by this much.
 TOLERANCE = 0.05
 
-# An anomaly is measured against at least this many other figures, whose spread is taken to be at
+# Figures are compared in powers of ten, on a scale that runs smoothly through zero below this unit.
+_UNIT = 0.01
+
+# A departure is measured against at least this many other figures, whose spread is taken to be at
 # least this many powers of ten (about a quarter), so that a flat series does not make noise alarming.
 _MIN_OTHERS = 2
 _MIN_SPREAD = 0.1
 
+# The score from which a figure should be looked at.
+SUSPECT_SCORE = 6.0
 
-def total_breaks(panel: DataFrame) -> DataFrame:
-    """Published totals that differ from the sum of their parts, ``across`` agents or ``down`` instruments."""
+
+def _figures(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("instrument").isNotNull() & F.col("value").isNotNull())
+
+
+def _check_totals(amounts: DataFrame) -> DataFrame:
     agent, instrument, value, is_total = map(F.col, ("agent", "instrument", "value", "is_total"))
-    amounts = panel.where((F.col("metric") == AMOUNT) & instrument.isNotNull() & value.isNotNull())
     roles = F.stack(F.lit(2), F.lit("across"), instrument, agent == TOTAL, F.lit("down"), agent, instrument == TOTAL_LINE)
-    terms = amounts.select(*TABLE_PERIOD, value, roles.alias("direction", "label", "is_total"))
+    terms = _figures(amounts).select(*TABLE_PERIOD, value, roles.alias("direction", "label", "is_total"))
     checks = terms.groupBy(*TABLE_PERIOD, "direction", "label").agg(
         F.sum(F.when(is_total, value)).alias("published"),
         F.sum(F.when(is_total, 0.0).otherwise(value)).alias("summed"),
@@ -29,50 +40,76 @@ def total_breaks(panel: DataFrame) -> DataFrame:
     return checks.withColumn("gap", F.round(F.col("published") - F.col("summed"), 2)).where(F.abs("gap") > TOLERANCE)
 
 
-def share_breaks(panel: DataFrame) -> DataFrame:
-    """Published percentages that differ from the amount's share of the agent's published total."""
-    metric, value = F.col("metric"), F.col("value")
-    lines = panel.where(F.col("instrument").isNotNull())
-    figures = lines.groupBy(*PORTFOLIO, "instrument").agg(
+def total_breaks(deliveries: DataFrame) -> DataFrame:
+    """Published totals that differ from the sum of their parts, ``across`` agents or ``down`` instruments."""
+    return analyse_current(deliveries, lambda lines, _: _check_totals(lines), F.col("metric") == AMOUNT)
+
+
+def _check_shares(lines: DataFrame, attach: Attach) -> DataFrame:
+    metric, value, amount = F.col("metric"), F.col("value"), F.col("amount")
+    figures = _figures(lines).groupBy(*PORTFOLIO, "instrument").agg(
         F.sum(F.when(metric == AMOUNT, value)).alias("amount"),
         F.sum(F.when(metric == SHARE, value)).alias("published_pct"),
     )
-    # A conditional sum rather than a filter, so that both aggregates reuse one shuffle of the lines.
-    is_total = (metric == AMOUNT) & (F.col("instrument") == TOTAL_LINE)
-    totals = lines.groupBy(*PORTFOLIO).agg(F.sum(F.when(is_total, value)).alias("assets"))
-    checked = figures.join(totals.where(F.col("assets") > 0), PORTFOLIO)
-    checked = checked.withColumn("computed_pct", F.try_divide(100 * F.col("amount"), "assets")).drop("assets")
+    figures = attach(figures, PORTFOLIO, assets=F.max(F.when((F.col("instrument") == TOTAL_LINE) & (amount > 0), amount)))
+    checked = figures.withColumn("computed_pct", 100 * amount / F.col("assets")).drop("assets")
     return checked.where(F.abs(F.round(F.col("published_pct") - F.col("computed_pct"), 6)) > TOLERANCE)
 
 
-def _with_departure(figures: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Compare each figure's ``level`` with the mean and spread of the other figures of its group.
+def share_breaks(deliveries: DataFrame) -> DataFrame:
+    """Published percentages that differ from the amount's share of the agent's published total."""
+    return analyse_current(deliveries, _check_shares)
+
+
+def _against_others(figures: DataFrame, attach: Attach, keys: list[str], **measures: str) -> DataFrame:
+    """Compare some columns of each figure with the other figures of its group.
+
+    ``{name}_gap`` is the difference from their mean, and ``{name}_z`` the same in units of their
+    spread. Leaving the figure itself out keeps a wild value from hiding behind the spread it causes.
+    """
+    sums, departures = {}, {}
+    for name, column in measures.items():
+        own = F.col(column)
+        moments = {f"{name}_count": F.count(own), f"{name}_sum": F.sum(own), f"{name}_squares": F.sum(own * own)}
+        count, total, squares = map(F.col, moments)
+        others = F.when(count > _MIN_OTHERS, count - 1)
+        mean = (total - own) / others
+        variance = (squares - own * own - others * mean * mean) / (others - 1)
+        sums |= moments
+        departures |= {f"{name}_gap": own - mean, f"{name}_z": (own - mean) / F.sqrt(variance + _MIN_SPREAD**2)}
+    return attach(figures, keys, **sums).withColumns(departures).drop(*sums)
+
+
+def _score(lines: DataFrame, attach: Attach) -> DataFrame:
+    value, expected, gap = F.col("value"), F.col("expected"), F.col("history_gap")
+    columns = ["load_id", "line_no", *PORTFOLIO, "metric", "instrument", "value"]
+    figures = _figures(lines).select(*columns, (F.asinh(value / _UNIT) / math.log(10)).alias("level"))
+    figures = _against_others(figures, attach, [*TABLE, "agent", "metric", "instrument"], history="level")
+    figures = _against_others(figures, attach, [*TABLE_PERIOD, "metric", "instrument"], move="history_gap", size="level")
+    peer_z = F.coalesce("move_z", F.when(gap.isNull(), F.col("size_z")))
+    scored = figures.withColumns(
+        {
+            "expected": _UNIT * F.sinh((F.col("level") - gap) * math.log(10)),
+            "peer_z": peer_z,
+            "score": F.coalesce(F.least(F.abs("history_z"), F.abs(peer_z)), F.lit(0.0)),
+        }
+    )
+    suspicion = (
+        F.when(F.col("score") < SUSPECT_SCORE, None)
+        .when(value == 0, "zero")
+        .when(value * expected < 0, "sign")
+        .when(F.round(F.abs(gap)) == 3, "thousandfold")
+        .otherwise("level")
+    )
+    return scored.select(*columns, expected, "history_z", "peer_z", "score", suspicion.alias("suspicion"))
+
+
+def anomaly_scores(deliveries: DataFrame) -> DataFrame:
+    """Score every labelled number of the current panel by how much it looks like a slip.
 
-    Leaving the figure itself out keeps a wild value from hiding behind the spread that it causes,
-    and needs only three sums per group, which combine before the shuffle.
+    ``history_z`` measures it against its own series, whose usual value is ``expected``. ``peer_z``
+    measures that departure against the other agents' in the same period, or its size against theirs
+    if it has no history. ``score`` is the smaller of the two, so a move that all agents make together
+    is no slip; it is 0 where there is nothing to compare with. High scores get a ``suspicion``.
     """
-    level = F.col("level")
-    sums = F.struct(F.count(level).alias("n"), F.sum(level).alias("sum"), F.sum(level * level).alias("squares"))
-    return figures.groupBy(*group).agg(sums.alias(name))
-
-
-def _others(sums: Column) -> tuple[Column, Column]:
-    level = F.col("level")
-    count = F.when(sums["n"] > _MIN_OTHERS, sums["n"] - 1)
-    mean = (sums["sum"] - level) / count
-    variance = (sums["squares"] - level * level - count * mean * mean) / (count - 1)
-    return mean, F.sqrt(variance + _MIN_SPREAD**2)
-
-
-def anomaly_scores(panel: DataFrame) -> DataFrame:
-    """Score every figure."""
-    series = ["site_id", "stem", "agent", "metric", "instrument"]
-    peers = [*TABLE_PERIOD, "metric", "instrument"]
-    figures = panel.where(F.col("instrument").isNotNull() & F.col("value").isNotNull())
-    figures = figures.withColumn("level", F.log10(1 + F.abs("value")))
-    both = figures.join(_with_departure(figures, series, "history"), series).join(_with_departure(figures, peers, "peers"), peers)
-    hm, hs = _others(F.col("history"))
-    pm, ps = _others(F.col("peers"))
-    scored = both.select("load_id", "line_no", *TABLE_PERIOD, "agent", "metric", "instrument", "value",
-        ((F.col("level") - hm) / hs).alias("history_z"), ((F.col("level") - pm) / ps).alias("peer_z"))
-    return scored.withColumn("score", F.least(F.abs("history_z"), F.abs("peer_z")))
+    return analyse_current(deliveries, _score)

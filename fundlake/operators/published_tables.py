@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.grids import wide_csv
 from fundlake.operators.links import PUBLICATION
-from fundlake.operators.pages import linked_pages, with_grid, with_slug
+from fundlake.operators.pages import linked_pages, with_grid_and_slug
 from fundlake.sinks.files import file_at, site_folder
 
 SAVED_TABLE = [*PUBLICATION, "stem"]
@@ -18,7 +18,7 @@ _LINK_ORDER = ["visited_at", "index_id", "link_no"]
 def linked_tables(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each link with its page's ``html``, ``grid`` and ``stem``, and an ``outcome``: ok, no_table or failed."""
     fetched = F.col("fetch_id").isNotNull()
-    pages = with_slug(with_grid(linked_pages(links, fetches)))
+    pages = with_grid_and_slug(linked_pages(links, fetches))
     return pages.withColumns(
         {
             "stem": F.when(fetched, F.coalesce("slug", F.format_string(_UNTITLED_STEM, "link_no"))),

@@ -21,6 +21,11 @@ def split_heading(heading: Column) -> tuple[Column, Column]:
     return F.regexp_extract(heading, _AGENT_AND_METRIC, 1), F.regexp_extract(heading, _AGENT_AND_METRIC, 2)
 
 
+def wide_column(agent: str, metric: str) -> str:
+    """The name of an agent's column for a metric in a wide table."""
+    return f"{agent}_{metric}".lower()
+
+
 def to_long(wide: DataFrame, ids: Sequence[str], drop_nulls: bool = False) -> DataFrame:
     """Melt all columns but ``ids``, each named ``agent_metric``, into ``agent``, ``metric`` and ``value``."""
     agent, metric = split_heading(metric_name(F.col("heading")))
@@ -33,7 +38,7 @@ def to_wide(panel: DataFrame, ids: Sequence[str], agents: Sequence[str] = FUNDS)
     """One row per ``ids`` with the sum for each of ``agents`` and metric, in columns such as ``a_pct``."""
     agent, metric = F.col("agent"), F.col("metric")
     sums = [
-        F.sum(F.when((agent == name) & (metric == unit), F.col("value"))).alias(f"{name}_{unit}".lower())
+        F.sum(F.when((agent == name) & (metric == unit), F.col("value"))).alias(wide_column(name, unit))
         for name in agents
         for unit in METRICS
     ]

@@ -11,8 +11,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fundlake.functions.arrays import computed_once
 from fundlake.functions.numbers import plain_number
-from fundlake.functions.periods import month_number, sheet_date
+from fundlake.functions.periods import month_number, sheet_month
 from fundlake.functions.text import lookup
 from fundlake.operators.versions import first_per_key
 from fundlake.vocabulary import FUND_LABELS, FUNDS
@@ -32,7 +33,7 @@ _EPSILON = 1e-9
 
 def _body_rows(return_rows: DataFrame) -> DataFrame:
     body = return_rows.where(F.col("row_no") >= _FIRST_BODY_ROW)
-    return body.withColumn("month", F.trunc(sheet_date(F.col("date_text")), "month"))
+    return body.withColumn("month", computed_once(sheet_month(F.col("date_text"))))
 
 
 def first_per_month(months: DataFrame) -> DataFrame:

@@ -31,8 +31,7 @@ def weight_vectors(holdings: DataFrame, instruments: list[str]) -> DataFrame:
 
 
 def _squared_distance(centre: list[float]) -> Column:
-    gaps = F.zip_with("vector", F.lit(centre), lambda entry, mean: (entry - mean) * (entry - mean))
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+    return F.expr(" + ".join(f"(vector[{i}] - {mean!r}D) * (vector[{i}] - {mean!r}D)" for i, mean in enumerate(centre)))
 
 
 def nearest(centres: Centres) -> Column:

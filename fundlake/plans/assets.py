@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.functions.periods import first_day
 from fundlake.operators import asset_sheets, assets, flows, regressions, returns
-from fundlake.plans.returns import LAST_MONTH, read_monthly_returns
+from fundlake.plans.returns import LAST_MONTH
 from fundlake.sinks.output import Output
-from fundlake.sources.tables import read_table
+from fundlake.sources.tables import read_spread, read_table
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,10 @@ def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return asset_sheets.monthly_assets(_cells(spark, data_dir))
 
 
+def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.by_fund(returns.monthly_returns(read_spread(spark, data_dir, "return_rows")))
+
+
 def _roster(spark: SparkSession, data_dir: str) -> assets.Roster:
     return assets.roster(read_table(spark, data_dir, "administrators"))
 
@@ -85,12 +89,12 @@ def assets_forecast(spark: SparkSession, data_dir: str, *, horizons: int = 12) -
 
 def net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's change in assets into the investment result and implied net contributions."""
-    return flows.monthly_flows(_assets(spark, data_dir), returns.by_fund(read_monthly_returns(spark, data_dir)))
+    return flows.monthly_flows(_assets(spark, data_dir), _returns(spark, data_dir))
 
 
 def asset_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the whole system's monthly return, weighting each fund by its opening assets, and its growth."""
-    return flows.system_returns(_assets(spark, data_dir), returns.by_fund(read_monthly_returns(spark, data_dir)))
+    return flows.system_returns(_assets(spark, data_dir), _returns(spark, data_dir))
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,5 +114,5 @@ def ingest_monthly_balances(
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of every downloaded archive with size and checksum, flagging unsafe and corrupt ones."""
-    archives = ops.served_archives(read_table(spark, data_dir, "downloads")).select("download_id", "content")
-    return ops.archive_entries(archives).select("download_id", "member_no", "member", "kind", "bytes", "sha256")
+    entries = ops.archive_entries(ops.served_archives(read_table(spark, data_dir, "downloads")))
+    return entries.select("download_id", "member_no", "member", "kind", "bytes", "sha256").distinct()

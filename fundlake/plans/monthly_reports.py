@@ -1,8 +1,8 @@
 """Collect particular tables of the aggregated portfolios over many months.
 
-Every job writes its result as a table and as CSV per month, and reports each month as ``ok``,
-``no_data`` or ``error``; a month that fails never stops the others. With ``append``, all months
-stored so far are also written to one CSV folder.
+Every job merges its months into a table, writes them as CSV, and reports each as ``ok``,
+``no_data`` or ``error``. A month that fails stops no other and keeps what an earlier run stored for
+it. With ``append``, all months stored so far are also written to one CSV folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from fundlake.functions.periods import Years, in_scope, year_of
 from fundlake.operators import monthly_reports as reports
 from fundlake.operators.monthly_reports import MONTH, Report
 from fundlake.sinks.files import file_at, site_folder
-from fundlake.sinks.layouts import BY_MONTH, BY_SITE_AND_YEAR, BY_YEAR
+from fundlake.sinks.layouts import BY_MONTH, BY_SITE_AND_YEAR, BY_YEAR, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
@@ -32,12 +32,15 @@ def _collect(out: Output, data_dir: str, report: Report, years: Years | None) ->
     return pages
 
 
-def _store(out: Output, report: Report, rows: DataFrame, years: Years | None, append: bool = False) -> DataFrame:
-    out.report(report.name, rows, BY_MONTH)
-    stored = out.table(report.name, BY_YEAR).replace_folders(rows)
+def _store(
+    out: Output, report: Report, rows: DataFrame, years: Years | None, append: bool = False, layout: Layout = BY_MONTH
+) -> DataFrame:
+    stored = out.table(report.name, BY_YEAR).upsert(rows, MONTH)
+    asked = stored.where(in_scope(years=years))
+    out.report(report.name, asked, layout)
     if append:
         out.report(f"{report.name}_appended", stored)
-    return stored.where(in_scope(years=years))
+    return asked
 
 
 def first_table_panel(
@@ -49,9 +52,7 @@ def first_table_panel(
         pages = _collect(out, data_dir, report, years)
         site_years = pages.groupBy("site_id", year_of(F.col("period")).alias("year"))
         out.report("first_table_months", site_years.agg(F.count_if(F.col("outcome") == "ok").alias("months_loaded")))
-        panel = reports.panel_by_headers(pages)
-        out.report(report.name, panel, BY_SITE_AND_YEAR)
-        return out.table(report.name, BY_YEAR).replace_folders(panel).where(in_scope(years=years))
+        return _store(out, report, reports.panel_by_headers(pages), years, layout=BY_SITE_AND_YEAR)
 
 
 def fund_portfolio_panel(
@@ -99,7 +100,7 @@ def diversification_report(
     with Output(spark, out_dir) as out:
         pages = reports.with_one_header(_collect(out, data_dir, report, years))
         out.meanwhile(out.save_files, pages.select(_file(report, "csv", reports.csv_with_period())))
-        stored = out.table(report.name, BY_YEAR).replace_folders(reports.panel_by_heading(pages))
+        stored = out.table(report.name, BY_YEAR).upsert(reports.panel_by_heading(pages), MONTH)
         if append:
             out.report(f"{report.name}_appended", reports.aligned_by_heading(stored))
         return stored.where(in_scope(years=years))

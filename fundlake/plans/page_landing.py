@@ -11,7 +11,7 @@ from fundlake.operators.links import PUBLICATION, is_table_url, published_links
 from fundlake.operators.published_tables import linked_tables, table_files, winning_pages
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, BY_YEAR
 from fundlake.sinks.output import Output
-from fundlake.sources.tables import read_table
+from fundlake.sources.tables import read_spread, read_table
 
 _LINK = ["index_id", "link_no"]
 
@@ -44,7 +44,7 @@ def save_tables(out: Output, tables: DataFrame) -> DataFrame:
 
 
 def _read_tables(out: Output, data_dir: str, dataset: str, scope: Column) -> DataFrame:
-    index_pages = read_table(out.spark, data_dir, "index_pages").where(scope & (F.col("dataset") == dataset))
+    index_pages = read_spread(out.spark, data_dir, "index_pages").where(scope & (F.col("dataset") == dataset))
     fetches = read_table(out.spark, data_dir, "table_pages").where(scope & is_table_url((dataset,)))
     return out.stage(linked_tables(published_links(index_pages), fetches))
 

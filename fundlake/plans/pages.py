@@ -5,24 +5,29 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import cells, charset_detection, links, pages
 from fundlake.sinks.output import Output
-from fundlake.sources.tables import read_table
+from fundlake.sources.tables import read_spread, read_table
 
 DIVERSIFICATION_PHRASE = "Diversificación de instrumentos financieros"
 
 
+def _distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    served = pages.served_pages(read_table(spark, data_dir, "table_pages"))
+    return served.select("fetch_id", "html").dropDuplicates(["fetch_id"])
+
+
 def table_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the absolute addresses of the tables that each index page publishes, in page order."""
-    return links.published_links(read_table(spark, data_dir, "index_pages")).drop("visited_at")
+    return links.published_links(read_spread(spark, data_dir, "index_pages")).drop("visited_at")
 
 
 def link_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every link of the index pages with its title, tab, table row and list item, to write link rules by."""
-    return links.anchor_rows(read_table(spark, data_dir, "index_pages"))
+    return links.anchor_rows(read_spread(spark, data_dir, "index_pages"))
 
 
 def links_by_list_phrase(spark: SparkSession, data_dir: str, *, phrase: str = DIVERSIFICATION_PHRASE) -> DataFrame:
     """Find a report on every index page by the wording of its list item, which outlasts its address."""
-    return links.link_by_phrase(read_table(spark, data_dir, "index_pages"), phrase)
+    return links.link_by_phrase(read_spread(spark, data_dir, "index_pages"), phrase)
 
 
 def workbook_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,8 @@ def accepted_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def page_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every page's title and the safe file name made from it."""
-    return pages.with_slug(pages.served_pages(read_table(spark, data_dir, "table_pages"))).drop("html")
+    named = pages.with_slug(pages.served_pages(read_spread(spark, data_dir, "table_pages")))
+    return named.select("fetch_id", "title", "slug").distinct()
 
 
 def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +67,12 @@ def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_number_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the local numbers in every page's visible text with dot decimals, leaving all markup alone."""
-    return pages.rewrite_page_numbers(pages.served_pages(read_table(spark, data_dir, "table_pages")))
+    return pages.rewrite_page_numbers(_distinct_pages(spark, data_dir))
 
 
 def table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every page's first table into cells of one schema; pages without a table are quarantined."""
-    parsed = pages.with_grid(pages.served_pages(read_table(spark, data_dir, "table_pages")))
+    parsed = pages.with_grid(_distinct_pages(spark, data_dir))
     with Output(spark, out_dir) as out:
         grids = out.table("page_grids").replace(parsed.drop("html"))
         out.quarantine("page_grids", grids.where(F.col("grid").isNull()).select("fetch_id", F.lit("no_table").alias("reason")))
@@ -75,5 +81,5 @@ def table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def number_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of text are lost when value cells are read as numbers, and how often."""
-    served = pages.served_pages(read_table(spark, data_dir, "table_pages"), "dataset")
+    served = pages.served_pages(read_spread(spark, data_dir, "table_pages"))
     return cells.rejected_shapes(pages.with_grid(served))

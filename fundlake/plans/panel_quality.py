@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import panel, panel_checks
-from fundlake.plans.panels import read_current_panel
 from fundlake.sources.tables import read_table
 
 
@@ -17,19 +16,24 @@ def panel_period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.period_gaps(read_table(spark, data_dir, "panel_rows"))
 
 
+def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the months to request again from each site, with the number of tables that each would complete."""
+    return panel.months_to_refetch(panel_period_gaps(spark, data_dir))
+
+
 def panel_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published totals that are not the sum of their parts, across agents or down instruments."""
-    return panel_checks.total_breaks(read_current_panel(spark, data_dir))
+    return panel_checks.total_breaks(read_table(spark, data_dir, "panel_rows"))
 
 
 def panel_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published percentages that disagree with the published amounts, as a misread number makes them."""
-    return panel_checks.share_breaks(read_current_panel(spark, data_dir))
+    return panel_checks.share_breaks(read_table(spark, data_dir, "panel_rows"))
 
 
 def panel_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every figure by how far it departs from its own history and from its peers, to queue likely slips."""
-    return panel_checks.anomaly_scores(read_current_panel(spark, data_dir))
+    return panel_checks.anomaly_scores(read_table(spark, data_dir, "panel_rows"))
 
 
 def approx_panel_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,17 @@ SELECT site_id, stem, strftime(month + INTERVAL 1 MONTH, '%Y%m') AS gap_from,
        (date_diff('month', month, next_month) - 1)::INT AS months
 FROM steps WHERE date_diff('month', month, next_month) > 1"""
 
+MONTHS_TO_REFETCH = f"""
+WITH {PANEL},
+expected AS (
+    SELECT site_id, stem, strftime(unnest(range(first_month, last_month, INTERVAL 1 MONTH)), '%Y%m') AS period
+    FROM (SELECT site_id, stem, strptime(min(period), '%Y%m') AS first_month,
+                 strptime(max(period), '%Y%m') AS last_month
+          FROM delivered GROUP BY ALL)
+)
+SELECT site_id, period, count(*) AS tables
+FROM expected ANTI JOIN delivered USING (site_id, stem, period) GROUP BY ALL"""
+
 TOTAL_BREAKS = f"""
 WITH {PANEL},
 amounts AS (FROM panel WHERE metric = 'MMUSD' AND instrument IS NOT NULL AND value IS NOT NULL),

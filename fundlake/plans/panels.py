@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import metric_name
 from fundlake.operators import landed, long_files, pages, panel
 from fundlake.operators.cells import value_cells
-from fundlake.operators.links import PUBLICATION
-from fundlake.operators.reshape import to_wide
+from fundlake.operators.reshape import to_long, to_wide, wide_column
 from fundlake.sinks.csv_folders import read_csv, write_csv
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, BY_PERIOD, BY_YEAR
 from fundlake.sinks.output import Output
 from fundlake.sinks.tables import StoredTable
 from fundlake.sources.folders import read_landed_files, read_long_files
 from fundlake.sources.tables import read_table
+from fundlake.vocabulary import FUNDS, METRICS
 
-
-def read_current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every table among the delivered ``panel_rows``."""
-    return panel.current_lines(read_table(spark, data_dir, "panel_rows"))
+_WIDE_ROW = [*panel.TABLE_PERIOD, "instrument"]
 
 
 def stored_panel(out: Output) -> StoredTable:
@@ -33,7 +30,8 @@ def build_long_panel(
     files = read_landed_files(spark, data_dir, folder)
     with Output(spark, out_dir) as out:
         out.quarantine("wide_files", landed.unreadable_files(files))
-        return out.table("long_panel", BY_DATASET_AND_YEAR).replace_folders(landed.long_panel(landed.wide_tables(files)))
+        rows = landed.long_panel(landed.wide_tables(files))
+        return out.table("long_panel", BY_DATASET_AND_YEAR).upsert(rows, landed.ITEM)
 
 
 def append_long_files(
@@ -48,23 +46,24 @@ def append_long_files(
 
 def page_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from raw pages straight to one long panel of the newest good version of every table."""
-    fetches = read_table(spark, data_dir, "table_pages").dropDuplicates(["fetch_id"])
+    fetches = read_table(spark, data_dir, "table_pages")
     with Output(spark, out_dir) as out:
-        raw = out.table("raw_pages", BY_DATASET_AND_YEAR).replace_folders(fetches)
-        tables = out.stage(pages.with_grid(pages.newest_pages(raw)).drop("html"))
+        raw = fetches.dropDuplicates(["fetch_id"])
+        out.meanwhile(out.table("raw_pages", BY_DATASET_AND_YEAR).upsert, raw, ["fetch_id"])
+        tables = out.stage(pages.with_grid(pages.newest_pages(fetches)).drop("html"))
         gridless = tables.where(F.col("grid").isNull()).select("fetch_id", *pages.ADDRESS, F.lit("no_cells").alias("reason"))
-        out.quarantine("pages", pages.unusable_fetches(raw).unionByName(gridless))
+        out.quarantine("pages", pages.unusable_fetches(fetches).unionByName(gridless))
         cells = value_cells(tables, skip_empty_rows=True).select(
             "fetch_id",
             "row_no",
             "col_no",
-            *PUBLICATION,
+            *pages.ADDRESS,
             F.col("first_header").alias("agent"),
             metric_name(F.col("second_header")).alias("metric"),
             F.col("label").alias("instrument"),
             "value",
         )
-        return out.table("page_panel", BY_DATASET_AND_YEAR).replace_folders(cells)
+        return out.table("page_panel", BY_DATASET_AND_YEAR).upsert(cells, pages.ADDRESS).drop("url")
 
 
 def panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,12 +78,27 @@ def panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return stored_panel(out).merge(panel.dated_lines(deliveries), panel.merge_deliveries).drop("landed_at")
 
 
+def _read_wide_tables(spark: SparkSession, folder: str) -> DataFrame:
+    figures = ", ".join(f"{wide_column(fund, metric)} double" for fund in FUNDS for metric in METRICS)
+    wide = read_csv(spark, folder, f"site_id bigint, stem string, period string, instrument string, {figures}")
+    # Spark's reader takes an empty label for null, and no label here is null.
+    return wide.fillna("", ["stem", "instrument"])
+
+
 def export_wide_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current panel as CSV with a column per fund and metric, and return the files as read back."""
-    labelled = read_current_panel(spark, data_dir).where(F.col("instrument").isNotNull())
-    wide = to_wide(labelled, [*panel.TABLE_PERIOD, "instrument"])
+    wide = panel.analyse_current(
+        read_table(spark, data_dir, "panel_rows"),
+        lambda lines, _: to_wide(lines, _WIDE_ROW),
+        wanted=F.col("instrument").isNotNull() & F.col("agent").isin(*FUNDS),
+    )
     with Output(spark, out_dir) as out:
-        path = f"{out.root}/reports/wide_tables"
-        write_csv(wide, path, BY_YEAR, keep_other_folders=False)
-    # Spark's reader takes an empty label for null, and no label here is null.
-    return read_csv(path, wide).fillna("", ["stem", "instrument"])
+        folder = f"{out.root}/reports/wide_tables"
+        write_csv(wide, folder, BY_YEAR, keep_other_folders=False)
+    return _read_wide_tables(spark, folder)
+
+
+def import_wide_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Melt a folder of exported wide tables, which users may have corrected, back into long rows."""
+    long = to_long(_read_wide_tables(spark, folder), _WIDE_ROW, drop_nulls=True)
+    return long.withColumns({"agent": F.upper("agent"), "metric": F.upper("metric")})

@@ -1,44 +1,49 @@
 """Analyse the portfolios in the current panel."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.periods import checked_period
 from fundlake.operators import holdings, styles
-from fundlake.operators.holdings import PORTFOLIO
-from fundlake.plans.panels import read_current_panel
+from fundlake.operators.holdings import PORTFOLIO, analyse_holdings
 from fundlake.sinks.output import Output
+from fundlake.sources.tables import read_table
 from fundlake.vocabulary import FUNDS
 
 
 def portfolio_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each agent's holdings and their weights in its portfolio."""
-    return holdings.weights(read_current_panel(spark, data_dir))
+    return holdings.weights(read_table(spark, data_dir, "panel_rows"))
 
 
 def allocation_change_12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each portfolio's weights moved over twelve months, with the instruments it entered and left."""
-    return holdings.allocation_changes(read_current_panel(spark, data_dir), months=12)
+    return analyse_holdings(read_table(spark, data_dir, "panel_rows"), partial(holdings.allocation_changes, months=12))
 
 
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how diversified each portfolio is, and how much of it was reallocated since the month before."""
-    return holdings.turnover(read_current_panel(spark, data_dir))
+    return analyse_holdings(read_table(spark, data_dir, "panel_rows"), lambda held, _: holdings.turnover(held))
 
 
 def top_holdings(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """List the largest instruments of every table and period over all agents, and who holds most of each."""
-    return holdings.largest_instruments(portfolio_weights(spark, data_dir), count)
+    deliveries = read_table(spark, data_dir, "panel_rows")
+    return analyse_holdings(deliveries, lambda held, _: holdings.largest_instruments(held, count))
 
 
-def portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure herding: the weight that each two agents of a table and month have in common."""
-    return holdings.overlap(read_current_panel(spark, data_dir))
+    positions = analyse_holdings(read_table(spark, data_dir, "panel_rows"), holdings.positions)
+    with Output(spark, out_dir) as out:
+        return holdings.overlap(out.table("positions").replace(positions))
 
 
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate the usual range of each instrument's published share of a portfolio."""
-    return holdings.share_quantiles(read_current_panel(spark, data_dir))
+    return holdings.share_quantiles(read_table(spark, data_dir, "panel_rows"))
 
 
 def _store_vectors(out: Output, data_dir: str, name: str) -> tuple[DataFrame, list[str]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.periods import first_day
 from fundlake.operators import regressions, returns
 from fundlake.sinks.output import Output
-from fundlake.sources.tables import read_table
+from fundlake.sources.tables import read_spread, read_table
 from fundlake.vocabulary import FUNDS
 
 # The first full month of the five funds, the start of the five-year chart, and the last month reported.
@@ -18,14 +18,13 @@ RECENT_MONTH = "202101"
 LAST_MONTH = "202512"
 
 
-def read_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per site and month, with a column of returns per fund."""
-    return returns.monthly_returns(read_table(spark, data_dir, "return_rows"))
+def _months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.monthly_returns(read_spread(spark, data_dir, "return_rows"))
 
 
 def _histories(spark: SparkSession, data_dir: str, first_month: str, last_month: str) -> DataFrame:
     in_range = F.col("month").between(first_day(first_month), first_day(last_month))
-    return returns.histories(read_monthly_returns(spark, data_dir).where(in_range))
+    return returns.histories(_months(spark, data_dir).where(in_range))
 
 
 def _to_two_decimals(rows: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def return_series_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the sheets as one long series per fund; notes and repeated months are quarantined."""
     rows = read_table(spark, data_dir, "return_rows")
     with Output(spark, out_dir) as out:
-        series = out.table("return_series").replace(returns.by_fund(returns.monthly_returns(rows)))
+        series = out.table("return_series").replace(returns.by_fund(_months(spark, data_dir)))
         out.quarantine("return_rows", returns.unused_rows(rows, series.where(F.col("fund") == FUNDS[0])))
         return series
 
@@ -113,24 +112,24 @@ def drawdown_episodes(
 
 def calendar_year_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound each fund's returns per calendar year, with its best and worst month."""
-    return returns.yearly_returns(returns.histories(read_monthly_returns(spark, data_dir)))
+    return returns.yearly_returns(returns.histories(_months(spark, data_dir)))
 
 
 def rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fund's trailing 12-month return and 36-month volatility, right also where months are missing."""
-    return returns.trailing_risk(returns.histories(read_monthly_returns(spark, data_dir)))
+    return returns.trailing_risk(returns.histories(_months(spark, data_dir)))
 
 
 def fund_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the covariance and correlation of monthly returns between each two funds of a site."""
-    return returns.correlations(read_monthly_returns(spark, data_dir))
+    return returns.correlations(_months(spark, data_dir))
 
 
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate each fund class's historical monthly value at risk over all sites."""
-    return returns.tails(returns.by_fund(read_monthly_returns(spark, data_dir)))
+    return returns.tails(returns.by_fund(_months(spark, data_dir)))
 
 
 def fund_style_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how each middle fund behaves as a mix of the riskiest and the safest."""
-    return regressions.style_fits(read_monthly_returns(spark, data_dir))
+    return regressions.style_fits(_months(spark, data_dir))

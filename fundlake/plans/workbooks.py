@@ -1,0 +1,46 @@
+"""Decode the sites' binary workbooks of returns and assets."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundlake.operators import workbooks
+from fundlake.operators.versions import last_per_key
+from fundlake.sinks.output import Output
+from fundlake.sources.folders import read_tree
+
+# The names under which the sites offer the two workbooks.
+RETURNS_FILE = "retornos_reales.xls"
+ASSETS_FILE = "activos_por_fondo.xls"
+
+
+def store_workbooks(
+    files: DataFrame, out_dir: str | None = None, *, returns_file: str = RETURNS_FILE, assets_file: str = ASSETS_FILE
+) -> DataFrame:
+    """Decode ``files``, one ``content`` per ``site_id`` and ``file_name``, and return all their cells.
+
+    The two named workbooks are also written as ``return_rows`` and ``asset_cells``, so that
+    ``{out_dir}/tables`` can be the ``data_dir`` of the return and asset jobs.
+    """
+    name = F.col("file_name")
+    with Output(files.sparkSession, out_dir) as out:
+        decoded = out.table("workbooks").replace(workbooks.with_cells(files))
+        cells = workbooks.sheet_cells(decoded)
+        out.quarantine("workbooks", workbooks.unreadable(decoded))
+        out.meanwhile(out.table("return_rows.parquet").replace, workbooks.return_rows(decoded.where(name == returns_file)))
+        out.meanwhile(out.table("asset_cells.parquet").replace, cells.where(name == assets_file).drop("file_name"))
+        return cells
+
+
+def decode_workbooks(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    *,
+    returns_file: str = RETURNS_FILE,
+    assets_file: str = ASSETS_FILE,
+) -> DataFrame:
+    """Decode the newest ``.xls`` file of each site and name in a folder tree into sheet cells."""
+    files = read_tree(spark, folder).where(F.col("path").endswith(".xls"))
+    named = files.withColumn("file_name", F.substring_index("path", "/", -1))
+    newest = last_per_key(named, workbooks.WORKBOOK, ["modified_at", "path"])
+    return store_workbooks(newest, out_dir, returns_file=returns_file, assets_file=assets_file)

@@ -1,6 +1,7 @@
 """Folders of CSV files for spreadsheet users, written so that they read back unchanged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fundlake.sinks.layouts import FLAT, Layout
 
@@ -15,11 +16,16 @@ _FORMAT = {
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout = FLAT, *, keep_other_folders: bool = True) -> None:
-    """Write UTF-8 CSV with a header and dot decimals, in place of what the same folders held."""
-    layout.writer(rows, keep_other_folders=keep_other_folders).options(**_FORMAT).csv(path)
+    """Write UTF-8 CSV with a header and dot decimals, in place of what the same folders held.
 
+    Dividing rows into folders loses their order, so each file is then sorted by its columns from the left.
+    """
+    order = rows.columns if layout.folders else ()
+    layout.writer(rows, keep_other_folders=keep_other_folders, order=order).options(**_FORMAT).csv(path)
 
-def read_csv(path: str, like: DataFrame) -> DataFrame:
-    """Read what :func:`write_csv` wrote under the schema of ``like``, failing on any malformed record."""
-    reader = like.sparkSession.read.schema(like.schema).options(**_FORMAT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST").select(*like.columns)
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what :func:`write_csv` wrote, failing on a malformed record or a header that is not ``schema``'s."""
+    reader = spark.read.schema(schema).options(**_FORMAT)
+    rows = reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    return rows.select(*StructType.fromDDL(schema).names)

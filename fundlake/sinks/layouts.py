@@ -1,5 +1,6 @@
 """How stored rows are divided into folders."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -21,11 +22,16 @@ class Layout:
         """The rows with a column for each folder level."""
         return rows.withColumns({name: F.expr(expression) for name, expression in self.folders.items()})
 
-    def writer(self, rows: DataFrame, *, keep_other_folders: bool) -> DataFrameWriter:
-        """A writer that replaces either the whole target or only the folders that ``rows`` fall into."""
+    def writer(self, rows: DataFrame, *, keep_other_folders: bool, order: Sequence[str] = ()) -> DataFrameWriter:
+        """A writer that replaces either the whole target or only the folders that ``rows`` fall into.
+
+        The rows of each file are sorted by ``order``.
+        """
         placed = self.place(rows)
         if self.gather:
             placed = placed.hint("rebalance", *self.folders)
+        if order:
+            placed = placed.sortWithinPartitions(*self.folders, *order)
         mode = "dynamic" if keep_other_folders else "static"
         return placed.write.partitionBy(*self.folders).mode("overwrite").option("partitionOverwriteMode", mode)
 

@@ -39,7 +39,11 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same ``keys``."""
-        return self.merge(rows, lambda stored, new: new.unionByName(stored.join(new, keys, "left_anti")))
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored.join(new.select(*keys).distinct(), keys, "left_anti"))
+
+        return self.merge(rows, combine)
 
     def merge(self, updates: DataFrame, combine: Combine) -> DataFrame:
         """Replace the folders that ``updates`` fall into with ``combine(their rows, updates)``.

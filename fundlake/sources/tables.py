@@ -34,6 +34,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to parse, spread over all cores if it has too few splits for them.
+
+    A month of pages compresses into a single split. A large table is never shuffled by this.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores // 2 else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """Read a table's files as a stream, as many per batch as fit ``batch_bytes`` and at least one."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

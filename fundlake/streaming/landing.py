@@ -23,7 +23,7 @@ def _newest_wins(keys: list[str], order: list[str]) -> Combine:
 
 
 def _parsed_tables(fetches: DataFrame) -> DataFrame:
-    parsed = with_number_totals(pages.with_slug(pages.with_grid(pages.newest_pages(fetches))).drop("html"))
+    parsed = with_number_totals(pages.with_grid_and_slug(pages.newest_pages(fetches)).drop("html"))
     return parsed.withColumn("body_rows", body_rows(F.col("grid"))).fillna(0, ["body_rows", "numbers", "total"])
 
 
@@ -67,8 +67,8 @@ def stream_archive_members(
 
     def extract(out: BatchOutput, batch: DataFrame) -> None:
         entries = out.stage(_entries(batch))
-        refused = entries.where(F.col("kind").isin("corrupt", "unsafe"))
-        out.quarantine("streamed_members", refused.select("download_id", *_MEMBER, F.col("kind").alias("reason")))
+        refused = entries.where(F.col("kind").isin("corrupt", "unsafe")).withColumnRenamed("kind", "reason")
+        out.quarantine("streamed_members", refused.select("download_id", *_MEMBER, "reason").distinct())
         members = out.table("archive_members", BY_DATASET_AND_MONTH)
         members.merge(_members(entries), _newest_wins(_MEMBER, downloads.DOWNLOAD_ORDER))
 

@@ -2,7 +2,7 @@
 
 import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fundlake.sources.tables import SCHEMAS
 
@@ -98,3 +98,19 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert actual.columns == list(expected.columns)
     assert_rows(actual, expected.fetchall())
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, data_type: str = "string") -> list:
+    """An expression's result for each of some values, in their order."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}").coalesce(1)
+    return [row[0] for row in rows.select(expression(rows.value)).collect()]
+
+
+def assert_maps(spark: SparkSession, expression: Callable[[Column], Column], cases: dict, data_type: str = "string") -> None:
+    """The expression turns each key of ``cases`` into its value."""
+    assert dict(zip(cases, evaluate(spark, expression, cases, data_type))) == cases
+
+
+def reasons(out_dir: str, name: str) -> list[str]:
+    """The sorted reasons of a quarantine table."""
+    return sorted(row["reason"] for row in read_dicts(f"{out_dir}/quarantine/{name}"))

@@ -1,0 +1,102 @@
+"""Decoding ``.xls`` workbooks, on small files assembled here record by record."""
+
+import struct
+
+from fundlake.plans.returns import return_series_load
+from fundlake.plans.workbooks import RETURNS_FILE, decode_workbooks
+from tests.support import reasons
+
+END, FREE = 0xFFFFFFFE, 0xFFFFFFFF
+GENERAL, BUILT_IN_DATE, OWN_DATE, OWN_NUMBER = range(4)
+
+
+def record(kind: int, layout: str = "", *values, tail: bytes = b"") -> bytes:
+    body = struct.pack("<" + layout, *values) + tail
+    return struct.pack("<HH", kind, len(body)) + body
+
+
+def text(value: str) -> bytes:
+    return struct.pack("<HB", len(value), 0) + value.encode("latin-1")
+
+
+def number(row: int, column: int, value: float, style: int = GENERAL) -> bytes:
+    return record(0x203, "HHHd", row, column, style, value)
+
+
+def small_compound_file(stream: bytes) -> bytes:
+    """A stream under 4 kB, kept in 64-byte sectors: allocation table, directory, small table, contents."""
+
+    def links(*numbers: int) -> bytes:
+        return struct.pack("<128I", *numbers, *[FREE] * (128 - len(numbers)))
+
+    def entry(name: str, start: int, length: int) -> bytes:
+        return struct.pack("<64s52xIQ", name.encode("utf-16-le"), start, length)
+
+    header = bytes.fromhex("D0CF11E0A1B11AE1") + struct.pack("<22xHH10x8I", 9, 6, 1, 1, 0, 4096, 2, 1, END, 0)
+    directory = entry("Root Entry", 3, 4096) + entry("Workbook", 0, len(stream))
+    sectors = [links(END, END, END, *range(4, 11), END), directory.ljust(512, b"\0"), links(*range(1, 64), END)]
+    return header + links(0)[:436] + b"".join(sectors) + stream.ljust(4096, b"\0")
+
+
+def workbook(*cells: bytes, shared: bytes = b"") -> bytes:
+    styles = b"".join(record(0xE0, "HH16x", 0, format_id) for format_id in (0, 14, 164, 165))
+    formats = record(0x41E, "H", 164, tail=text("mmm\\-yy")) + record(0x41E, "H", 165, tail=text('[Red]0.0" days"'))
+    head = record(0x809, "HH12x", 0x600, 5) + formats + styles + shared
+    head += record(0x85, "IHBB", len(head) + 19, 0, 3, 0, tail="Año".encode("latin-1")) + record(0x0A)
+    return small_compound_file(head + record(0x809, "HH12x", 0x600, 16) + b"".join(cells) + record(0x0A))
+
+
+def decode(spark, tmp_path, files: dict[str, bytes]):
+    (tmp_path / "in/s7/libros").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "in/s7/libros" / name).write_bytes(content)
+    return sorted(decode_workbooks(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect())
+
+
+def test_every_kind_of_cell(spark, tmp_path):
+    rich = struct.pack("<HBHI", 4, 0x0C, 1, 2) + b"rico" + bytes(4 + 2)
+    shared = (
+        record(0xFC, "II", 3, 3, tail=rich + struct.pack("<HB", 7, 0) + b"cort")
+        + record(0x3C, "B", 1, tail="ó €".encode("utf-16-le"))
+        + record(0x3C, tail=text("fin"))
+    )
+    cells = [
+        *[record(0xFD, "HHHI", 0, n, GENERAL, n) for n in range(3)],
+        record(0x204, "HHH", 1, 0, GENERAL, tail=text("suelto")),
+        record(0x27E, "HHHi", 2, 0, GENERAL, -1234 << 2 | 3),
+        record(0xBD, "HHHiHiH", 3, 1, GENERAL, 0x3FF80000, BUILT_IN_DATE, 45_351 << 2 | 2, 2),
+        record(0x06, "HHHd8x", 4, 0, GENERAL, 0.25),
+        record(0x06, "HHH6xH8x", 4, 1, GENERAL, 0xFFFF) + record(0x207, tail=text("calculado")),
+        record(0x201, "HHH", 4, 2, GENERAL),
+        number(5, 0, 37_500.5, OWN_DATE),
+        number(5, 1, 37_500, OWN_NUMBER),
+    ]
+    decoded = decode(spark, tmp_path, {"a.xls": workbook(*cells, shared=shared)})
+    assert {row[:3] for row in decoded} == {(7, "a.xls", "Año")}
+    assert [row[3:] for row in decoded] == [
+        (0, 0, "rico"),
+        (0, 1, "cortó €"),
+        (0, 2, "fin"),
+        (1, 0, "suelto"),
+        (2, 0, "-12.34"),
+        (3, 1, "1.5"),
+        (3, 2, "2024-02-29"),
+        (4, 0, "0.25"),
+        (4, 1, "calculado"),
+        (5, 0, "2002-09-01"),
+        (5, 1, "37500"),
+    ]
+
+
+def test_unreadable_workbooks_are_quarantined(spark, tmp_path):
+    good = workbook(number(0, 0, 1, BUILT_IN_DATE), shared=record(0x22, "H", 1))
+    # Made-up damage: a page under a workbook's name, a cut file and an encrypted one.
+    damaged = {"page.xls": b"<html>" * 99, "cut.xls": good[:2100], "locked.xls": workbook(shared=record(0x2F, "H", 1))}
+    assert [row.text for row in decode(spark, tmp_path, damaged | {"good.xls": good, "empty.xls": b""})] == ["1904-01-02"]
+    assert reasons(tmp_path / "out", "workbooks") == ["unreadable"] * 4
+
+
+def test_the_return_jobs_read_what_was_decoded(spark, tmp_path):
+    decode(spark, tmp_path, {RETURNS_FILE: workbook(number(4, 0, 37_500, OWN_DATE), number(4, 2, 1.5))})
+    series = return_series_load(spark, str(tmp_path / "out/tables")).dropna().collect()
+    assert [(row.site_id, row.fund, str(row.month), row.r) for row in series] == [(7, "B", "2002-09-01", 0.015)]
