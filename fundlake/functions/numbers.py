@@ -72,3 +72,8 @@ def rewrite_numbers(text: Column) -> Column:
 def change_pct(now: Column, before: Column) -> Column:
     """The change from ``before`` to ``now`` in percent; null unless ``before`` is positive."""
     return F.when(before > 0, 100 * (now / before - 1))
+
+
+def varies(number: Column | str) -> Column:
+    """An aggregate: whether the values differ. The variance of equal ones need not come out as 0."""
+    return F.min(number) < F.max(number)

@@ -1,6 +1,6 @@
 """Load the fund sheets of the assets workbooks, whose header row has to be found first."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import computed_once
@@ -15,6 +15,9 @@ SHEET = ["site_id", "fund"]
 SHEET_PREFIX = "Activos Fondo Tipo "
 DATE_HEADING = "FECHA"
 
+# Rows meet their header in blocks of this many, so that an overlong sheet is spread over tasks.
+_ROWS_PER_BLOCK = 4096
+
 
 def fund_cells(asset_cells: DataFrame) -> DataFrame:
     """The cells of the five fund sheets, with the ``fund`` in place of the sheet's name."""
@@ -23,8 +26,10 @@ def fund_cells(asset_cells: DataFrame) -> DataFrame:
 
 
 def _header_rows(cells: DataFrame) -> DataFrame:
-    marked = cells.where((F.col("col_no") == 0) & F.col("text").contains(DATE_HEADING))
-    return marked.groupBy(*SHEET).agg(F.min("row_no").alias("header_row"))
+    """The ``header_row`` of each sheet that has one, and the ``last_row`` of its first column."""
+    marked = F.when(F.col("text").contains(DATE_HEADING), F.col("row_no"))
+    sheets = cells.where(F.col("col_no") == 0).groupBy(*SHEET)
+    return sheets.agg(F.min(marked).alias("header_row"), F.max("row_no").alias("last_row")).dropna()
 
 
 def sheets_without_header(cells: DataFrame) -> DataFrame:
@@ -42,10 +47,15 @@ def column_names(cells: DataFrame) -> DataFrame:
     return headings.select(*SHEET, "col_no", "header_row", name.alias("name"))
 
 
+def _block(row_no: str) -> Column:
+    return F.floor(F.col(row_no) / _ROWS_PER_BLOCK)
+
+
 def _body_rows(cells: DataFrame) -> DataFrame:
     """The first cell of each row below the header, with its ``month`` if it is a date."""
-    first_cells = cells.where(F.col("col_no") == 0).join(_header_rows(cells), SHEET)
-    below = first_cells.where(F.col("row_no") > F.col("header_row"))
+    headers = _header_rows(cells).withColumn("block", F.explode(F.sequence(_block("header_row"), _block("last_row"))))
+    first_cells = cells.where(F.col("col_no") == 0).withColumn("block", _block("row_no"))
+    below = first_cells.join(headers, [*SHEET, "block"]).where(F.col("row_no") > F.col("header_row"))
     return below.select(*SHEET, "row_no", "text", computed_once(sheet_month(F.col("text"))).alias("month"))
 
 

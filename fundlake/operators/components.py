@@ -1,6 +1,6 @@
 """Connected components of graphs of any size and diameter.
 
-Edges are first contracted batch by batch, which settles nearly every small graph in one pass. What
+Edges are first flattened into stars batch by batch, which settles nearly every small graph in one pass. What
 spans several batches is finished by the large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014), in which no task holds a whole component.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundlake.storage import Scratch
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each batch by edges from each node to the least node it reaches there."""
     for batch in batches:
         parents: dict[tuple, tuple] = {}
@@ -66,12 +66,12 @@ def component_roots(edges: DataFrame, scope: list[str], scratch: Scratch) -> Dat
     ``edges`` has the columns ``scope``, which tell separate graphs apart, and ``node`` and ``root``.
     """
 
-    def contracted(rows: DataFrame) -> DataFrame:
+    def flattened(rows: DataFrame) -> DataFrame:
         # Rebalancing brings a graph together unless it is too large for one task.
         gathered = rows.select(*scope, "node", "root").hint("rebalance", *scope).sortWithinPartitions(*scope, "root")
-        return scratch.stage(gathered.mapInArrow(_contract, gathered.schema))
+        return scratch.stage(gathered.mapInArrow(_flatten, gathered.schema))
 
-    edges = contracted(edges)
+    edges = flattened(edges)
     while not _are_stars(edges, scope):
-        edges = contracted(_small_star(_large_star(edges, scope), scope))
+        edges = flattened(_small_star(_large_star(edges, scope), scope))
     return edges

@@ -103,7 +103,7 @@ def rewrite_page_numbers(pages: DataFrame) -> DataFrame:
     return pieces.withColumns(rewritten).drop("old", "new")
 
 
-def judged_tries(fetches: DataFrame) -> DataFrame:
+def checked_tries(fetches: DataFrame) -> DataFrame:
     """Each of the tries that count, once, with its ``verdict`` and without its content."""
     tries = fetches.where(F.col("attempt") <= MAX_ATTEMPTS)
     return tries.select(*LINK, *TRY_ORDER, verdict().alias("verdict")).distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.numbers import varies
 from fundlake.functions.periods import month_number
 from fundlake.operators.returns import MONTHS_PER_YEAR, SERIES
 from fundlake.vocabulary import FUNDS, SYSTEM
@@ -22,7 +23,7 @@ def style_fits(months: DataFrame) -> DataFrame:
     moments = points.dropna().groupBy(*SERIES).agg(
         F.count("*").alias("months"),
         *[F.avg(name).alias(f"mean_{name}") for name in "aer"],
-        *[F.covar_pop(x, y).alias(x + y) for x, y in products],
+        *[F.when(varies(x) & varies(y), F.covar_pop(x, y)).otherwise(0.0).alias(x + y) for x, y in products],
     )
     aa, ae, ee, ar, er, rr = map(F.col, products)
     determinant = F.when(aa * ee - ae * ae > _COLLINEAR * aa * ee, aa * ee - ae * ae)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import computed_once
-from fundlake.functions.numbers import plain_number
+from fundlake.functions.numbers import plain_number, varies
 from fundlake.functions.periods import month_number, sheet_month
 from fundlake.functions.text import lookup
 from fundlake.operators.versions import first_per_key
@@ -222,12 +222,13 @@ def correlations(months: DataFrame) -> DataFrame:
         x = F.when(F.col(fund_y).isNotNull(), F.col(fund_x))
         y = F.when(F.col(fund_x).isNotNull(), F.col(fund_y))
         covariance = F.covar_samp(fund_x, fund_y)
+        correlation = F.try_divide(covariance, F.stddev_samp(x) * F.stddev_samp(y))
         return F.struct(
             F.lit(fund_x).alias("fund_x"),
             F.lit(fund_y).alias("fund_y"),
             F.count(x).alias("months"),
             covariance.alias("covariance"),
-            F.try_divide(covariance, F.stddev_samp(x) * F.stddev_samp(y)).alias("correlation"),
+            F.when(varies(x) & varies(y), correlation).alias("correlation"),
         )
 
     sites = months.groupBy("site_id").agg(F.array(*[statistics(*pair) for pair in combinations(FUNDS, 2)]).alias("pairs"))

@@ -5,9 +5,12 @@ Only models leave the executors: the names of the ten dimensions and one mean ve
 
 from collections.abc import Hashable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.arrays import total
 from fundlake.operators.holdings import PORTFOLIO
 
 Centres = dict[Hashable, list[float]]
@@ -17,6 +20,9 @@ DIMENSIONS = 10
 # Clustering ends when at most this share of the portfolios would still move.
 _SETTLED = 0.02
 
+# Vectors closer than this differ only by floating-point noise.
+_SAME_VECTOR = 1e-9
+
 
 def common_instruments(holdings: DataFrame) -> list[str]:
     """The instruments that most portfolios hold, which serve as dimensions."""
@@ -30,22 +36,28 @@ def weight_vectors(holdings: DataFrame, instruments: list[str]) -> DataFrame:
     return holdings.groupBy(*PORTFOLIO, "fund").agg(F.array(*entries).cast("array<double>").alias("vector"))
 
 
-def _squared_distance(centre: list[float]) -> Column:
-    return F.expr(" + ".join(f"(vector[{i}] - {mean!r}D) * (vector[{i}] - {mean!r}D)" for i, mean in enumerate(centre)))
-
-
 def nearest(centres: Centres) -> Column:
-    """The key of the centre nearest to a row's ``vector``, the least of equally near ones; null without centres."""
+    """The key of the centre nearest to a row's ``vector``, the least of equally near ones; null without centres.
+
+    As NumPy over whole batches this needs no new generated code for each set of centres.
+    """
     if not centres:
         return F.lit(None)
-    options = [F.struct(_squared_distance(centre).alias("gap"), F.lit(key).alias("key")) for key, centre in centres.items()]
-    return F.array_min(F.array(*options))["key"]
+    keys = sorted(centres)
+    means = np.array([centres[key] for key in keys])
+
+    def place(vectors: pa.Array) -> pa.Array:
+        points = vectors.flatten().to_numpy().reshape(len(vectors), 1, means.shape[1])
+        return pa.array(np.square(points - means).sum(axis=2).argmin(axis=1), pa.int32())
+
+    return F.get(F.lit(keys), F.arrow_udf(place, "int")("vector"))
 
 
 def distance(group: Column, centres: Centres) -> Column:
     """The distance from a row's ``vector`` to the centre of its ``group``."""
-    options = [F.when(group == key, _squared_distance(centre)) for key, centre in centres.items()]
-    return F.sqrt(F.coalesce(*options, F.lit(None)))
+    options = [F.when(group == key, F.lit(centre)) for key, centre in centres.items()]
+    centre = F.coalesce(*options, F.lit(None).cast("array<double>"))
+    return F.sqrt(total(F.zip_with("vector", centre, lambda entry, mean: (entry - mean) * (entry - mean))))
 
 
 def _mean_vector(dimensions: int) -> Column:
@@ -66,24 +78,36 @@ def _even_slices(vectors: DataFrame, dimensions: int, count: int) -> Column:
     return sum(((widest > cut).cast("int") for cut in cuts), F.lit(0))
 
 
+def _with_free_clusters_seeded(vectors: DataFrame, centres: Centres, count: int) -> Centres:
+    """The centres, with the worst-served vector as the centre of each cluster that has none."""
+    seeds = dict(centres)
+    for free in sorted(set(range(count)) - set(centres)):
+        served = vectors.withColumn("cluster", nearest(seeds))
+        gap, vector = served.agg(F.max(F.struct(distance(F.col("cluster"), seeds), "vector"))).first()[0]
+        if gap > _SAME_VECTOR * max(1, *map(abs, vector)):
+            seeds[free] = vector
+    return seeds
+
+
 def k_means(vectors: DataFrame, dimensions: int, count: int) -> tuple[Column, Centres]:
     """Lloyd's algorithm from even slices: an expression for a row's cluster, and the clusters' means.
 
-    Unlike a random start, this gives the same clusters on every run and can only improve on the
-    slices. Each step is one aggregate over ``vectors``, which should be a stored table.
+    Unlike a random start, this can only improve on the slices, which already follow the main
+    difference between portfolios. Each step is one aggregate over ``vectors``, a stored table.
     """
     if not dimensions:
         return F.lit(0), {}
     cluster = _even_slices(vectors, dimensions, count)
     centres = group_means(vectors, cluster, dimensions)
     while True:
-        moved = nearest(centres)
-        assigned = vectors.select("vector", cluster.alias("old"), moved.alias("new"))
+        seeds = _with_free_clusters_seeded(vectors, centres, count)
+        assigned = vectors.select("vector", cluster.alias("old"), nearest(seeds).alias("new"))
         groups = assigned.groupBy("new").agg(
             _mean_vector(dimensions).alias("mean"),
             F.count("*").alias("size"),
             F.count_if(F.col("old") != F.col("new")).alias("newcomers"),
-        ).collect()
-        if sum(group.newcomers for group in groups) <= _SETTLED * sum(group.size for group in groups):
+        )
+        keys, means, sizes, newcomers = zip(*groups.collect())
+        if seeds.keys() == centres.keys() and sum(newcomers) <= _SETTLED * sum(sizes):
             return cluster, centres
-        cluster, centres = moved, {group.new: group.mean for group in groups}
+        cluster, centres = nearest(seeds), dict(zip(keys, means))

@@ -49,7 +49,7 @@ def detect_page_charset(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick the first good answer for every link of a visit; rejected tries are quarantined with their verdict."""
     with Output(spark, out_dir) as out:
-        tries = out.table("page_tries").replace(pages.judged_tries(read_table(spark, data_dir, "table_pages")))
+        tries = out.table("page_tries").replace(pages.checked_tries(read_table(spark, data_dir, "table_pages")))
         out.quarantine("page_tries", tries.where(F.col("verdict") != "ok"))
         return pages.link_verdicts(tries)
 

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +54,14 @@ def _store_vectors(out: Output, data_dir: str, name: str) -> tuple[DataFrame, li
     return out.table(name).replace(styles.weight_vectors(weights, instruments)), instruments
 
 
-def _store_centres(out: Output, name: str, key: str, centres: styles.Centres, instruments: list[str]) -> None:
-    rows = [(group, *entry) for group, centre in centres.items() for entry in zip(instruments, centre)]
-    model = out.spark.createDataFrame(rows, f"{key}, instrument string, weight double")
-    out.meanwhile(out.table(name).replace, model.hint("rebalance"))
+def _store_centres(out: Output, name: str, key: pa.Field, centres: styles.Centres, instruments: list[str]) -> None:
+    rows = [
+        {key.name: group, "instrument": instrument, "weight": weight}
+        for group, centre in centres.items()
+        for instrument, weight in zip(instruments, centre)
+    ]
+    model = pa.Table.from_pylist(rows, pa.schema([key, ("instrument", pa.string()), ("weight", pa.float64())]))
+    out.meanwhile(out.table(name).replace, out.spark.createDataFrame(model).hint("rebalance"))
 
 
 def allocation_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, count: int = 5) -> DataFrame:
@@ -64,7 +69,7 @@ def allocation_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
     with Output(spark, out_dir) as out:
         vectors, instruments = _store_vectors(out, data_dir, "cluster_vectors")
         cluster, centres = styles.k_means(vectors, len(instruments), count)
-        _store_centres(out, "cluster_centres", "cluster int", centres, instruments)
+        _store_centres(out, "cluster_centres", pa.field("cluster", pa.int32()), centres, instruments)
         assigned = vectors.withColumn("cluster", cluster)
         return assigned.select(*PORTFOLIO, "cluster", styles.distance(F.col("cluster"), centres).alias("distance"))
 
@@ -81,7 +86,7 @@ def fund_class_model(
     with Output(spark, out_dir) as out:
         vectors, instruments = _store_vectors(out, data_dir, "fund_class_vectors")
         centres = styles.group_means(vectors.where(earlier & fund.isin(*FUNDS)), fund, len(instruments))
-        _store_centres(out, "fund_class_model", "fund string", centres, instruments)
+        _store_centres(out, "fund_class_model", pa.field("fund", pa.string()), centres, instruments)
         later = vectors.where(~earlier).select(*PORTFOLIO, fund, styles.nearest(centres).cast("string").alias("predicted"))
         accuracy = F.avg((fund == F.col("predicted")).cast("double")).alias("accuracy")
         out.report("fund_class_accuracy", later.agg(F.count(fund).alias("labelled"), accuracy))

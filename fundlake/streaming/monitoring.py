@@ -48,7 +48,8 @@ def stream_audit_coverage(
     Months after ``current_month`` are stored too, and are returned once their time has come.
     """
     due = F.col("period") <= checked_period(current_month)
-    visits = stream_table(spark, data_dir, "index_pages", batch_bytes)
+    # A batch is often a single file, whose pages would otherwise be parsed by one task.
+    visits = stream_table(spark, data_dir, "index_pages", batch_bytes).repartition("index_id")
     files = table_files(stream_table(spark, data_dir, "landed_files", batch_bytes))
     months = audit.period_counts(visits, files).withColumn("status", audit.status()).drop("index_read")
     with Output(spark, out_dir) as out:
