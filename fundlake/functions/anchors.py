@@ -113,6 +113,16 @@ def page_anchors(page: Column, base: Column) -> Column:
     return arrow_map(_anchors, ANCHORS, page, base)
 
 
+def _hrefs(page: str) -> list[str]:
+    anchors = (attributes(source) for tag, source, _ in tags(page) if tag == "a")
+    return [anchor["href"] for anchor in anchors if "href" in anchor]
+
+
+def page_hrefs(page: Column) -> Column:
+    """Only the ``href`` of each of :func:`page_anchors`, for a fifth of the work."""
+    return arrow_map(_hrefs, "array<string>", page)
+
+
 def resolve(base: Column, hrefs: Column) -> Column:
     """The absolute addresses that an array of ``hrefs`` means at ``base``; malformed ones stay as they are."""
     return arrow_map(_resolve_all, "array<string>", base, hrefs)

@@ -1,6 +1,7 @@
 """Array expressions that Spark has no single function for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(items, condition), 0)
 
 
+def stacked(rows: Iterable[tuple[Column | str, ...]]) -> Column:
+    """A generator of the given rows of columns. Unlike ``unpivot``, it keeps the partitioning of its input."""
+    rows = list(rows)
+    return F.stack(F.lit(len(rows)), *chain.from_iterable(rows))
+
+
 def computed_once(costly: Column) -> Column:
     """The same value, for a new column that is filtered on afterwards.
 

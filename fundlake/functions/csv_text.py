@@ -23,31 +23,35 @@ def records(document: Column) -> Column:
     return F.regexp_extract_all(document, F.lit(rf"(?!\A{BYTE_ORDER_MARK})(?:{_RECORD})"), 0)
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still quoted; :func:`field_text` reads one."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def _unquoted(field: Column) -> Column:
+    inside = replace_all(F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1"), {'""': '"'})
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def field_text(field: Column) -> Column:
-    """The text of a raw field, or null if it is empty."""
-    unquoted = replace_all(F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1"), {'""': '"'})
-    return F.when(field.startswith('"'), non_empty(unquoted)).otherwise(non_empty(field))
+def split_record(record: Column) -> Column:
+    """The texts of a record's fields, empty ones as empty text; :func:`field_at` reads one."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
+
+
+def field_at(texts: Column | str, position: Column | int) -> Column:
+    """A field of a :func:`split_record`, counted from 0; null if it is empty or absent."""
+    return non_empty(F.get(texts, position))
 
 
 def fields(record: Column) -> Column:
-    """The texts of all fields of a record."""
-    return F.transform(raw_fields(record), field_text)
+    """The texts of all fields of a record, null where empty."""
+    return F.transform(split_record(record), non_empty)
 
 
 def quoted(text: Column) -> Column:
-    """A text as a raw field, quoted only if it has to be."""
+    """A text as it stands in a record, quoted only if it has to be."""
     in_quotes = F.concat(F.lit('"'), replace_all(text, {'"': '""'}), F.lit('"'))
     return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
 
 
 def document_of(rows: Column) -> Column:
-    """A document from an array of arrays of raw fields, marked as UTF-8 for spreadsheet programs."""
+    """A document from an array of arrays of :func:`quoted` fields, marked as UTF-8 for spreadsheet programs."""
 
     def record(row: Column) -> Column:
         # A lone empty field is written as "", because an empty line is no record.

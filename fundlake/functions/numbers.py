@@ -17,10 +17,17 @@ _DIGITS = r"(?:\d{1,3}(?:\.\d{3})*(?:,\d+)?|\d+,\d+)"
 _TOKEN = rf"(?<!{_WORD}){_DIGITS}(?!{_WORD})"
 _ONE_TOKEN = rf"\A[+-]?{_DIGITS}\z"
 
+# The two marks of such a number: a dot after its first digits or its previous group, and the comma.
+_THOUSANDS_DOT = r"((?<![\w,])\d{1,3}|\G(?!\A))\.(\d{3})\b"
+_DECIMAL_COMMA = r"\b(\d++),(\d++)\b"
+
 
 def finite(number: Column) -> Column:
-    """The number, or null for NaN (which Spark orders above infinity) and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    """The number, or null for NaN and the infinities.
+
+    Only these leave no remainder by infinity. Unlike a condition, that computes ``number`` once.
+    """
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def plain_number(text: Column) -> Column:
@@ -41,11 +48,11 @@ def comma_decimal_number(text: Column) -> Column:
 def local_number(text: Column) -> Column:
     """Read a local number. Dots go only where they group thousands: ``0.125`` is 125, ``12.34`` stays.
 
-    Nearly every cell is a single token, which needs no splitting.
+    Nearly every cell is a single token, whose marks are replaced without looking at their neighbours.
     """
-    return F.when(text.rlike(_ONE_TOKEN), finite(dot_decimal(text).try_cast("double"))).otherwise(
-        plain_number(rewrite_numbers(text))
-    )
+    rewritten = F.regexp_replace(F.regexp_replace(text, _THOUSANDS_DOT, "$1$2"), _DECIMAL_COMMA, "$1.$2")
+    plain = F.when(text.rlike(_ONE_TOKEN), dot_decimal(text)).when(rewritten.rlike(_PLAIN), rewritten)
+    return finite(plain.try_cast("double"))
 
 
 def split_at_numbers(text: Column, skip: str | None = None) -> Column:

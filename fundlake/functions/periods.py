@@ -6,8 +6,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundlake.functions.text import trimmed
-
 Years = tuple[int | str, int | str]
 
 YEAR = "[1-9][0-9]{3}"
@@ -16,7 +14,9 @@ PERIOD = YEAR + MONTH
 ALL_MONTHS = tuple(f"{month:02d}" for month in range(1, 13))
 QUARTER_CLOSES = ("03", "06", "09", "12")
 
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+# Spark's cast also accepts "2024" and "2024-1-5 noon", so text is checked against these first.
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATE = rf"\A[ \t\r\n]*+(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?: {_TIME})?[ \t\r\n]*+\z"
 _COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
 
 
@@ -83,8 +83,7 @@ def weekdays_of_year(year: Column) -> Column:
 
 def sheet_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd`` with an optional time of day; notes and impossible days give null."""
-    text = trimmed(text)
-    return F.when(text.rlike(_DATE), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def sheet_month(text: Column) -> Column:

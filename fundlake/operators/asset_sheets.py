@@ -73,6 +73,7 @@ def unused_rows(cells: DataFrame) -> DataFrame:
 def monthly_assets(cells: DataFrame) -> DataFrame:
     """One row per fund, month and named column; ``assets`` is null where the cell is absent or no number."""
     expected = _month_rows(cells).join(column_names(cells).where(F.col("col_no") > 0), SHEET)
-    return expected.join(cells, [*SHEET, "row_no", "col_no"], "left").select(
-        *SHEET, "month", "col_no", "name", plain_number(F.col("text")).alias("assets")
-    )
+    numbers = cells.where(F.col("col_no") > 0).withColumn("assets", plain_number(F.col("text")))
+    # Cells compress so well that Spark would broadcast millions of them for their size on disk.
+    filled = expected.join(numbers.hint("merge"), [*SHEET, "row_no", "col_no"], "left")
+    return filled.select(*SHEET, "month", "col_no", "name", "assets")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.versions import first_arrivals
+
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 
@@ -53,7 +55,7 @@ def hourly_health(fetches: DataFrame) -> DataFrame:
         F.coalesce(F.length("content"), F.lit(0)).alias("bytes"),
     )
     return (
-        narrow.dropDuplicates(["fetch_id"])
+        first_arrivals(narrow, ["fetch_id"])
         .groupBy("site_id", "dataset", "hour_start")
         .agg(*outcome_counts(), F.count_if(F.col("attempt") > 1).alias("retries"), F.sum("bytes").alias("bytes"))
     )

@@ -6,10 +6,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.functions.anchors import page_hrefs
 from fundlake.functions.periods import checked_period, is_period, periods_of_year, year_of
+from fundlake.operators.attempts import succeeded
 from fundlake.operators.landed import ITEM
-from fundlake.operators.links import PUBLICATION, VISIT_ORDER, points_to_table, with_anchors
-from fundlake.operators.versions import last_per_key
+from fundlake.operators.links import PUBLICATION, VISIT_ORDER, points_to_table
+from fundlake.operators.versions import first_arrivals, last_per_key
 from fundlake.vocabulary import PAGE_DATASETS
 
 
@@ -29,10 +31,10 @@ def period_counts(index_pages: DataFrame, files: DataFrame) -> DataFrame:
     Both inputs may be tables or streams. They meet in one aggregate rather than a join, so either
     may come first. ``index_read`` is false if there is no visit or the newest one failed.
     """
-    links = F.array_size(F.filter("anchors", points_to_table))
-    visit = F.struct(*VISIT_ORDER, links.alias("links"))
-    visits = with_anchors(_audited(index_pages)).select(*PUBLICATION, visit.alias("visit"))
-    items = _audited(files).select(*ITEM).distinct()
+    pages = _audited(index_pages).withColumn("hrefs", page_hrefs(F.when(succeeded(), F.col("html"))))
+    visit = F.struct(*VISIT_ORDER, F.array_size(F.filter("hrefs", points_to_table)).alias("links"))
+    visits = pages.select(*PUBLICATION, visit.alias("visit"))
+    items = first_arrivals(_audited(files).select(*ITEM), ITEM)
     seen = visits.unionByName(items, allowMissingColumns=True).groupBy(*PUBLICATION)
     return seen.agg(F.max("visit")["links"].alias("links"), F.count("stem").alias("landed")).select(
         *PUBLICATION,

@@ -1,8 +1,8 @@
 """Connected components of graphs of any size and diameter.
 
-Edges are first flattened into stars batch by batch, which settles nearly every small graph in one pass. What
-spans several batches is finished by the large-star and small-star steps of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014), in which no task holds a whole component.
+Edges are first flattened into stars batch by batch, which settles nearly every small graph in one
+pass. What spans several batches is finished by the large-star and small-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (2014), salted so that no task holds a whole star.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.arrays import stacked
+from fundlake.operators.groups import attach_by_salted_join
 from fundlake.storage import Scratch
 
 
@@ -35,22 +37,22 @@ def _find(parents: dict[tuple, tuple], node: tuple) -> tuple:
 
 
 def _both_ways(edges: DataFrame, scope: list[str]) -> DataFrame:
-    return edges.select(*scope, F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "neighbour"))
+    return edges.select(*scope, stacked([("node", "root"), ("root", "node")]).alias("centre", "neighbour"))
 
 
 def _large_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    arcs = _both_ways(edges, scope)
-    least = arcs.groupBy(*scope, "centre").agg(F.least(F.min("neighbour"), "centre").alias("root"))
+    least = F.least(F.min("neighbour"), "centre")
+    arcs = attach_by_salted_join(_both_ways(edges, scope), [*scope, "centre"], root=least)
     greater = arcs.where(F.col("neighbour") > F.col("centre"))
-    return greater.join(least, [*scope, "centre"]).select(*scope, F.col("neighbour").alias("node"), "root").distinct()
+    return greater.select(*scope, F.col("neighbour").alias("node"), "root").distinct()
 
 
 def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy(*scope, "node").agg(F.min("root").alias("least"))
+    arcs = attach_by_salted_join(edges, [*scope, "node"], least=F.min("root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, [*scope, "node"]).select(*scope, moved.alias("node"), F.col("least").alias("root")).distinct()
+    return arcs.select(*scope, moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame, scope: list[str]) -> bool:

@@ -5,10 +5,11 @@ Each name is linked only to the least name with the same trait, so a trait that
 gives one edge per table rather than one per pair.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.components import component_roots
+from fundlake.operators.groups import attach_by_salted_join
 from fundlake.operators.landed import instruments
 from fundlake.storage import Scratch
 
@@ -16,29 +17,24 @@ _SCOPE = ["site_id", "dataset"]
 _TABLE_NUMBER = r"\Acuadro_no_[0-9]+_"
 
 
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_period"), F.max(last).alias("last_period")]
+
+
 def _traits(tables: DataFrame) -> DataFrame:
     """Each stem's wording and the digests of its label sets, with the periods in which it had them."""
     wording = F.concat(F.lit("wording "), F.regexp_replace("stem", _TABLE_NUMBER, ""))
     digest = F.when(F.array_size("labels") > 0, F.sha2(F.to_json("labels"), 256))
     traits = tables.withColumn("labels", instruments()).withColumn("trait", F.explode(F.array(wording, digest)))
-    return traits.where(F.col("trait").isNotNull()).groupBy(*_SCOPE, "stem", "trait").agg(
-        F.min("period").alias("first_period"), F.max("period").alias("last_period")
-    )
+    return traits.where(F.col("trait").isNotNull()).groupBy(*_SCOPE, "stem", "trait").agg(*_span("period", "period"))
 
 
 def families(tables: DataFrame, scratch: Scratch) -> DataFrame:
     """Each stem of the wide ``tables`` with its ``family``, the least stem that a chain of links reaches."""
-    traits = scratch.stage(_traits(tables))
-    leaders = traits.groupBy(*_SCOPE, "trait").agg(F.min("stem").alias("root"))
-    edges = traits.join(leaders, [*_SCOPE, "trait"]).withColumnRenamed("stem", "node")
+    traits = scratch.stage(_traits(tables)).withColumnRenamed("stem", "node")
+    edges = attach_by_salted_join(traits.select(*_SCOPE, "node", "trait"), [*_SCOPE, "trait"], root=F.min("node"))
     roots = component_roots(edges.where(F.col("node") != F.col("root")), _SCOPE, scratch)
-    stems = traits.groupBy(*_SCOPE, "stem").agg(
-        F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period")
-    )
-    members = stems.join(roots.withColumnRenamed("node", "stem"), [*_SCOPE, "stem"], "left")
-    members = members.withColumn("family", F.coalesce("root", "stem"))
-    others = roots.groupBy(*_SCOPE, F.col("root").alias("family")).agg(F.count("*").alias("others"))
-    size = (F.coalesce("others", F.lit(0)) + 1).alias("family_size")
-    return members.join(others, [*_SCOPE, "family"], "left").select(
-        *_SCOPE, "stem", "family", size, "first_period", "last_period"
-    )
+    members = traits.unionByName(roots, allowMissingColumns=True).groupBy(*_SCOPE, "node")
+    members = members.agg(F.least(F.min("root"), "node").alias("family"), *_span("first_period", "last_period"))
+    sized = attach_by_salted_join(members, [*_SCOPE, "family"], family_size=F.count("*"))
+    return sized.select(*_SCOPE, F.col("node").alias("stem"), "family", "family_size", "first_period", "last_period")

@@ -58,10 +58,13 @@ class Groups:
         sizes = table.groupBy(F.xxhash64(*keys)).count()
         self._crowded = [row[0] for row in sizes.where(F.col("count") > limit).collect()]
 
-    def apply(self, analysis: Analysis, rows: DataFrame) -> DataFrame:
-        """Run ``analysis``, which must stay within groups and ignore copies of a row, on rows of the table."""
+    def apply(self, analysis: Analysis, rows: DataFrame, if_crowded: Analysis | None = None) -> DataFrame:
+        """Run ``analysis``, which must stay within groups, on rows of the table.
+
+        An analysis that sorts whole groups comes with an equivalent, ``if_crowded``, that does not.
+        """
         if not self._crowded:
             return analysis(rows.repartition(*self._keys), attach_by_window)
         crowded = F.xxhash64(*self._keys).isin(self._crowded)
         in_place = analysis(rows.where(~crowded).repartition(*self._keys), attach_by_window)
-        return in_place.unionByName(analysis(rows.where(crowded).distinct(), attach_by_salted_join))
+        return in_place.unionByName((if_crowded or analysis)(rows.where(crowded), attach_by_salted_join))

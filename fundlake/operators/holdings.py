@@ -37,9 +37,13 @@ def _weigh(lines: DataFrame, attach: Attach) -> DataFrame:
     )
 
 
-def analyse_holdings(deliveries: DataFrame, analysis: Analysis) -> DataFrame:
-    """Run an analysis that stays within tables on the :func:`weights`, in the shuffle that makes them."""
-    return analyse_current(deliveries, lambda lines, attach: analysis(_weigh(lines, attach), attach), _is_part(AMOUNT))
+def analyse_holdings(deliveries: DataFrame, analysis: Analysis, within: list[str] = TABLE_PERIOD) -> DataFrame:
+    """Run an analysis on the :func:`weights` in the shuffle that makes them; see :func:`analyse_current`."""
+
+    def on_weights(lines: DataFrame, attach: Attach) -> DataFrame:
+        return analysis(_weigh(lines, attach), attach)
+
+    return analyse_current(deliveries, on_weights, _is_part(AMOUNT), within)
 
 
 def weights(deliveries: DataFrame) -> DataFrame:

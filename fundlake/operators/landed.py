@@ -49,10 +49,10 @@ def wide_tables(files: DataFrame) -> DataFrame:
     versions = table_files(files).select(*ITEM, "modified_at", "path", "content")
     newest = last_per_key(versions, ITEM, ["modified_at", "path"])
     split = newest.select(*ITEM, computed_once(_records()).alias("records"))
-    has_figures = (F.array_size("records") > _HEADER_RECORDS) & (F.array_size(csv_text.raw_fields(F.get("records", 0))) > 1)
-    return split.where(has_figures).select(
+    agents = csv_text.fields(F.get("records", 0))
+    return split.where((F.array_size("records") > _HEADER_RECORDS) & (F.array_size(agents) > 1)).select(
         *ITEM,
-        csv_text.fields(F.get("records", 0)).alias("agents"),
+        agents.alias("agents"),
         F.transform(csv_text.fields(F.get("records", 1)), metric_name).alias("metrics"),
         after(F.col("records"), _HEADER_RECORDS).alias("body"),
     )
@@ -62,23 +62,22 @@ def long_panel(tables: DataFrame) -> DataFrame:
     """One row per record and column of :func:`wide_tables`; the first header sets the width."""
     col_no = F.col("col_no")
     rows = tables.select("*", F.posexplode("body").alias("row_no", "record"))
-    rows = rows.withColumn("fields", csv_text.raw_fields(F.col("record")))
-    rows = rows.withColumn("instrument", csv_text.field_text(F.get("fields", 0)))
+    rows = rows.withColumn("fields", csv_text.split_record(F.col("record")))
     return rows.withColumn("col_no", F.explode(F.sequence(F.lit(1), F.array_size("agents") - 1))).select(
         *ITEM,
         "row_no",
         "col_no",
         F.get("agents", col_no).alias("agent"),
         F.get("metrics", col_no).alias("metric"),
-        "instrument",
-        plain_number(csv_text.field_text(F.get("fields", col_no))).alias("value"),
+        csv_text.field_at("fields", 0).alias("instrument"),
+        plain_number(F.get("fields", col_no)).alias("value"),
     )
 
 
 def instruments() -> Column:
     """The distinct labels of a row of :func:`wide_tables`, sorted."""
-    labels = F.transform("body", lambda record: F.get(csv_text.raw_fields(record), 0))
-    return F.sort_array(F.array_distinct(F.array_compact(F.transform(labels, csv_text.field_text))))
+    labels = F.transform("body", lambda record: csv_text.field_at(csv_text.split_record(record), 0))
+    return F.sort_array(F.array_distinct(F.array_compact(labels)))
 
 
 def header_changes(tables: DataFrame) -> DataFrame:

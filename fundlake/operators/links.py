@@ -40,9 +40,9 @@ def is_titled_html(anchor: Column) -> Column:
     return anchor["title"] == HTML_TITLE
 
 
-def points_to_table(anchor: Column) -> Column:
-    """Whether the anchor's address is that of a table of the row's ``dataset``."""
-    return lookup(F.col("dataset"), {name: contains_all(anchor["href"], parts) for name, parts in TABLE_MARKERS.items()})
+def points_to_table(href: Column) -> Column:
+    """Whether an address is that of a table of the row's ``dataset``."""
+    return lookup(F.col("dataset"), {name: contains_all(href, parts) for name, parts in TABLE_MARKERS.items()})
 
 
 def is_table_url(datasets: tuple[str, ...]) -> Column:
@@ -53,7 +53,7 @@ def is_table_url(datasets: tuple[str, ...]) -> Column:
 def _is_published_table(anchor: Column) -> Column:
     in_statement_tab = F.exists(anchor["pane_ids"], lambda pane: pane.startswith(STATEMENT_TAB))
     in_place = F.when(F.col("dataset") == v.STATEMENTS, in_statement_tab).otherwise(is_titled_html(anchor))
-    return points_to_table(anchor) & in_place
+    return points_to_table(anchor["href"]) & in_place
 
 
 def with_anchors(index_pages: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def _position(headings: tuple[str, ...]) -> Column:
 
 
 def _text(column: str) -> Column:
-    return csv_text.field_text(F.get("fields", F.col("positions")[column]))
+    return csv_text.field_at("fields", F.col("positions")[column])
 
 
 def _checked_records(files: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _checked_records(files: DataFrame) -> DataFrame:
     files = files.withColumns({"positions": positions, "width": F.array_size("header")})
     has_period = F.col("positions.period") >= 0
     rows = files.select("*", F.posexplode_outer(F.when(has_period, after(F.col("records"), 1))).alias("place", "record"))
-    rows = rows.withColumn("fields", computed_once(csv_text.raw_fields(F.col("record"))))
+    rows = rows.withColumn("fields", computed_once(csv_text.split_record(F.col("record"))))
     reason = (
         F.when(F.col("width").isNull(), "no_header")
         .when(~has_period, "no_period_column")

@@ -4,6 +4,9 @@ A load is one delivery of one table for one period, and the newest load replaces
 ``deliveries`` are lines of any loads; the stored current panel will do as well.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from fundlake.operators.groups import Analysis, Attach, Groups
 TABLE = ["site_id", "stem"]
 TABLE_PERIOD = [*TABLE, "period"]
 LOAD_ORDER = ["landed_at", "load_id"]
+LINE = ["load_id", "line_no"]
 
 # Sketches of 2^14 buckets: a standard error of 0.8 % in 8 kB.
 _SKETCH_BITS = 14
@@ -33,27 +37,51 @@ def _version() -> Column:
     return F.struct(*LOAD_ORDER)
 
 
-def _once_each(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("value", finite(F.col("value"))).distinct()
+def _mark_by_sorting(lines: DataFrame) -> DataFrame:
+    """Drop copies and add ``is_current`` in one pass: sorted newest first, a copy follows its original."""
+    newest_first = Window.partitionBy(*TABLE_PERIOD).orderBy(*map(F.desc, LOAD_ORDER), "line_no")
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_load = [F.col(name) == F.first(name).over(so_far) for name in LOAD_ORDER]
+    same_line = [F.col(name).eqNullSafe(F.lag(name).over(newest_first)) for name in LINE]
+    marked = lines.withColumns({"is_current": reduce(and_, same_load), "is_copy": reduce(and_, same_line)})
+    return marked.where(~F.col("is_copy")).drop("is_copy")
+
+
+def _mark_by_aggregating(lines: DataFrame, attach: Attach) -> DataFrame:
+    """The same for a table too large to sort in one task; its copies are dropped before they are shuffled."""
+    marked = attach(lines.distinct(), TABLE_PERIOD, newest=F.max(_version()))
+    return marked.withColumn("is_current", _version() == F.col("newest")).drop("newest")
+
+
+def _analyse(groups: Groups, lines: DataFrame, analysis: Analysis) -> DataFrame:
+    """Run an analysis on the lines, once each, with ``is_current`` and with null for non-finite values."""
+    return groups.apply(
+        lambda part, attach: analysis(_mark_by_sorting(part), attach),
+        lines.withColumn("value", finite(F.col("value"))),
+        if_crowded=lambda part, attach: analysis(_mark_by_aggregating(part, attach), attach),
+    )
 
 
-def analyse_current(deliveries: DataFrame, analysis: Analysis, wanted: Column | None = None) -> DataFrame:
-    """Run an analysis that stays within tables on the current lines, or on the ``wanted`` ones among them.
+def analyse_current(
+    deliveries: DataFrame, analysis: Analysis, wanted: Column | None = None, within: list[str] = TABLE_PERIOD
+) -> DataFrame:
+    """Run an analysis on the current lines, or on the ``wanted`` ones among them; non-finite values are null.
 
-    Choosing the newest load, dropping copies and all steps of the analysis share one shuffle by
-    table. Unwanted lines stay out of it; one row without a line stands in for each load, so that a
-    load without wanted lines still replaces its predecessor. Non-finite values are null.
+    The analysis stays ``within`` a table's period or, if it compares periods, within a table. Choosing
+    the newest load, dropping copies and all its steps then share one shuffle. Unwanted lines stay out of
+    it; a row without a line stands in for each load, so that a load without wanted lines still replaces
+    its predecessor.
     """
-    rows = dated_lines(deliveries)
-    if wanted is not None:
-        loads = rows.select(*TABLE_PERIOD, *LOAD_ORDER).distinct()
-        rows = rows.where(wanted).unionByName(loads, allowMissingColumns=True)
+    if wanted is None:
+        rows = dated_lines(deliveries)
+    else:
+        loads = deliveries.select(*TABLE_PERIOD, *LOAD_ORDER).distinct()
+        rows = dated_lines(deliveries.where(wanted)).unionByName(loads, allowMissingColumns=True)
 
     def on_current(lines: DataFrame, attach: Attach) -> DataFrame:
-        newest = attach(lines, TABLE_PERIOD, newest=F.max(_version())).where(_version() == F.col("newest"))
-        return analysis(_once_each(newest.where(F.col("line_no").isNotNull()).drop("newest")), attach)
+        return analysis(lines.where(F.col("is_current") & F.col("line_no").isNotNull()).drop("is_current"), attach)
 
-    return Groups(deliveries, TABLE).apply(on_current, rows)
+    return _analyse(Groups(deliveries, within), rows, on_current)
 
 
 def current_lines(deliveries: DataFrame, wanted: Column | None = None) -> DataFrame:
@@ -77,16 +105,14 @@ def load_summary(panel: DataFrame) -> DataFrame:
 
 def _compare_last_two(lines: DataFrame, attach: Attach) -> DataFrame:
     figure = [*TABLE_PERIOD, "agent", "metric", "instrument"]
-    is_new, old, new = F.col("is_new"), F.col("old_value"), F.col("new_value")
-    lines = attach(lines, TABLE_PERIOD, newest=F.max(_version()))
-    lines = lines.withColumn("is_new", _version() == F.col("newest")).drop("newest")
+    is_new, value, old, new = map(F.col, ("is_current", "value", "old_value", "new_value"))
     lines = attach(lines, TABLE_PERIOD, previous=F.max(F.when(~is_new, _version())))
     compared = lines.where((_version() >= F.col("previous")) & F.col("instrument").isNotNull())
-    figures = _once_each(compared.select(*figure, is_new, "line_no", "value")).groupBy(*figure).agg(
+    figures = compared.groupBy(*figure).agg(
         F.bool_and(is_new).alias("only_new"),
         F.bool_and(~is_new).alias("only_old"),
-        F.round(F.sum(F.when(~is_new, F.col("value"))), 6).alias("old_value"),
-        F.round(F.sum(F.when(is_new, F.col("value"))), 6).alias("new_value"),
+        F.round(F.sum(F.when(~is_new, value)), 6).alias("old_value"),
+        F.round(F.sum(F.when(is_new, value)), 6).alias("new_value"),
     )
     change = F.when(F.col("only_new"), "added").when(F.col("only_old"), "removed").when(~old.eqNullSafe(new), "changed")
     return figures.select(*figure, change.alias("change"), old, new).where(F.col("change").isNotNull())
@@ -94,15 +120,15 @@ def _compare_last_two(lines: DataFrame, attach: Attach) -> DataFrame:
 
 def revisions(deliveries: DataFrame) -> DataFrame:
     """The figures that the newest load of a table added, removed or changed against the load before it."""
-    return Groups(deliveries, TABLE).apply(_compare_last_two, dated_lines(deliveries))
+    return _analyse(Groups(deliveries, TABLE_PERIOD), dated_lines(deliveries), _compare_last_two)
 
 
 def period_gaps(deliveries: DataFrame) -> DataFrame:
     """The runs of months without any line between a table's first and last period."""
     month, previous = F.col("month"), F.col("previous")
-    seen = dated_lines(deliveries).select(*TABLE_PERIOD).distinct()
+    seen = dated_lines(deliveries.select(*TABLE_PERIOD).distinct())
     seen = seen.withColumn("month", period_number(F.col("period")))
-    seen = seen.withColumn("previous", F.lag(month).over(Window.partitionBy("site_id", "stem").orderBy(month)))
+    seen = seen.withColumn("previous", F.lag(month).over(Window.partitionBy(*TABLE).orderBy(month)))
     return seen.where(month - previous > 1).select(
         "site_id",
         "stem",

@@ -5,9 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.arrays import stacked
 from fundlake.operators.groups import Attach
 from fundlake.operators.holdings import PORTFOLIO
-from fundlake.operators.panel import TABLE, TABLE_PERIOD, analyse_current
+from fundlake.operators.panel import LINE, TABLE, TABLE_PERIOD, analyse_current
 from fundlake.vocabulary import AMOUNT, SHARE, TOTAL, TOTAL_LINE
 
 # Figures are published with two decimals, so sums and shares may be off by this much.
@@ -31,7 +32,7 @@ def _figures(lines: DataFrame) -> DataFrame:
 
 def _check_totals(amounts: DataFrame) -> DataFrame:
     agent, instrument, value, is_total = map(F.col, ("agent", "instrument", "value", "is_total"))
-    roles = F.stack(F.lit(2), F.lit("across"), instrument, agent == TOTAL, F.lit("down"), agent, instrument == TOTAL_LINE)
+    roles = stacked([(F.lit("across"), instrument, agent == TOTAL), (F.lit("down"), agent, instrument == TOTAL_LINE)])
     terms = _figures(amounts).select(*TABLE_PERIOD, value, roles.alias("direction", "label", "is_total"))
     checks = terms.groupBy(*TABLE_PERIOD, "direction", "label").agg(
         F.sum(F.when(is_total, value)).alias("published"),
@@ -82,7 +83,7 @@ def _against_others(figures: DataFrame, attach: Attach, keys: list[str], **measu
 
 def _score(lines: DataFrame, attach: Attach) -> DataFrame:
     value, expected, gap = F.col("value"), F.col("expected"), F.col("history_gap")
-    columns = ["load_id", "line_no", *PORTFOLIO, "metric", "instrument", "value"]
+    columns = [*LINE, *PORTFOLIO, "metric", "instrument", "value"]
     figures = _figures(lines).select(*columns, (F.asinh(value / _UNIT) / math.log(10)).alias("level"))
     figures = _against_others(figures, attach, [*TABLE, "agent", "metric", "instrument"], history="level")
     figures = _against_others(figures, attach, [*TABLE_PERIOD, "metric", "instrument"], move="history_gap", size="level")
@@ -112,4 +113,4 @@ def anomaly_scores(deliveries: DataFrame) -> DataFrame:
     if it has no history. ``score`` is the smaller of the two, so a move that all agents make together
     is no slip; it is 0 where there is nothing to compare with. High scores get a ``suspicion``.
     """
-    return analyse_current(deliveries, _score)
+    return analyse_current(deliveries, _score, within=TABLE)

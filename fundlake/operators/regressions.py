@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.arrays import stacked
 from fundlake.functions.numbers import varies
 from fundlake.functions.periods import month_number
 from fundlake.operators.returns import MONTHS_PER_YEAR, SERIES
@@ -17,7 +18,7 @@ _COLLINEAR = 1e-12
 def style_fits(months: DataFrame) -> DataFrame:
     """Fit each middle fund's return as ``alpha + beta_a * A + beta_e * E``; null where the fit is not unique."""
     riskiest, *middle, safest = FUNDS
-    pairs = F.stack(F.lit(len(middle)), *[part for fund in middle for part in (F.lit(fund), F.col(fund))])
+    pairs = stacked((F.lit(fund), fund) for fund in middle)
     points = months.select("site_id", F.col(riskiest).alias("a"), F.col(safest).alias("e"), pairs.alias("fund", "r"))
     products = ["aa", "ae", "ee", "ar", "er", "rr"]
     moments = points.dropna().groupBy(*SERIES).agg(

@@ -11,11 +11,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fundlake.functions.arrays import computed_once
+from fundlake.functions.arrays import computed_once, stacked
 from fundlake.functions.numbers import plain_number, varies
 from fundlake.functions.periods import month_number, sheet_month
 from fundlake.functions.text import lookup
-from fundlake.operators.versions import first_per_key
 from fundlake.vocabulary import FUND_LABELS, FUNDS
 
 SERIES = ["site_id", "fund"]
@@ -37,8 +36,12 @@ def _body_rows(return_rows: DataFrame) -> DataFrame:
 
 
 def first_per_month(months: DataFrame) -> DataFrame:
-    """Of a site's rows for one month, the one highest up in the sheet."""
-    return first_per_key(months, ["site_id", "month"], ["row_no"])
+    """Of a site's rows for one month, the one highest up in the sheet.
+
+    Picked column by column, the numbers fit a hash aggregate; a whole row would have to be sorted.
+    """
+    firsts = [F.min_by(fund, "row_no").alias(fund) for fund in FUNDS]
+    return months.groupBy("site_id", "month").agg(F.min("row_no").alias("row_no"), *firsts)
 
 
 def monthly_returns(return_rows: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def unused_rows(return_rows: DataFrame, used: DataFrame) -> DataFrame:
 
 def by_fund(months: DataFrame) -> DataFrame:
     """The long form of :func:`monthly_returns`: one row per fund with its return ``r``."""
-    pairs = F.stack(F.lit(len(FUNDS)), *[part for fund in FUNDS for part in (F.lit(fund), F.col(fund))])
+    pairs = stacked((F.lit(fund), fund) for fund in FUNDS)
     return months.select("*", pairs.alias("fund", "r")).select(*SERIES, "month", "r", "row_no")
 
 
@@ -216,23 +219,17 @@ def trailing_risk(series: DataFrame) -> DataFrame:
 
 
 def correlations(months: DataFrame) -> DataFrame:
-    """Covariance and correlation of each two funds of a site, from one aggregate over :func:`monthly_returns`."""
-
-    def statistics(fund_x: str, fund_y: str) -> Column:
-        x = F.when(F.col(fund_y).isNotNull(), F.col(fund_x))
-        y = F.when(F.col(fund_x).isNotNull(), F.col(fund_y))
-        covariance = F.covar_samp(fund_x, fund_y)
-        correlation = F.try_divide(covariance, F.stddev_samp(x) * F.stddev_samp(y))
-        return F.struct(
-            F.lit(fund_x).alias("fund_x"),
-            F.lit(fund_y).alias("fund_y"),
-            F.count(x).alias("months"),
-            covariance.alias("covariance"),
-            F.when(varies(x) & varies(y), correlation).alias("correlation"),
-        )
-
-    sites = months.groupBy("site_id").agg(F.array(*[statistics(*pair) for pair in combinations(FUNDS, 2)]).alias("pairs"))
-    return sites.select("site_id", F.inline("pairs"))
+    """Covariance and correlation of each two funds of a site, whose returns a row of ``months`` has side by side."""
+    x, y = F.col("x"), F.col("y")
+    pairs = stacked((F.lit(first), F.lit(second), first, second) for first, second in combinations(FUNDS, 2))
+    points = months.repartition("site_id").select("site_id", pairs.alias("fund_x", "fund_y", "x", "y"))
+    points = points.withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
+    correlation = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return points.groupBy("site_id", "fund_x", "fund_y").agg(
+        F.count(x).alias("months"),
+        F.covar_samp(x, y).alias("covariance"),
+        F.when(varies(x) & varies(y), correlation).alias("correlation"),
+    )
 
 
 def tails(series: DataFrame) -> DataFrame:

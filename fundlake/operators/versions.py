@@ -4,25 +4,43 @@ These are aggregates rather than windows: each input task reduces a key to one r
 shuffle, so a key with a third of all rows costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Order = Sequence[str | Column]
 
 
-def _one_per_key(pick: Callable, rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = pick(F.struct(*others), F.struct(*order)).alias("picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "picked.*")
+def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*[name for name in rows.columns if name not in keys])
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(pick.alias("picked")).select(*keys, "picked.*")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row of each key that sorts first by ``order``. Select only the columns needed beforehand."""
-    return _one_per_key(F.min_by, rows, keys, order)
+    return _one_per_key(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row of each key that sorts last by ``order``. Select only the columns needed beforehand."""
-    return _one_per_key(F.max_by, rows, keys, order)
+    return _one_per_key(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
+
+
+def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row of each key, of a table or over the whole life of a stream.
+
+    A stream sends every row to the task that remembers its key, without reducing them first as an
+    aggregate would. So its copies are thinned out before that, to one per Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("place", pa.array(range(len(batch)), pa.int64()))
+            yield batch.take(numbered.group_by(keys).aggregate([("place", "min")])["place_min"].combine_chunks())
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(keys)

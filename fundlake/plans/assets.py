@@ -6,7 +6,7 @@ from fundlake.functions.periods import first_day
 from fundlake.operators import asset_sheets, assets, flows, regressions, returns
 from fundlake.plans.returns import LAST_MONTH
 from fundlake.sinks.output import Output
-from fundlake.sources.tables import read_spread, read_table
+from fundlake.sources.tables import read_table
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.by_fund(returns.monthly_returns(read_spread(spark, data_dir, "return_rows")))
+    return returns.by_fund(returns.monthly_returns(read_table(spark, data_dir, "return_rows")))
 
 
 def _roster(spark: SparkSession, data_dir: str) -> assets.Roster:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.periods import checked_period
 from fundlake.operators import holdings, styles
 from fundlake.operators.holdings import PORTFOLIO, analyse_holdings
+from fundlake.operators.panel import TABLE
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 from fundlake.vocabulary import FUNDS
@@ -21,12 +22,14 @@ def portfolio_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocation_change_12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each portfolio's weights moved over twelve months, with the instruments it entered and left."""
-    return analyse_holdings(read_table(spark, data_dir, "panel_rows"), partial(holdings.allocation_changes, months=12))
+    deliveries = read_table(spark, data_dir, "panel_rows")
+    return analyse_holdings(deliveries, partial(holdings.allocation_changes, months=12), within=TABLE)
 
 
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how diversified each portfolio is, and how much of it was reallocated since the month before."""
-    return analyse_holdings(read_table(spark, data_dir, "panel_rows"), lambda held, _: holdings.turnover(held))
+    deliveries = read_table(spark, data_dir, "panel_rows")
+    return analyse_holdings(deliveries, lambda held, _: holdings.turnover(held), within=TABLE)
 
 
 def top_holdings(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

@@ -41,7 +41,9 @@ class StoredTable:
         """Add ``rows`` in place of the stored rows with the same ``keys``."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new.select(*keys).distinct(), keys, "left_anti"))
+            # Spark splits a hot key only in a join of two plain shuffles, not in one that follows an aggregate.
+            replaced = new.select(*keys).distinct().hint("rebalance")
+            return new.unionByName(stored.join(replaced, keys, "left_anti"))
 
         return self.merge(rows, combine)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import long_files, panel, returns
+from fundlake.operators.versions import first_arrivals
 from fundlake.plans.panels import stored_panel
 from fundlake.sinks.layouts import BY_SITE_BUCKET, BY_YEAR
 from fundlake.sinks.output import Output
@@ -15,7 +16,7 @@ def stream_panel_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Append long CSV files to the panel as they land, each file once however often it comes."""
-    files = stream_table(spark, data_dir, "long_files", batch_bytes).dropDuplicates(["file_id"])
+    files = first_arrivals(stream_table(spark, data_dir, "long_files", batch_bytes), ["file_id"])
 
     def append(out: BatchOutput, batch: DataFrame) -> None:
         new_files = out.stage(batch)
