@@ -1,16 +1,17 @@
-"""Run any job from the command line: ``python -m fundlake JOB DATA_DIR [--out OUT_DIR] [options]``."""
+"""Run any job from the command line: ``python -m fundlake JOB DATA_DIR [options]``."""
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+import fundlake
 from fundlake import plans, streaming
 from fundlake.session import build_session
-from fundlake.sinks.output import Output
 
 Job = Callable[..., DataFrame]
 
@@ -34,7 +35,7 @@ def jobs() -> dict[str, Job]:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if parameter.name == "years":
-        parser.add_argument(flag, nargs=2, type=int, metavar=("FIRST", "LAST"))
+        parser.add_argument(flag, nargs="+", metavar="YEAR", help="one year, or the first and last of a range")
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif default is None:
@@ -45,33 +46,34 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as options."""
-    parser = argparse.ArgumentParser(prog="fundlake", description=import_module("fundlake").__doc__)
+    parser = argparse.ArgumentParser(prog="fundlake", description=fundlake.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("source", help="the folder of the input tables, or of the files to import")
-        command.add_argument("--out", help="the output folder; the job's result goes to tables/{job}_result in it")
+        command.add_argument("--result", metavar="FOLDER", help="write the job's result to this new folder as Parquet")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.name == "out_dir":
+                command.add_argument("--out", dest="out_dir", help="the folder for the job's tables, files and reports")
+            elif parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
         command.set_defaults(job=job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
+    """Run one job, and write its result or show the first rows of it."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, source, out_dir = options.pop("job"), options.pop("source"), options.pop("out")
-    if "out_dir" in inspect.signature(job).parameters:
-        options["out_dir"] = out_dir
-    spark = build_session()
+    job, source, result_dir = options.pop("job"), options.pop("source"), options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(fundlake.__name__).setLevel(logging.INFO)
     try:
-        result = job(spark, source, **options)
+        result = job(build_session(), source, **options)
     except ValueError as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
-    if out_dir is not None:
-        with Output(spark, out_dir) as out:
-            result = out.table(f"{job.__name__}_result").replace(result)
-    result.show()
+    if result_dir is None:
+        result.show()
+    else:
+        result.write.parquet(result_dir)

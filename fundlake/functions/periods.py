@@ -1,12 +1,14 @@
 """Periods (``YYYYMM``), dates and the calendars built from them."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Years = tuple[int | str, int | str]
+# One year, or the first and last of a range.
+Years = int | str | Sequence[int | str]
 
 YEAR = "[1-9][0-9]{3}"
 MONTH = "(?:0[1-9]|1[0-2])"
@@ -55,6 +57,11 @@ def period_at(number: Column) -> Column:
     return (F.floor(number / 12) * 100 + number % 12 + 1).cast("string")
 
 
+def last_day_of(period: Column) -> Column:
+    """The last day of a valid period."""
+    return F.last_day(compact_date(F.concat(period, F.lit("01"))))
+
+
 def inclusive_range(first: Column, last: Column) -> Column:
     """The whole numbers from ``first`` to ``last``; null, which explodes to nothing, if reversed."""
     return F.when(first <= last, F.sequence(first, last))
@@ -104,6 +111,21 @@ def checked_period(period: str) -> str:
     return period
 
 
+def checked_years(years: Years) -> tuple[str, str]:
+    """Return the first and last year of an argument, or raise ``ValueError``."""
+    given = [str(years)] if isinstance(years, int | str) else [str(year) for year in years]
+    if len(given) not in (1, 2) or not all(re.fullmatch(YEAR, year) for year in given):
+        raise ValueError(f"years must be one or two numbers of four digits: {years!r}")
+    if given[0] > given[-1]:
+        raise ValueError(f"the range of years is reversed: {years!r}")
+    return given[0], given[-1]
+
+
+def in_range(first: str, last: str) -> Column:
+    """A filter for the years, months and days in the ``period`` column from one year or month to another."""
+    return F.col("period").between(first, last) | F.col("period").startswith(last)
+
+
 def in_scope(period: str | None = None, years: Years | None = None) -> Column:
     """A filter on the ``period`` column for one year or month, or an inclusive range of years.
 
@@ -116,14 +138,7 @@ def in_scope(period: str | None = None, years: Years | None = None) -> Column:
         if not re.fullmatch(f"{YEAR}{MONTH}?", period):
             raise ValueError(f"not a period in the form YYYY or YYYYMM: {period!r}")
         return F.col("period").startswith(period)
-    if years is None:
-        return F.lit(True)
-    first, last = map(str, years)
-    if not (re.fullmatch(YEAR, first) and re.fullmatch(YEAR, last)):
-        raise ValueError(f"years must be numbers of four digits: {years!r}")
-    if first > last:
-        raise ValueError(f"the range of years is reversed: {years!r}")
-    return F.col("period").between(first, last) | F.col("period").startswith(last)
+    return F.lit(True) if years is None else in_range(*checked_years(years))
 
 
 def first_day(period: str) -> date:

@@ -22,6 +22,12 @@ def stripped(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{_UNICODE_SPACE}++|(?<!{_UNICODE_SPACE}){_UNICODE_SPACE}++\z", "")
 
 
+def folded(text: Column) -> Column:
+    """The text in lower case, with single spaces and without the accents of vowels, to compare spellings by."""
+    spaced = F.trim(F.regexp_replace(text, f"{_UNICODE_SPACE}++", " "))
+    return F.translate(F.lower(spaced), "áéíóúü", "aeiouu")
+
+
 def non_empty(text: Column) -> Column:
     """The text, or null where it is empty."""
     return F.when(text != "", text)

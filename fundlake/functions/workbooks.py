@@ -51,7 +51,8 @@ def _workbook_stream(file: bytes) -> bytes:
         (more,) = struct.unpack_from("<I", data, (more + 1) * size - 4)
     links = b"".join(data[at * size : (at + 1) * size] for (at,) in struct.iter_unpack("<I", places))
     entries = list(struct.iter_unpack("<64s52xII4x", _chain(data, size, links, directory)))
-    start, length = {name.decode("utf-16-le", "replace").partition("\0")[0]: rest for name, *rest in entries}["Workbook"]
+    streams = {name.decode("utf-16-le", "replace").partition("\0")[0]: place for name, *place in entries}
+    start, length = streams["Workbook"]
     if length >= small_limit:
         return _chain(data, size, links, start)[:length]
     return _chain(_chain(data, size, links, entries[0][1]), 64, _chain(data, size, links, small_links), start)[:length]

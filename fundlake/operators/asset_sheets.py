@@ -40,8 +40,8 @@ def sheets_without_header(cells: DataFrame) -> DataFrame:
 def column_names(cells: DataFrame) -> DataFrame:
     """The ``name`` of each column that has a heading: trimmed, in upper case, repeats numbered."""
     headers = _header_rows(cells).withColumn("row_no", F.col("header_row"))
-    headings = cells.join(headers, [*SHEET, "row_no"]).where(trimmed(F.col("text")) != "")
-    headings = headings.withColumn("name", F.upper(trimmed(F.col("text"))))
+    headings = cells.join(headers, [*SHEET, "row_no"])
+    headings = headings.withColumn("name", computed_once(F.upper(trimmed(F.col("text"))))).where(F.col("name") != "")
     occurrence = F.row_number().over(Window.partitionBy(*SHEET, "name").orderBy("col_no"))
     name = F.when(F.col("col_no") == 0, DATE_HEADING).otherwise(numbered(F.col("name"), occurrence))
     return headings.select(*SHEET, "col_no", "header_row", name.alias("name"))

@@ -20,6 +20,7 @@ from fundlake.vocabulary import FUNDS, SYSTEM, TOTAL
 Roster = dict[str, int]
 
 MARKET = [*SHEET, "month"]
+_ADMINISTRATOR = ["site_id", "administrator"]
 CHANGE_LABEL = "Variación total 12 meses (%)"
 
 # Assets are published with two decimals, so a total may be off by this much.
@@ -59,8 +60,8 @@ def _with_yearly_change(totals: DataFrame, series: list[str], amount: str) -> Da
 
 def administrator_growth(assets: DataFrame, listed: Roster) -> DataFrame:
     """Each administrator's ``total`` over all funds per month, and its change over twelve months."""
-    months = _by_administrator(assets, listed).groupBy("site_id", "administrator", "month")
-    return _with_yearly_change(months.agg(_sum_or_zero("assets").alias("total")), ["site_id", "administrator"], "total")
+    months = _by_administrator(assets, listed).groupBy(*_ADMINISTRATOR, "month")
+    return _with_yearly_change(months.agg(_sum_or_zero("assets").alias("total")), _ADMINISTRATOR, "total")
 
 
 def system_growth(assets: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def fund_columns(assets: DataFrame, listed: Roster) -> DataFrame:
     A fund's column is 0 if all of the administrator's cells are empty, and null if it has none there.
     """
     amount = F.coalesce("assets", F.lit(0.0))
-    return _by_administrator(assets, listed).groupBy("site_id", "administrator", "month").agg(
+    return _by_administrator(assets, listed).groupBy(*_ADMINISTRATOR, "month").agg(
         *[F.sum(F.when(F.col("fund") == fund, amount)).alias(column) for fund, column in _FUND_COLUMNS.items()],
         F.sum(amount).alias("total"),
     )
@@ -137,18 +138,20 @@ def summary(assets: DataFrame, listed: Roster, month: date) -> DataFrame:
     amounts = [*_FUND_COLUMNS.values(), "total"]
     last = max(listed.values(), default=0)
     system = _system_changes(assets, month)
-    held = _with_yearly_change(fund_columns(report_months(assets, month), listed), ["site_id", "administrator"], "total")
+    held = _with_yearly_change(fund_columns(report_months(assets, month), listed), _ADMINISTRATOR, "total")
     held = held.where(F.col("month") == month).withColumnRenamed("administrator", "label")
     places = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values()))).cast("map<string, int>")
-    lines = system.select("site_id", F.col("total").alias("system_change"), F.explode(places).alias("label", "position"))
+    places = F.explode(places).alias("label", "position")
+    lines = system.select("site_id", F.col("total").alias("system_change"), places)
     lines = lines.join(held, ["site_id", "label"], "left").fillna(0.0, ["total"])
     sums = lines.groupBy("site_id").agg(
         *[_sum_or_zero(column).alias(column) for column in amounts], F.max("system_change").alias("change_pct")
     )
+    changes = system.withColumns({"label": F.lit(CHANGE_LABEL), "position": F.lit(last + 2)})
     return (
         lines.select("site_id", "label", "position", *amounts, "change_pct")
         .unionByName(sums.withColumns({"label": F.lit(TOTAL), "position": F.lit(last + 1)}))
-        .unionByName(system.withColumns({"label": F.lit(CHANGE_LABEL), "position": F.lit(last + 2)}), allowMissingColumns=True)
+        .unionByName(changes, allowMissingColumns=True)
     )
 
 

@@ -3,15 +3,17 @@
 ``files`` are always rows of :func:`fundlake.operators.landed.table_files`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.anchors import page_hrefs
-from fundlake.functions.periods import checked_period, is_period, periods_of_year, year_of
+from fundlake.functions.periods import checked_period, is_period, last_day_of, periods_of_year, year_of
 from fundlake.operators.attempts import succeeded
+from fundlake.operators.groups import splittable, with_position
 from fundlake.operators.landed import ITEM
-from fundlake.operators.links import PUBLICATION, VISIT_ORDER, points_to_table
-from fundlake.operators.versions import first_arrivals, last_per_key
+from fundlake.operators.links import PUBLICATION, VISIT_ORDER, last_visits, points_to_table
+from fundlake.operators.versions import first_arrivals
+from fundlake.storage import Scratch
 from fundlake.vocabulary import PAGE_DATASETS
 
 
@@ -19,10 +21,21 @@ def _audited(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("dataset").isin(*PAGE_DATASETS) & is_period(F.col("period")))
 
 
+def _counted_visits(index_pages: DataFrame) -> DataFrame:
+    """Each visit with its number of ``links`` to tables; null if the page was not served."""
+    pages = _audited(index_pages).withColumn("hrefs", page_hrefs(F.when(succeeded(), F.col("html"))))
+    return pages.select(*PUBLICATION, *VISIT_ORDER, F.array_size(F.filter("hrefs", points_to_table)).alias("links"))
+
+
 def status() -> Column:
     """The verdict on a period's ``published`` and ``landed`` counts."""
     published, landed = F.col("published"), F.col("landed")
-    return F.when(published == 0, "EMPTY").when(published == landed, "OK").when(landed == 0, "MISSING").otherwise("INCOMPLETE")
+    return (
+        F.when(published == 0, "EMPTY")
+        .when(published == landed, "OK")
+        .when(landed == 0, "MISSING")
+        .otherwise("INCOMPLETE")
+    )
 
 
 def period_counts(index_pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -31,9 +44,7 @@ def period_counts(index_pages: DataFrame, files: DataFrame) -> DataFrame:
     Both inputs may be tables or streams. They meet in one aggregate rather than a join, so either
     may come first. ``index_read`` is false if there is no visit or the newest one failed.
     """
-    pages = _audited(index_pages).withColumn("hrefs", page_hrefs(F.when(succeeded(), F.col("html"))))
-    visit = F.struct(*VISIT_ORDER, F.array_size(F.filter("hrefs", points_to_table)).alias("links"))
-    visits = pages.select(*PUBLICATION, visit.alias("visit"))
+    visits = _counted_visits(index_pages).select(*PUBLICATION, F.struct(*VISIT_ORDER, "links").alias("visit"))
     items = first_arrivals(_audited(files).select(*ITEM), ITEM)
     seen = visits.unionByName(items, allowMissingColumns=True).groupBy(*PUBLICATION)
     return seen.agg(F.max("visit")["links"].alias("links"), F.count("stem").alias("landed")).select(
@@ -46,10 +57,11 @@ def period_counts(index_pages: DataFrame, files: DataFrame) -> DataFrame:
 
 def monthly_coverage(index_pages: DataFrame, files: DataFrame, current_month: str) -> DataFrame:
     """The audit of every month up to ``current_month`` in each year that has a visit or a landed table."""
-    counts = period_counts(last_per_key(_audited(index_pages), PUBLICATION, VISIT_ORDER), files)
+    counts = period_counts(last_visits(_audited(index_pages)), files)
     by_period = F.collect_list(F.struct("period", F.struct("index_read", "published", "landed")))
     years = counts.groupBy("site_id", "dataset", year_of(F.col("period")).alias("year"))
-    months = years.agg(F.map_from_entries(by_period).alias("seen")).withColumn("period", F.explode(periods_of_year(F.col("year"))))
+    years = years.agg(F.map_from_entries(by_period).alias("seen"))
+    months = years.withColumn("period", F.explode(periods_of_year(F.col("year"))))
     seen = F.col("seen")[F.col("period")]
     months = months.where(F.col("period") <= checked_period(current_month)).select(
         *PUBLICATION,
@@ -74,12 +86,36 @@ def yearly_completeness(coverage: DataFrame) -> DataFrame:
     )
 
 
-def missing_tables(coverage: DataFrame, expected: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``expected`` stems that each incomplete month lacks, numbered in order of name."""
-    incomplete = coverage.where(F.col("status") == "INCOMPLETE").select(*PUBLICATION)
-    missing = incomplete.join(expected, ["site_id", "dataset"]).join(files, ITEM, "left_anti")
-    return missing.select(
-        *ITEM,
-        F.concat("stem", F.lit(".csv")).alias("file_name"),
-        F.row_number().over(Window.partitionBy(*PUBLICATION).orderBy("stem")).alias("position"),
+def missing_tables(months: DataFrame, expected: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``expected`` stems that each of some audited ``months`` lacks."""
+    due = months.join(expected, ["site_id", "dataset"]).select(*ITEM)
+    return due.join(files.select(*ITEM).distinct(), ITEM, "left_anti")
+
+
+def as_file_list(missing: DataFrame, scratch: Scratch) -> DataFrame:
+    """The :func:`missing_tables` with their ``file_name``, numbered in order of name within each month."""
+    return with_position(missing.withColumn("file_name", F.concat("stem", F.lit(".csv"))), PUBLICATION, "stem", scratch)
+
+
+def renamed_tables(missing: DataFrame, expected: DataFrame, files: DataFrame, families: DataFrame) -> DataFrame:
+    """The :func:`missing_tables` whose month has an unexpected table of their family; ``landed_as`` is the least."""
+    name, kin = ["site_id", "dataset", "stem"], [*PUBLICATION, "family"]
+    unexpected = files.select(*ITEM).distinct().join(expected, name, "left_anti")
+    stand_ins = unexpected.join(families, name).groupBy(*kin).agg(F.min("stem").alias("landed_as"))
+    return missing.join(families, name).join(splittable(stand_ins), kin).select(*ITEM, "family", "landed_as")
+
+
+def first_listings(index_pages: DataFrame) -> DataFrame:
+    """When each visited period was first seen to list tables, and how many it listed then and in the end.
+
+    ``delay_days`` runs from the period's last day. All but ``visits`` are null if no visit saw a table.
+    """
+    listing = F.when(F.col("links") > 0, F.struct(*VISIT_ORDER, "links"))
+    first, last = F.min(listing), F.max(listing)
+    return _counted_visits(index_pages).groupBy(*PUBLICATION).agg(
+        F.count("*").alias("visits"),
+        first["fetched_at"].alias("first_listed_at"),
+        F.datediff(first["fetched_at"], last_day_of(F.col("period"))).alias("delay_days"),
+        first["links"].alias("first_links"),
+        last["links"].alias("last_links"),
     )

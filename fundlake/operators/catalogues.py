@@ -24,7 +24,8 @@ def broken_catalogues(catalogues: DataFrame) -> DataFrame:
 def catalogue_problems(catalogues: DataFrame, audited: DataFrame) -> DataFrame:
     """The broken catalogues, and the sites and datasets among ``audited`` that have none at all."""
     owner = ["site_id", "dataset"]
-    absent = audited.select(*owner).distinct().join(catalogues, owner, "left_anti").withColumn("reason", F.lit("absent"))
+    absent = audited.select(*owner).distinct().join(catalogues.select(*owner).distinct(), owner, "left_anti")
+    absent = absent.withColumn("reason", F.lit("absent"))
     return broken_catalogues(catalogues).drop("body").unionByName(absent, allowMissingColumns=True)
 
 

@@ -41,7 +41,8 @@ def value_cells(
         F.col("row").alias("text"),
     )
     cells = rows.select("*", F.posexplode(columns).alias("col_no", "cell")).where(F.col("col_no") > 0)
-    return cells.select("*", "cell.*", read_number(F.col("cell.text")).alias("value")).drop("grid", "header", "row", "cell")
+    value = read_number(F.col("cell.text"))
+    return cells.select("*", "cell.*", value.alias("value")).drop("grid", "header", "row", "cell")
 
 
 def with_number_totals(pages: DataFrame) -> DataFrame:

@@ -75,9 +75,10 @@ def guess_charsets(fetches: DataFrame, counts: dict[str, int]) -> DataFrame:
     well_formed = 1 - (F.length(content) - F.octet_length(charsets.lossy_utf8(content))) / F.array_size(high)
     damaged_utf8 = well_formed > 0.5
     text = lookup(best["charset"], {charset: charsets.single_byte_text(content, charset) for charset in CANDIDATES})
+    text = F.when(damaged_utf8, F.make_valid_utf8(content.cast("string"))).otherwise(text)
     return pages.select(
         "fetch_id",
         F.when(damaged_utf8, charsets.UTF_8).otherwise(best["charset"]).alias("charset"),
         F.when(damaged_utf8, well_formed).otherwise(reduce(add, agreeing) / reduce(add, odds)).alias("confidence"),
-        charsets.scrubbed(F.when(damaged_utf8, F.make_valid_utf8(content.cast("string"))).otherwise(text)).alias("html"),
+        charsets.scrubbed(text).alias("html"),
     )

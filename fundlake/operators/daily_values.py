@@ -5,10 +5,14 @@ A series has one row per day, so its windows are bounded by the calendar.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.returns import with_return
+
 SERIES = ["site_id", "fund", "administrator"]
+_FUND_MONTH = ["site_id", "fund", "month"]
+
 TRADING_DAYS_PER_YEAR = 252
 
 
@@ -16,16 +20,43 @@ def _priced(unit_values: DataFrame) -> DataFrame:
     return unit_values.where(F.col("unit_value") > 0)
 
 
-def month_end_returns(unit_values: DataFrame) -> DataFrame:
-    """Each administrator's return between the closes of consecutive months, and its rank in the fund."""
+def _closes(unit_values: DataFrame) -> DataFrame:
+    """Each series' last day of a month, with its return ``r`` since the last month's and its ``opening`` assets."""
     closes = _priced(unit_values).groupBy(*SERIES, F.trunc("day", "month").alias("month")).agg(
-        F.max("day").alias("closing_day"), F.max_by("unit_value", "day").alias("closing_value")
+        F.max("day").alias("closing_day"),
+        F.max_by("unit_value", "day").alias("closing_value"),
+        F.max_by("net_assets", "day").alias("net_assets"),
     )
     months = Window.partitionBy(*SERIES).orderBy("month")
-    consecutive = F.lag("month").over(months) == F.add_months("month", -1)
-    returns = closes.withColumn("r", F.when(consecutive, F.col("closing_value") / F.lag("closing_value").over(months) - 1))
-    rivals = Window.partitionBy("site_id", "fund", "month").orderBy(F.desc_nulls_last("r"))
-    return returns.withColumn("rank", F.when(F.col("r").isNotNull(), F.rank().over(rivals)))
+
+    def month_before(column: str) -> Column:
+        return F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag(column).over(months))
+
+    r = F.col("closing_value") / month_before("closing_value") - 1
+    return closes.withColumns({"r": r, "opening": month_before("net_assets")}).drop("net_assets")
+
+
+def month_end_returns(unit_values: DataFrame) -> DataFrame:
+    """Each administrator's return between the closes of consecutive months, and its rank in the fund."""
+    rivals = Window.partitionBy(*_FUND_MONTH).orderBy(F.desc_nulls_last("r"))
+    rank = F.when(F.col("r").isNotNull(), F.rank().over(rivals))
+    return _closes(unit_values).drop("opening").withColumn("rank", rank)
+
+
+def fund_returns(unit_values: DataFrame, published: DataFrame) -> DataFrame:
+    """Each fund's monthly return over its administrators, weighted by opening assets, beside the published one.
+
+    Unit values are nominal and ``published`` monthly returns are real, so the two imply the month's inflation.
+    """
+    r, opening = F.col("r"), F.col("opening")
+    funds = _closes(unit_values).where(r.isNotNull() & (opening > 0)).groupBy(*_FUND_MONTH).agg(
+        F.count("*").alias("administrators"),
+        F.sum(opening).alias("opening"),
+        (F.sum(opening * r) / F.sum(opening)).alias("nominal_return"),
+    )
+    compared = with_return(funds, published).withColumnRenamed("r", "real_return")
+    inflation = F.try_divide(1 + F.col("nominal_return"), 1 + F.col("real_return")) - 1
+    return compared.withColumn("implied_inflation", inflation)
 
 
 def daily_indicators(unit_values: DataFrame) -> DataFrame:

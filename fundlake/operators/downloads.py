@@ -9,8 +9,10 @@ from fundlake.functions.archives import extractable, member_kind, zip_entries
 from fundlake.functions.arrays import total
 from fundlake.operators.attempts import HTTP_NOT_FOUND, succeeded
 from fundlake.operators.versions import last_per_key
+from fundlake.session import shuffle_tasks
 
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
+SITE_PERIOD = ["site_id", "period"]
 FUND_YEAR = ["site_id", "fund", "period"]
 
 # The sites' folder names for January to December.
@@ -61,6 +63,7 @@ def price_archive_name(period: Column) -> Column:
 def expected_price_days(downloads: DataFrame) -> DataFrame:
     """Every weekday of each site and year with price downloads, with the ``source`` path of its archive."""
     years = _price_downloads(downloads).select("site_id", F.year("day").alias("year")).distinct()
+    years = years.repartition(shuffle_tasks(years), "site_id")
     days = years.select("site_id", F.explode(periods.weekdays_of_year(F.col("year"))).alias("day"))
     period = F.replace(F.col("day").cast("string"), F.lit("-"))
     month_folder = F.element_at(F.lit(MONTH_FOLDERS), F.month("day"))
@@ -68,16 +71,17 @@ def expected_price_days(downloads: DataFrame) -> DataFrame:
     return days.withColumns({"period": period, "source": source})
 
 
-def price_archives(downloads: DataFrame) -> DataFrame:
-    """The deciding download of each weekday: the newest that was served, else the newest.
-
-    Adds the ``members`` to extract and the ``outcome``. ``content`` is null unless it was served.
-    """
-    status = F.col("status")
+def deciding_price_downloads(downloads: DataFrame) -> DataFrame:
+    """The newest download of each weekday that was served, else the newest, which then has no ``content``."""
     weekdays = _price_downloads(downloads).where(periods.is_weekday(F.col("day")))
     content = F.when(succeeded(), F.coalesce("content", F.lit(b""))).alias("content")
-    tries = weekdays.select("site_id", "period", "day", "status", *DOWNLOAD_ORDER, content)
-    days = last_per_key(tries, ["site_id", "period"], [succeeded(), *DOWNLOAD_ORDER])
+    tries = weekdays.select(*SITE_PERIOD, "day", "status", *DOWNLOAD_ORDER, content)
+    return last_per_key(tries, SITE_PERIOD, [succeeded(), *DOWNLOAD_ORDER]).drop("fetched_at")
+
+
+def price_archives(days: DataFrame) -> DataFrame:
+    """The :func:`deciding_price_downloads` with the ``members`` to extract and the day's ``outcome``."""
+    status = F.col("status")
     outcome = (
         F.when(F.col("members").isNotNull(), "ok")
         .when(succeeded(), "corrupt")
@@ -85,34 +89,36 @@ def price_archives(downloads: DataFrame) -> DataFrame:
         .when(status.isNull(), "error")
         .otherwise("warning")
     )
-    return _with_members(days).withColumn("outcome", outcome).drop("status", "fetched_at")
+    return _with_members(days).withColumn("outcome", outcome).drop("status")
 
 
-def balance_archives(downloads: DataFrame) -> DataFrame:
-    """Every balance period that was tried, with its ``outcome`` and its newest download served as ZIP.
+def deciding_balance_downloads(downloads: DataFrame) -> DataFrame:
+    """Every balance period that was tried, with its newest download served as ZIP.
 
-    ``download_id``, ``content`` and the ``members`` to extract are null without such a download.
+    ``download_id`` and ``content`` are null without such a download, and for an invalid period.
     """
-    valid = periods.is_period(F.col("period"))
-    acceptable = valid & served_as_zip()
+    acceptable = periods.is_period(F.col("period")) & served_as_zip()
     tries = downloads.where(F.col("dataset") == v.MONTHLY_BALANCES).select(
-        "site_id",
-        "period",
+        *SITE_PERIOD,
         "status",
         "fetched_at",
         F.when(acceptable, F.col("download_id")).alias("download_id"),
         F.when(acceptable, F.coalesce("content", F.lit(b""))).alias("content"),
     )
-    accepted = F.col("download_id").isNotNull()
-    months = last_per_key(tries, ["site_id", "period"], [accepted, succeeded(), *DOWNLOAD_ORDER])
+    order = [F.col("download_id").isNotNull(), succeeded(), *DOWNLOAD_ORDER]
+    return last_per_key(tries, SITE_PERIOD, order).drop("fetched_at")
+
+
+def balance_archives(months: DataFrame) -> DataFrame:
+    """The :func:`deciding_balance_downloads` with the ``members`` to extract and the month's ``outcome``."""
     outcome = (
-        F.when(~valid, "bad_period")
+        F.when(~periods.is_period(F.col("period")), "bad_period")
         .when(~succeeded(), "failed")
-        .when(~accepted, "not_zip")
+        .when(F.col("download_id").isNull(), "not_zip")
         .when(F.col("members").isNull(), "corrupt")
         .otherwise("ok")
     )
-    return _with_members(months).withColumn("outcome", outcome).drop("status", "fetched_at")
+    return _with_members(months).withColumn("outcome", outcome).drop("status")
 
 
 def _with_members(archives: DataFrame) -> DataFrame:

@@ -36,5 +36,10 @@ def families(tables: DataFrame, scratch: Scratch) -> DataFrame:
     roots = component_roots(edges.where(F.col("node") != F.col("root")), _SCOPE, scratch)
     members = traits.unionByName(roots, allowMissingColumns=True).groupBy(*_SCOPE, "node")
     members = members.agg(F.least(F.min("root"), "node").alias("family"), *_span("first_period", "last_period"))
+    return members.withColumnRenamed("node", "stem")
+
+
+def with_family_sizes(members: DataFrame) -> DataFrame:
+    """The rows of :func:`families` with the number of stems in each one's family."""
     sized = attach_by_salted_join(members, [*_SCOPE, "family"], family_size=F.count("*"))
-    return sized.select(*_SCOPE, F.col("node").alias("stem"), "family", "family_size", "first_period", "last_period")
+    return sized.select(*_SCOPE, "stem", "family", "family_size", "first_period", "last_period")

@@ -6,34 +6,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.assets import MARKET
-from fundlake.operators.returns import MONTHS_PER_YEAR
+from fundlake.operators.returns import MONTHS_PER_YEAR, with_return
 from fundlake.vocabulary import SYSTEM
 
 _COLUMN = ["site_id", "fund", "col_no"]
+_FLOWS = [f"flow_{month}" for month in range(1, MONTHS_PER_YEAR + 1)]
 
 # A monthly growth factor is sought between these bounds; forty halvings pin it to 1e-12.
 _LOWEST_FACTOR, _HIGHEST_FACTOR = 0.5, 1.5
 _HALVINGS = 40
 
 
-def monthly_flows(assets: DataFrame, series: DataFrame) -> DataFrame:
+def monthly_flows(assets: DataFrame, returns: DataFrame) -> DataFrame:
     """Split each column's change from one calendar month to the next into ``gain`` and ``net_flow``."""
     opening, closing = F.col("opening"), F.col("closing")
     months = Window.partitionBy(*_COLUMN).orderBy("month")
     consecutive = F.lag("month").over(months) == F.add_months("month", -1)
-    moves = assets.withColumns({"opening": F.when(consecutive, F.lag("assets").over(months)), "closing": F.col("assets")})
-    known = moves.join(series, MARKET).where(opening.isNotNull() & closing.isNotNull() & F.col("r").isNotNull())
+    moves = assets.withColumnRenamed("assets", "closing")
+    moves = moves.withColumn("opening", F.when(consecutive, F.lag(closing).over(months)))
     gain = opening * F.col("r")
+    known = with_return(moves.where(opening.isNotNull() & closing.isNotNull()), returns).where(F.col("r").isNotNull())
     return known.select(
         *MARKET, "col_no", "name", opening, closing, gain.alias("gain"), (closing - opening - gain).alias("net_flow")
     )
 
 
-def system_returns(assets: DataFrame, series: DataFrame) -> DataFrame:
+def system_returns(assets: DataFrame, returns: DataFrame) -> DataFrame:
     """A site's monthly return over all funds, weighted by their opening assets, and its running ``growth``."""
     opening, r = F.col("assets"), F.col("r")
     openings = assets.where((F.col("name") == SYSTEM) & (opening > 0)).withColumn("month", F.add_months("month", 1))
-    months = openings.join(series.where(r.isNotNull()), MARKET).groupBy("site_id", "month").agg(
+    months = with_return(openings, returns).where(r.isNotNull()).groupBy("site_id", "month").agg(
         F.count("*").alias("funds"),
         F.sum(opening).alias("opening"),
         (F.sum(opening * r) / F.sum(opening)).alias("weighted_return"),
@@ -52,12 +54,11 @@ def internal_rates(flows: DataFrame) -> DataFrame:
         F.count("*").alias("months"),
         F.min_by("opening", "month").alias("opening"),
         F.max_by("closing", "month").alias("closing"),
-        *[F.max(F.when(month == t, F.col("net_flow"))).alias(f"flow_{t}") for t in range(1, MONTHS_PER_YEAR + 1)],
+        *[F.max(F.when(month == t, F.col("net_flow"))).alias(flow) for t, flow in enumerate(_FLOWS, start=1)],
     )
 
     def surplus(factor: Column) -> Column:
-        grown = reduce(lambda value, t: value * factor + F.col(f"flow_{t}"), range(1, MONTHS_PER_YEAR + 1), F.col("opening"))
-        return grown - F.col("closing")
+        return reduce(lambda value, flow: value * factor + F.col(flow), _FLOWS, F.col("opening")) - F.col("closing")
 
     def advance(low: Column, step: Column) -> Column:
         return F.when(surplus(low + step) < 0, low + step).otherwise(low)

@@ -5,16 +5,25 @@ place. That is the cheapest plan for all groups that fit a task. The few that do
 first and take another way, on which each step shuffles by its own finer keys.
 """
 
+import logging
 from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.session import shuffle_tasks
+from fundlake.storage import Scratch
+
 # A group is crowded if it would add more than this share to an average task, unless it is tiny anyway.
 _SHARE_OF_TASK = 0.25
 _MIN_CROWDED_ROWS = 10_000
 
+# Salted keys are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
+
+_log = logging.getLogger(__name__)
+
 
 class Attach(Protocol):
     """Add to each row some aggregates over all rows with the same non-null ``keys``."""
@@ -25,10 +34,6 @@ class Attach(Protocol):
 Analysis = Callable[[DataFrame, Attach], DataFrame]
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def attach_by_window(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """An :class:`Attach` for groups that fit a task."""
     group = Window.partitionBy(*keys)
@@ -39,13 +44,35 @@ def attach_by_salted_join(rows: DataFrame, keys: list[str], **aggregates: Column
     """An :class:`Attach` for groups of any size: the aggregates are sent to every part of their group."""
     # Sums of doubles may differ in their last digit between the two sides, so they stay out of the salt.
     exact = [name for name, data_type in rows.dtypes if "double" not in data_type]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*exact), F.lit(4 * _tasks(rows))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*exact), F.lit(_SALTS_PER_TASK * shuffle_tasks(rows))))
     totals = salted.groupBy(*keys).agg(
         F.collect_set("salt").alias("salt"), *[aggregate.alias(name) for name, aggregate in aggregates.items()]
     )
     return salted.join(totals.withColumn("salt", F.explode("salt")), [*keys, "salt"]).select(*rows.columns, *aggregates)
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Aggregated rows, made ready to be joined on their keys to rows among which one key may be hot.
+
+    Spark splits a hot key only where both sides of a join come straight from a shuffle.
+    """
+    return totals.hint("rebalance")
+
+
+def with_position(rows: DataFrame, keys: list[str], order: str, scratch: Scratch) -> DataFrame:
+    """Add each row's ``position`` in its group by ``order``, from 1, for groups of any size.
+
+    The rows are cut into ranges of about equal size. Each range is numbered on its own, starting
+    after the rows that its group has in the ranges before it.
+    """
+    piece = [*keys, "range"]
+    ranged = scratch.stage(rows.repartitionByRange(*keys, order).withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy(*piece).count().select(*piece, before.alias("before"))
+    position = F.col("before") + F.row_number().over(Window.partitionBy(*piece).orderBy(order))
+    return ranged.join(offsets, piece).select(*rows.columns, position.cast("int").alias("position"))
+
+
 class Groups:
     """The groups of a table by ``keys``, sized on creation by a scan of those columns alone.
 
@@ -54,9 +81,9 @@ class Groups:
 
     def __init__(self, table: DataFrame, keys: list[str]):
         self._keys = keys
-        limit = max(_MIN_CROWDED_ROWS, _SHARE_OF_TASK * table.count() / _tasks(table))
         sizes = table.groupBy(F.xxhash64(*keys)).count()
-        self._crowded = [row[0] for row in sizes.where(F.col("count") > limit).collect()]
+        limit = F.greatest(F.sum("count") * (_SHARE_OF_TASK / shuffle_tasks(table)), F.lit(_MIN_CROWDED_ROWS))
+        self._crowded = [row[0] for row in sizes.where(F.col("count") > sizes.agg(limit).scalar()).collect()]
 
     def apply(self, analysis: Analysis, rows: DataFrame, if_crowded: Analysis | None = None) -> DataFrame:
         """Run ``analysis``, which must stay within groups, on rows of the table.
@@ -65,6 +92,7 @@ class Groups:
         """
         if not self._crowded:
             return analysis(rows.repartition(*self._keys), attach_by_window)
+        _log.info("Dividing %d crowded groups by %s", len(self._crowded), ", ".join(self._keys))
         crowded = F.xxhash64(*self._keys).isin(self._crowded)
         in_place = analysis(rows.where(~crowded).repartition(*self._keys), attach_by_window)
         return in_place.unionByName((if_crowded or analysis)(rows.where(crowded), attach_by_salted_join))

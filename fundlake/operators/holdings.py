@@ -129,7 +129,8 @@ def overlap(held: DataFrame) -> DataFrame:
     """
 
     def side(name: str, block: Column) -> DataFrame:
-        return held.withColumn("block", block).withColumnsRenamed({"agent": f"agent_{name}", "weight": f"weight_{name}"})
+        renamed = {"agent": f"agent_{name}", "weight": f"weight_{name}"}
+        return held.withColumn("block", block).withColumnsRenamed(renamed)
 
     first = side("x", F.pmod(F.xxhash64("agent"), "blocks"))
     second = side("y", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -28,7 +28,9 @@ def table_files(files: DataFrame) -> DataFrame:
 def inventory(files: DataFrame) -> DataFrame:
     """One row per landed table and period, with its number of files, their size and the latest change."""
     items = table_files(files).groupBy(*ITEM)
-    return items.agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.max("modified_at").alias("modified_at"))
+    return items.agg(
+        F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.max("modified_at").alias("modified_at")
+    )
 
 
 def _records() -> Column:
@@ -37,7 +39,8 @@ def _records() -> Column:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The table files that are not UTF-8 or lack their two header records, with the ``reason``."""
-    reason = F.when(~is_utf8(F.col("content")), "not_utf8").when(F.array_size(_records()) < _HEADER_RECORDS, "no_header")
+    too_short = F.array_size(_records()) < _HEADER_RECORDS
+    reason = F.when(~is_utf8(F.col("content")), "not_utf8").when(too_short, "no_header")
     return table_files(files).select("path", *ITEM, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

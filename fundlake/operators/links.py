@@ -16,7 +16,8 @@ from fundlake.functions.arrays import first_where
 from fundlake.functions.periods import closes_quarter, is_period
 from fundlake.functions.text import contains_all, lookup
 from fundlake.operators.attempts import succeeded
-from fundlake.operators.versions import last_per_key
+from fundlake.operators.versions import Order, last_per_key
+from fundlake.session import shuffle_tasks
 
 AnchorRule = Callable[[Column], Column]
 
@@ -70,9 +71,18 @@ def first_url(rule: AnchorRule) -> Column:
     return first_where(F.col("anchors"), rule)["url"]
 
 
+def last_visits(index_pages: DataFrame, order: Order = VISIT_ORDER) -> DataFrame:
+    """The last visit to each publication by ``order``, spread over all tasks to be parsed.
+
+    Index pages are so alike that thousands of them compress into what Spark takes for one task's worth.
+    """
+    last = last_per_key(index_pages.where(is_period(F.col("period"))), PUBLICATION, order)
+    return last.repartition(shuffle_tasks(last), "index_id")
+
+
 def current_index_pages(index_pages: DataFrame) -> DataFrame:
     """The newest served index page of each publication, or its newest failed visit if none was served."""
-    return last_per_key(index_pages.where(is_period(F.col("period"))), PUBLICATION, [succeeded(), *VISIT_ORDER])
+    return last_visits(index_pages, [succeeded(), *VISIT_ORDER])
 
 
 def published_links(index_pages: DataFrame) -> DataFrame:

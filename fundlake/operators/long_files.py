@@ -44,7 +44,8 @@ def _checked_records(files: DataFrame) -> DataFrame:
     positions = F.struct(*[_position(headings).alias(column) for column, headings in HEADINGS.items()])
     files = files.withColumns({"positions": positions, "width": F.array_size("header")})
     has_period = F.col("positions.period") >= 0
-    rows = files.select("*", F.posexplode_outer(F.when(has_period, after(F.col("records"), 1))).alias("place", "record"))
+    body = F.when(has_period, after(F.col("records"), 1))
+    rows = files.select("*", F.posexplode_outer(body).alias("place", "record"))
     rows = rows.withColumn("fields", computed_once(csv_text.split_record(F.col("record"))))
     reason = (
         F.when(F.col("width").isNull(), "no_header")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
 from fundlake.functions import csv_text, grids
-from fundlake.functions.arrays import after
+from fundlake.functions.arrays import after, stacked
 from fundlake.functions.numbers import comma_decimal_number
 from fundlake.functions.text import contains_all, metric_name, number_repeats
 from fundlake.operators import links
@@ -96,9 +96,9 @@ def report_pages(report: Report, index_pages: DataFrame, fetches: DataFrame) ->
     linked cannot be read. ``grid`` is null unless it is ``ok``.
     """
     current = links.current_index_pages(index_pages.where(F.col("dataset") == v.AGGREGATE_PORTFOLIOS))
-    parts = [F.struct(F.lit(name).alias("part"), links.first_url(rule).alias("url")) for name, rule in report.parts.items()]
+    parts = stacked((F.lit(name), links.first_url(rule)) for name, rule in report.parts.items())
     wanted = links.with_anchors(current).select(
-        *MONTH, "index_id", F.col("anchors").isNotNull().alias("index_read"), F.inline(F.array(*parts))
+        *MONTH, "index_id", F.col("anchors").isNotNull().alias("index_read"), parts.alias("part", "url")
     )
     pages = with_grid(linked_pages(wanted, fetches.where(contains_all(F.col("url"), report.address))))
     grid, reason = F.col("grid"), F.col("reason")
@@ -112,7 +112,13 @@ def report_pages(report: Report, index_pages: DataFrame, fetches: DataFrame) ->
     )
     outcome = F.when(reason.isNull(), "ok").when(reason == "no_link", "no_data").otherwise("error")
     return pages.select(
-        *MONTH, "part", "fetch_id", outcome.alias("outcome"), "reason", "html", F.when(reason.isNull(), grid).alias("grid")
+        *MONTH,
+        "part",
+        "fetch_id",
+        outcome.alias("outcome"),
+        "reason",
+        "html",
+        F.when(reason.isNull(), grid).alias("grid"),
     )
 
 
@@ -194,7 +200,8 @@ def panel_by_heading(pages: DataFrame) -> DataFrame:
 def csv_with_period() -> Column:
     """A :func:`with_one_header` table as a CSV document with the period in a last column."""
     header = F.array_append(F.transform(F.col("grid.header")[0], csv_text.quoted), _PERIOD_HEADING)
-    body = F.transform("grid.body", lambda row: F.array_append(grids.csv_fields(row, comma_decimal_number), F.col("period")))
+    period = F.col("period")
+    body = F.transform("grid.body", lambda row: F.array_append(grids.csv_fields(row, comma_decimal_number), period))
     return csv_text.document_of(F.concat(F.array(header), body))
 
 

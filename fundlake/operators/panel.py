@@ -16,6 +16,7 @@ from fundlake.operators.groups import Analysis, Attach, Groups
 
 TABLE = ["site_id", "stem"]
 TABLE_PERIOD = [*TABLE, "period"]
+SERIES = [*TABLE, "agent", "metric", "instrument"]
 LOAD_ORDER = ["landed_at", "load_id"]
 LINE = ["load_id", "line_no"]
 
@@ -150,10 +151,10 @@ def cardinality(deliveries: DataFrame) -> DataFrame:
     Each line enters the HyperLogLog sketches of its period only; longer spans unite those sketches.
     """
     period, labelled = F.col("period"), F.col("instrument").isNotNull()
-    counted = {"instruments": ["instrument"], "series": ["site_id", "stem", "agent", "metric", "instrument"]}
+    counted = {"instruments": F.xxhash64("instrument"), "series": F.xxhash64(*SERIES)}
     sketches = dated_lines(deliveries).groupBy(period).agg(
         F.count("*").alias("lines"),
-        *[F.hll_sketch_agg(F.when(labelled, F.xxhash64(*key)), _SKETCH_BITS).alias(name) for name, key in counted.items()],
+        *[F.hll_sketch_agg(F.when(labelled, key), _SKETCH_BITS).alias(name) for name, key in counted.items()],
     )
     spans = sketches.withColumn("span", F.explode(F.array(period, F.substring(period, 1, 4), F.lit("ALL"))))
     return spans.groupBy("span").agg(

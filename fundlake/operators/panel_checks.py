@@ -1,16 +1,19 @@
-"""Find figures of the current panel that contradict each other or their own history."""
+"""Find figures and labels of the panel that contradict each other or their own history."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import stacked
+from fundlake.functions.text import folded
 from fundlake.operators.groups import Attach
 from fundlake.operators.holdings import PORTFOLIO
-from fundlake.operators.panel import LINE, TABLE, TABLE_PERIOD, analyse_current
+from fundlake.operators.panel import LINE, SERIES, TABLE, TABLE_PERIOD, analyse_current
 from fundlake.vocabulary import AMOUNT, SHARE, TOTAL, TOTAL_LINE
 
+_PEERS = [*TABLE_PERIOD, "metric", "instrument"]
+
 # Figures are published with two decimals, so sums and shares may be off by this much.
 TOLERANCE = 0.05
 
@@ -52,7 +55,8 @@ def _check_shares(lines: DataFrame, attach: Attach) -> DataFrame:
         F.sum(F.when(metric == AMOUNT, value)).alias("amount"),
         F.sum(F.when(metric == SHARE, value)).alias("published_pct"),
     )
-    figures = attach(figures, PORTFOLIO, assets=F.max(F.when((F.col("instrument") == TOTAL_LINE) & (amount > 0), amount)))
+    published_total = F.when((F.col("instrument") == TOTAL_LINE) & (amount > 0), amount)
+    figures = attach(figures, PORTFOLIO, assets=F.max(published_total))
     checked = figures.withColumn("computed_pct", 100 * amount / F.col("assets")).drop("assets")
     return checked.where(F.abs(F.round(F.col("published_pct") - F.col("computed_pct"), 6)) > TOLERANCE)
 
@@ -62,6 +66,20 @@ def share_breaks(deliveries: DataFrame) -> DataFrame:
     return analyse_current(deliveries, _check_shares)
 
 
+def respellings(deliveries: DataFrame) -> DataFrame:
+    """The labels that differ only in case, accents or spacing from the ``usual`` one at their site.
+
+    The usual spelling is the one that most ``loads`` have, the least of equally common ones.
+    """
+    labelled = deliveries.where(F.col("instrument").isNotNull())
+    spellings = labelled.groupBy("site_id", "instrument").agg(F.count_distinct("load_id").alias("loads"))
+    commonest_first = Window.partitionBy("site_id", "label").orderBy(F.desc("loads"), "instrument")
+    compared = spellings.withColumn("label", folded(F.col("instrument"))).withColumns(
+        {"usual": F.first("instrument").over(commonest_first), "usual_loads": F.first("loads").over(commonest_first)}
+    )
+    return compared.where(F.col("instrument") != F.col("usual")).drop("label")
+
+
 def _against_others(figures: DataFrame, attach: Attach, keys: list[str], **measures: str) -> DataFrame:
     """Compare some columns of each figure with the other figures of its group.
 
@@ -85,8 +103,8 @@ def _score(lines: DataFrame, attach: Attach) -> DataFrame:
     value, expected, gap = F.col("value"), F.col("expected"), F.col("history_gap")
     columns = [*LINE, *PORTFOLIO, "metric", "instrument", "value"]
     figures = _figures(lines).select(*columns, (F.asinh(value / _UNIT) / math.log(10)).alias("level"))
-    figures = _against_others(figures, attach, [*TABLE, "agent", "metric", "instrument"], history="level")
-    figures = _against_others(figures, attach, [*TABLE_PERIOD, "metric", "instrument"], move="history_gap", size="level")
+    figures = _against_others(figures, attach, SERIES, history="level")
+    figures = _against_others(figures, attach, _PEERS, move="history_gap", size="level")
     peer_z = F.coalesce("move_z", F.when(gap.isNull(), F.col("size_z")))
     scored = figures.withColumns(
         {

@@ -33,9 +33,10 @@ def winning_pages(tables: DataFrame) -> DataFrame:
     The newest visit wins, then the last link; a page without a table only where no page has one.
     """
     has_table = F.col("outcome") == "ok"
+    page = F.struct("index_id", "link_no", "outcome", "html", "grid")
     stems = tables.where(F.col("stem").isNotNull()).groupBy(*SAVED_TABLE)
     return stems.agg(
-        F.max_by(F.struct("index_id", "link_no", "outcome", "html", "grid"), F.struct(has_table, *_LINK_ORDER)).alias("page"),
+        F.max_by(page, F.struct(has_table, *_LINK_ORDER)).alias("page"),
         (F.count_if(has_table) - 1).alias("replaced"),
     ).select(*SAVED_TABLE, "page.*", "replaced")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import stacked
 from fundlake.functions.numbers import varies
-from fundlake.functions.periods import month_number
+from fundlake.functions.periods import inclusive_range, month_number
 from fundlake.operators.returns import MONTHS_PER_YEAR, SERIES
 from fundlake.vocabulary import FUNDS, SYSTEM
 
@@ -49,7 +49,8 @@ def growth_forecasts(assets: DataFrame, horizons: int) -> DataFrame:
         F.avg(level).alias("mean_level"),
         (F.max(time) - F.avg(time)).alias("last_offset"),
     )
-    ahead = fits.where(F.col("months") >= MIN_MONTHS).withColumn("horizon", F.explode(F.lit(list(range(1, horizons + 1)))))
+    horizon = F.explode(inclusive_range(F.lit(1), F.lit(horizons)))
+    ahead = fits.where(F.col("months") >= MIN_MONTHS).withColumn("horizon", horizon)
     return ahead.select(
         *SERIES,
         "horizon",

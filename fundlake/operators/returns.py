@@ -63,6 +63,13 @@ def by_fund(months: DataFrame) -> DataFrame:
     return months.select("*", pairs.alias("fund", "r")).select(*SERIES, "month", "r", "row_no")
 
 
+def with_return(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Add to rows of a site, fund and month their return ``r`` from :func:`monthly_returns`, or null."""
+    # The months leave their aggregate partitioned for this join; they are never broadcast.
+    joined = rows.join(months.hint("merge"), ["site_id", "month"], "left")
+    return joined.select(*rows.columns, lookup(F.col("fund"), {fund: F.col(fund) for fund in FUNDS}).alias("r"))
+
+
 def histories(months: DataFrame) -> DataFrame:
     """:func:`by_fund`, partitioned by site while a month is still one row; all windows below reuse that."""
     return by_fund(months.repartition("site_id"))

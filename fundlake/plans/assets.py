@@ -18,7 +18,7 @@ def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.by_fund(returns.monthly_returns(read_table(spark, data_dir, "return_rows")))
+    return returns.monthly_returns(read_table(spark, data_dir, "return_rows"))
 
 
 def _roster(spark: SparkSession, data_dir: str) -> assets.Roster:
@@ -42,7 +42,9 @@ def assets_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return out.table("assets").replace(asset_sheets.monthly_assets(cells))
 
 
-def assets_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, month: str = LAST_MONTH) -> DataFrame:
+def assets_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, month: str = LAST_MONTH
+) -> DataFrame:
     """Write the assets report of a month: administrators by funds, with totals and twelve-month changes.
 
     Workbooks that lack what the report needs are left out, and reported with the reason.

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.periods import Years, in_scope
 from fundlake.operators import audit, catalogues, landed
-from fundlake.operators.families import families
+from fundlake.operators.families import families, with_family_sizes
 from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR
 from fundlake.sinks.output import Output
 from fundlake.sources.folders import read_catalogues, read_landed_files
-from fundlake.sources.tables import read_table
+from fundlake.sources.tables import read_spread, read_table
 from fundlake.vocabulary import PAGE_DATASETS
 
 # The last month audited unless another is given. It is not read from the clock, so that a rerun
@@ -78,18 +78,52 @@ def audit_missing_tables(
     years: Years | None = None,
     current_month: str = CURRENT_MONTH,
     folder: str | None = None,
+    include_missing: bool = False,
 ) -> DataFrame:
-    """Name the catalogued tables that each incomplete month lacks, and report catalogues that cannot be used."""
+    """Name the catalogued tables that each incomplete month lacks, and report catalogues that cannot be used.
+
+    Months of which nothing has landed lack their whole catalogue, and are listed only with ``include_missing``.
+    """
     lists = read_catalogues(spark, data_dir)
     files = landed.table_files(read_landed_files(spark, data_dir, folder))
+    listed = F.col("status").isin(["INCOMPLETE", "MISSING"] if include_missing else ["INCOMPLETE"])
     with Output(spark, out_dir) as out:
         coverage = out.stage(_coverage(spark, data_dir, _scope(dataset, years), current_month, folder))
         out.report("catalogue_problems", catalogues.catalogue_problems(lists, coverage))
-        missing = out.table("missing_tables").replace(audit.missing_tables(coverage, catalogues.expected_stems(lists), files))
+        missing = audit.missing_tables(coverage.where(listed), catalogues.expected_stems(lists), files)
+        missing = out.table("missing_tables").replace(audit.as_file_list(missing, out.scratch))
         out.report("missing_tables", missing.orderBy("period", "stem", "site_id", "dataset"))
         return missing
 
 
+def audit_renamed_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    dataset: str | None = None,
+    years: Years | None = None,
+    current_month: str = CURRENT_MONTH,
+    folder: str | None = None,
+) -> DataFrame:
+    """Find the missing tables that did land, under another number or title, and need not be fetched again."""
+    coverage = _coverage(spark, data_dir, _scope(dataset, years), current_month, folder)
+    expected = catalogues.expected_stems(read_catalogues(spark, data_dir))
+    files = landed.table_files(read_landed_files(spark, data_dir, folder))
+    missing = audit.missing_tables(coverage.where(F.col("status") == "INCOMPLETE"), expected, files)
+    with Output(spark, out_dir) as out:
+        staged = out.meanwhile(out.stage, missing)
+        kin = out.stage(families(landed.wide_tables(files), out.scratch))
+        return out.table("renamed_tables").replace(audit.renamed_tables(staged.result(), expected, files, kin))
+
+
+def publication_delays(
+    spark: SparkSession, data_dir: str, *, dataset: str | None = None, years: Years | None = None
+) -> DataFrame:
+    """Show how long after its end each period's tables were first listed, and if more followed, to time runs by."""
+    return audit.first_listings(read_spread(spark, data_dir, "index_pages").where(_scope(dataset, years)))
+
+
 def landed_items(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """List the tables that have landed for each period, whichever folder layout they lie in."""
     return landed.inventory(read_landed_files(spark, data_dir, folder))
@@ -99,10 +133,11 @@ def catalogue_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
     """Write the names of each period's non-empty tables to ``s{site}/{dataset}/catalogues/{period}.json``."""
+    files = read_landed_files(spark, data_dir, folder)
     name = F.concat("period", F.lit(".json"))
     file = file_at(site_folder(), F.col("dataset"), "catalogues", name, content=F.to_json("stems"))
     with Output(spark, out_dir) as out:
-        lists = out.table("catalogues").replace(catalogues.period_catalogues(read_landed_files(spark, data_dir, folder)))
+        lists = out.table("catalogues").replace(catalogues.period_catalogues(files))
         out.save_files(lists.select(F.array(file).alias("files")))
         return lists
 
@@ -128,4 +163,4 @@ def table_families(
     """Trace each table through renumbering and retitling, so that its history can be kept under one name."""
     tables = landed.wide_tables(read_landed_files(spark, data_dir, folder))
     with Output(spark, out_dir) as out:
-        return out.table("table_families").replace(families(tables, out.scratch))
+        return out.table("table_families").replace(with_family_sizes(families(tables, out.scratch)))

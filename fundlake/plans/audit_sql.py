@@ -31,21 +31,38 @@ stems AS (
 )
 SELECT *, count(*) AS mentions FROM stems WHERE stem <> '' GROUP BY ALL"""
 
-MONTHLY_COVERAGE = rf"""
+_HREFS = r"""regexp_extract_all(regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g'),
+    '(?is)<a\s(?:[^>]*\s)?href\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1)"""
+
+_POINTS_TO_TABLE = """CASE dataset
+    WHEN 'carteras_inversion_agregadas' THEN contains(href, 'genera_xsl_v2.0.php')
+    WHEN 'carteras_inversion' THEN contains(href, 'genera_desagregada_xsl_v2.0.php')
+    ELSE contains(href, 'loadCuadroFecuFondo.php') AND contains(href, 'tipo=html') END"""
+
+FIRST_LISTINGS = f"""
+WITH listings AS (
+    SELECT index_id, fetched_at AS listed_at, count(*)::INT AS links
+    FROM (SELECT *, unnest({_HREFS}) AS href FROM index_pages WHERE status = 200)
+    WHERE {_POINTS_TO_TABLE} GROUP BY ALL
+)
+SELECT site_id, dataset, period, count(*) AS visits, min(listed_at) AS first_listed_at,
+       (min(listed_at)::DATE - last_day(strptime(period, '%Y%m')))::INT AS delay_days,
+       first(links ORDER BY listed_at NULLS LAST, index_id) AS first_links,
+       last(links ORDER BY listed_at NULLS FIRST, index_id) AS last_links
+FROM index_pages LEFT JOIN listings USING (index_id)
+WHERE {VALID_PERIOD} AND dataset IN ('carteras_inversion_agregadas', 'carteras_inversion', 'eeff')
+GROUP BY site_id, dataset, period"""
+
+MONTHLY_COVERAGE = f"""
 WITH visits AS (
-    SELECT site_id, dataset, period, coalesce(status = 200, false) AND html IS NOT NULL AS index_read,
-           regexp_extract_all(regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g'),
-                              '(?is)<a\s(?:[^>]*\s)?href\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1) AS hrefs
+    SELECT site_id, dataset, period, coalesce(status = 200, false) AND html IS NOT NULL AS index_read, {_HREFS} AS hrefs
     FROM index_pages WHERE {VALID_PERIOD}
     QUALIFY row_number() OVER (PARTITION BY site_id, dataset, period ORDER BY fetched_at DESC, index_id DESC) = 1
 ),
 links AS (
     SELECT site_id, dataset, period, count(*) AS published
     FROM (SELECT *, unnest(hrefs) AS href FROM visits WHERE index_read)
-    WHERE CASE dataset
-        WHEN 'carteras_inversion_agregadas' THEN contains(href, 'genera_xsl_v2.0.php')
-        WHEN 'carteras_inversion' THEN contains(href, 'genera_desagregada_xsl_v2.0.php')
-        ELSE contains(href, 'loadCuadroFecuFondo.php') AND contains(href, 'tipo=html') END
+    WHERE {_POINTS_TO_TABLE}
     GROUP BY ALL
 ),
 items AS (SELECT site_id, dataset, period, count(*) AS landed FROM ({LANDED_TABLES}) GROUP BY ALL),

@@ -1,21 +1,29 @@
 """Land the datasets that are published as files: unit values, daily prices and monthly balances.
 
 Each ``save_`` function writes the files and then records the outcomes, failures included, in a table
-that it returns.
+that it returns. Its ``only`` keeps the wanted ones among rows that have a site and a period. It is
+applied when each of those is down to one row, so that a hot site cannot skew a join in it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
 from fundlake.functions.periods import Years, in_scope, year_of
 from fundlake.operators import downloads as ops
+from fundlake.operators.downloads import FUND_YEAR, SITE_PERIOD
 from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_YEAR
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
-_SITE_PERIOD = ["site_id", "period"]
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def _archive_files(backup: list, member_folder: list) -> Column:
@@ -24,11 +32,11 @@ def _archive_files(backup: list, member_folder: list) -> Column:
     return F.array_append(F.coalesce(members, F.array()), file_at(*backup, content=F.col("content")))
 
 
-def save_unit_values(out: Output, downloads: DataFrame) -> DataFrame:
+def save_unit_values(out: Output, downloads: DataFrame, only: Selection = _everything) -> DataFrame:
     """Write ``s{site}/valores_cuota/{year}/valores_cuota_{fund}_{year}.csv`` byte for byte."""
     content = F.col("content")
     path = F.when(content.isNotNull(), F.format_string(f"%1$s/{v.UNIT_VALUES}_%2$s_%1$s.csv", "period", "fund"))
-    years = ops.unit_value_years(downloads).withColumns(
+    years = only(ops.unit_value_years(downloads)).withColumns(
         {
             "path": path,
             "bytes": F.length(content).cast("bigint"),
@@ -36,44 +44,49 @@ def save_unit_values(out: Output, downloads: DataFrame) -> DataFrame:
             "files": F.array(file_at(site_folder(), v.UNIT_VALUES, path, content=content)),
         }
     )
-    return out.table("unit_value_files", BY_YEAR).upsert(out.save_files(years.drop("content")), ops.FUND_YEAR)
+    return out.table("unit_value_files", BY_YEAR).upsert(out.save_files(years.drop("content")), FUND_YEAR)
 
 
-def save_price_archives(out: Output, downloads: DataFrame) -> DataFrame:
+def save_price_archives(out: Output, downloads: DataFrame, only: Selection = _everything) -> DataFrame:
     """Write ``s{site}/precios_if/{year}/{month}/zip/p{day}.zip`` and its members in ``../txt/{day}/``."""
     period = F.col("period")
     folder = [site_folder(), v.DAILY_PRICES, F.substring(period, 1, 4), F.substring(period, 5, 2)]
-    archives = ops.price_archives(downloads).select(
-        *_SITE_PERIOD,
+    archives = ops.price_archives(only(ops.deciding_price_downloads(downloads))).select(
+        *SITE_PERIOD,
         "outcome",
         "download_id",
         F.array_size("members").cast("bigint").alias("members"),
         ops.member_bytes().alias("bytes"),
         _archive_files([*folder, "zip", ops.price_archive_name(period)], [*folder, "txt", period]).alias("files"),
     )
-    days = ops.expected_price_days(downloads).join(out.save_files(archives), _SITE_PERIOD, "left")
+    days = only(ops.expected_price_days(downloads)).join(out.save_files(archives), SITE_PERIOD, "left")
     days = days.fillna({"outcome": "not_tried", "members": 0, "bytes": 0})
-    return out.table("price_days", BY_YEAR).upsert(days, _SITE_PERIOD)
+    return out.table("price_days", BY_YEAR).upsert(days, SITE_PERIOD)
 
 
-def save_balance_archives(out: Output, downloads: DataFrame) -> DataFrame:
+def save_balance_archives(out: Output, downloads: DataFrame, only: Selection = _everything) -> DataFrame:
     """Write ``s{site}/balance_d1/{year}/zip/balance_d1_{period}.zip`` and its members in ``../csv/{period}/``."""
     period = F.col("period")
     folder = [site_folder(), v.MONTHLY_BALANCES, F.substring(period, 1, 4)]
     backup = [*folder, "zip", F.format_string(f"{v.MONTHLY_BALANCES}_%s.zip", period)]
-    months = ops.balance_archives(downloads).select(
-        *_SITE_PERIOD,
+    months = ops.balance_archives(only(ops.deciding_balance_downloads(downloads))).select(
+        *SITE_PERIOD,
         "outcome",
         "download_id",
         F.coalesce(F.sort_array("members.member"), F.array()).alias("members"),
         ops.member_bytes().alias("bytes"),
         _archive_files(backup, [*folder, "csv", period]).alias("files"),
     )
-    return out.table("balance_months", BY_YEAR).upsert(out.save_files(months), _SITE_PERIOD)
+    return out.table("balance_months", BY_YEAR).upsert(out.save_files(months), SITE_PERIOD)
 
 
 def ingest_unit_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: Years | None = None, fund: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    years: Years | None = None,
+    fund: str | None = None,
 ) -> DataFrame:
     """Land the yearly unit value files of one fund or all; a year that could not be landed has no ``path``."""
     if fund not in (None, *v.FUNDS):
@@ -103,13 +116,18 @@ def ingest_daily_prices(
 
 
 def ingest_monthly_balances(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: str | None = None, years: Years | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: str | None = None,
+    years: Years | None = None,
 ) -> DataFrame:
     """Land the monthly balance archives and return each month's outcome with the files extracted."""
     scope = in_scope(period, years)
     with Output(spark, out_dir) as out:
         months = save_balance_archives(out, read_table(spark, data_dir, "downloads").where(scope))
-    return months.where(scope).select(*_SITE_PERIOD, "outcome", "download_id", "members", "bytes")
+    return months.where(scope).select(*SITE_PERIOD, "outcome", "download_id", "members", "bytes")
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators import daily_values, downloads, file_lines
+from fundlake.operators import daily_values, downloads, file_lines, returns
 from fundlake.sinks.layouts import BY_YEAR, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
@@ -28,6 +28,15 @@ def unit_value_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_values.month_end_returns(file_lines.unit_values(_unit_value_files(spark, data_dir)))
 
 
+def unit_value_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each fund's monthly return from unit values, to check the published real returns against.
+
+    The inflation that the two imply should be the same for all funds of a site in a month.
+    """
+    published = returns.monthly_returns(read_table(spark, data_dir, "return_rows"))
+    return daily_values.fund_returns(file_lines.unit_values(_unit_value_files(spark, data_dir)), published)
+
+
 def unit_value_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each daily series' total return, volatility, maximum drawdown and share of positive days."""
     return daily_values.daily_indicators(file_lines.unit_values(_unit_value_files(spark, data_dir)))
@@ -35,17 +44,17 @@ def unit_value_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_price_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the daily price files as one history per instrument, with each price's change, by year and month."""
-    archives = downloads.price_archives(read_table(spark, data_dir, "downloads"))
+    days = downloads.deciding_price_downloads(read_table(spark, data_dir, "downloads"))
     with Output(spark, out_dir) as out:
-        lines = file_lines.price_lines(out.stage(archives.drop("content")))
+        lines = file_lines.price_lines(out.stage(downloads.price_archives(days).drop("content")))
         out.quarantine("price_lines", file_lines.malformed_lines(lines))
         return out.table("prices", _BY_MONTH_OF_DAY).replace(file_lines.price_history(lines))
 
 
 def balance_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the lines of the monthly balances by year, and total each account per fund and over all funds."""
-    archives = downloads.balance_archives(read_table(spark, data_dir, "downloads"))
+    months = downloads.deciding_balance_downloads(read_table(spark, data_dir, "downloads"))
     with Output(spark, out_dir) as out:
-        lines = file_lines.balance_lines(out.stage(archives.drop("content")))
+        lines = file_lines.balance_lines(out.stage(downloads.balance_archives(months).drop("content")))
         out.quarantine("balance_lines", file_lines.malformed_lines(lines))
         return file_lines.account_totals(out.table("balances", BY_YEAR).replace(file_lines.balances(lines)))

@@ -16,16 +16,20 @@ from fundlake.sinks.layouts import BY_MONTH, BY_SITE_AND_YEAR, BY_YEAR, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
+_BY_MONTH_AND_FUND = Layout(BY_MONTH.folders | {"part": "fund"}, gather=True)
+
 
 def _file(report: Report, kind: str, content: Column) -> Column:
     """The ``files`` of a page: ``s{site}/{report}/{year}/{kind}/{part}_{period}.{kind}``."""
     name = F.format_string(f"%s_%s.{kind}", "part", "period")
-    return F.array(file_at(site_folder(), report.name, F.substring("period", 1, 4), kind, name, content=content)).alias("files")
+    file = file_at(site_folder(), report.name, F.substring("period", 1, 4), kind, name, content=content)
+    return F.array(file).alias("files")
 
 
 def _collect(out: Output, data_dir: str, report: Report, years: Years | None) -> DataFrame:
     """Find and parse the report's pages, back them up and report the outcome of each."""
-    visits, fetches = (read_table(out.spark, data_dir, name).where(in_scope(years=years)) for name in ("index_pages", "table_pages"))
+    scope = in_scope(years=years)
+    visits, fetches = (read_table(out.spark, data_dir, name).where(scope) for name in ("index_pages", "table_pages"))
     pages = out.stage(reports.report_pages(report, visits, fetches))
     out.meanwhile(out.save_files, pages.select(_file(report, "html", F.col("html"))))
     out.report(f"{report.name}_outcomes", pages.drop("html", "grid"), BY_YEAR)
@@ -77,9 +81,10 @@ def administrator_portfolio_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: Years | None = None, append: bool = False
 ) -> DataFrame:
     """Build the long panel by fund and administrator, finding each fund's table by its row on the index page."""
+    report = reports.ADMINISTRATOR_PORTFOLIOS
     with Output(spark, out_dir) as out:
-        pages = _collect(out, data_dir, reports.ADMINISTRATOR_PORTFOLIOS, years)
-        return _store(out, reports.ADMINISTRATOR_PORTFOLIOS, reports.panel_by_administrator(pages), years, append)
+        pages = _collect(out, data_dir, report, years)
+        return _store(out, report, reports.panel_by_administrator(pages), years, append, _BY_MONTH_AND_FUND)
 
 
 def diversification_report(

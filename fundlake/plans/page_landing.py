@@ -54,7 +54,12 @@ def _land(out: Output, data_dir: str, dataset: str, scope: Column) -> DataFrame:
 
 
 def ingest_aggregate_portfolios(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: str | None = None, years: Years | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: str | None = None,
+    years: Years | None = None,
 ) -> DataFrame:
     """Land the monthly aggregated portfolios and return what became of every published link.
 
@@ -67,7 +72,12 @@ def ingest_aggregate_portfolios(
 
 
 def ingest_detailed_portfolios(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: str | None = None, years: Years | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: str | None = None,
+    years: Years | None = None,
 ) -> DataFrame:
     """Land the monthly security-level portfolios and return the shape and checksum of each CSV written."""
     with Output(spark, out_dir) as out:
@@ -78,7 +88,12 @@ def ingest_detailed_portfolios(
 
 
 def ingest_financial_statements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period: str | None = None, years: Years | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: str | None = None,
+    years: Years | None = None,
 ) -> DataFrame:
     """Land the quarterly financial statements and return every figure of the files written.
 

@@ -75,7 +75,8 @@ def table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     parsed = pages.with_grid(_distinct_pages(spark, data_dir))
     with Output(spark, out_dir) as out:
         grids = out.table("page_grids").replace(parsed.drop("html"))
-        out.quarantine("page_grids", grids.where(F.col("grid").isNull()).select("fetch_id", F.lit("no_table").alias("reason")))
+        gridless = grids.where(F.col("grid").isNull())
+        out.quarantine("page_grids", gridless.select("fetch_id", F.lit("no_table").alias("reason")))
         return cells.all_cells(grids).select("fetch_id", "row_no", "col_no", "is_header", "text")
 
 

@@ -31,6 +31,14 @@ def panel_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_checks.share_breaks(read_table(spark, data_dir, "panel_rows"))
 
 
+def instrument_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map respelt instrument labels to their usual spelling.
+
+    The analyses compare labels exactly, so each of these shows up there as a holding sold and bought anew.
+    """
+    return panel_checks.respellings(read_table(spark, data_dir, "panel_rows"))
+
+
 def panel_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every figure by how far it departs from its own history and from its peers, to queue likely slips."""
     return panel_checks.anomaly_scores(read_table(spark, data_dir, "panel_rows"))

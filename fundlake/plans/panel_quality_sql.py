@@ -64,3 +64,16 @@ checks AS (
     FROM figures
 )
 FROM checks WHERE abs(round(published_pct - computed_pct, 6)) > 0.05"""
+
+RESPELT_LABELS = r"""
+WITH spellings AS (
+    SELECT site_id, instrument, count(DISTINCT load_id) AS loads,
+           translate(lower(trim(regexp_replace(instrument, '[\s\v\x85\pZ]+', ' ', 'g'))), 'áéíóúü', 'aeiouu') AS label
+    FROM panel_rows WHERE instrument IS NOT NULL GROUP BY site_id, instrument
+),
+commonest AS (
+    SELECT site_id, label, first(instrument ORDER BY loads DESC, instrument) AS usual, max(loads) AS usual_loads
+    FROM spellings GROUP BY ALL
+)
+SELECT site_id, instrument, loads, usual, usual_loads
+FROM spellings JOIN commonest USING (site_id, label) WHERE instrument <> usual"""

@@ -51,7 +51,8 @@ def page_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         raw = fetches.dropDuplicates(["fetch_id"])
         out.meanwhile(out.table("raw_pages", BY_DATASET_AND_YEAR).upsert, raw, ["fetch_id"])
         tables = out.stage(pages.with_grid(pages.newest_pages(fetches)).drop("html"))
-        gridless = tables.where(F.col("grid").isNull()).select("fetch_id", *pages.ADDRESS, F.lit("no_cells").alias("reason"))
+        gridless = tables.where(F.col("grid").isNull())
+        gridless = gridless.select("fetch_id", *pages.ADDRESS, F.lit("no_cells").alias("reason"))
         out.quarantine("pages", pages.unusable_fetches(fetches).unionByName(gridless))
         cells = value_cells(tables, skip_empty_rows=True).select(
             "fetch_id",

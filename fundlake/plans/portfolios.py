@@ -90,7 +90,8 @@ def fund_class_model(
         vectors, instruments = _store_vectors(out, data_dir, "fund_class_vectors")
         centres = styles.group_means(vectors.where(earlier & fund.isin(*FUNDS)), fund, len(instruments))
         _store_centres(out, "fund_class_model", pa.field("fund", pa.string()), centres, instruments)
-        later = vectors.where(~earlier).select(*PORTFOLIO, fund, styles.nearest(centres).cast("string").alias("predicted"))
+        predicted = styles.nearest(centres).cast("string").alias("predicted")
+        later = vectors.where(~earlier).select(*PORTFOLIO, fund, predicted)
         accuracy = F.avg((fund == F.col("predicted")).cast("double")).alias("accuracy")
         out.report("fund_class_accuracy", later.agg(F.count(fund).alias("labelled"), accuracy))
         return later

@@ -66,10 +66,11 @@ def rebased_index(
     last_month: str = LAST_MONTH,
 ) -> DataFrame:
     """Give each fund's growth index with ``base_month`` at 1, and report the sites that lack that month."""
-    base = first_day(base_month)
+    base, rows = first_day(base_month), read_table(spark, data_dir, "return_rows")
+    index = returns.rebased(_histories(spark, data_dir, base_month, last_month), base)
     with Output(spark, out_dir) as out:
-        out.report("sites_without_base_month", returns.sites_without_month(read_table(spark, data_dir, "return_rows"), base))
-        return out.table("rebased_index").replace(returns.rebased(_histories(spark, data_dir, base_month, last_month), base))
+        out.report("sites_without_base_month", returns.sites_without_month(rows, base))
+        return out.table("rebased_index").replace(index)
 
 
 def index_calendar_sample(

@@ -7,16 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
-from fundlake.functions.periods import Years
+from fundlake.functions.periods import Years, checked_years, in_range
 from fundlake.operators import attempts, links, pages, requests
-from fundlake.operators.downloads import FUND_YEAR, unit_value_downloads
+from fundlake.operators.downloads import FUND_YEAR, SITE_PERIOD
+from fundlake.operators.links import PUBLICATION
 from fundlake.operators.published_tables import linked_tables
-from fundlake.plans.file_landing import save_balance_archives, save_price_archives, save_unit_values
+from fundlake.plans.file_landing import Selection, save_balance_archives, save_price_archives, save_unit_values
 from fundlake.plans.page_landing import save_tables
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
-Landing = Callable[[Output, str, DataFrame], DataFrame]
+# A landing takes a reader of input tables and its tasks, and returns the tasks with what each ``landed``.
+Reader = Callable[[str], DataFrame]
+Landing = Callable[[Output, Reader, DataFrame], DataFrame]
+
+
+def _among(tasks: DataFrame, keys: list[str]) -> Selection:
+    return lambda rows: rows.join(tasks, keys, "left_semi")
 
 
 def _with_landed(tasks: DataFrame, outcomes: DataFrame, keys: list[str], landed: Column) -> DataFrame:
@@ -24,30 +31,32 @@ def _with_landed(tasks: DataFrame, outcomes: DataFrame, keys: list[str], landed:
     return tasks.join(counts, keys, "left").fillna(0, ["landed"])
 
 
-def _land_pages(out: Output, data_dir: str, tasks: DataFrame) -> DataFrame:
-    visits = read_table(out.spark, data_dir, "index_pages")
-    current = links.current_index_pages(visits).join(tasks, links.PUBLICATION, "left_semi")
-    fetches = read_table(out.spark, data_dir, "table_pages").where(links.is_table_url(v.PAGE_DATASETS))
+def _land_pages(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
+    current = links.current_index_pages(read("index_pages")).transform(_among(tasks, PUBLICATION))
+    fetches = read("table_pages").where(links.is_table_url(v.PAGE_DATASETS))
     saved = save_tables(out, out.stage(linked_tables(links.published_links(current), fetches)))
-    return _with_landed(tasks, saved, links.PUBLICATION, F.count("fetch_id"))
+    return _with_landed(tasks, saved, PUBLICATION, F.count("fetch_id"))
+
 
+def _land_prices(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
+    year = F.substring("period", 1, 4)
+    in_years = _among(tasks.withColumn("year", year), ["site_id", "year"])
 
-def _land_prices(out: Output, data_dir: str, tasks: DataFrame) -> DataFrame:
-    year, keys = F.substring("period", 1, 4), ["site_id", "dataset", "year"]
-    downloads = read_table(out.spark, data_dir, "downloads").withColumn("year", year)
-    days = save_price_archives(out, downloads.join(tasks.withColumn("year", year), keys, "left_semi"))
-    return _with_landed(tasks, days.withColumn("period", year), ["site_id", "period"], F.count_if(F.col("outcome") == "ok"))
+    def only(days: DataFrame) -> DataFrame:
+        return days.withColumn("year", year).transform(in_years).drop("year")
 
+    days = save_price_archives(out, read("downloads"), only)
+    return _with_landed(tasks, days.withColumn("period", year), SITE_PERIOD, F.count_if(F.col("outcome") == "ok"))
 
-def _land_balances(out: Output, data_dir: str, tasks: DataFrame) -> DataFrame:
-    downloads = read_table(out.spark, data_dir, "downloads").join(tasks, links.PUBLICATION, "left_semi")
-    months = save_balance_archives(out, downloads)
-    return _with_landed(tasks, months, ["site_id", "period"], F.sum(F.array_size("members")))
 
+def _land_balances(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
+    months = save_balance_archives(out, read("downloads"), _among(tasks, SITE_PERIOD))
+    return _with_landed(tasks, months, SITE_PERIOD, F.sum(F.array_size("members")))
 
-def _land_unit_values(out: Output, data_dir: str, tasks: DataFrame) -> DataFrame:
-    downloads = unit_value_downloads(read_table(out.spark, data_dir, "downloads")).join(tasks, FUND_YEAR, "left_semi")
-    return _with_landed(tasks, save_unit_values(out, downloads), FUND_YEAR, F.count("download_id"))
+
+def _land_unit_values(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
+    years = save_unit_values(out, read("downloads"), _among(tasks, FUND_YEAR))
+    return _with_landed(tasks, years, FUND_YEAR, F.count("download_id"))
 
 
 # Each landing with the datasets it serves. The page datasets share one, and so one pass over the pages.
@@ -67,9 +76,15 @@ def _run_landing(out: Output, data_dir: str, tasks: DataFrame, name: str) -> Dat
     table = out.table(f"{name}_tasks")
     ledger = table.read(tasks.withColumn("landed", F.lit(0).cast("bigint")).withColumn("outcome", outcome))
     pending = out.stage(tasks.join(ledger.where(F.col("outcome") == "done"), tasks.columns, "left_anti"))
-    if pending.isEmpty():
+    first, last = pending.agg(F.min("period"), F.max("period")).first()
+    if first is None:
         return ledger
-    return table.upsert(land(out, data_dir, pending).withColumn("outcome", outcome), requests.TASK)
+
+    def read(input_table: str) -> DataFrame:
+        # The range reaches the scan, so a run for one month does not read the pages of all the others.
+        return read_table(out.spark, data_dir, input_table).where(in_range(first, last))
+
+    return table.upsert(land(out, read, pending).withColumn("outcome", outcome), requests.TASK)
 
 
 def _request_everywhere(
@@ -77,14 +92,14 @@ def _request_everywhere(
 ) -> DataFrame:
     """One request, made now, for each site that anything was fetched from."""
     visits, downloads = (read_table(spark, data_dir, name).select("site_id") for name in ("index_pages", "downloads"))
-    year_from, year_to = years or (None, None)
+    year_from, year_to = (None, None) if years is None else checked_years(years)
     return visits.union(downloads).distinct().select(
         F.col("site_id").alias("request_id"),
         "site_id",
         F.lit(dataset).alias("dataset"),
         F.lit(period).cast("string").alias("period"),
-        F.lit(year_from).try_cast("int").alias("year_from"),
-        F.lit(year_to).try_cast("int").alias("year_to"),
+        F.lit(year_from).cast("int").alias("year_from"),
+        F.lit(year_to).cast("int").alias("year_to"),
         F.lit(fund).cast("string").alias("fund"),
         F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("requested_at"),
     )
@@ -139,4 +154,5 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def attempt_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify all attempts to fetch, and report the share of wanted items obtained per dataset and year."""
-    return attempts.yearly_coverage(read_table(spark, data_dir, "table_pages"), read_table(spark, data_dir, "downloads"))
+    fetches, downloads = (read_table(spark, data_dir, name) for name in ("table_pages", "downloads"))
+    return attempts.yearly_coverage(fetches, downloads)

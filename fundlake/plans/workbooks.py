@@ -25,8 +25,9 @@ def store_workbooks(
     with Output(files.sparkSession, out_dir) as out:
         decoded = out.table("workbooks").replace(workbooks.with_cells(files))
         cells = workbooks.sheet_cells(decoded)
+        return_rows = workbooks.return_rows(decoded.where(name == returns_file))
         out.quarantine("workbooks", workbooks.unreadable(decoded))
-        out.meanwhile(out.table("return_rows.parquet").replace, workbooks.return_rows(decoded.where(name == returns_file)))
+        out.meanwhile(out.table("return_rows.parquet").replace, return_rows)
         out.meanwhile(out.table("asset_cells.parquet").replace, cells.where(name == assets_file).drop("file_name"))
         return cells
 

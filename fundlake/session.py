@@ -1,11 +1,15 @@
 """A Spark session tuned for the library. The jobs give the same results on any other session."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Broadcast a side only once its size has been measured. Estimates go by compressed input, which
+    # says little about the cells and lines that it unfolds into.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A compressed megabyte of pages unfolds into a hundred thousand cells: enough for several tasks.
@@ -21,3 +25,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks of a full shuffle.
+
+    A repartition by this number is not coalesced, which suits rows that are small but costly to process.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,7 @@
 """Folders of CSV files for spreadsheet users, written so that they read back unchanged."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,8 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def write_csv(rows: DataFrame, path: str, layout: Layout = FLAT, *, keep_other_folders: bool = True) -> None:
     """Write UTF-8 CSV with a header and dot decimals, in place of what the same folders held.
@@ -22,6 +26,7 @@ def write_csv(rows: DataFrame, path: str, layout: Layout = FLAT, *, keep_other_f
     """
     order = rows.columns if layout.folders else ()
     layout.writer(rows, keep_other_folders=keep_other_folders, order=order).options(**_FORMAT).csv(path)
+    _log.info("Wrote %s", path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Plain partitioned Parquet tables with writes that are safe to repeat."""
 
-import uuid
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.groups import splittable
 from fundlake.sinks.layouts import FLAT, Layout
-from fundlake.storage import HadoopPath, Scratch
+from fundlake.storage import HadoopPath, OwnFolder, Scratch
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Markers on the rows of a merge: they are complete, and a later run has put them into the table.
+_READY, _APPLIED = "_READY", "_APPLIED"
+
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A Parquet table with one writer at a time. Every write returns the table as it is afterwards."""
@@ -29,21 +35,17 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self._layout.writer(rows, keep_other_folders=False).parquet(self._path)
-        return self.read(rows)
+        return self._write(rows, keep_other_folders=False)
 
     def replace_folders(self, rows: DataFrame) -> DataFrame:
         """Replace the folders that ``rows`` fall into and leave the others as they are."""
-        self._layout.writer(rows, keep_other_folders=True).parquet(self._path)
-        return self.read(rows)
+        return self._write(rows, keep_other_folders=True)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same ``keys``."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # Spark splits a hot key only in a join of two plain shuffles, not in one that follows an aggregate.
-            replaced = new.select(*keys).distinct().hint("rebalance")
-            return new.unionByName(stored.join(replaced, keys, "left_anti"))
+            return new.unionByName(stored.join(splittable(new.select(*keys).distinct()), keys, "left_anti"))
 
         return self.merge(rows, combine)
 
@@ -57,23 +59,27 @@ class StoredTable:
         self._complete_stopped_merges(updates)
         if not HadoopPath(self._spark, self._path).exists():
             return self.replace_folders(combine(updates.limit(0), updates).select(*updates.columns))
-        folder = f"{self._pending}/{uuid.uuid4().hex}"
+        merged = OwnFolder(self._spark, self._pending)
         with Scratch(self._spark) as scratch:
             updates = scratch.stage(updates)
-            combine(self._folders_of(updates), updates).write.parquet(folder)
-        ready = HadoopPath(self._spark, f"{folder}/_READY")
-        ready.touch()
-        table = self._swap_in(folder, updates)
-        ready.delete()
-        HadoopPath(self._spark, folder).delete()
+            combine(self._folders_of(updates), updates).write.parquet(merged.path)
+        merged.mark(_READY)
+        table = self._swap_in(merged.path, updates)
+        merged.remove(_READY)
         return table
 
     def _complete_stopped_merges(self, like: DataFrame) -> None:
-        for folder in HadoopPath(self._spark, self._pending).children():
-            applied = HadoopPath(self._spark, f"{folder}/_APPLIED")
-            if HadoopPath(self._spark, f"{folder}/_READY").exists() and not applied.exists():
-                self._swap_in(folder, like)
-                applied.touch()
+        for path in HadoopPath(self._spark, self._pending).children():
+            merged = HadoopPath(self._spark, path)
+            if merged.is_marked(_READY) and not merged.is_marked(_APPLIED):
+                _log.warning("Completing a stopped merge from %s, which can be removed afterwards", path)
+                self._swap_in(path, like)
+                merged.mark(_APPLIED)
+
+    def _write(self, rows: DataFrame, *, keep_other_folders: bool) -> DataFrame:
+        self._layout.writer(rows, keep_other_folders=keep_other_folders).parquet(self._path)
+        _log.info("Wrote %s", self._path)
+        return self.read(rows)
 
     def _swap_in(self, folder: str, like: DataFrame) -> DataFrame:
         return self.replace_folders(self._spark.read.schema(like.schema).parquet(folder))

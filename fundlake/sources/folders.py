@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.charsets import strict_utf8
-from fundlake.sources.tables import read_table
+from fundlake.session import shuffle_tasks
+from fundlake.sources.tables import read_table, stream_reader
 from fundlake.storage import HadoopPath, open_folder
 
-# Levels (site, dataset, year) that are listed one at a time before each task walks its own subtrees.
-_SPREAD_LEVELS = 3
+# The levels down to a period's folder are listed one at a time; below that, each task walks its own subtrees.
+_SPREAD_LEVELS = 5
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
 
+_PLACE = r"\A/s(-?[0-9]+)/([^/]+)/"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY = "path string, is_folder boolean, modified_at timestamp_ntz, bytes bigint"
 _ARROW_ENTRY = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "bytes": pa.int64()}
@@ -50,8 +53,7 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         for part in batched(contents(batches), _ENTRIES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(part), _ARROW_ENTRY)
 
-    tasks = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.mapInArrow(list_folders, _ENTRY).repartition(tasks, "path")
+    return entries.mapInArrow(list_folders, _ENTRY).repartition(shuffle_tasks(entries), "path")
 
 
 def _content(path: Column, uri: str) -> Column:
@@ -69,6 +71,13 @@ def _content(path: Column, uri: str) -> Column:
     return F.arrow_udf(read_files, "binary")(path)
 
 
+def _of_sites(files: DataFrame) -> DataFrame:
+    """The files that lie in a site's folder for a dataset, with that ``site_id`` and ``dataset``."""
+    site, dataset = (F.regexp_extract("path", _PLACE, group) for group in (1, 2))
+    placed = files.where(F.col("path").rlike(_PLACE))
+    return placed.withColumns({"site_id": site.try_cast("bigint"), "dataset": dataset})
+
+
 def read_tree(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a site: ``path``, ``site_id``, ``dataset``, ``modified_at``, ``bytes``, ``content``.
 
@@ -78,15 +87,8 @@ def read_tree(spark: SparkSession, folder: str) -> DataFrame:
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
     for level in range(_SPREAD_LEVELS + 1):
         entries = _open_folders(entries, uri, recursive=level == _SPREAD_LEVELS)
-    place = r"\A/s(-?[0-9]+)/([^/]+)/"
-    return entries.where(~F.col("is_folder") & F.col("path").rlike(place)).select(
-        "path",
-        F.regexp_extract("path", place, 1).try_cast("bigint").alias("site_id"),
-        F.regexp_extract("path", place, 2).alias("dataset"),
-        "modified_at",
-        "bytes",
-        _content(F.col("path"), uri).alias("content"),
-    )
+    files = _of_sites(entries.where(~F.col("is_folder")).drop("is_folder"))
+    return files.withColumn("content", _content(F.col("path"), uri))
 
 
 def read_landed_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -96,18 +98,29 @@ def read_landed_files(spark: SparkSession, data_dir: str, folder: str | None = N
     return read_table(spark, data_dir, "landed_files").withColumn("bytes", F.length("content").cast("bigint"))
 
 
+def _as_long_files(files: DataFrame) -> DataFrame:
+    body = strict_utf8(F.col("content")).alias("body")
+    return files.select(F.xxhash64("path").alias("file_id"), "site_id", "path", "landed_at", body)
+
+
 def read_long_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ``long_files`` table, or the ``.csv`` files at ``folder``, identified by a hash of their path."""
     if folder is None:
         return read_table(spark, data_dir, "long_files")
     files = read_tree(spark, folder).where(F.col("path").endswith(".csv"))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        "site_id",
-        "path",
-        F.col("modified_at").alias("landed_at"),
-        strict_utf8(F.col("content")).alias("body"),
+    return _as_long_files(files.withColumnRenamed("modified_at", "landed_at"))
+
+
+def stream_long_files(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
+    """The ``.csv`` files at ``folder`` as a stream of ``long_files`` rows; Spark takes each path once."""
+    uri = HadoopPath(spark, folder).qualified()
+    reader = stream_reader(spark, _BINARY_FILE, batch_bytes).format("binaryFile")
+    files = reader.load(uri, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        F.substr("path", F.lit(len(uri) + 1)).alias("path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
+        "content",
     )
+    return _as_long_files(_of_sites(files))
 
 
 def read_catalogues(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

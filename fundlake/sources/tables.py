@@ -1,6 +1,7 @@
 """The input tables: ``{data_dir}/{name}.parquet``, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "run_requests": """
@@ -43,8 +44,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores) if table.rdd.getNumPartitions() <= cores // 2 else table
 
 
+def stream_reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A reader of new files, as many per batch as fit ``batch_bytes`` and at least one."""
+    # Spark would pass over a file that is a week older than the newest, as one moved in late may be.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """Read a table's files as a stream, as many per batch as fit ``batch_bytes`` and at least one."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    """Read a table's files as a stream."""
     # The file source takes a folder or a pattern; as a pattern the name may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark, SCHEMAS[name], batch_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")

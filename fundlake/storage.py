@@ -4,6 +4,7 @@ import os
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new path inside the folder that the cluster shares; a local session may do without one."""
+def shared_folder(spark: SparkSession) -> str:
+    """The library's part of the folder that the cluster shares; a local session may do without one."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/fundlake/{label}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/fundlake"
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A new path inside the :func:`shared_folder`."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 class HadoopPath:
     """A path as Spark's readers and writers see it, for the few checks they do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -34,6 +41,7 @@ class HadoopPath:
         return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
     def children(self) -> list[str]:
@@ -41,10 +49,26 @@ class HadoopPath:
         listed = self._system.listStatus(self._path) if self.exists() else []
         return sorted(status.getPath().toString() for status in listed)
 
-    def touch(self) -> None:
-        self._system.create(self._path).close()
+    def mark(self, marker: str) -> None:
+        """Put an empty file of this name into the folder."""
+        self._system.create(self._new_path(self._path, marker)).close()
+
+    def is_marked(self, marker: str) -> bool:
+        """Whether the folder holds a file of this name."""
+        return self._system.exists(self._new_path(self._path, marker))
+
+
+class OwnFolder(HadoopPath):
+    """A folder under a new random name, and therefore the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
 
-    def delete(self) -> None:
+    def remove(self, *markers: str) -> None:
+        """Remove the folder, starting with any ``markers`` that vouch for its being complete."""
+        for marker in markers:
+            self._system.delete(self._new_path(self._path, marker), False)
         self._system.delete(self._path, True)
 
 
@@ -57,17 +81,17 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = fresh_folder(spark, "scratch")
+        self._folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        HadoopPath(self._spark, self._folder).delete()
+        self._folder.remove()
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

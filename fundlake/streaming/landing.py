@@ -12,7 +12,7 @@ from fundlake.sinks.layouts import BY_DATASET_AND_MONTH, BY_DATASET_AND_YEAR
 from fundlake.sinks.output import Output
 from fundlake.sinks.tables import Combine
 from fundlake.sources.tables import stream_table
-from fundlake.streaming.runner import BATCH_BYTES, BatchOutput, catch_up
+from fundlake.streaming.runner import BATCH_BYTES, BatchOutput, run_stream
 from fundlake.vocabulary import DAILY_PRICES
 
 _MEMBER = [*PUBLICATION, "member"]
@@ -28,7 +28,12 @@ def _parsed_tables(fetches: DataFrame) -> DataFrame:
 
 
 def stream_page_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Validate, name and parse pages as they are fetched, keeping the newest good version of every table.
 
@@ -44,7 +49,7 @@ def stream_page_ingest(
         tables.merge(_parsed_tables(batch), _newest_wins(pages.ADDRESS, pages.FETCH_ORDER))
 
     with Output(spark, out_dir) as out:
-        catch_up(out, "current_tables", fetches, ingest)
+        run_stream(out, "current_tables", fetches, ingest, every)
         stored = out.table("current_tables", BY_DATASET_AND_MONTH).read(_parsed_tables(fetches))
     return stored.select(*pages.ADDRESS, "fetch_id", "slug", "body_rows", "numbers", "total")
 
@@ -60,7 +65,12 @@ def _members(entries: DataFrame) -> DataFrame:
 
 
 def stream_archive_members(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Extract archives as they are downloaded into a table of members, where a newer file replaces an older."""
     files = stream_table(spark, data_dir, "downloads", batch_bytes)
@@ -73,6 +83,6 @@ def stream_archive_members(
         members.merge(_members(entries), _newest_wins(_MEMBER, downloads.DOWNLOAD_ORDER))
 
     with Output(spark, out_dir) as out:
-        catch_up(out, "archive_members", files, extract)
+        run_stream(out, "archive_members", files, extract, every)
         stored = out.table("archive_members", BY_DATASET_AND_MONTH).read(_members(_entries(files)))
     return stored.select(*_MEMBER, "download_id", "bytes", "sha256")

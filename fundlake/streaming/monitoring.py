@@ -16,23 +16,34 @@ from fundlake.plans.audit import CURRENT_MONTH
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import stream_table
-from fundlake.streaming.runner import BATCH_BYTES, catch_up
+from fundlake.streaming.runner import BATCH_BYTES, BatchOutput, run_stream
 
+_HOUR = ["site_id", "dataset", "hour_start"]
 _BY_MONTH_OF_HOUR = Layout({"year": "year(hour_start)", "month": "month(hour_start)"}, gather=True)
 
 
-def _keep_current(out: Output, name: str, counts: DataFrame, keys: list[str], layout: Layout) -> DataFrame:
-    catch_up(out, name, counts, lambda batch_out, changed: batch_out.table(name, layout).upsert(changed, keys), "update")
+def _keep_current(
+    out: Output, name: str, counts: DataFrame, keys: list[str], layout: Layout, every: str | None
+) -> DataFrame:
+    def update(batch_out: BatchOutput, changed: DataFrame) -> None:
+        batch_out.table(name, layout).upsert(changed, keys)
+
+    run_stream(out, name, counts, update, every, mode="update")
     return out.table(name, layout).read(counts)
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep hourly counts of successes, failures and retries per site and dataset."""
     hours = hourly_health(stream_table(spark, data_dir, "table_pages", batch_bytes))
     with Output(spark, out_dir) as out:
-        return _keep_current(out, "fetch_health", hours, ["site_id", "dataset", "hour_start"], _BY_MONTH_OF_HOUR)
+        return _keep_current(out, "fetch_health", hours, _HOUR, _BY_MONTH_OF_HOUR, every)
 
 
 def stream_audit_coverage(
@@ -41,6 +52,7 @@ def stream_audit_coverage(
     out_dir: str | None = None,
     *,
     current_month: str = CURRENT_MONTH,
+    every: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the audit of published against landed tables current as visits and files arrive.
@@ -53,4 +65,4 @@ def stream_audit_coverage(
     files = table_files(stream_table(spark, data_dir, "landed_files", batch_bytes))
     months = audit.period_counts(visits, files).withColumn("status", audit.status()).drop("index_read")
     with Output(spark, out_dir) as out:
-        return _keep_current(out, "live_audit", months, PUBLICATION, BY_DATASET_AND_YEAR).where(due)
+        return _keep_current(out, "live_audit", months, PUBLICATION, BY_DATASET_AND_YEAR, every).where(due)

@@ -8,15 +8,28 @@ from fundlake.operators.versions import first_arrivals
 from fundlake.plans.panels import stored_panel
 from fundlake.sinks.layouts import BY_SITE_BUCKET, BY_YEAR
 from fundlake.sinks.output import Output
+from fundlake.sources.folders import stream_long_files
 from fundlake.sources.tables import stream_table
-from fundlake.streaming.runner import BATCH_BYTES, BatchOutput, catch_up
+from fundlake.streaming.runner import BATCH_BYTES, BatchOutput, run_stream
 
 
 def stream_panel_append(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Append long CSV files to the panel as they land, each file once however often it comes."""
-    files = first_arrivals(stream_table(spark, data_dir, "long_files", batch_bytes), ["file_id"])
+    """Append long CSV files to the panel as they land, each file once however often it comes.
+
+    The files are the rows of ``long_files``, or else the ``.csv`` files of the tree at ``folder``.
+    """
+    if folder is None:
+        files = first_arrivals(stream_table(spark, data_dir, "long_files", batch_bytes), ["file_id"])
+    else:
+        files = stream_long_files(spark, folder, batch_bytes)
 
     def append(out: BatchOutput, batch: DataFrame) -> None:
         new_files = out.stage(batch)
@@ -24,12 +37,17 @@ def stream_panel_append(
         out.append("streamed_panel", long_files.panel_records(new_files), BY_YEAR)
 
     with Output(spark, out_dir) as out:
-        catch_up(out, "streamed_panel", files, append)
+        run_stream(out, "streamed_panel", files, append, every)
         return out.table("streamed_panel", BY_YEAR).read(long_files.panel_records(files))
 
 
 def stream_panel_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Merge delivered lines into the stored panel as they arrive, and summarise the loads that are current."""
     deliveries = stream_table(spark, data_dir, "panel_rows", batch_bytes)
@@ -39,12 +57,17 @@ def stream_panel_upsert(
         stored_panel(out).merge(panel.dated_lines(batch), panel.merge_deliveries)
 
     with Output(spark, out_dir) as out:
-        catch_up(out, "current_panel", deliveries, merge)
+        run_stream(out, "current_panel", deliveries, merge, every)
         return panel.load_summary(stored_panel(out).read(deliveries))
 
 
 def stream_fund_growth(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each fund's growth, peak and worst drawdown current as return rows arrive in any order.
 
@@ -64,6 +87,6 @@ def stream_fund_growth(
         out.table("fund_growth", BY_SITE_BUCKET).upsert(figures(touched), returns.SERIES)
 
     with Output(spark, out_dir) as out:
-        catch_up(out, "fund_growth", rows, update)
+        run_stream(out, "fund_growth", rows, update, every)
         stored = out.table("fund_growth", BY_SITE_BUCKET).read(figures(returns.monthly_returns(rows)))
     return stored.where(F.col("months") > 0)

@@ -1,5 +1,6 @@
-"""Run a stream into an output folder until it has caught up."""
+"""Run a stream into an output folder, until it has caught up or for good."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from fundlake.sinks.output import Output
 # Each batch rewrites the folders it touches, so batches are large unless the caller wants otherwise.
 BATCH_BYTES = 64 * 1024**3
 
+_log = logging.getLogger(__name__)
+
 
 class BatchOutput(Output):
     """The output of one batch. What it adds lies in ``batch={id}`` folders, so a replay replaces it."""
@@ -27,20 +30,28 @@ class BatchOutput(Output):
         super().quarantine(f"{name}/{self._folder}", rows)
 
 
-def catch_up(
-    out: Output, name: str, stream: DataFrame, write: Callable[[BatchOutput, DataFrame], None], mode: str = "append"
+def run_stream(
+    out: Output,
+    name: str,
+    stream: DataFrame,
+    write: Callable[[BatchOutput, DataFrame], None],
+    every: str | None,
+    mode: str = "append",
 ) -> None:
     """Pass each new batch of ``stream`` to ``write``, and return when none is left.
 
-    Progress and state are kept in ``checkpoints/{name}`` beside the tables that they describe. A batch
-    that was interrupted comes again after a restart, so ``write`` must be safe to repeat.
+    With an interval such as ``"5 minutes"`` as ``every``, it keeps looking for more until the query is
+    stopped. Progress and state are kept in ``checkpoints/{name}`` beside the tables that they describe.
+    A batch that was interrupted comes again after a restart, so ``write`` must be safe to repeat.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with BatchOutput(out.spark, out.root, batch_id) as batch_out:
             write(batch_out, batch)
+        _log.info("Finished batch %d of %s", batch_id, name)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{out.root}/checkpoints/{name}").start()
     try:
         query.awaitTermination()

@@ -33,10 +33,13 @@ def visit(index_id: int, html: str | None, **changes) -> dict:
     return row | {"url": f"{ROOT}/portal/indice.php?x=1", "fetched_at": moment(), "status": 200} | changes
 
 
-def fetch(fetch_id: int, index: dict, name: str, content: str | bytes | None, path: str = TABLE_PATH, **changes) -> dict:
+def fetch(
+    fetch_id: int, index: dict, name: str, content: str | bytes | None, path: str = TABLE_PATH, **changes
+) -> dict:
     row = {key: index[key] for key in ("index_id", "site_id", "dataset", "period", "fetched_at")}
     body = content.encode() if isinstance(content, str) else content
-    return row | {"fetch_id": fetch_id, "url": ROOT + path + name, "attempt": 1, "status": 200, "content": body} | changes
+    row |= {"fetch_id": fetch_id, "url": ROOT + path + name, "attempt": 1, "status": 200, "content": body}
+    return row | changes
 
 
 def archive(*members: tuple[str, str | bytes]) -> bytes:
@@ -59,7 +62,12 @@ def landed_file(period: str, stem: str, content: str | bytes, **changes) -> dict
 
 
 def long_file(file_id: int, body: str, **changes) -> dict:
-    return {"file_id": file_id, "site_id": SITE, "path": f"{file_id}.csv", "landed_at": moment(), "body": body} | changes
+    row = {"file_id": file_id, "site_id": SITE, "path": f"{file_id}.csv", "landed_at": moment(), "body": body}
+    return row | changes
+
+
+def catalogue(catalogue_id: int, body: str | None) -> dict:
+    return {"catalogue_id": catalogue_id, "site_id": SITE, "dataset": AGGREGATE_PORTFOLIOS, "body": body}
 
 
 def request(request_id: int, dataset: str | None, period: str | None = None, **changes) -> dict:
@@ -79,7 +87,7 @@ def load(load_id: int, period: str, lines: list[tuple], **changes) -> list[dict]
 def return_sheet(site_id: int, rows: list[tuple]) -> list[dict]:
     """A sheet from rows of (date, return of A, ...) that start below the header."""
     columns = ("date_text", "ret_a", "ret_b", "ret_c", "ret_d", "ret_e")
-    return [{"site_id": site_id, "row_no": row_no} | dict(zip(columns, row)) for row_no, row in enumerate(rows, start=4)]
+    return [{"site_id": site_id, "row_no": n} | dict(zip(columns, row)) for n, row in enumerate(rows, start=4)]
 
 
 def asset_sheet(site_id: int, fund: str, rows: list[list]) -> list[dict]:

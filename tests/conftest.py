@@ -1,13 +1,14 @@
 """The Spark session and the input tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from fundlake.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import Result, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,24 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def start_jobs(request, spark):
+    """A function that starts, on some tables, the ``job`` of each selected test of the module.
+
+    On small tables a job mostly waits for its plans, so several run at once. Each future gives a
+    :class:`Result`, or raises the job's error in the job's own test.
+    """
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    threads = ThreadPoolExecutor(4)
+
+    def run(job, data_dir: str) -> Result:
+        return Result(job(spark, data_dir))
+
+    yield lambda data_dir: {job: threads.submit(run, job, data_dir) for job in jobs}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -10,10 +10,12 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from fundlake.sources.tables import SCHEMAS
 
+Expression = Callable[[Column], Column]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -24,6 +26,16 @@ _ARROW_TYPES = {
 }
 
 
+class Result:
+    """The rows of a DataFrame, computed ahead of the test that looks at them."""
+
+    def __init__(self, rows: DataFrame):
+        self.columns, self.dtypes, self._rows = rows.columns, rows.dtypes, rows.collect()
+
+    def collect(self) -> list[Row]:
+        return self._rows
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write rows of an input table to one file; columns that a row lacks are null."""
     fields = [field.split() for field in SCHEMAS[table].split(",")]
@@ -85,7 +97,7 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | Result, expected: Iterable[tuple]) -> None:
     """The same rows in any order, with floats equal to nine digits."""
     got, wanted = sorted(map(tuple, actual.collect()), key=_order), sorted(map(tuple, expected), key=_order)
     for row, other in zip(got, wanted):
@@ -93,20 +105,20 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | Result, data_dir: str, sql: str) -> None:
     """The same columns and rows as the SQL gives."""
     expected = run_sql(data_dir, sql)
     assert actual.columns == list(expected.columns)
     assert_rows(actual, expected.fetchall())
 
 
-def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, data_type: str = "string") -> list:
+def evaluate(spark: SparkSession, expression: Expression, values: Iterable, data_type: str = "string") -> list:
     """An expression's result for each of some values, in their order."""
     rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}").coalesce(1)
     return [row[0] for row in rows.select(expression(rows.value)).collect()]
 
 
-def assert_maps(spark: SparkSession, expression: Callable[[Column], Column], cases: dict, data_type: str = "string") -> None:
+def assert_maps(spark: SparkSession, expression: Expression, cases: dict, data_type: str = "string") -> None:
     """The expression turns each key of ``cases`` into its value."""
     assert dict(zip(cases, evaluate(spark, expression, cases, data_type))) == cases
 

@@ -17,14 +17,11 @@ from tests.support import read_files, read_report, reasons
 def audited(tables) -> str:
     published = {"202001": "abc", "202003": "abc", "202004": "aab"}
     landed = {"202001": "abc", "202004": "a"}
-    catalogue = {"site_id": b.SITE, "dataset": AGGREGATE_PORTFOLIOS}
+    visits = [b.visit(int(month), "".join(map(b.table_link, published[month])), period=month) for month in published]
     return tables(
-        index_pages=[
-            *[b.visit(int(period), "".join(map(b.table_link, names)), period=period) for period, names in published.items()],
-            b.visit(1, "", dataset=STATEMENTS, period="201903"),
-        ],
+        index_pages=[*visits, b.visit(1, "", dataset=STATEMENTS, period="201903")],
         landed_files=[b.landed_file(period, stem, "") for period, stems in landed.items() for stem in stems],
-        catalogues=[catalogue | {"catalogue_id": 1, "body": '["c", "b", "a"]'}, catalogue | {"catalogue_id": 2, "body": "{}"}],
+        catalogues=[b.catalogue(1, '["c", "b", "a"]'), b.catalogue(2, "{}")],
     )
 
 
@@ -52,14 +49,51 @@ def test_missing_tables_are_listed_in_order_and_unusable_catalogues_reported(spa
     assert problems == {AGGREGATE_PORTFOLIOS: "not_a_list", STATEMENTS: "absent"}
 
 
-@pytest.mark.parametrize("options", [{"years": (2021, 2020)}, {"years": ("x", "y")}, {"dataset": "x"}, {"current_month": "2020"}])
+def test_months_without_any_table_are_listed_on_request(spark, audited):
+    missing = audit.audit_missing_tables(spark, audited, years=2020, include_missing=True)
+    assert sorted(missing.select("period", "position", "stem").collect()) == [
+        ("202003", 1, "a"),
+        ("202003", 2, "b"),
+        ("202003", 3, "c"),
+        ("202004", 1, "b"),
+        ("202004", 2, "c"),
+    ]
+
+
+def test_a_missing_table_is_found_under_its_new_number_but_not_under_another_expected_name(spark, tables):
+    expected = ["cuadro_no_1_bonos", "cuadro_no_2_caja", "cuadro_no_3_caja", "cuadro_no_4_otros"]
+    landed = {"202502": expected, "202503": ["cuadro_no_9_bonos", "cuadro_no_3_caja"]}
+    data_dir = tables(
+        index_pages=[b.visit(1, "".join(map(b.table_link, "abcd")))],
+        landed_files=[b.landed_file(month, stem, f"T,A\nT,x\n{stem},1") for month in landed for stem in landed[month]],
+        catalogues=[b.catalogue(1, json.dumps(expected))],
+    )
+    renamed = audit.audit_renamed_tables(spark, data_dir).select("period", "stem", "landed_as")
+    assert renamed.collect() == [("202503", "cuadro_no_1_bonos", "cuadro_no_9_bonos")]
+
+
+def test_a_period_counts_as_published_from_the_first_visit_that_lists_a_table(spark, tables):
+    link = b.table_link("a")
+    answers = [("", 200), (link, 500), (link, 200), (link * 3, 200), (None, None)]
+    visits = [b.visit(n, html, status=status, fetched_at=b.moment(24 * n)) for n, (html, status) in enumerate(answers)]
+    delays = audit.publication_delays(spark, tables(index_pages=[*visits, b.visit(9, "", period="202504")]))
+    assert [row[2:] for row in sorted(delays.collect())] == [
+        ("202503", 5, b.moment(48), 64, 1, 3),
+        ("202504", 1, None, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    "options", [{"years": (2021, 2020)}, {"years": ("x", "y")}, {"dataset": "x"}, {"current_month": "2020"}]
+)
 def test_bad_audit_arguments_are_refused(spark, audited, options):
     with pytest.raises(ValueError):
         audit.audit_coverage(spark, audited, **options)
 
 
 def test_a_folder_tree_is_listed_in_both_layouts_with_its_empty_files(spark, tmp_path):
-    paths = {"2025/csv/202503/a.csv": "12", "csv/2025/202503/a.csv": "3", "202503/_ñ %20.csv": "", "202503/x/a.csv": "4"}
+    paths = {"2025/csv/202503/a.csv": "12", "csv/2025/202503/a.csv": "3"}
+    paths |= {"202503/_ñ %20.csv": "", "202503/x/a.csv": "4"}
     for path, content in paths.items():
         (file := tmp_path / "s4" / STATEMENTS / path).parent.mkdir(parents=True, exist_ok=True)
         file.write_text(content)
@@ -72,7 +106,8 @@ def test_a_folder_tree_is_listed_in_both_layouts_with_its_empty_files(spark, tmp
 
 
 def test_built_catalogues_are_json_that_loads_again(spark, tables, out_dir):
-    files = [b.landed_file("202503", stem, content) for stem, content in [('año "2"', "x"), ("a.v2", "x"), ("vacio", "")]]
+    contents = {'año "2"': "x", "a.v2": "x", "vacio": ""}
+    files = [b.landed_file("202503", stem, content) for stem, content in contents.items()]
     audit.catalogue_build(spark, tables(landed_files=files), out_dir)
     (written,) = read_files(f"{out_dir}/files").values()
     assert json.loads(written) == ["a.v2", 'año "2"'] and "ñ".encode() in written
@@ -89,4 +124,5 @@ def test_long_chains_are_joined_across_batches(spark, session_settings):
     with Scratch(spark) as scratch:
         graph = spark.createDataFrame([*edges, *edges[:9], (3, "x", "x")], "site int, node string, root string")
         roots = component_roots(graph, ["site"], scratch).collect()
-    assert sorted(roots) == sorted((site, name, min(chain)) for site, chain in chains for name in chain if name != min(chain))
+    expected = [(site, name, min(chain)) for site, chain in chains for name in chain if name != min(chain)]
+    assert sorted(roots) == sorted(expected)

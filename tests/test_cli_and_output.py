@@ -16,10 +16,16 @@ def session_with(settings: dict, master: str) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
-def test_a_job_runs_with_its_keyword_arguments_as_options(spark, small_dir, out_dir, capsys):
-    cli.main(["top_holdings", small_dir, "--out", out_dir, "--count", "2"])
-    assert {row["position"] for row in read_dicts(f"{out_dir}/tables/top_holdings_result")} == {1, 2}
-    assert "top_agent" in capsys.readouterr().out
+def test_a_job_runs_with_its_keyword_arguments_as_options(spark, small_dir, out_dir):
+    cli.main(["top_holdings", small_dir, "--result", out_dir, "--count", "2"])
+    assert {row["position"] for row in read_dicts(out_dir)} == {1, 2}
+
+
+def test_a_job_shows_its_result_and_says_what_it_wrote(spark, small_dir, out_dir, capsys, caplog):
+    cli.main(["audit_completeness", small_dir, "--out", out_dir, "--years", "2025"])
+    assert {row["year"] for row in read_dicts(f"{out_dir}/tables/completeness")} == {2025}
+    assert "completeness_pct" in capsys.readouterr().out
+    assert f"Wrote {out_dir}/reports/completeness" in caplog.text
 
 
 def test_bad_arguments_end_with_a_message(spark, small_dir, capsys):
@@ -34,7 +40,8 @@ def test_help_describes_every_job():
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert fresh_folder(session_with({"spark.checkpoint.dir": "hdfs:///shared/"}, "yarn"), "x").startswith("hdfs:///shared/f")
+    named = session_with({"spark.checkpoint.dir": "hdfs:///shared/"}, "yarn")
+    assert fresh_folder(named, "x").startswith("hdfs:///shared/f")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         fresh_folder(session_with({}, "yarn"), "x")
 

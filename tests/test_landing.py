@@ -1,5 +1,7 @@
 """What the landing jobs leave in their output folder, and what a second run does to it."""
 
+from codecs import BOM_UTF8
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -27,7 +29,7 @@ def test_pages_are_backed_up_and_tables_written_as_clean_csv(spark, tables, out_
     assert read_files(f"{out_dir}/files") == {
         f"{TABLES}/2025/html/202503/ano.html": with_table.encode(),
         f"{TABLES}/2025/html/202503/cuadro_02.html": without.encode(),
-        f"{TABLES}/2025/csv/202503/ano.csv": 'Tipo,A,A\nTipo,MMUS$,%Fondo\n"Bonos, 1.000",1234.5,\n'.encode("utf-8-sig"),
+        f"{TABLES}/2025/csv/202503/ano.csv": BOM_UTF8 + b'Tipo,A,A\nTipo,MMUS$,%Fondo\n"Bonos, 1.000",1234.5,\n',
     }
 
 
@@ -44,7 +46,8 @@ def test_a_rerun_for_one_period_replaces_only_that_period(spark, tables, out_dir
 def test_the_landed_folder_feeds_the_panel_and_the_audit(spark, tables, out_dir):
     data_dir, folder = tables(**one_table_each("202501")), f"{out_dir}/files"
     page_landing.ingest_aggregate_portfolios(spark, data_dir, out_dir)
-    panel = panels.build_long_panel(spark, data_dir, folder=folder).select("stem", "agent", "metric", "instrument", "value")
+    panel = panels.build_long_panel(spark, data_dir, folder=folder)
+    panel = panel.select("stem", "agent", "metric", "instrument", "value")
     assert sorted(panel.collect()) == [
         ("cuadro", "A", "MMUSD", "Bonos, 1.000", 1234.5),
         ("cuadro", "A", "PCT", "Bonos, 1.000", None),
@@ -104,7 +107,8 @@ def test_balances_are_landed_for_the_period_asked(spark, tables, out_dir):
 
 def test_a_restart_skips_finished_tasks_until_they_are_requested_again(spark, tables, out_dir):
     def dispatch(requests, *periods, value):
-        tasks = runs.dispatch_requests(spark, tables(run_requests=requests, **one_table_each(*periods, value=value)), out_dir)
+        data_dir = tables(run_requests=requests, **one_table_each(*periods, value=value))
+        tasks = runs.dispatch_requests(spark, data_dir, out_dir)
         assert sorted(row.period for row in tasks.collect() if row.outcome == "done") == list(periods)
         return sorted((row["period"], row["total"]) for row in read_dicts(f"{out_dir}/tables/page_links"))
 
@@ -125,10 +129,23 @@ def test_a_landing_that_fails_leaves_the_others_recorded(spark, tables, out_dir)
     assert [row["outcome"] for row in read_dicts(f"{out_dir}/tables/unit_value_tasks")] == ["done"]
 
 
+def test_requests_for_some_months_leave_the_others_unlanded(spark, tables, out_dir):
+    periods = ("202412", "202501", "202502", "202503", "202504")
+    packed = b.archive(("b.txt", "x"))
+    downloads = [b.download(n, v.MONTHLY_BALANCES, period, packed) for n, period in enumerate(periods)]
+    wanted = product([v.AGGREGATE_PORTFOLIOS, v.MONTHLY_BALANCES], ["202501", "202503"])
+    requests = [b.request(n, *task) for n, task in enumerate(wanted)]
+    data_dir = tables(run_requests=requests, downloads=downloads, **one_table_each(*periods))
+    assert [row.landed for row in runs.dispatch_requests(spark, data_dir, out_dir).collect()] == [1] * 4
+    for ledger in ("page_links", "balance_months"):
+        assert sorted(row["period"] for row in read_dicts(f"{out_dir}/tables/{ledger}")) == ["202501", "202503"]
+
+
 def test_one_request_can_be_given_as_arguments(spark, tables, out_dir):
     data_dir = tables(downloads=[b.download(n, v.UNIT_VALUES, "2024", b"x", fund=fund) for n, fund in enumerate("AB")])
     tasks = runs.dispatch_requests(spark, data_dir, out_dir, dataset=v.UNIT_VALUES, years=(2024, 2025), fund="B")
-    assert sorted(tasks.select("period", "fund", "outcome").collect()) == [("2024", "B", "done"), ("2025", "B", "no_data")]
+    outcomes = sorted(tasks.select("period", "fund", "outcome").collect())
+    assert outcomes == [("2024", "B", "done"), ("2025", "B", "no_data")]
     assert len(read_files(f"{out_dir}/files")) == 1
 
 

@@ -27,7 +27,8 @@ def test_slugs(spark):
         "***&amp;***": None,
         "x" * 200: "x" * 180,
     }
-    titled = spark.createDataFrame([f"<!-- <h3>no</h3> --><H3 class=t>{title}</H3><h3>no</h3>" for title in slugs], "string")
+    texts = [f"<!-- <h3>no</h3> --><H3 class=t>{title}</H3><h3>no</h3>" for title in slugs]
+    titled = spark.createDataFrame(texts, "string")
     assert [row.slug for row in pages.with_slug(titled.toDF("html")).collect()] == list(slugs.values())
 
 

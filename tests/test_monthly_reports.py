@@ -18,7 +18,8 @@ def test_every_month_is_reported_and_none_stops_the_others(spark, tables, out_di
     rows = months({"202501": b.page(), "202502": None, "202503": b.page(table="<table><tr>"), "202504": too_wide})
     rows["index_pages"] += [b.visit(8, "", period="202505"), b.visit(9, "", period="202506", status=500)]
     monthly_reports.fund_portfolio_panel(spark, tables(**rows), out_dir)
-    assert sorted((row["period"], row["outcome"], row["reason"]) for row in read_report(out_dir, "fund_portfolios_outcomes")) == [
+    outcomes = read_report(out_dir, "fund_portfolios_outcomes")
+    assert sorted((row["period"], row["outcome"], row["reason"]) for row in outcomes) == [
         ("202501", "ok", ""),
         ("202502", "error", "no_page"),
         ("202503", "error", "no_table"),
@@ -49,7 +50,8 @@ def test_a_rerun_keeps_the_months_that_it_lacks_or_cannot_read(spark, tables, ou
 
 
 def test_first_tables_are_written_per_site_and_year_and_counted(spark, tables, out_dir):
-    monthly_reports.first_table_panel(spark, tables(**months({"202502": b.page(), "202501": b.page(), "202503": None})), out_dir)
+    data_dir = tables(**months({"202502": b.page(), "202501": b.page(), "202503": None}))
+    monthly_reports.first_table_panel(spark, data_dir, out_dir)
     written = read_report(out_dir, f"first_table/site={b.SITE}/year=2025")
     assert [(row["period"], row["metric"]) for row in written] == [
         (period, metric) for period in ("202501", "202502") for metric in ("MMUSD", "PCT")
@@ -57,12 +59,14 @@ def test_first_tables_are_written_per_site_and_year_and_counted(spark, tables, o
     assert [row["months_loaded"] for row in read_report(out_dir, "first_table_months")] == ["2"]
 
 
-def test_each_fund_is_reported_on_its_own(spark, tables, out_dir):
+def test_each_fund_is_reported_and_written_on_its_own(spark, tables, out_dir):
     index = b.visit(1, "<table>" + "".join(f"<tr><td><td>Fondo {fund}<td>{b.table_link(fund)}" for fund in "AB"))
     data_dir = tables(index_pages=[index], table_pages=[b.fetch(1, index, "A", b.page())])
     monthly_reports.administrator_portfolio_panel(spark, data_dir, out_dir)
     outcomes = {row["part"]: row["outcome"] for row in read_report(out_dir, "administrator_portfolios_outcomes")}
     assert outcomes == {"A": "ok", "B": "error"} | dict.fromkeys(["C", "D", "E", "TOTAL"], "no_data")
+    (figure,) = read_report(out_dir, "administrator_portfolios/year=2025/month=03/part=A")
+    assert (figure["fund"], figure["period"], figure["value"]) == ("A", "202503", "1234.5")
 
 
 def test_changing_columns_are_appended_by_name(spark, tables, out_dir):
@@ -70,7 +74,8 @@ def test_changing_columns_are_appended_by_name(spark, tables, out_dir):
         "202501": b.page(table="<table><tr><th>T<th>A.1<th>B<tr><td>x<td>1,5<td>2"),
         "202502": b.page(table="<table><tr><th>T<th>B<th>Period<th><tr><td>x<td>3<td>4<td>5"),
     }
-    monthly_reports.diversification_report(spark, tables(**months(pages, "rep3div", b.TABLE_PATH)), out_dir, append=True)
+    data_dir = tables(**months(pages, "rep3div", b.TABLE_PATH))
+    monthly_reports.diversification_report(spark, data_dir, out_dir, append=True)
     january = read_files(f"{out_dir}/files")[f"s{b.SITE}/diversification/2025/csv/table_202501.csv"]
     assert january.decode("utf-8-sig") == "T,A.1,B,PERIODO\nx,1.5,2.0,202501\n"
     appended = sorted(read_report(out_dir, "diversification_appended"), key=lambda row: row["period"])

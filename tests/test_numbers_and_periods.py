@@ -1,6 +1,7 @@
 """Reading numbers and dates, and the calendars."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -46,6 +47,13 @@ def test_any_text_is_read_as_a_token_by_token_rewrite_reads_it(spark, texts):
     assert both == [(formats.rewritten(text), formats.local_number(text)) for text in texts]
 
 
+def test_every_arrangement_of_digit_groups_and_marks_is_read_as_the_rewrite_reads_it(spark):
+    groups, marks = ["", "1", "234", "5678"], [".", ",", "e+"]
+    texts = ["".join(parts) for parts in product(["", " -"], groups, marks, groups, marks, groups, marks, groups)]
+    texts += [text.rstrip(".,e+") for text in texts]
+    assert evaluate(spark, numbers.local_number, texts) == list(map(formats.local_number, texts))
+
+
 @few_large_examples
 @given(st.lists(st.integers(-(10**14), 10**14), min_size=50))
 def test_rendered_amounts_are_read_back(spark, cents):
@@ -62,7 +70,8 @@ def test_periods_and_quarter_closes(spark):
 def test_dates_must_name_a_real_day(spark):
     leap_day = date(2024, 2, 29)
     refused = dict.fromkeys(["2023-02-29", "2024-2-29", "2024-02-29 (p)", "2024-02-29T00:00:00", "0000-01-01", None])
-    assert_maps(spark, periods.sheet_date, {" 2024-02-29 ": leap_day, "2024-02-29 23:59:59": leap_day} | refused)
+    read = dict.fromkeys([" 2024-02-29 ", "\t2024-02-29\r\n", "2024-02-29 23:59:59"], leap_day)
+    assert_maps(spark, periods.sheet_date, read | refused)
     assert_maps(spark, periods.compact_date, {"20240229": leap_day, "20230229": None, "2024-02-29": None, "2024": None})
 
 
@@ -80,16 +89,25 @@ def test_calendars(spark):
     [
         ({}, ["202312", "2024", "202402", "20240215", "20251231", "202601"]),
         ({"period": "202402"}, ["202402", "20240215"]),
+        ({"years": 2024}, ["2024", "202402", "20240215"]),
         ({"years": (2024, 2025)}, ["2024", "202402", "20240215", "20251231"]),
     ],
 )
 def test_scope_covers_years_months_and_days(spark, scope, expected):
-    rows = spark.createDataFrame(["202312", "2024", "202402", "20240215", "20251231", "202601"], "string").toDF("period")
+    texts = ["202312", "2024", "202402", "20240215", "20251231", "202601"]
+    rows = spark.createDataFrame(texts, "string").toDF("period")
     assert [row.period for row in rows.where(periods.in_scope(**scope)).collect()] == expected
 
 
 @pytest.mark.parametrize(
-    "scope", [{"period": "2024-1"}, {"years": ("x", 2024)}, {"years": (2025, 2024)}, {"period": "2024", "years": (2024, 2024)}]
+    "scope",
+    [
+        {"period": "2024-1"},
+        {"years": ("x", 2024)},
+        {"years": (2025, 2024)},
+        {"years": (2023, 2024, 2025)},
+        {"period": "2024", "years": (2024, 2024)},
+    ],
 )
 def test_bad_scopes_are_refused(scope):
     with pytest.raises(ValueError):

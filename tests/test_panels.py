@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from fundlake.operators.reshape import to_long
-from fundlake.plans import panels
+from fundlake.plans import panel_quality, panels
 from fundlake.plans.panels_sql import CURRENT_PANEL
 from fundlake.sinks.tables import StoredTable
 from tests import builders as b
@@ -19,7 +19,9 @@ def one_line(load_id: int, period: str, value: float, **changes) -> list[dict]:
 
 
 def test_unreadable_wide_files_are_quarantined_and_a_rerun_adds_nothing(spark, tables, out_dir):
-    files = [b.landed_file("202010", stem, content) for stem, content in [("a", WIDE), ("b", b"\xf1"), ("c", "Tipo,A\n")]]
+    # The damaged files are made up for the test.
+    contents = {"a": WIDE, "b": b"\xf1", "c": "Tipo,A\n"}
+    files = [b.landed_file("202010", stem, content) for stem, content in contents.items()]
     for _ in range(2):
         assert panels.build_long_panel(spark, tables(landed_files=files), out_dir).count() == 4
     assert reasons(out_dir, "wide_files") == ["no_header", "not_utf8"]
@@ -29,7 +31,8 @@ def test_unreadable_wide_files_are_quarantined_and_a_rerun_adds_nothing(spark, t
 def test_wide_files_of_a_later_run_replace_only_their_own_rows(spark, tables, out_dir):
     first = tables(landed_files=[b.landed_file(period, "a", WIDE) for period in ("202010", "202011")])
     panels.build_long_panel(spark, first, out_dir)
-    panel = panels.build_long_panel(spark, tables(landed_files=[b.landed_file("202011", "a", "T,A\nT,x\ny,1")]), out_dir)
+    later = tables(landed_files=[b.landed_file("202011", "a", "T,A\nT,x\ny,1")])
+    panel = panels.build_long_panel(spark, later, out_dir)
     assert sorted(panel.groupBy("period").count().collect()) == [("202010", 4), ("202011", 1)]
 
 
@@ -73,7 +76,8 @@ def test_a_merge_that_stopped_while_swapping_folders_loses_nothing(spark, tables
             file.unlink()
         raise InterruptedError
 
-    panels.panel_upsert(spark, tables(panel_rows=one_line(1, "202501", 1, stem="otra") + one_line(2, "202501", 2)), out_dir)
+    january = one_line(1, "202501", 1, stem="otra") + one_line(2, "202501", 2)
+    panels.panel_upsert(spark, tables(panel_rows=january), out_dir)
     correction = tables(panel_rows=one_line(3, "202501", 3))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "replace_folders", stop_after_clearing_the_folder)
@@ -102,3 +106,10 @@ def test_melting_splits_headings_at_their_last_underscore(spark):
     wide = spark.createDataFrame([("Bonos", 1.0, None)], "label string, `VIA_NORDAL_MMUS$` double, `A_%Fondo` double")
     assert to_long(wide, ["label"]).collect() == [("Bonos", "VIA_NORDAL", "MMUSD", 1.0), ("Bonos", "A", "PCT", None)]
     assert to_long(wide, ["label"], drop_nulls=True).count() == 1
+
+
+def test_respelt_labels_are_mapped_to_the_spelling_of_most_loads(spark, tables):
+    labels = ["Acción A", "Acción A", "ACCION  A ", "Acción B", "Año", "Ano"]
+    rows = [row for n, label in enumerate(labels) for row in b.load(n, "202501", [("A", "MMUSD", label, 1.0)])]
+    spellings = panel_quality.instrument_spellings(spark, tables(panel_rows=rows + [rows[2]] * 5))
+    assert spellings.collect() == [(b.SITE, "ACCION  A ", 1, "Acción A", 2)]

@@ -79,8 +79,10 @@ def test_the_assets_report_and_the_workbooks_left_out_of_it(spark, tables, out_d
         "B": [["FECHA", "NORTE", "SISTEMA"], ["2022-06-01", "200", "200"], ["2023-06-01", "220", "220"]],
     }
     lacking = sheets | {"A": sheets["A"][1:], "B": sheets["B"][:2], "C": [["FECHA", "SUR"]]}
-    cells = [cell for site_id, book in [(1, sheets), (2, lacking)] for fund in FUNDS for cell in b.asset_sheet(site_id, fund, book[fund])]
-    summary = assets.assets_summary(spark, tables(asset_cells=cells, administrators=ADMINISTRATORS), out_dir, month="202306")
+    books = {1: sheets, 2: lacking}
+    cells = [cell for site, book in books.items() for fund in FUNDS for cell in b.asset_sheet(site, fund, book[fund])]
+    data_dir = tables(asset_cells=cells, administrators=ADMINISTRATORS)
+    summary = assets.assets_summary(spark, data_dir, out_dir, month="202306")
     assert summary.orderBy("position").select("label", "fund_a", "fund_b", "total", "change_pct").collect() == [
         ("NORTE", 132, 220, 352, approx(13.548387)),
         ("SUR", 0, None, 0, -100),

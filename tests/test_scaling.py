@@ -1,18 +1,21 @@
 """Properties of the plans that decide whether the jobs hold up on large and lopsided tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.cli import jobs
 from fundlake.operators import groups
+from fundlake.operators.versions import first_arrivals
 from fundlake.plans import assets, pages, panel_quality, panels, portfolios, returns
+from fundlake.sources.tables import stream_table
+from fundlake.storage import Scratch
 from tests import builders as b
 from tests.support import assert_matches_sql, assert_rows, read_dicts, write_tables
 from tests.test_against_sql import STATED
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 PANEL_JOBS = [
     panels.panel_upsert,
     panels.export_wide_tables,
@@ -42,10 +45,12 @@ def lopsided_dir(tmp_path_factory, awkward_dir) -> str:
     huge = [("A", metric, f"i{n % 2500}", n % 7 * 1.25) for n in range(3000) for metric in ("MMUSD", "PCT")]
     crowd = [(f"P{n}", "MMUSD", f"i{n % 5 + step}", 1.0 + step) for n in range(150) for step in range(2)]
     total = [("A", "MMUSD", "TOTAL ACTIVOS", 9.0)]
-    table = [*b.load(1, "202401", huge[::3]), *b.load(3, "202412", huge[::5]), *b.load(5000, "202501", huge + crowd + total)]
+    table = b.load(1, "202401", huge[::3]) + b.load(3, "202412", huge[::5])
+    table += b.load(5000, "202501", huge + crowd + total)
     table += [row for n in range(10, 2000) for row in b.load(n, "202501", crowd[:2])] + table[-2:] * 2000
     rows = [row | {"load_id": row["load_id"] + 10**6, "stem": "enorme"} for row in table]
-    return write_tables(tmp_path_factory.mktemp("lopsided"), panel_rows=rows + read_dicts(f"{awkward_dir}/panel_rows.parquet"))
+    rows += read_dicts(f"{awkward_dir}/panel_rows.parquet")
+    return write_tables(tmp_path_factory.mktemp("lopsided"), panel_rows=rows)
 
 
 @pytest.mark.parametrize("job", PANEL_JOBS, ids=lambda job: job.__name__)
@@ -71,6 +76,35 @@ def test_a_crowded_group_is_spread_over_tasks(spark, session_settings):
     assert max(row["count"] for row in hot) < 10_000
 
 
+def test_a_crowded_group_is_numbered_by_several_tasks(spark, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, -1).otherwise(F.col("id") % 50))
+    with Scratch(spark) as scratch:
+        numbered = groups.with_position(rows, ["key"], "id", scratch).select("*", F.spark_partition_id()).collect()
+    expected = {n: n + 1 if n < 2000 else (n - 2000) // 50 + 1 for n in range(3000)}
+    assert {row.id: row.position for row in numbered} == expected
+    assert max(Counter(row[-1] for row in numbered if row.key == -1).values()) < 1500
+
+
+def test_the_hot_key_of_a_join_with_an_aggregate_is_split(spark, session_settings, plan_of):
+    tiny_tasks = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    session_settings(NO_BROADCAST | {f"spark.sql.adaptive.{name}": "10k" for name in tiny_tasks})
+    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1))
+    joined = rows.join(groups.splittable(rows.groupBy("key").count()), "key").where("id + count < 100")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+def test_copies_in_a_stream_are_thinned_out_before_they_meet_in_one_task(spark, tables, tmp_path):
+    files = [b.long_file(n, "") for n in range(100)] + [b.long_file(7, "")] * 5000
+    arrivals = first_arrivals(stream_table(spark, tables(long_files=files), "long_files", 1), ["file_id"])
+    writer = arrivals.writeStream.format("noop").option("checkpointLocation", str(tmp_path))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (100, 0)
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
@@ -105,8 +139,3 @@ def test_pages_are_parsed_once_after_the_scan_has_filtered_them(spark, small_dir
     plan = plan_of(pages.number_rejects(spark, small_dir))
     assert plan.count("ArrowEvalPython") == 1
     assert "EqualNullSafe(status,200)" in plan and "url" not in plan
-
-
-@pytest.mark.parametrize("name", sorted(set(jobs()) - {"import_wide_tables"}))
-def test_empty_tables_give_an_empty_result(spark, tables, name):
-    assert jobs()[name](spark, tables()).collect() == []

@@ -1,11 +1,15 @@
 """Streams reach the same state whatever the order, batches, repeats and stops."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from fundlake.streaming import landing, monitoring, panels
 from fundlake.streaming.runner import BatchOutput
+from tests import builders as b
 from tests.support import assert_rows, read_dicts, read_files, reasons, run_sql, write_rows
 from tests.test_against_brute_force import LOOPS
 from tests.test_against_sql import STATED
@@ -58,3 +62,43 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, tmp
     assert read_files(f"{out_dir}/tables") == written
     for name, reason in quarantines.items():
         assert reason in reasons(out_dir, name)
+
+
+def land(folder: Path, name: str, value: int) -> Path:
+    """Move a long file of one record into a site's folder, as a finished download is."""
+    path, draft = folder / f"s{b.SITE}" / "long" / "2025" / name, folder.with_name("draft")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_text(f"PERIODO,valor\n202501,{value}\n")
+    return draft.rename(path)
+
+
+def test_files_in_a_folder_are_appended_once_however_old_they_are(spark, tmp_path, out_dir):
+    folder = tmp_path / "año 1%"
+    land(folder, "a.csv", 1)
+    land(folder, "notes.txt", 9)
+    panels.stream_panel_append(spark, "", out_dir, folder=str(folder))
+    os.utime(land(folder, "b ñ.csv", 2), (10**9, 10**9))
+    panel = panels.stream_panel_append(spark, "", out_dir, folder=str(folder))
+    assert sorted(panel.select("site_id", "value").collect()) == [(b.SITE, 1), (b.SITE, 2)]
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, out_dir):
+    folder = tmp_path / "landed"
+
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not Path(out_dir, "checkpoints", "streamed_panel", "commits", str(batch_id)).exists():
+            assert time.monotonic() < deadline and not run.done()
+            time.sleep(0.1)
+
+    land(folder, "a.csv", 1)
+    with ThreadPoolExecutor() as threads:
+        run = threads.submit(panels.stream_panel_append, spark, "", out_dir, folder=str(folder), every="1 second")
+        try:
+            wait_for_batch(0)
+            land(folder, "b.csv", 2)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row.value for row in run.result().collect()) == [1, 2]

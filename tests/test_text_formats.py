@@ -61,7 +61,8 @@ def test_sloppy_and_very_long_csv(spark):
 
 def test_only_the_strings_of_a_standard_json_list_count(spark):
     mixed = json.dumps(["a", 1, None, True, ["b"], {"c": "d"}, 'ñ"\\', ""])
-    broken = ['["a"] x', '["a",]', "['a']", "[NaN]", '["a", 01]', '["a"]}', '["a"],"end":true}', "{}", "null", '"a"', "", None]
+    broken = ['["a"] x', '["a",]', "['a']", "[NaN]", '["a", 01]', '["a"]}', '["a"],"end":true}']
+    broken += ["{}", "null", '"a"', "", None]
     assert_maps(spark, list_strings, {mixed: ["a", 'ñ"\\', ""], " [] ": []} | dict.fromkeys(broken))
 
 
@@ -78,7 +79,9 @@ def test_lossy_utf8_drops_exactly_the_bad_bytes(spark, parts):
     assert evaluate(spark, charsets.lossy_utf8, contents, "binary") == [c.decode(errors="ignore") for c in contents]
 
 
-@pytest.mark.parametrize(("mode", "expected"), [("auto", ["año", "año"]), ("strict", ["año", None]), ("ignore", ["año", "ao"])])
+@pytest.mark.parametrize(
+    ("mode", "expected"), [("auto", ["año", "año"]), ("strict", ["año", None]), ("ignore", ["año", "ao"])]
+)
 def test_decoding_modes(spark, tables, mode, expected):
     index = b.visit(1, "")
     data_dir = tables(table_pages=[b.fetch(1, index, "a", "año"), b.fetch(2, index, "b", "año".encode("latin-1"))])
@@ -97,7 +100,8 @@ def test_charsets_of_unlabelled_pages_are_learnt_from_other_pages(spark, tables)
     contents = [text.encode(charset) for charset, text in held_out.items()]
     cut = "Señal de emisión ñ".encode()[:-1]
     labelled = '<meta charset="ISO-8859-1">año'.encode("latin-1")
-    rows = [b.fetch(n, b.visit(1, ""), "a", content) for n, content in enumerate([*contents, cut, readable, labelled, None])]
+    served = [*contents, cut, readable, labelled, None]
+    rows = [b.fetch(n, b.visit(1, ""), "a", content) for n, content in enumerate(served)]
     guesses = sorted(detect_page_charset(spark, tables(table_pages=rows + rows)).collect())
     assert [(row.charset, row.html) for row in guesses] == [
         *held_out.items(),

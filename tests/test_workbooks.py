@@ -92,7 +92,8 @@ def test_unreadable_workbooks_are_quarantined(spark, tmp_path):
     good = workbook(number(0, 0, 1, BUILT_IN_DATE), shared=record(0x22, "H", 1))
     # Made-up damage: a page under a workbook's name, a cut file and an encrypted one.
     damaged = {"page.xls": b"<html>" * 99, "cut.xls": good[:2100], "locked.xls": workbook(shared=record(0x2F, "H", 1))}
-    assert [row.text for row in decode(spark, tmp_path, damaged | {"good.xls": good, "empty.xls": b""})] == ["1904-01-02"]
+    cells = decode(spark, tmp_path, damaged | {"good.xls": good, "empty.xls": b""})
+    assert [row.text for row in cells] == ["1904-01-02"]
     assert reasons(tmp_path / "out", "workbooks") == ["unreadable"] * 4
 
 
