@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fundlake.functions.arrow import arrow_map
 
 CELLS = """array<struct<
-    sheet: string, row_no: int, col_no: int, label: string, number: double, format: string, from_1904: boolean
+    sheet_no: int, sheet: string, row_no: int, col_no: int,
+    label: string, number: double, format: string, from_1904: boolean
 >>"""
 
 # From [MS-XLS]: record types, the last day number of either calendar, the version mark and the
@@ -41,6 +42,7 @@ def _chain(data: bytes, size: int, links: bytes, sector: int) -> bytes:
 
 
 def _workbook_stream(file: bytes) -> bytes:
+    """The stream named ``Workbook`` of a compound file; a short one lies in 64-byte sectors of the root stream."""
     shift, directory, small_limit, small_links, more, more_count = struct.unpack_from("<H16xI4xII4xII", file, 30)
     if not file.startswith(_SIGNATURE) or shift not in (9, 12) or more_count > len(file) >> shift:
         raise ValueError("not a compound file")
@@ -92,6 +94,7 @@ def _strings(parts: list[bytes], at: int) -> Iterator[str]:
 
 
 def _short_number(bits: int) -> float:
+    """Thirty bits of an integer or of the top of a double, and two flags: which of these, and if in hundredths."""
     number = bits >> 2 if bits & 2 else struct.unpack("<d", struct.pack("<4xi", bits & ~3))[0]
     return number / 100 if bits & 1 else float(number)
 
@@ -132,10 +135,10 @@ def _workbook_cells(file: bytes) -> list[tuple] | None:
             elif kind == _DATE_1904:
                 from_1904 = any(parts[0])
         return [
-            (name, row, column, value, None, None, from_1904)
+            (sheet_no, name, row, column, value, None, None, from_1904)
             if isinstance(value, str)
-            else (name, row, column, None, value, formats.get(styles[style]), from_1904)
-            for name, start in sheets.items()
+            else (sheet_no, name, row, column, None, value, formats.get(styles[style]), from_1904)
+            for sheet_no, (name, start) in enumerate(sheets.items())
             for row, column, style, value in _sheet_values(stream, start, shared)
         ]
     except (struct.error, LookupError, RuntimeError, ValueError):

@@ -1,12 +1,16 @@
-"""Load the fund sheets of the assets workbooks, whose header row has to be found first."""
+"""Load the fund sheets of the assets workbooks, whose header row has to be found first.
 
-from pyspark.sql import Column, DataFrame, Window
+One pass, :func:`sheet_rows`, puts the cells together into rows and gives each row its role. The other
+functions only pick from those rows, which stay partitioned by sheet for the analyses that follow.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.arrays import computed_once
 from fundlake.functions.numbers import plain_number
 from fundlake.functions.periods import sheet_month
-from fundlake.functions.text import numbered, trimmed
+from fundlake.functions.text import number_repeats, trimmed
+from fundlake.operators.groups import Attach, Groups
 from fundlake.vocabulary import FUNDS
 
 SHEET = ["site_id", "fund"]
@@ -15,65 +19,72 @@ SHEET = ["site_id", "fund"]
 SHEET_PREFIX = "Activos Fondo Tipo "
 DATE_HEADING = "FECHA"
 
-# Rows meet their header in blocks of this many, so that an overlong sheet is spread over tasks.
-_ROWS_PER_BLOCK = 4096
-
 
-def fund_cells(asset_cells: DataFrame) -> DataFrame:
-    """The cells of the five fund sheets, with the ``fund`` in place of the sheet's name."""
+def _assembled_rows(cells: DataFrame) -> DataFrame:
+    """Each row's ``cells``, the ``text`` of its first column and, if it could be a header, the ``columns`` it names."""
+    rows = cells.groupBy(*SHEET, "row_no").agg(
+        F.max(F.when(F.col("col_no") == 0, F.col("text"))).alias("text"),
+        F.collect_list(F.struct("col_no", "text")).alias("cells"),
+    )
+    headings = F.sort_array(F.filter("cells", lambda cell: trimmed(cell["text"]) != ""))
+    rows = rows.withColumn("headings", F.when(F.col("text").contains(DATE_HEADING), headings))
+    rows = rows.withColumn("names", F.transform("headings.text", lambda text: F.upper(trimmed(text))))
+    columns = F.arrays_zip(F.col("headings.col_no").alias("col_no"), number_repeats(F.col("names")).alias("name"))
+    return rows.withColumn("columns", columns).drop("headings", "names")
+
+
+def _classified_rows(cells: DataFrame, attach: Attach) -> DataFrame:
+    row_no, header_row, month = F.col("row_no"), F.col("header.row_no"), F.col("month")
+    candidate = F.when(F.col("columns").isNotNull(), F.struct(row_no, "columns"))
+    rows = attach(_assembled_rows(cells), SHEET, header=F.min(candidate))
+    rows = rows.withColumn("month", F.when(row_no > header_row, sheet_month(F.col("text"))))
+    rows = attach(rows, [*SHEET, "month"], first_of_month=F.min(row_no))
+    role = (
+        F.when(header_row.isNull(), "no_header")
+        .when(row_no < header_row, "title")
+        .when(row_no == header_row, "header")
+        .when(month.isNull(), "undated")
+        .when(row_no > F.col("first_of_month"), "repeated_month")
+        .otherwise("month")
+    )
+    return rows.select(*SHEET, row_no, role.alias("role"), month, "text", "cells", "header.columns")
+
+
+def sheet_rows(asset_cells: DataFrame) -> DataFrame:
+    """The rows of the five fund sheets with their ``cells``, their ``month`` and their sheet's named ``columns``.
+
+    ``role`` is ``title``, ``header``, ``month``, ``repeated_month`` or ``undated``, and ``no_header``
+    for all rows of a sheet that has none.
+    """
     cells = asset_cells.where(F.col("sheet").isin(*[SHEET_PREFIX + fund for fund in FUNDS]))
-    return cells.select("site_id", F.substring("sheet", -1, 1).alias("fund"), "row_no", "col_no", "text")
+    cells = cells.select("site_id", F.substring("sheet", -1, 1).alias("fund"), "row_no", "col_no", "text")
+    return Groups(cells, SHEET).apply(_classified_rows, cells)
 
 
-def _header_rows(cells: DataFrame) -> DataFrame:
-    """The ``header_row`` of each sheet that has one, and the ``last_row`` of its first column."""
-    marked = F.when(F.col("text").contains(DATE_HEADING), F.col("row_no"))
-    sheets = cells.where(F.col("col_no") == 0).groupBy(*SHEET)
-    return sheets.agg(F.min(marked).alias("header_row"), F.max("row_no").alias("last_row")).dropna()
+def _with_role(rows: DataFrame, *roles: str) -> DataFrame:
+    return rows.where(F.col("role").isin(*roles))
 
 
-def sheets_without_header(cells: DataFrame) -> DataFrame:
+def sheets_without_header(rows: DataFrame) -> DataFrame:
     """The fund sheets in which no header row is found."""
-    return cells.select(*SHEET).distinct().join(_header_rows(cells), SHEET, "left_anti")
+    return _with_role(rows, "no_header").select(*SHEET).distinct()
 
 
-def column_names(cells: DataFrame) -> DataFrame:
+def column_names(rows: DataFrame) -> DataFrame:
     """The ``name`` of each column that has a heading: trimmed, in upper case, repeats numbered."""
-    headers = _header_rows(cells).withColumn("row_no", F.col("header_row"))
-    headings = cells.join(headers, [*SHEET, "row_no"])
-    headings = headings.withColumn("name", computed_once(F.upper(trimmed(F.col("text"))))).where(F.col("name") != "")
-    occurrence = F.row_number().over(Window.partitionBy(*SHEET, "name").orderBy("col_no"))
-    name = F.when(F.col("col_no") == 0, DATE_HEADING).otherwise(numbered(F.col("name"), occurrence))
-    return headings.select(*SHEET, "col_no", "header_row", name.alias("name"))
-
-
-def _block(row_no: str) -> Column:
-    return F.floor(F.col(row_no) / _ROWS_PER_BLOCK)
-
-
-def _body_rows(cells: DataFrame) -> DataFrame:
-    """The first cell of each row below the header, with its ``month`` if it is a date."""
-    headers = _header_rows(cells).withColumn("block", F.explode(F.sequence(_block("header_row"), _block("last_row"))))
-    first_cells = cells.where(F.col("col_no") == 0).withColumn("block", _block("row_no"))
-    below = first_cells.join(headers, [*SHEET, "block"]).where(F.col("row_no") > F.col("header_row"))
-    return below.select(*SHEET, "row_no", "text", computed_once(sheet_month(F.col("text"))).alias("month"))
-
-
-def _month_rows(cells: DataFrame) -> DataFrame:
-    dated = _body_rows(cells).where(F.col("month").isNotNull())
-    return dated.groupBy(*SHEET, "month").agg(F.min("row_no").alias("row_no"))
+    columns = _with_role(rows, "header").select(*SHEET, F.col("row_no").alias("header_row"), F.inline("columns"))
+    name = F.when(F.col("col_no") == 0, DATE_HEADING).otherwise(F.col("name"))
+    return columns.select(*SHEET, "col_no", "header_row", name.alias("name"))
 
 
-def unused_rows(cells: DataFrame) -> DataFrame:
+def unused_rows(rows: DataFrame) -> DataFrame:
     """The rows below the header that have no date or repeat a month, with the ``reason``."""
-    unused = _body_rows(cells).join(_month_rows(cells), [*SHEET, "row_no"], "left_anti")
-    return unused.withColumn("reason", F.when(F.col("month").isNull(), "undated").otherwise("repeated_month"))
+    return _with_role(rows, "undated", "repeated_month").withColumnRenamed("role", "reason").drop("columns")
 
 
-def monthly_assets(cells: DataFrame) -> DataFrame:
+def monthly_assets(rows: DataFrame) -> DataFrame:
     """One row per fund, month and named column; ``assets`` is null where the cell is absent or no number."""
-    expected = _month_rows(cells).join(column_names(cells).where(F.col("col_no") > 0), SHEET)
-    numbers = cells.where(F.col("col_no") > 0).withColumn("assets", plain_number(F.col("text")))
-    # Cells compress so well that Spark would broadcast millions of them for their size on disk.
-    filled = expected.join(numbers.hint("merge"), [*SHEET, "row_no", "col_no"], "left")
-    return filled.select(*SHEET, "month", "col_no", "name", "assets")
+    col_no = F.col("col_no")
+    months = _with_role(rows, "month").withColumn("texts", F.map_from_entries("cells"))
+    columns = months.select(*SHEET, "month", "texts", F.inline("columns")).where(col_no > 0)
+    return columns.select(*SHEET, "month", col_no, "name", plain_number(F.col("texts")[col_no]).alias("assets"))

@@ -109,9 +109,9 @@ def fund_columns(assets: DataFrame, listed: Roster) -> DataFrame:
     )
 
 
-def report_months(assets: DataFrame, month: date) -> DataFrame:
-    """The rows of ``month`` and of the same month a year before."""
-    return assets.where(F.col("month").isin(month, month.replace(year=month.year - 1)))
+def is_report_month(month: date) -> Column:
+    """Whether a row is of ``month`` or of the same month a year before."""
+    return F.col("month").isin(month, month.replace(year=month.year - 1))
 
 
 def _system_changes(assets: DataFrame, month: date) -> DataFrame:
@@ -122,7 +122,7 @@ def _system_changes(assets: DataFrame, month: date) -> DataFrame:
         return [F.max(F.when(at_time & (F.col("fund") == fund), F.col("assets"))) for fund in FUNDS]
 
     now, then = published(True), published(False)
-    sites = report_months(assets, month).where(F.col("name") == SYSTEM).groupBy("site_id").agg(
+    sites = assets.where(F.col("name") == SYSTEM).groupBy("site_id").agg(
         (F.count("*") == 2 * len(FUNDS)).alias("complete"),
         *[change_pct(*pair).alias(column) for *pair, column in zip(now, then, _FUND_COLUMNS.values())],
         change_pct(reduce(add, now), reduce(add, then)).alias("total"),
@@ -137,8 +137,9 @@ def summary(assets: DataFrame, listed: Roster, month: date) -> DataFrame:
     """
     amounts = [*_FUND_COLUMNS.values(), "total"]
     last = max(listed.values(), default=0)
+    assets = assets.where(is_report_month(month))
     system = _system_changes(assets, month)
-    held = _with_yearly_change(fund_columns(report_months(assets, month), listed), _ADMINISTRATOR, "total")
+    held = _with_yearly_change(fund_columns(assets, listed), _ADMINISTRATOR, "total")
     held = held.where(F.col("month") == month).withColumnRenamed("administrator", "label")
     places = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values()))).cast("map<string, int>")
     places = F.explode(places).alias("label", "position")
@@ -159,12 +160,11 @@ def summary_gaps(sites: DataFrame, names: DataFrame, assets: DataFrame, month: d
     """The sheets that keep a site out of the :func:`summary`, with the ``reason``."""
     is_system = F.col("name") == SYSTEM
     sheets = sites.select("site_id").distinct().withColumn("fund", F.explode(F.lit(list(FUNDS))))
-    headers = names.groupBy(*SHEET).agg(F.bool_or(is_system).alias("has_system"))
-    months = report_months(assets, month).where(is_system).groupBy(*SHEET).agg(F.count("*").alias("months"))
+    found = names.unionByName(assets.where(is_system & is_report_month(month)), allowMissingColumns=True)
     reason = (
-        F.when(F.col("has_system").isNull(), "no_header")
-        .when(~F.col("has_system"), "no_system_column")
-        .when(~F.col("months").eqNullSafe(2), "month_missing")
+        F.when(F.count("name") == 0, "no_header")
+        .when(~F.bool_or(is_system), "no_system_column")
+        .when(F.count("month") < 2, "month_missing")
     )
-    checked = sheets.join(headers, SHEET, "left").join(months, SHEET, "left")
-    return checked.select(*SHEET, reason.alias("reason")).where(F.col("reason").isNotNull())
+    checked = sheets.unionByName(found, allowMissingColumns=True).groupBy(*SHEET).agg(reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())

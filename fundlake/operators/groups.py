@@ -19,14 +19,19 @@ from fundlake.storage import Scratch
 _SHARE_OF_TASK = 0.25
 _MIN_CROWDED_ROWS = 10_000
 
-# Salted keys are hashed to tasks, so it takes several per task to load them evenly.
+# Salted keys are hashed to tasks, so it takes several per task to load them evenly. Every task reports
+# the salts that it saw, which limits their number; Spark's skew handling splits what is still too large.
 _SALTS_PER_TASK = 4
+_MAX_SALTS = 4096
+
+# A row must get the same salt each time it is computed, which rules out sums of doubles and collected arrays.
+_STABLE_TYPES = {"int", "bigint", "string"}
 
 _log = logging.getLogger(__name__)
 
 
 class Attach(Protocol):
-    """Add to each row some aggregates over all rows with the same non-null ``keys``."""
+    """Add to each row some aggregates over all rows with the same ``keys``."""
 
     def __call__(self, rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame: ...
 
@@ -42,13 +47,16 @@ def attach_by_window(rows: DataFrame, keys: list[str], **aggregates: Column) ->
 
 def attach_by_salted_join(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """An :class:`Attach` for groups of any size: the aggregates are sent to every part of their group."""
-    # Sums of doubles may differ in their last digit between the two sides, so they stay out of the salt.
-    exact = [name for name, data_type in rows.dtypes if "double" not in data_type]
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*exact), F.lit(_SALTS_PER_TASK * shuffle_tasks(rows))))
+    stable = [name for name, data_type in rows.dtypes if data_type in _STABLE_TYPES]
+    salts = min(_SALTS_PER_TASK * shuffle_tasks(rows), _MAX_SALTS)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*stable), F.lit(salts)))
     totals = salted.groupBy(*keys).agg(
         F.collect_set("salt").alias("salt"), *[aggregate.alias(name) for name, aggregate in aggregates.items()]
     )
-    return salted.join(totals.withColumn("salt", F.explode("salt")), [*keys, "salt"]).select(*rows.columns, *aggregates)
+    # Joined as one struct, the keys also match where some of them are null.
+    part = F.struct(*keys, "salt").alias("part")
+    totals = totals.withColumn("salt", F.explode("salt")).select(part, *aggregates)
+    return salted.select(*rows.columns, part).join(totals, "part").drop("part")
 
 
 def splittable(totals: DataFrame) -> DataFrame:

@@ -9,26 +9,27 @@ from fundlake.vocabulary import FUNDS
 WORKBOOK = ["site_id", "file_name"]
 
 
-def with_cells(workbooks: DataFrame) -> DataFrame:
-    """Each workbook with its ``cells`` in place of its ``content``; null if it cannot be read."""
-    return workbooks.select(*WORKBOOK, workbook_cells(F.col("content")).alias("cells"))
+def decoded(workbooks: DataFrame) -> DataFrame:
+    """One row per filled cell of each workbook's ``content``, and one without a ``sheet`` if it cannot be read."""
+    read = workbooks.select(*WORKBOOK, workbook_cells(F.col("content")).alias("cells"))
+    cells = read.where(~F.array_size("cells").eqNullSafe(0)).select(*WORKBOOK, F.explode_outer("cells").alias("cell"))
+    text = cell_text(F.col("cell")).alias("text")
+    return cells.select(*WORKBOOK, "cell.sheet_no", "cell.sheet", "cell.row_no", "cell.col_no", text)
 
 
-def unreadable(workbooks: DataFrame) -> DataFrame:
-    """The workbooks that :func:`with_cells` could not read."""
-    return workbooks.where(F.col("cells").isNull()).select(*WORKBOOK, F.lit("unreadable").alias("reason"))
+def unreadable(cells: DataFrame) -> DataFrame:
+    """The workbooks that could not be :func:`decoded`."""
+    return cells.where(F.col("sheet").isNull()).select(*WORKBOOK, F.lit("unreadable").alias("reason"))
 
 
-def sheet_cells(workbooks: DataFrame) -> DataFrame:
-    """One row per filled cell with its ``sheet``, ``row_no``, ``col_no`` and ``text``."""
-    cells = workbooks.select(*WORKBOOK, F.explode("cells").alias("cell"))
-    return cells.select(*WORKBOOK, "cell.sheet", "cell.row_no", "cell.col_no", cell_text(F.col("cell")).alias("text"))
+def sheet_cells(cells: DataFrame) -> DataFrame:
+    """The :func:`decoded` cells with their ``sheet``, ``row_no``, ``col_no`` and ``text``."""
+    return cells.where(F.col("sheet").isNotNull()).drop("sheet_no")
 
 
-def return_rows(workbooks: DataFrame) -> DataFrame:
-    """The first sheet of each site's workbook of returns, with its columns named by position."""
+def return_rows(cells: DataFrame) -> DataFrame:
+    """The first sheet of each site's :func:`decoded` workbook of returns, with its columns named by position."""
     names = ["date_text", *[f"ret_{fund.lower()}" for fund in FUNDS]]
-    first_sheet = F.filter("cells", lambda cell: cell["sheet"] == F.get("cells", 0)["sheet"])
-    return sheet_cells(workbooks.withColumn("cells", first_sheet)).groupBy("site_id", "row_no").agg(
+    return cells.where(F.col("sheet_no") == 0).groupBy("site_id", "row_no").agg(
         *[F.max(F.when(F.col("col_no") == col_no, F.col("text"))).alias(name) for col_no, name in enumerate(names)]
     )

@@ -1,6 +1,7 @@
 """Assets under management, from the sites' workbooks, alone and together with returns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.functions.periods import first_day
 from fundlake.operators import asset_sheets, assets, flows, regressions, returns
@@ -9,12 +10,12 @@ from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return asset_sheets.fund_cells(read_table(spark, data_dir, "asset_cells"))
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asset_sheets.sheet_rows(read_table(spark, data_dir, "asset_cells"))
 
 
 def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return asset_sheets.monthly_assets(_cells(spark, data_dir))
+    return asset_sheets.monthly_assets(_rows(spark, data_dir))
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,19 +28,20 @@ def _roster(spark: SparkSession, data_dir: str) -> assets.Roster:
 
 def asset_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find each fund sheet's header row and name its columns; sheets without one are reported."""
-    cells = _cells(spark, data_dir)
+    headers = _rows(spark, data_dir).where(F.col("role").isin("header", "no_header"))
     with Output(spark, out_dir) as out:
-        out.report("sheets_without_header", asset_sheets.sheets_without_header(cells))
-        return asset_sheets.column_names(cells)
+        headers = out.table("sheet_headers").replace(headers.drop("month", "text", "cells"))
+        out.report("sheets_without_header", asset_sheets.sheets_without_header(headers))
+        return asset_sheets.column_names(headers)
 
 
 def assets_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fund sheets as one long table; undated rows and repeated months are quarantined."""
-    cells = _cells(spark, data_dir)
     with Output(spark, out_dir) as out:
-        out.report("sheets_without_header", asset_sheets.sheets_without_header(cells))
-        out.quarantine("asset_rows", asset_sheets.unused_rows(cells))
-        return out.table("assets").replace(asset_sheets.monthly_assets(cells))
+        rows = out.stage(_rows(spark, data_dir))
+        out.report("sheets_without_header", asset_sheets.sheets_without_header(rows))
+        out.quarantine("asset_rows", asset_sheets.unused_rows(rows))
+        return out.table("assets").replace(asset_sheets.monthly_assets(rows))
 
 
 def assets_summary(
@@ -49,11 +51,12 @@ def assets_summary(
 
     Workbooks that lack what the report needs are left out, and reported with the reason.
     """
-    day, cells = first_day(month), _cells(spark, data_dir)
+    day = first_day(month)
     with Output(spark, out_dir) as out:
-        months = out.stage(assets.report_months(asset_sheets.monthly_assets(cells), day))
+        rows = out.stage(_rows(spark, data_dir).where((F.col("role") == "header") | assets.is_report_month(day)))
+        months = asset_sheets.monthly_assets(rows)
         workbooks = read_table(spark, data_dir, "asset_cells")
-        out.report("assets_summary_gaps", assets.summary_gaps(workbooks, asset_sheets.column_names(cells), months, day))
+        out.report("assets_summary_gaps", assets.summary_gaps(workbooks, asset_sheets.column_names(rows), months, day))
         summary = out.table("assets_summary").replace(assets.summary(months, _roster(spark, data_dir), day))
         out.report("assets_summary", summary.orderBy("site_id", "position"))
         return summary

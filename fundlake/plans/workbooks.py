@@ -23,7 +23,7 @@ def store_workbooks(
     """
     name = F.col("file_name")
     with Output(files.sparkSession, out_dir) as out:
-        decoded = out.table("workbooks").replace(workbooks.with_cells(files))
+        decoded = out.table("workbooks").replace(workbooks.decoded(files))
         cells = workbooks.sheet_cells(decoded)
         return_rows = workbooks.return_rows(decoded.where(name == returns_file))
         out.quarantine("workbooks", workbooks.unreadable(decoded))

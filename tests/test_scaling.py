@@ -28,6 +28,7 @@ PANEL_JOBS = [
     portfolios.top_holdings,
     portfolios.portfolio_overlap,
 ]
+ASSET_JOBS = [assets.asset_headers, assets.assets_load, assets.assets_summary, assets.market_shares]
 
 
 @pytest.fixture
@@ -59,6 +60,25 @@ def test_crowded_tables_give_whole_results(spark, session_settings, lopsided_dir
     assert_matches_sql(job(spark, lopsided_dir), lopsided_dir, STATED[job])
 
 
+@pytest.fixture(scope="module")
+def long_sheets_dir(tmp_path_factory, awkward_dir) -> str:
+    """Workbooks in which two sheets hold most cells: one with its header far down, and one without any."""
+    months = [[f"{2000 + n % 30}-{1 + n % 13:02d}-01", str(n), *["1.5"] * (n % 3)] for n in range(6000)]
+    header = ["FECHA", "Lumbra", "lumbra ", "SISTEMA"]
+    cells, listed = (read_dicts(f"{awkward_dir}/{name}.parquet") for name in ("asset_cells", "administrators"))
+    cells += b.asset_sheet(7000, "A", [*months[:2500], header, *months[2500:], header])
+    cells += b.asset_sheet(7000, "B", months)
+    return write_tables(tmp_path_factory.mktemp("long_sheets"), asset_cells=cells, administrators=listed)
+
+
+@pytest.mark.parametrize("job", ASSET_JOBS, ids=lambda job: job.__name__)
+def test_crowded_sheets_give_whole_results(spark, session_settings, long_sheets_dir, caplog, job):
+    session_settings(NO_BROADCAST)
+    caplog.set_level("INFO", groups.__name__)
+    assert_matches_sql(job(spark, long_sheets_dir), long_sheets_dir, STATED[job])
+    assert "Dividing 2 crowded groups" in caplog.text
+
+
 def test_anomaly_scores_do_not_depend_on_the_way_a_table_takes(spark, lopsided_dir, monkeypatch, plan_of):
     divided = panel_quality.panel_anomaly_scores(spark, lopsided_dir)
     monkeypatch.setattr(groups, "_MIN_CROWDED_ROWS", 10**9)
@@ -116,6 +136,9 @@ def test_copies_in_a_stream_are_thinned_out_before_they_meet_in_one_task(spark,
         (panel_quality.panel_anomaly_scores, 1),
         (portfolios.portfolio_turnover, 2),
         (portfolios.allocation_change_12m, 2),
+        (assets.market_shares, 1),
+        (assets.assets_reconciliation, 1),
+        (assets.assets_forecast, 1),
         (returns.drawdown_episodes, 2),
         (returns.rolling_risk, 2),
         (returns.fund_correlations, 2),
