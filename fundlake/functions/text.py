@@ -45,7 +45,7 @@ def contains_all(text: Column, parts: tuple[str, ...]) -> Column:
     return reduce(and_, [text.contains(part) for part in parts], F.lit(True))
 
 
-def lookup(key: Column, table: Mapping[str, Column | str]) -> Column:
+def lookup(key: Column, table: Mapping[str, Column | str | int]) -> Column:
     """The entry of a small constant table for ``key``, or null."""
     return F.coalesce(*[F.when(key == name, entry) for name, entry in table.items()])
 

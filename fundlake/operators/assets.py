@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import change_pct
 from fundlake.functions.periods import month_number
+from fundlake.functions.text import lookup
 from fundlake.operators.asset_sheets import SHEET
 from fundlake.vocabulary import FUNDS, SYSTEM, TOTAL
 
@@ -114,46 +115,55 @@ def is_report_month(month: date) -> Column:
     return F.col("month").isin(month, month.replace(year=month.year - 1))
 
 
-def _system_changes(assets: DataFrame, month: date) -> DataFrame:
-    """Per site with a system row for each fund in both months: each fund's change and the overall one."""
+def _report_terms(assets: DataFrame, listed: Roster) -> DataFrame:
+    """Each figure once for every line that needs it, by the line's ``label``.
 
-    def published(is_current: bool) -> list[Column]:
-        at_time = (F.col("month") == month) == is_current
-        return [F.max(F.when(at_time & (F.col("fund") == fund), F.col("assets"))) for fund in FUNDS]
-
-    now, then = published(True), published(False)
-    sites = assets.where(F.col("name") == SYSTEM).groupBy("site_id").agg(
-        (F.count("*") == 2 * len(FUNDS)).alias("complete"),
-        *[change_pct(*pair).alias(column) for *pair, column in zip(now, then, _FUND_COLUMNS.values())],
-        change_pct(reduce(add, now), reduce(add, then)).alias("total"),
+    An administrator's ``amount`` goes to its own line and to the total. The ``published`` system figures
+    go to all lines, which also gives a line to an administrator without any column.
+    """
+    amounts = _by_administrator(assets, listed).select(
+        *MARKET,
+        F.explode(F.array("administrator", F.lit(TOTAL))).alias("label"),
+        F.coalesce("assets", F.lit(0.0)).alias("amount"),
+    )
+    published = assets.where(F.col("name") == SYSTEM).select(
+        *MARKET,
+        F.explode(F.lit([*listed, TOTAL, CHANGE_LABEL])).alias("label"),
+        F.col("assets").alias("published"),
+        F.lit(True).alias("is_published"),
     )
-    return sites.where("complete").drop("complete")
+    return amounts.unionByName(published, allowMissingColumns=True)
 
 
 def summary(assets: DataFrame, listed: Roster, month: date) -> DataFrame:
     """The report for ``month``: a line per administrator, their sum, and the system's changes.
 
-    The overall change comes from the published system column, never from the sum of the lines.
+    The overall change comes from the published system column, never from the sum of the lines. Sites
+    that lack it for any fund in either month are left out.
     """
-    amounts = [*_FUND_COLUMNS.values(), "total"]
+    label, is_now = F.col("label"), F.col("month") == month
+    is_total, is_change = label == TOTAL, label == CHANGE_LABEL
+    in_funds = [F.col("fund") == fund for fund in FUNDS]
+
+    def sum_of(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)))
+
+    now, then = ([sum_of("published", at_time & in_fund) for in_fund in in_funds] for at_time in (is_now, ~is_now))
+    system_change = change_pct(reduce(add, now), reduce(add, then))
+    held = [F.coalesce(sum_of("amount", is_now & in_fund), F.when(is_total, 0.0)) for in_fund in in_funds]
+    total = F.coalesce(sum_of("amount", is_now), F.lit(0.0))
     last = max(listed.values(), default=0)
-    assets = assets.where(is_report_month(month))
-    system = _system_changes(assets, month)
-    held = _with_yearly_change(fund_columns(assets, listed), _ADMINISTRATOR, "total")
-    held = held.where(F.col("month") == month).withColumnRenamed("administrator", "label")
-    places = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values()))).cast("map<string, int>")
-    places = F.explode(places).alias("label", "position")
-    lines = system.select("site_id", F.col("total").alias("system_change"), places)
-    lines = lines.join(held, ["site_id", "label"], "left").fillna(0.0, ["total"])
-    sums = lines.groupBy("site_id").agg(
-        *[_sum_or_zero(column).alias(column) for column in amounts], F.max("system_change").alias("change_pct")
-    )
-    changes = system.withColumns({"label": F.lit(CHANGE_LABEL), "position": F.lit(last + 2)})
-    return (
-        lines.select("site_id", "label", "position", *amounts, "change_pct")
-        .unionByName(sums.withColumns({"label": F.lit(TOTAL), "position": F.lit(last + 1)}))
-        .unionByName(changes, allowMissingColumns=True)
+    lines = _report_terms(assets.where(is_report_month(month)), listed).groupBy("site_id", label).agg(
+        lookup(label, listed | {TOTAL: last + 1, CHANGE_LABEL: last + 2}).alias("position"),
+        *[
+            F.when(is_change, change_pct(*pair)).otherwise(amount).alias(column)
+            for *pair, amount, column in zip(now, then, held, _FUND_COLUMNS.values())
+        ],
+        F.when(is_change, system_change).otherwise(total).alias("total"),
+        F.when(is_total, system_change).otherwise(change_pct(total, sum_of("amount", ~is_now))).alias("change_pct"),
+        (F.count_if("is_published") == 2 * len(FUNDS)).alias("complete"),
     )
+    return lines.where("complete").drop("complete")
 
 
 def summary_gaps(sites: DataFrame, names: DataFrame, assets: DataFrame, month: date) -> DataFrame:

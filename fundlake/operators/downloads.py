@@ -9,7 +9,7 @@ from fundlake.functions.archives import extractable, member_kind, zip_entries
 from fundlake.functions.arrays import total
 from fundlake.operators.attempts import HTTP_NOT_FOUND, succeeded
 from fundlake.operators.versions import last_per_key
-from fundlake.session import shuffle_tasks
+from fundlake.session import spread
 
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
 SITE_PERIOD = ["site_id", "period"]
@@ -63,8 +63,7 @@ def price_archive_name(period: Column) -> Column:
 def expected_price_days(downloads: DataFrame) -> DataFrame:
     """Every weekday of each site and year with price downloads, with the ``source`` path of its archive."""
     years = _price_downloads(downloads).select("site_id", F.year("day").alias("year")).distinct()
-    years = years.repartition(shuffle_tasks(years), "site_id")
-    days = years.select("site_id", F.explode(periods.weekdays_of_year(F.col("year"))).alias("day"))
+    days = spread(years, "site_id").select("site_id", F.explode(periods.weekdays_of_year(F.col("year"))).alias("day"))
     period = F.replace(F.col("day").cast("string"), F.lit("-"))
     month_folder = F.element_at(F.lit(MONTH_FOLDERS), F.month("day"))
     source = F.concat_ws("/", F.substring(period, 1, 4), month_folder, price_archive_name(period))

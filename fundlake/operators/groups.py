@@ -12,7 +12,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.session import shuffle_tasks
 from fundlake.storage import Scratch
 
 # A group is crowded if it would add more than this share to an average task, unless it is tiny anyway.
@@ -39,6 +38,10 @@ class Attach(Protocol):
 Analysis = Callable[[DataFrame, Attach], DataFrame]
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def attach_by_window(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """An :class:`Attach` for groups that fit a task."""
     group = Window.partitionBy(*keys)
@@ -48,7 +51,7 @@ def attach_by_window(rows: DataFrame, keys: list[str], **aggregates: Column) ->
 def attach_by_salted_join(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """An :class:`Attach` for groups of any size: the aggregates are sent to every part of their group."""
     stable = [name for name, data_type in rows.dtypes if data_type in _STABLE_TYPES]
-    salts = min(_SALTS_PER_TASK * shuffle_tasks(rows), _MAX_SALTS)
+    salts = min(_SALTS_PER_TASK * _tasks(rows), _MAX_SALTS)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*stable), F.lit(salts)))
     totals = salted.groupBy(*keys).agg(
         F.collect_set("salt").alias("salt"), *[aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -84,14 +87,16 @@ def with_position(rows: DataFrame, keys: list[str], order: str, scratch: Scratch
 class Groups:
     """The groups of a table by ``keys``, sized on creation by a scan of those columns alone.
 
-    Only the hashes of crowded groups are collected, and there are at most four per task.
+    Only the hashes of crowded groups are collected, and there cannot be more than four per task.
     """
 
     def __init__(self, table: DataFrame, keys: list[str]):
         self._keys = keys
-        sizes = table.groupBy(F.xxhash64(*keys)).count()
-        limit = F.greatest(F.sum("count") * (_SHARE_OF_TASK / shuffle_tasks(table)), F.lit(_MIN_CROWDED_ROWS))
-        self._crowded = [row[0] for row in sizes.where(F.col("count") > sizes.agg(limit).scalar()).collect()]
+        most = int(_tasks(table) / _SHARE_OF_TASK)
+        sizes = table.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > _MIN_CROWDED_ROWS)
+        largest = sizes.orderBy(F.desc("count")).take(most)
+        limit = table.count() / most if largest else 0
+        self._crowded = [group for group, size in largest if size > limit]
 
     def apply(self, analysis: Analysis, rows: DataFrame, if_crowded: Analysis | None = None) -> DataFrame:
         """Run ``analysis``, which must stay within groups, on rows of the table.

@@ -17,7 +17,7 @@ from fundlake.functions.periods import closes_quarter, is_period
 from fundlake.functions.text import contains_all, lookup
 from fundlake.operators.attempts import succeeded
 from fundlake.operators.versions import Order, last_per_key
-from fundlake.session import shuffle_tasks
+from fundlake.session import spread
 
 AnchorRule = Callable[[Column], Column]
 
@@ -72,12 +72,8 @@ def first_url(rule: AnchorRule) -> Column:
 
 
 def last_visits(index_pages: DataFrame, order: Order = VISIT_ORDER) -> DataFrame:
-    """The last visit to each publication by ``order``, spread over all tasks to be parsed.
-
-    Index pages are so alike that thousands of them compress into what Spark takes for one task's worth.
-    """
-    last = last_per_key(index_pages.where(is_period(F.col("period"))), PUBLICATION, order)
-    return last.repartition(shuffle_tasks(last), "index_id")
+    """The last visit to each publication by ``order``, spread over all cores to be parsed."""
+    return spread(last_per_key(index_pages.where(is_period(F.col("period"))), PUBLICATION, order), "index_id")
 
 
 def current_index_pages(index_pages: DataFrame) -> DataFrame:

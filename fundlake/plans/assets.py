@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.periods import first_day
 from fundlake.operators import asset_sheets, assets, flows, regressions, returns
 from fundlake.plans.returns import LAST_MONTH
+from fundlake.sinks.csv_folders import rounded
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def assets_summary(
         workbooks = read_table(spark, data_dir, "asset_cells")
         out.report("assets_summary_gaps", assets.summary_gaps(workbooks, asset_sheets.column_names(rows), months, day))
         summary = out.table("assets_summary").replace(assets.summary(months, _roster(spark, data_dir), day))
-        out.report("assets_summary", summary.orderBy("site_id", "position"))
+        out.report("assets_summary", rounded(summary, 2).orderBy("site_id", "position"))
         return summary
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.periods import Years, in_scope
 from fundlake.operators import audit, catalogues, landed
 from fundlake.operators.families import families, with_family_sizes
+from fundlake.sinks.csv_folders import rounded
 from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR
 from fundlake.sinks.output import Output
@@ -65,7 +66,7 @@ def audit_completeness(
     coverage = _coverage(spark, data_dir, _scope(dataset, years), current_month, folder)
     with Output(spark, out_dir) as out:
         yearly = out.table("completeness").replace(audit.yearly_completeness(coverage))
-        out.report("completeness", yearly.withColumn("completeness_pct", F.bround("completeness_pct", 1)))
+        out.report("completeness", rounded(yearly, 1))
         return yearly
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.periods import first_day
 from fundlake.operators import regressions, returns
+from fundlake.sinks.csv_folders import rounded
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 from fundlake.vocabulary import FUNDS
@@ -27,11 +28,6 @@ def _histories(spark: SparkSession, data_dir: str, first_month: str, last_month:
     return returns.histories(_months(spark, data_dir).where(in_range))
 
 
-def _to_two_decimals(rows: DataFrame) -> DataFrame:
-    """All figures as they are shown to people: halves go to the even digit."""
-    return rows.withColumns({name: F.bround(name, 2) for name, data_type in rows.dtypes if data_type == "double"})
-
-
 def return_series_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the sheets as one long series per fund; notes and repeated months are quarantined."""
     rows = read_table(spark, data_dir, "return_rows")
@@ -53,7 +49,7 @@ def cumulative_return(
     series = returns.cumulative_returns(_histories(spark, data_dir, first_month, last_month))
     with Output(spark, out_dir) as out:
         stored = out.table("cumulative_return").replace(series)
-        out.report("cumulative_return", _to_two_decimals(stored))
+        out.report("cumulative_return", rounded(stored, 2))
         return stored
 
 
@@ -93,7 +89,7 @@ def fund_kpis(
     indicators = returns.indicators(_histories(spark, data_dir, first_month, last_month))
     with Output(spark, out_dir) as out:
         stored = out.table("fund_kpis").replace(indicators)
-        out.report("fund_kpis", _to_two_decimals(stored))
+        out.report("fund_kpis", rounded(stored, 2))
         return stored
 
 

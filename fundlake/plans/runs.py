@@ -34,8 +34,9 @@ def _with_landed(tasks: DataFrame, outcomes: DataFrame, keys: list[str], landed:
 def _land_pages(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
     current = links.current_index_pages(read("index_pages")).transform(_among(tasks, PUBLICATION))
     fetches = read("table_pages").where(links.is_table_url(v.PAGE_DATASETS))
-    saved = save_tables(out, out.stage(linked_tables(links.published_links(current), fetches)))
-    return _with_landed(tasks, saved, PUBLICATION, F.count("fetch_id"))
+    tables = out.stage(linked_tables(links.published_links(current), fetches))
+    save_tables(out, tables)
+    return _with_landed(tasks, tables, PUBLICATION, F.count("fetch_id"))
 
 
 def _land_prices(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.getOrCreate()
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks of a full shuffle.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows that are small but costly to process, divided among all cores by ``keys`` or else evenly.
 
-    A repartition by this number is not coalesced, which suits rows that are small but costly to process.
+    Spark sizes tasks by compressed bytes and would leave such rows to one of them.
     """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

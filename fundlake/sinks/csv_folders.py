@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlake.sinks.layouts import FLAT, Layout
@@ -19,6 +20,11 @@ _FORMAT = {
 _log = logging.getLogger(__name__)
 
 
+def rounded(rows: DataFrame, decimals: int) -> DataFrame:
+    """All figures as they are shown to people: halves go to the even digit."""
+    return rows.withColumns({name: F.bround(name, decimals) for name, kind in rows.dtypes if kind == "double"})
+
+
 def write_csv(rows: DataFrame, path: str, layout: Layout = FLAT, *, keep_other_folders: bool = True) -> None:
     """Write UTF-8 CSV with a header and dot decimals, in place of what the same folders held.
 

@@ -42,7 +42,7 @@ class StoredTable:
         return self._write(rows, keep_other_folders=True)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add ``rows`` in place of the stored rows with the same ``keys``."""
+        """Add ``rows`` in place of the stored rows with the same ``keys``; a key without new rows keeps its old."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return new.unionByName(stored.join(splittable(new.select(*keys).distinct()), keys, "left_anti"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.charsets import strict_utf8
-from fundlake.session import shuffle_tasks
+from fundlake.session import spread
 from fundlake.sources.tables import read_table, stream_reader
 from fundlake.storage import HadoopPath, open_folder
 
@@ -53,7 +53,7 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         for part in batched(contents(batches), _ENTRIES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(part), _ARROW_ENTRY)
 
-    return entries.mapInArrow(list_folders, _ENTRY).repartition(shuffle_tasks(entries), "path")
+    return spread(entries.mapInArrow(list_folders, _ENTRY), "path")
 
 
 def _content(path: Column, uri: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from fundlake.session import spread
+
 SCHEMAS = {
     "run_requests": """
         request_id bigint, site_id bigint, dataset string, period string, year_from int, year_to int,
@@ -41,7 +43,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A month of pages compresses into a single split. A large table is never shuffled by this.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores // 2 else table
+    return spread(table) if table.rdd.getNumPartitions() <= cores // 2 else table
 
 
 def stream_reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:

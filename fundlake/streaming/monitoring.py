@@ -13,6 +13,7 @@ from fundlake.operators.attempts import hourly_health
 from fundlake.operators.landed import table_files
 from fundlake.operators.links import PUBLICATION
 from fundlake.plans.audit import CURRENT_MONTH
+from fundlake.session import spread
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import stream_table
@@ -61,7 +62,7 @@ def stream_audit_coverage(
     """
     due = F.col("period") <= checked_period(current_month)
     # A batch is often a single file, whose pages would otherwise be parsed by one task.
-    visits = stream_table(spark, data_dir, "index_pages", batch_bytes).repartition("index_id")
+    visits = spread(stream_table(spark, data_dir, "index_pages", batch_bytes), "index_id")
     files = table_files(stream_table(spark, data_dir, "landed_files", batch_bytes))
     months = audit.period_counts(visits, files).withColumn("status", audit.status()).drop("index_read")
     with Output(spark, out_dir) as out:

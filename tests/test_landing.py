@@ -120,6 +120,13 @@ def test_a_restart_skips_finished_tasks_until_they_are_requested_again(spark, ta
     assert reasons(out_dir, "requests") == ["unknown_dataset"]
 
 
+def test_a_task_does_not_count_what_only_an_earlier_run_found(spark, tables, out_dir):
+    page_landing.ingest_aggregate_portfolios(spark, tables(**one_table_each("202503")), out_dir)
+    withdrawn = tables(run_requests=[b.request(1, v.AGGREGATE_PORTFOLIOS, "202503")], index_pages=[b.visit(9, "")])
+    (task,) = runs.dispatch_requests(spark, withdrawn, out_dir).collect()
+    assert (task.landed, task.outcome) == (0, "no_data")
+
+
 def test_a_landing_that_fails_leaves_the_others_recorded(spark, tables, out_dir):
     requests = [b.request(1, v.UNIT_VALUES, "2024"), b.request(2, v.STATEMENTS, "2024")]
     data_dir = tables(run_requests=requests, downloads=[b.download(1, v.UNIT_VALUES, "2024", b"x")])
