@@ -11,7 +11,7 @@ from fundlake.functions import csv_text
 from fundlake.functions.arrays import after
 from fundlake.functions.arrow import arrow_map
 from fundlake.functions.markup import attributes, cell_text, tags
-from fundlake.functions.numbers import local_number
+from fundlake.functions.numbers import NumberReader, local_number
 
 GRID = "struct<header: array<array<string>>, body: array<array<string>>>"
 
@@ -104,21 +104,16 @@ def has_text(row: Column) -> Column:
     return F.array_max(row).isNotNull()
 
 
-def grid_numbers(grid: Column) -> Column:
-    """All local numbers in the body, right of the label column, as one array."""
-    texts = F.flatten(F.transform(grid["body"], lambda row: after(row, 1)))
-    return F.array_compact(F.transform(texts, local_number))
+def figures(grid: Column, read_number: NumberReader = local_number) -> Column:
+    """The body's cells right of the label column, row by row, as numbers or null."""
+    return F.transform(grid["body"], lambda row: F.transform(after(row, 1), read_number))
 
 
-def csv_fields(row: Column, read_number=local_number) -> Column:
-    """A body row as raw CSV fields: its label as it is, then plain numbers or nulls."""
-    return F.transform(
-        row,
-        lambda text, col_no: F.when(col_no == 0, csv_text.quoted(text)).otherwise(read_number(text).cast("string")),
-    )
+def csv_records(grid: Column, numbers: Column) -> Column:
+    """The grid's rows as CSV fields: headers and labels as they are, and its :func:`figures` as plain numbers."""
 
+    def record(row: Column, values: Column) -> Column:
+        return F.array_prepend(values.cast("array<string>"), csv_text.quoted(F.get(row, 0)))
 
-def wide_csv(grid: Column) -> Column:
-    """The grid as a CSV document with its header rows and cleaned numbers."""
     header = F.transform(grid["header"], lambda row: F.transform(row, csv_text.quoted))
-    return csv_text.document_of(F.concat(header, F.transform(grid["body"], lambda row: csv_fields(row))))
+    return F.concat(header, F.zip_with(grid["body"], numbers, record))

@@ -1,12 +1,15 @@
 """Read numbers from text: plain (``1234.5``) or in the local format (``1.234,5``)."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import replace_all
 
+NumberReader = Callable[[Column], Column]
+
 # Spark's cast also accepts "1d", "NaN" and "Infinity", so text is checked against this first.
 _PLAIN = r"\A[ \t\r\n]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[ \t\r\n]*+\z"
 

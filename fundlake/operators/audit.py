@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from fundlake.functions.anchors import page_hrefs
 from fundlake.functions.periods import checked_period, is_period, last_day_of, periods_of_year, year_of
 from fundlake.operators.attempts import succeeded
-from fundlake.operators.groups import splittable, with_position
+from fundlake.operators.groups import with_position
 from fundlake.operators.landed import ITEM
 from fundlake.operators.links import PUBLICATION, VISIT_ORDER, last_visits, points_to_table
 from fundlake.operators.versions import first_arrivals
+from fundlake.partitioning import splittable
 from fundlake.storage import Scratch
 from fundlake.vocabulary import PAGE_DATASETS
 

@@ -4,14 +4,11 @@ Labels and headers travel with their cells out of the grid, so nothing here shuf
 keeps the other columns of its input.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions import grids
-from fundlake.functions.arrays import total
-from fundlake.functions.numbers import local_number
+from fundlake.functions.numbers import NumberReader, local_number
 
 
 def all_cells(pages: DataFrame) -> DataFrame:
@@ -23,9 +20,7 @@ def all_cells(pages: DataFrame) -> DataFrame:
     return cells.withColumn("is_header", F.col("row_no") < F.col("header_rows")).drop("grid", "row", "header_rows")
 
 
-def value_cells(
-    pages: DataFrame, read_number: Callable[[Column], Column] = local_number, skip_empty_rows: bool = False
-) -> DataFrame:
+def value_cells(pages: DataFrame, read_number: NumberReader = local_number, skip_empty_rows: bool = False) -> DataFrame:
     """One row per body position right of the labels.
 
     Adds its ``row_no`` and ``col_no`` in the grid, its ``line_no`` in the body, the row's ``label``,
@@ -45,14 +40,14 @@ def value_cells(
     return cells.select("*", "cell.*", value.alias("value")).drop("grid", "header", "row", "cell")
 
 
-def with_number_totals(pages: DataFrame) -> DataFrame:
-    """Add a checksum of each grid: how many ``numbers`` it has and the ``total`` of their absolute values."""
-    found = pages.withColumn("found", grids.grid_numbers(F.col("grid")))
+def with_figures(pages: DataFrame) -> DataFrame:
+    """Add each grid's ``figures`` and a checksum: how many ``numbers`` they hold, and their absolute ``total``."""
+    found = F.array_compact(F.flatten("figures"))
     checksum = {
-        "numbers": F.array_size("found").cast("bigint"),
-        "total": total(F.transform("found", lambda number: F.abs(number))),
+        "numbers": F.array_size(found).cast("bigint"),
+        "total": F.aggregate(found, F.lit(0.0), lambda total, number: total + F.abs(number)),
     }
-    return found.withColumns(checksum).drop("found")
+    return pages.withColumn("figures", grids.figures(F.col("grid"))).withColumns(checksum)
 
 
 def rejected_shapes(pages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from fundlake.functions.archives import extractable, member_kind, zip_entries
 from fundlake.functions.arrays import total
 from fundlake.operators.attempts import HTTP_NOT_FOUND, succeeded
 from fundlake.operators.versions import last_per_key
-from fundlake.session import spread
+from fundlake.partitioning import spread
 
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
 SITE_PERIOD = ["site_id", "period"]

@@ -62,14 +62,6 @@ def attach_by_salted_join(rows: DataFrame, keys: list[str], **aggregates: Column
     return salted.select(*rows.columns, part).join(totals, "part").drop("part")
 
 
-def splittable(totals: DataFrame) -> DataFrame:
-    """Aggregated rows, made ready to be joined on their keys to rows among which one key may be hot.
-
-    Spark splits a hot key only where both sides of a join come straight from a shuffle.
-    """
-    return totals.hint("rebalance")
-
-
 def with_position(rows: DataFrame, keys: list[str], order: str, scratch: Scratch) -> DataFrame:
     """Add each row's ``position`` in its group by ``order``, from 1, for groups of any size.
 

@@ -17,7 +17,7 @@ from fundlake.functions.periods import closes_quarter, is_period
 from fundlake.functions.text import contains_all, lookup
 from fundlake.operators.attempts import succeeded
 from fundlake.operators.versions import Order, last_per_key
-from fundlake.session import spread
+from fundlake.partitioning import spread
 
 AnchorRule = Callable[[Column], Column]
 
@@ -51,6 +51,11 @@ def is_table_url(datasets: tuple[str, ...]) -> Column:
     return reduce(or_, [contains_all(F.col("url"), TABLE_MARKERS[name]) for name in datasets])
 
 
+def within_ids_of(visits: DataFrame) -> Column:
+    """Whether a row's ``index_id`` lies between the least and the greatest of ``visits``; scans can skip by this."""
+    return F.col("index_id").between(visits.agg(F.min("index_id")).scalar(), visits.agg(F.max("index_id")).scalar())
+
+
 def _is_published_table(anchor: Column) -> Column:
     in_statement_tab = F.exists(anchor["pane_ids"], lambda pane: pane.startswith(STATEMENT_TAB))
     in_place = F.when(F.col("dataset") == v.STATEMENTS, in_statement_tab).otherwise(is_titled_html(anchor))

@@ -199,10 +199,12 @@ def panel_by_heading(pages: DataFrame) -> DataFrame:
 
 def csv_with_period() -> Column:
     """A :func:`with_one_header` table as a CSV document with the period in a last column."""
-    header = F.array_append(F.transform(F.col("grid.header")[0], csv_text.quoted), _PERIOD_HEADING)
-    period = F.col("period")
-    body = F.transform("grid.body", lambda row: F.array_append(grids.csv_fields(row, comma_decimal_number), period))
-    return csv_text.document_of(F.concat(F.array(header), body))
+
+    def with_period(record: Column, record_no: Column) -> Column:
+        return F.array_append(record, F.when(record_no == 0, _PERIOD_HEADING).otherwise(F.col("period")))
+
+    records = grids.csv_records(F.col("grid"), grids.figures(F.col("grid"), comma_decimal_number))
+    return csv_text.document_of(F.transform(records, with_period))
 
 
 def _free_name(heading: str, taken: list[str]) -> str:

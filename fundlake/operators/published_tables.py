@@ -1,12 +1,12 @@
-"""From the links of index pages to the tables that are saved, and the files that hold them."""
+"""From the links of index pages to the tables that are saved."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.grids import wide_csv
+from fundlake.functions import csv_text, grids
+from fundlake.operators.cells import with_figures
 from fundlake.operators.links import PUBLICATION
 from fundlake.operators.pages import linked_pages, with_grid_and_slug
-from fundlake.sinks.files import file_at, site_folder
 
 SAVED_TABLE = [*PUBLICATION, "stem"]
 
@@ -16,36 +16,32 @@ _LINK_ORDER = ["visited_at", "index_id", "link_no"]
 
 
 def linked_tables(links: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each link with its page's ``html``, ``grid`` and ``stem``, and an ``outcome``: ok, no_table or failed."""
-    fetched = F.col("fetch_id").isNotNull()
-    pages = with_grid_and_slug(linked_pages(links, fetches))
+    """Each link with an ``outcome`` (ok, no_table or failed) and all that is made from its page in one parse.
+
+    That is its ``html`` and ``stem``, and its table as ``grid`` and as ``csv``, with its shape and checksum.
+    """
+    fetched, grid = F.col("fetch_id").isNotNull(), F.col("grid")
+    pages = with_figures(with_grid_and_slug(linked_pages(links, fetches)))
     return pages.withColumns(
         {
+            "outcome": F.when(~fetched, "failed").when(grid.isNull(), "no_table").otherwise("ok"),
             "stem": F.when(fetched, F.coalesce("slug", F.format_string(_UNTITLED_STEM, "link_no"))),
-            "outcome": F.when(~fetched, "failed").when(F.col("grid").isNull(), "no_table").otherwise("ok"),
+            "header_rows": grids.header_rows(grid),
+            "body_rows": grids.body_rows(grid),
+            "width": grids.width(grid),
+            "csv": csv_text.document_of(grids.csv_records(grid, F.col("figures"))),
         }
-    ).drop("title", "slug")
+    ).drop("title", "slug", "figures")
 
 
-def winning_pages(tables: DataFrame) -> DataFrame:
-    """The page that is saved under each stem, and how many other tables it ``replaced``.
+def winning_pages(tables: DataFrame, *columns: str) -> DataFrame:
+    """Some ``columns`` of the page that is saved under each stem, and how many other tables it ``replaced``.
 
     The newest visit wins, then the last link; a page without a table only where no page has one.
     """
     has_table = F.col("outcome") == "ok"
-    page = F.struct("index_id", "link_no", "outcome", "html", "grid")
     stems = tables.where(F.col("stem").isNotNull()).groupBy(*SAVED_TABLE)
     return stems.agg(
-        F.max_by(page, F.struct(has_table, *_LINK_ORDER)).alias("page"),
+        F.max_by(F.struct(*columns), F.struct(has_table, *_LINK_ORDER)).alias("page"),
         (F.count_if(has_table) - 1).alias("replaced"),
     ).select(*SAVED_TABLE, "page.*", "replaced")
-
-
-def table_files() -> Column:
-    """A page's backup and its table's CSV, at ``s{site}/{dataset}/{year}/{html or csv}/{period}/``."""
-
-    def file(kind: str, content: Column) -> Column:
-        year, name = F.substring("period", 1, 4), F.concat("stem", F.lit(f".{kind}"))
-        return file_at(site_folder(), F.col("dataset"), year, kind, F.col("period"), name, content=content)
-
-    return F.array(file("html", F.col("html")), file("csv", wide_csv(F.col("grid"))))

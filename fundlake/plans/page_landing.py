@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
-from fundlake.functions import grids
 from fundlake.functions.periods import QUARTER_CLOSES, Years, closes_quarter, in_scope
-from fundlake.operators.cells import value_cells, with_number_totals
+from fundlake.operators.cells import value_cells
 from fundlake.operators.links import PUBLICATION, is_table_url, published_links
-from fundlake.operators.published_tables import linked_tables, table_files, winning_pages
+from fundlake.operators.published_tables import linked_tables, winning_pages
+from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, BY_YEAR
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_spread, read_table
@@ -16,41 +16,34 @@ from fundlake.sources.tables import read_spread, read_table
 _LINK = ["index_id", "link_no"]
 
 
+def _file(kind: str) -> Column:
+    """A page's ``html`` or ``csv`` as a file at ``s{site}/{dataset}/{year}/{kind}/{period}/{stem}.{kind}``."""
+    year, name = F.substring("period", 1, 4), F.concat("stem", F.lit(f".{kind}"))
+    return file_at(site_folder(), F.col("dataset"), year, kind, F.col("period"), name, content=F.col(kind))
+
+
 def save_tables(out: Output, tables: DataFrame) -> DataFrame:
     """Write the files of staged :func:`linked_tables` and record every link in the ``page_links`` table.
 
     Returns that table. A link is recorded after its files exist; ``kept`` marks the one whose table
     is in the CSV, and a failed link is a row like any other.
     """
-    winners = winning_pages(tables).select(*_LINK, "replaced", table_files().alias("files"))
-    saved = out.save_files(winners).select(*_LINK, "replaced")
-    grid = F.col("grid")
-    measured = with_number_totals(tables).select(
-        *_LINK,
-        *PUBLICATION,
-        "url",
-        "outcome",
-        "fetch_id",
-        "stem",
-        grids.header_rows(grid).alias("header_rows"),
-        grids.body_rows(grid).alias("body_rows"),
-        grids.width(grid).alias("width"),
-        "numbers",
-        "total",
-    )
+    winners = winning_pages(tables, *_LINK, "html", "csv")
+    saved = out.save_files(winners.select(*_LINK, "replaced", F.array(_file("html"), _file("csv")).alias("files")))
     kept = F.col("replaced").isNotNull() & (F.col("outcome") == "ok")
-    links = measured.join(saved, _LINK, "left").withColumn("kept", kept)
+    links = tables.drop("html", "csv", "grid").join(saved, _LINK, "left").withColumn("kept", kept)
     return out.table("page_links", BY_DATASET_AND_YEAR).upsert(links, PUBLICATION)
 
 
-def _read_tables(out: Output, data_dir: str, dataset: str, scope: Column) -> DataFrame:
-    index_pages = read_spread(out.spark, data_dir, "index_pages").where(scope & (F.col("dataset") == dataset))
-    fetches = read_table(out.spark, data_dir, "table_pages").where(scope & is_table_url((dataset,)))
-    return out.stage(linked_tables(published_links(index_pages), fetches))
+def _read_tables(spark: SparkSession, data_dir: str, dataset: str, scope: Column) -> DataFrame:
+    index_pages = read_spread(spark, data_dir, "index_pages").where(scope & (F.col("dataset") == dataset))
+    fetches = read_table(spark, data_dir, "table_pages").where(scope & is_table_url((dataset,)))
+    return linked_tables(published_links(index_pages), fetches)
 
 
 def _land(out: Output, data_dir: str, dataset: str, scope: Column) -> DataFrame:
-    return save_tables(out, _read_tables(out, data_dir, dataset, scope)).where(scope & (F.col("dataset") == dataset))
+    tables = out.stage(_read_tables(out.spark, data_dir, dataset, scope).drop("grid"))
+    return save_tables(out, tables).where(scope & (F.col("dataset") == dataset))
 
 
 def ingest_aggregate_portfolios(
@@ -106,9 +99,9 @@ def ingest_financial_statements(
     off_quarter = visits.where(~closes_quarter(F.col("period")).eqNullSafe(True))
     with Output(spark, out_dir) as out:
         out.quarantine("statement_visits", off_quarter.drop("html").withColumn("reason", F.lit("not_a_quarter_close")))
-        tables = _read_tables(out, data_dir, v.STATEMENTS, scope)
+        tables = out.stage(_read_tables(spark, data_dir, v.STATEMENTS, scope))
         out.meanwhile(save_tables, out, tables)
-        figures = value_cells(winning_pages(tables)).select(
+        figures = value_cells(winning_pages(tables, "grid")).select(
             "site_id",
             "period",
             "stem",

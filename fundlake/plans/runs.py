@@ -17,9 +17,9 @@ from fundlake.plans.page_landing import save_tables
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
-# A landing takes a reader of input tables and its tasks, and returns the tasks with what each ``landed``.
-Reader = Callable[[str], DataFrame]
-Landing = Callable[[Output, Reader, DataFrame], DataFrame]
+# A landing takes the input folder, a filter for the periods that its tasks span, and the tasks. It
+# returns them with what each ``landed``.
+Landing = Callable[[Output, str, Column, DataFrame], DataFrame]
 
 
 def _among(tasks: DataFrame, keys: list[str]) -> Selection:
@@ -31,32 +31,36 @@ def _with_landed(tasks: DataFrame, outcomes: DataFrame, keys: list[str], landed:
     return tasks.join(counts, keys, "left").fillna(0, ["landed"])
 
 
-def _land_pages(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
-    current = links.current_index_pages(read("index_pages")).transform(_among(tasks, PUBLICATION))
-    fetches = read("table_pages").where(links.is_table_url(v.PAGE_DATASETS))
-    tables = out.stage(linked_tables(links.published_links(current), fetches))
+def _land_pages(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:
+    visits = read_table(out.spark, data_dir, "index_pages").where(span)
+    fetches = read_table(out.spark, data_dir, "table_pages").where(links.is_table_url(v.PAGE_DATASETS))
+    current = links.current_index_pages(visits).transform(_among(tasks, PUBLICATION))
+    tables = linked_tables(links.published_links(current), fetches.where(links.within_ids_of(visits)))
+    tables = out.stage(tables.drop("grid"))
     save_tables(out, tables)
     return _with_landed(tasks, tables, PUBLICATION, F.count("fetch_id"))
 
 
-def _land_prices(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
+def _land_prices(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:
     year = F.substring("period", 1, 4)
     in_years = _among(tasks.withColumn("year", year), ["site_id", "year"])
 
     def only(days: DataFrame) -> DataFrame:
         return days.withColumn("year", year).transform(in_years).drop("year")
 
-    days = save_price_archives(out, read("downloads"), only)
+    days = save_price_archives(out, read_table(out.spark, data_dir, "downloads").where(span), only)
     return _with_landed(tasks, days.withColumn("period", year), SITE_PERIOD, F.count_if(F.col("outcome") == "ok"))
 
 
-def _land_balances(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
-    months = save_balance_archives(out, read("downloads"), _among(tasks, SITE_PERIOD))
+def _land_balances(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:
+    downloads = read_table(out.spark, data_dir, "downloads").where(span)
+    months = save_balance_archives(out, downloads, _among(tasks, SITE_PERIOD))
     return _with_landed(tasks, months, SITE_PERIOD, F.sum(F.array_size("members")))
 
 
-def _land_unit_values(out: Output, read: Reader, tasks: DataFrame) -> DataFrame:
-    years = save_unit_values(out, read("downloads"), _among(tasks, FUND_YEAR))
+def _land_unit_values(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:
+    downloads = read_table(out.spark, data_dir, "downloads").where(span)
+    years = save_unit_values(out, downloads, _among(tasks, FUND_YEAR))
     return _with_landed(tasks, years, FUND_YEAR, F.count("download_id"))
 
 
@@ -80,12 +84,9 @@ def _run_landing(out: Output, data_dir: str, tasks: DataFrame, name: str) -> Dat
     first, last = pending.agg(F.min("period"), F.max("period")).first()
     if first is None:
         return ledger
-
-    def read(input_table: str) -> DataFrame:
-        # The range reaches the scan, so a run for one month does not read the pages of all the others.
-        return read_table(out.spark, data_dir, input_table).where(in_range(first, last))
-
-    return table.upsert(land(out, read, pending).withColumn("outcome", outcome), requests.TASK)
+    # The span reaches the scans, so a run for one month does not read the documents of all the others.
+    landed = land(out, data_dir, in_range(first, last), pending)
+    return table.upsert(landed.withColumn("outcome", outcome), requests.TASK)
 
 
 def _request_everywhere(

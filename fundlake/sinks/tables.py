@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators.groups import splittable
+from fundlake.partitioning import splittable
 from fundlake.sinks.layouts import FLAT, Layout
 from fundlake.storage import HadoopPath, OwnFolder, Scratch
 

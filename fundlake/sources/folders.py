@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.charsets import strict_utf8
-from fundlake.session import spread
+from fundlake.partitioning import spread
 from fundlake.sources.tables import read_table, stream_reader
 from fundlake.storage import HadoopPath, open_folder
 

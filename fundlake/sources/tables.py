@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from fundlake.session import spread
+from fundlake.partitioning import spread
 
 SCHEMAS = {
     "run_requests": """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.grids import body_rows
 from fundlake.operators import downloads, pages
-from fundlake.operators.cells import with_number_totals
+from fundlake.operators.cells import with_figures
 from fundlake.operators.links import PUBLICATION
 from fundlake.operators.versions import last_per_key
 from fundlake.sinks.layouts import BY_DATASET_AND_MONTH, BY_DATASET_AND_YEAR
@@ -23,7 +23,7 @@ def _newest_wins(keys: list[str], order: list[str]) -> Combine:
 
 
 def _parsed_tables(fetches: DataFrame) -> DataFrame:
-    parsed = with_number_totals(pages.with_grid_and_slug(pages.newest_pages(fetches)).drop("html"))
+    parsed = with_figures(pages.with_grid_and_slug(pages.newest_pages(fetches))).drop("html", "figures")
     return parsed.withColumn("body_rows", body_rows(F.col("grid"))).fillna(0, ["body_rows", "numbers", "total"])
 
 

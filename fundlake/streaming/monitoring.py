@@ -12,8 +12,8 @@ from fundlake.operators import audit
 from fundlake.operators.attempts import hourly_health
 from fundlake.operators.landed import table_files
 from fundlake.operators.links import PUBLICATION
+from fundlake.partitioning import spread
 from fundlake.plans.audit import CURRENT_MONTH
-from fundlake.session import spread
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import stream_table

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import groups
 from fundlake.operators.versions import first_arrivals
+from fundlake.partitioning import splittable
 from fundlake.plans import assets, pages, panel_quality, panels, portfolios, returns
 from fundlake.sources.tables import stream_table
 from fundlake.storage import Scratch
@@ -110,7 +111,7 @@ def test_the_hot_key_of_a_join_with_an_aggregate_is_split(spark, session_setting
     tiny_tasks = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
     session_settings(NO_BROADCAST | {f"spark.sql.adaptive.{name}": "10k" for name in tiny_tasks})
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1))
-    joined = rows.join(groups.splittable(rows.groupBy("key").count()), "key").where("id + count < 100")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key").where("id + count < 100")
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
