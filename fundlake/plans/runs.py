@@ -92,19 +92,20 @@ def _run_landing(out: Output, data_dir: str, tasks: DataFrame, name: str) -> Dat
 def _request_everywhere(
     spark: SparkSession, data_dir: str, dataset: str, period: str | None, years: Years | None, fund: str | None
 ) -> DataFrame:
-    """One request, made now, for each site that anything was fetched from."""
-    visits, downloads = (read_table(spark, data_dir, name).select("site_id") for name in ("index_pages", "downloads"))
+    """One request, made now, for each site that anything was fetched from; ``ValueError`` if it is invalid."""
     year_from, year_to = (None, None) if years is None else checked_years(years)
-    return visits.union(downloads).distinct().select(
-        F.col("site_id").alias("request_id"),
-        "site_id",
-        F.lit(dataset).alias("dataset"),
-        F.lit(period).cast("string").alias("period"),
-        F.lit(year_from).cast("int").alias("year_from"),
-        F.lit(year_to).cast("int").alias("year_to"),
-        F.lit(fund).cast("string").alias("fund"),
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("requested_at"),
-    )
+    request = {
+        "dataset": F.lit(dataset),
+        "period": F.lit(period).cast("string"),
+        "year_from": F.lit(year_from).cast("int"),
+        "year_to": F.lit(year_to).cast("int"),
+        "fund": F.lit(fund).cast("string"),
+        "requested_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
+    }
+    if rejected := requests.rejected_requests(spark.range(1, numPartitions=1).withColumns(request)).first():
+        raise ValueError(f"invalid request: {rejected.reason}")
+    visits, downloads = (read_table(spark, data_dir, name).select("site_id") for name in ("index_pages", "downloads"))
+    return visits.union(downloads).distinct().withColumns(request | {"request_id": F.col("site_id")})
 
 
 def dispatch_requests(

@@ -156,6 +156,12 @@ def test_one_request_can_be_given_as_arguments(spark, tables, out_dir):
     assert len(read_files(f"{out_dir}/files")) == 1
 
 
+def test_an_invalid_request_given_as_arguments_is_refused(spark, tables, out_dir):
+    with pytest.raises(ValueError, match="unknown_dataset"):
+        runs.dispatch_requests(spark, tables(), out_dir, dataset="carteras", period="2025")
+    assert not Path(out_dir).exists()
+
+
 def test_invalid_requests_are_quarantined_with_their_reason(spark, tables, out_dir):
     invalid = {
         "unknown_dataset": b.request(1, None, "2024"),
