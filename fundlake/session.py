@@ -15,6 +15,8 @@ SETTINGS = {
     # A compressed megabyte of pages unfolds into a hundred thousand cells: enough for several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Java's own case mapping does for headings and labels; ICU's takes each JVM seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
