@@ -14,7 +14,7 @@ Grouping needs no link between sets that are already connected. It searches each
 that a crowd of near copies costs linear work, and then only the pairs that this has left apart.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -122,18 +122,18 @@ def _within_slices(blocks: DataFrame) -> DataFrame:
 
 def _across_slices(blocks: DataFrame, probes: Column, listed: Column, slice_shingles: int, part: int = 0) -> DataFrame:
     """Tiles in which each set of a block that ``probes`` meets each that is ``listed``."""
-    sized = attach_by_salted_join(
-        blocks, ["block"], rows=_slices(probes, slice_shingles), columns=_slices(listed, slice_shingles)
-    ).where("rows > 0 AND columns > 0")
-    row, column = _slice_among("rows"), _slice_among("columns")
+    height, width = _slices(probes, slice_shingles), _slices(listed, slice_shingles)
+    sized = attach_by_salted_join(blocks, ["block"], height=height, width=width).where("height > 0 AND width > 0")
+    row, column = _slice_among("height"), _slice_among("width")
 
-    def line(has_role: Column, length: str, place) -> Column:
+    def line(has_role: Column, length: str, place: Callable[[Column], tuple[Column, Column]]) -> Column:
         tiles = F.transform(F.sequence(F.lit(0), F.col(length) - 1), lambda at: F.array(*place(at), F.lit(part)))
         return F.when(has_role, tiles).otherwise(F.array())
 
-    tiles = F.array_union(line(probes, "columns", lambda at: (row, at)), line(listed, "rows", lambda at: (at, column)))
+    tiles = F.array_union(line(probes, "width", lambda at: (row, at)), line(listed, "height", lambda at: (at, column)))
     roles = {"probes": probes & (F.col("tile")[0] == row), "listed": listed & (F.col("tile")[1] == column)}
-    return sized.withColumn("tile", F.explode(tiles)).withColumns(roles).select("block", "tile", "set_id", "root", *roles)
+    placed = sized.withColumn("tile", F.explode(tiles)).withColumns(roles)
+    return placed.select("block", "tile", "set_id", "root", *roles)
 
 
 class _Join:
