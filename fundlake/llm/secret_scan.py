@@ -132,7 +132,8 @@ def _redacted(text: str, spans: list[_Span], marker: str) -> str:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that may hold a secret, with None in place of all others."""
-    return pc.if_else(pc.match_substring_regex(texts, _SUSPECT), texts, None).to_pylist()
+    suspected = pc.match_substring_regex(texts, _SUSPECT).to_pylist()
+    return [text.as_py() if suspect else None for text, suspect in zip(texts, suspected)]
 
 
 def secret_spans(
