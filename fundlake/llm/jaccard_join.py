@@ -231,9 +231,9 @@ class _Join:
         members = self.members.select("key", "size", "digest", "set_id").join(by_set, "set_id", "left")
         # Documents without words have equal sets, but are not copies of each other.
         members = members.withColumn("alone", F.when(F.col("size") == 0, F.col("set_id")))
-        shared = {f"set_{name}": F.min(name) for name in ["set_id", *added]}
+        shared = {f"shared_{name}": F.min(name) for name in ["set_id", *added]}
         members = attach_by_salted_join(members, ["digest", "alone"], **shared)
-        return members.select("key", "size", *[F.col(f"set_{name}").alias(name) for name in ["set_id", *added]])
+        return members.select("key", "size", *[F.col(f"shared_{name}").alias(name) for name in ["set_id", *added]])
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, doc_id: str, text: str, slice_shingles: int) -> DataFrame:
