@@ -6,8 +6,10 @@ times the size of the other, which rules out most templates before any bigram is
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from bisect import bisect
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,26 @@ _MAX_GAP_WORDS = 40
 _MATCHES = "array<struct<licence: string, terms: string, dice: double, start: long, end: long>>"
 
 
+class _Match(NamedTuple):
+    """The words from ``start`` up to ``end`` have ``overlap`` bigrams in common with a template."""
+
+    start: int
+    end: int
+    template: int
+    overlap: int
+    dice: float
+
+
+def _without_overlaps(preferred_first: Iterable[_Match]) -> list[_Match]:
+    """The matches that overlap none that was taken before them, in text order."""
+    taken: list[_Match] = []
+    for match in preferred_first:
+        at = bisect(taken, match)
+        if all(other.end <= match.start or match.end <= other.start for other in taken[max(at - 1, 0) : at + 1]):
+            taken.insert(at, match)
+    return taken
+
+
 def _normalised_words(texts: pa.Array) -> Words:
     """The words, with typographic punctuation blanked in place so that offsets still hold."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -96,13 +118,13 @@ class _Matcher:
         for first, last in pairwise([0, *apart.tolist(), len(starts)] if len(starts) else []):
             if (known_before[ends[last - 1] - 1] - known_before[starts[first]]) * self._size_ratio >= self._sizes.min():
                 origin = words.byte_bounds[owners[first]]
-                for start, end, dice, template in self._best(starts[first:last], ends[first:last], bigrams, rows):
+                for start, end, template, _, dice in self._best(starts[first:last], ends[first:last], bigrams, rows):
                     span = words.starts[start] - origin, words.ends[end - 1] - origin
                     matches[owners[first]].append((*self._templates[template][:2], dice, *span))
         return matches
 
-    def _best(self, starts: np.ndarray, ends: np.ndarray, bigrams: np.ndarray, rows: np.ndarray) -> list[tuple]:
-        """The matches among passages of these sentences that no match with more common bigrams overlaps."""
+    def _best(self, starts: np.ndarray, ends: np.ndarray, bigrams: np.ndarray, rows: np.ndarray) -> list[_Match]:
+        """Each template's closest passages among these sentences, unless a weightier match overlaps them."""
         most_overlap = self._has[np.unique(rows[starts[0] : ends[-1] - 1])].sum(axis=0)
         templates = np.flatnonzero(most_overlap * self._size_ratio >= self._sizes)
         if not len(templates):
@@ -114,17 +136,14 @@ class _Matcher:
             if at < reach[at]
             for match in self._matches_from(start, ends[at : reach[at]], templates, bigrams, rows)
         ]
-        taken, chosen = np.zeros(ends[-1] - starts[0], bool), []
-        for _, dice, start, end, template in sorted(found, key=lambda match: (-match[0] * match[1], *match[2:])):
-            if not (covered := taken[start - starts[0] : end - starts[0]]).any():
-                covered[:] = True
-                chosen.append((start, end, dice, template))
-        return sorted(chosen)
+        by_template = groupby(sorted(found, key=lambda match: (match.template, -match.dice)), lambda match: match.template)
+        closest = [match for _, matches in by_template for match in _without_overlaps(matches)]
+        return _without_overlaps(sorted(closest, key=lambda match: (-match.overlap * match.dice, match)))
 
     def _matches_from(
         self, start: int, ends: np.ndarray, templates: np.ndarray, bigrams: np.ndarray, rows: np.ndarray
-    ) -> Iterator[tuple]:
-        """The overlap, coefficient, start, end and template of each match among passages with one start."""
+    ) -> Iterator[_Match]:
+        """All matches among the passages with one start."""
         firsts = start + np.sort(np.unique(bigrams[start : ends[-1] - 1], return_index=True)[1])
         sizes = np.searchsorted(firsts, ends - 1)[:, None]
         fitting = (self._sizes[templates] <= sizes * self._size_ratio) & (sizes <= self._sizes[templates] * self._size_ratio)
@@ -132,16 +151,16 @@ class _Matcher:
         overlaps = np.cumsum(self._has[np.ix_(np.append(-1, rows[firsts]), templates)], axis=0)[sizes[:, 0]]
         dice = 2 * overlaps / (sizes + self._sizes[templates])
         for end, template in np.argwhere(dice >= self._min_dice):
-            yield overlaps[end, template], dice[end, template], start, ends[end], templates[template]
+            yield _Match(start, ends[end], templates[template], overlaps[end, template], dice[end, template])
 
 
 def licence_matches(text: Column | str, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> Column:
     """The passages of a text that match a template, in order: ``licence``, ``terms``, ``dice``, ``start``, ``end``.
 
     Offsets are UTF-8 bytes with an open end. Case, punctuation, line wrapping, comment marks and a few
-    variant words make no difference. Where passages overlap, that with the greatest product of common bigrams
-    and coefficient wins, so a licence beats the notice inside it; then the earlier passage, then the earlier
-    template. An empty or null text has no matches.
+    variant words make no difference. Of overlapping passages, each template takes the closest. Between templates
+    the greatest product of common bigrams and coefficient wins, so a licence beats the notice inside it; then
+    the earlier passage, then the earlier template. An empty or null text has no matches.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("the least Dice coefficient must be above 0 and at most 1")
