@@ -48,8 +48,11 @@ class CharacterMap:
             walking, nodes = walking[has_more], nodes[has_more]
         return lengths, values
 
-    def rewrite(self, data: np.ndarray, bounds: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each character from left to right; the new bytes and their sources."""
+    def rewrite(self, data: np.ndarray, bounds: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Apply the longest rule at each character from left to right.
+
+        Returns the new bytes, their sources, and which of the old bytes stand for exactly one space.
+        """
         starts = np.flatnonzero(source == np.arange(len(data)))
         lengths, values = self._longest_rules(data, starts, np.repeat(bounds[1:], np.diff(bounds))[starts])
         applied, consumed = [], 0
@@ -65,7 +68,9 @@ class CharacterMap:
         copies[starts] = sizes
         rewritten = np.repeat(data, copies)
         rewritten[ranges(bounds_of(copies)[starts], sizes)] = self._replacements[ranges(values, sizes)]
-        return rewritten, np.repeat(source, copies)
+        blank = data == SPACE
+        blank[ranges(starts, lengths)] = np.repeat((sizes == 1) & (self._replacements[values] == SPACE), lengths)
+        return rewritten, np.repeat(source, copies), blank
 
 
 def _without(data: np.ndarray, source: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +88,10 @@ class Normaliser:
     def align(self, data: np.ndarray, bounds: np.ndarray) -> Aligned:
         """Normalise the UTF-8 texts that lie between ``bounds`` in ``data``."""
         source = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * (data & 0xC0 != 0x80))
-        data, source = self.character_map.rewrite(data, bounds, source) if self.character_map else (data.copy(), source)
+        if self.character_map:
+            data, source, blank = self.character_map.rewrite(data, bounds, source)
+        else:
+            data, blank = data.copy(), data == SPACE
         if self.remove_extra_whitespaces:
             follows_space = np.append(True, data == SPACE)
             follows_space[np.searchsorted(source, bounds)] = True
@@ -99,8 +107,9 @@ class Normaliser:
             places, sources = np.searchsorted(source, bounds), np.append(source, bounds[-1])
             word_ends = np.flatnonzero(np.append(True, data != SPACE))
             ends = np.maximum(word_ends[np.searchsorted(word_ends, places[1:], side="right") - 1], places[:-1])
-            source_starts, source_ends = sources[places[:-1]], np.minimum(sources[ends], source_ends)
-            has_text = ends > places[:-1]
+            filled = np.flatnonzero(np.append(~blank, True))
+            source_starts = filled[np.searchsorted(filled, source_starts)]
+            source_ends, has_text = np.minimum(sources[ends], source_ends), ends > places[:-1]
             data, source = _without(data, source, ranges(ends, places[1:] - ends))
 
         if self.add_dummy_prefix:
