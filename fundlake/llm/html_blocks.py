@@ -4,7 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -40,6 +40,10 @@ OUTSIDE, MAIN, ARTICLE = range(3)
 
 _BLOCK = "struct<text: string, link_chars: int, tag: string, parent: int, furniture: boolean, region: int>"
 
+# How firmly an element is furniture. Some sites wrap a whole page in a form, so an article within one is
+# content; and the header of an article keeps its heading.
+_CONTENT, _FORM, _ARTICLE_HEADER, _CERTAIN = range(4)
+
 
 class _Element(NamedTuple):
     """An open element, with what it passes on to its content."""
@@ -49,36 +53,39 @@ class _Element(NamedTuple):
     number: int = 0
     parent: int = 0
     region: int = OUTSIDE
-    furniture: str = ""
+    furniture: int = _CONTENT
     unseen: bool = False
     link: bool = False
 
-    def child(self, name: str, source: str, number: int) -> "_Element":
+    def child(self, name: str, source: str, number: int) -> Self:
         given = attributes(source) if source else {}
         furniture, region = self.furniture, self.region
         if name == "main" or given.get("role") == "main":
-            furniture, region = "", max(region, MAIN)
+            furniture, region = _CONTENT, max(region, MAIN)
+        elif name == "article" and region == ARTICLE:
+            # An article within an article is a comment on it.
+            furniture = _CERTAIN
         elif name == "article" or given.get("itemprop") == "articleBody":
-            # Some sites wrap a whole page in a form. An article within an article is a comment on it.
-            nested = name == "article" and region == ARTICLE
-            furniture, region = "comment" if nested else furniture.removeprefix("form"), ARTICLE
-        elif name in _HEADINGS and furniture == "headline":
-            furniture = ""
-        if not furniture and name not in ("html", "body", "main"):
-            furniture = name if name in _FURNITURE else _named_furniture(given)
-            if furniture == "header" and region != OUTSIDE:
-                furniture = "" if name in _HEADINGS else "headline"
+            furniture, region = _CONTENT if furniture == _FORM else furniture, ARTICLE
+        elif name in _HEADINGS and furniture == _ARTICLE_HEADER:
+            furniture = _CONTENT
+        if given or name in _FURNITURE:
+            furniture = max(furniture, _own_furniture(name, given, region))
         hidden = name in _UNSEEN or "hidden" in given or "style" in given and _HIDING_STYLE.search(given["style"])
         if name in _BLOCKS:
             return _Element(name, name, number, self.number, region, furniture, bool(self.unseen or hidden), self.link)
-        unseen = bool(self.unseen or hidden or furniture and not self.furniture)
+        unseen = bool(self.unseen or hidden or furniture > self.furniture)
         return _Element(name, *self[1:4], region, furniture, unseen, self.link or name == "a" and "href" in given)
 
 
-def _named_furniture(given: dict[str, str]) -> str:
+def _own_furniture(name: str, given: dict[str, str], region: int) -> int:
     names = " ".join(given[key] for key in ("class", "id", "role") if key in given)
-    found = names and _FURNITURE_NAME.search(_WORD_IN_CAMEL_CASE.sub("-", names).lower())
-    return found[1] if found else ""
+    kinds = {*_FURNITURE_NAME.findall(_WORD_IN_CAMEL_CASE.sub("-", names).lower())} | {name} & _FURNITURE
+    if not kinds or name in ("html", "body", "main"):
+        return _CONTENT
+    if kinds == {"header"} and region != OUTSIDE:
+        return _CONTENT if name in _HEADINGS else _ARTICLE_HEADER
+    return _FORM if kinds == {"form"} else _CERTAIN
 
 
 class _OpenElements:
