@@ -15,7 +15,8 @@ from fundlake.llm.words import HASH_STEP, WHITE_SPACE, split_words
 def _shingle_sets(texts: pa.Array, width: int, share: float) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in the lowest ``share`` of their range, text after text, and each text's bounds."""
     words = split_words(texts, WHITE_SPACE)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)[words.codes]
+    distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.codes]
     n_words = np.diff(words.bounds)
     rank = np.arange(len(hashes)) - np.repeat(words.bounds[:-1], n_words)
 
