@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if parameter.name == "years":
         parser.add_argument(flag, nargs="+", metavar="YEAR", help="one year, or the first and last of a range")
+    elif parameter.name == "current_month":
+        parser.add_argument(flag, default=f"{date.today():%Y%m}", help="default: this month")
+    elif parameter.name == "site":
+        parser.add_argument(flag, type=int)
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif default is None:

@@ -1,14 +1,16 @@
 """The anchors of a page, each with the context by which a link can be recognised."""
 
 import html
+import re
 from dataclasses import dataclass, field
+from functools import cache
 from urllib.parse import urljoin
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundlake.functions.arrow import arrow_map
-from fundlake.functions.markup import attributes, cell_text, tags
+from fundlake.functions.markup import attributes, cell_text, start_tags, tags
 
 ANCHORS = """array<struct<
     href: string, url: string, title: string, pane_ids: array<string>, row_labels: array<string>, item_text: string
@@ -27,8 +29,12 @@ _CONTAINERS = {
     "th": (("td", "th"), ("table",)),
 }
 
+_SITE_ROOT = r"\A[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*"
+_ABSOLUTE = re.compile(_SITE_ROOT)
+_HOST_AND_PATH = re.compile(rf"({_SITE_ROOT})(?=[^?#]*/\.)(/[^?#]*)")
 
-@dataclass
+
+@dataclass(eq=False)
 class _Element:
     """A container and the stretch of the page's tags that it covers."""
 
@@ -67,25 +73,38 @@ def _enclosed_anchors(page_tags: list) -> list[tuple[dict[str, str], list[_Eleme
     return found
 
 
+def _without_dot_segments(address: re.Match) -> str:
+    kept, segments = [], address[2].split("/")[1:]
+    for segment in segments:
+        if segment == "..":
+            del kept[-1:]
+        elif segment != ".":
+            kept.append(segment)
+    return "/".join([address[1], *kept, *[""] * (segments[-1] in (".", ".."))])
+
+
 def _resolve(base: str, href: str) -> str:
     try:
-        return urljoin(base, href)
+        # urljoin leaves the path alone when the reference names its own host.
+        return _HOST_AND_PATH.sub(_without_dot_segments, urljoin(base, href))
     except ValueError:
         return href
 
 
 def _resolve_all(base: str, hrefs: list[str]) -> list[str]:
-    return [_resolve(base, href) for href in hrefs]
+    return [href if _ABSOLUTE.match(href) else _resolve(base, href) for href in hrefs]
 
 
-def _anchors(page: str, base: str) -> list[dict]:
+def _anchors(page: str, base: str, item_texts: bool) -> list[dict]:
     page_tags = list(tags(page))
 
+    @cache
     def label(cell: _Element) -> str | None:
         return cell_text(" " + text if tag == "br" else text for tag, _, text in page_tags[cell.start : cell.end])
 
-    def wording(item: _Element) -> str:
-        return html.unescape("".join(text for _, _, text in page_tags[item.start : item.end]))
+    @cache
+    def wording(item: _Element) -> str | None:
+        return html.unescape("".join(text for _, _, text in page_tags[item.start : item.end])) if item_texts else None
 
     return [
         {
@@ -103,14 +122,14 @@ def _anchors(page: str, base: str) -> list[dict]:
     ]
 
 
-def page_anchors(page: Column, base: Column) -> Column:
+def page_anchors(page: Column, base: Column, item_texts: bool = True) -> Column:
     """The anchors that have an ``href``, in page order; comments and scripts hold none.
 
     ``url`` is the ``href`` resolved against ``base``. ``pane_ids`` are the ids of the tab panes
     around the anchor, ``row_labels`` the texts of the second ``td`` of the table rows around it, and
-    ``item_text`` is the text of the nearest list item around it.
+    ``item_text`` is the text of the nearest list item around it, or null without ``item_texts``.
     """
-    return arrow_map(_anchors, ANCHORS, page, base)
+    return arrow_map(_anchors, ANCHORS, page, base, F.lit(item_texts))
 
 
 def _hrefs(page: str) -> list[str]:
@@ -119,15 +138,15 @@ def _hrefs(page: str) -> list[str]:
 
 
 def page_hrefs(page: Column) -> Column:
-    """Only the ``href`` of each of :func:`page_anchors`, for a fifth of the work."""
-    return arrow_map(_hrefs, "array<string>", page)
+    """Only the ``href`` of each of :func:`page_anchors`, for which Python sees nothing but the anchors' tags."""
+    return arrow_map(_hrefs, "array<string>", start_tags(page, "a"))
 
 
 def resolve(base: Column, hrefs: Column) -> Column:
-    """The absolute addresses that an array of ``hrefs`` means at ``base``; malformed ones stay as they are."""
+    """The addresses that an array of ``hrefs`` means at ``base``; absolute and malformed ones stay."""
     return arrow_map(_resolve_all, "array<string>", base, hrefs)
 
 
 def site_root(url: Column) -> Column:
     """The scheme and host of an address."""
-    return F.regexp_extract(url, r"\A[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
+    return F.regexp_extract(url, _SITE_ROOT, 0)

@@ -1,4 +1,4 @@
-"""Unpack ZIP archives held in a column."""
+"""Unpack ZIP archives held in a column, to a row per entry."""
 
 import io
 import lzma
@@ -8,14 +8,14 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-ENTRIES = "array<struct<member: string, content: binary, is_last: boolean>>"
+_ENTRY = "member_no int, member string, content binary, is_last boolean, readable boolean"
 
-# Unpacked archives are handed back whenever this much has gathered, however well they compressed.
+# Entries are handed back whenever this much has gathered, however well they compressed.
 _BATCH_BYTES = 16 * 1024 * 1024
 
 # What damaged, encrypted or oddly compressed archives raise.
@@ -25,43 +25,55 @@ _UNREADABLE = (
 )
 
 
-def _unpack(content: bytes | None) -> list[dict] | None:
+def _verified(content: bytes | None) -> zipfile.ZipFile | None:
+    """The open archive, if every entry can be read to its end."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return [
-                {
-                    "member": entry.filename,
-                    "content": archive.read(entry),
-                    "is_last": archive.getinfo(entry.filename) is entry,
-                }
-                for entry in archive.infolist()
-            ]
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        for entry in archive.infolist():
+            with archive.open(entry) as stream:
+                while stream.read(_BATCH_BYTES):
+                    pass
     except _UNREADABLE:
         return None
+    return archive
 
 
-def zip_entries(content: Column) -> Column:
-    """An archive's entries in order, or null unless every one of them can be read.
+def _entries(content: bytes | None) -> Iterator[tuple]:
+    archive = _verified(content)
+    yield 0, None, content, None, archive is not None
+    for member_no, entry in enumerate(archive.infolist() if archive else (), start=1):
+        yield member_no, entry.filename, archive.read(entry), archive.getinfo(entry.filename) is entry, True
 
-    ``is_last`` is false for an entry that a later one of the same name would overwrite.
+
+def unpacked(archives: DataFrame) -> DataFrame:
+    """Each row as it is, with ``member_no`` 0, and again for each entry of its ``content`` if all are ``readable``.
+
+    An entry's row has its name as ``member`` and its own ``content``; ``is_last`` is false if a later entry of
+    the same name would overwrite it. Only a single entry has to fit in memory unpacked.
     """
-    data_type = DataType.fromDDL(ENTRIES)
-    arrow_type = to_arrow_type(data_type)
+    others, added = archives.drop("content").schema, StructType.fromDDL(_ENTRY)
+    entry_schema = to_arrow_schema(added)
+
+    def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        places, *columns = zip(*rows)
+        repeated = batch.drop_columns("content").take(list(places))
+        entries = [pa.array(column, field.type) for column, field in zip(columns, entry_schema)]
+        return pa.record_batch([*repeated.columns, *entries], [*repeated.schema.names, *entry_schema.names])
 
-    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unpacked, size = [], 0
-            for archive in batch:
-                unpacked.append(entries := _unpack(archive.as_py()))
-                size += sum(len(entry["content"]) for entry in entries or ())
-                if size >= _BATCH_BYTES:
-                    yield pa.array(unpacked, arrow_type)
-                    unpacked, size = [], 0
-            if unpacked:
-                yield pa.array(unpacked, arrow_type)
+            rows, size = [], 0
+            for place, content in enumerate(batch["content"]):
+                for entry in _entries(content.as_py()):
+                    rows.append((place, *entry))
+                    size += len(entry[2] or b"")
+                    if size >= _BATCH_BYTES:
+                        yield as_batch(batch, rows)
+                        rows, size = [], 0
+            if rows:
+                yield as_batch(batch, rows)
 
-    # Catalyst copies a deterministic call into every filter on its result, unpacking each archive again.
-    return F.arrow_udf(unpack, data_type).asNondeterministic()(content)
+    return archives.mapInArrow(unpack, StructType([*others, *added]))
 
 
 def member_kind(name: Column) -> Column:
@@ -73,6 +85,11 @@ def member_kind(name: Column) -> Column:
     )
 
 
-def extractable(entries: Column) -> Column:
-    """The entries that extraction leaves on disk: safely named files, the last of each name."""
-    return F.filter(entries, lambda entry: entry["is_last"] & (member_kind(entry["member"]) == "file"))
+def is_archive() -> Column:
+    """Whether an :func:`unpacked` row is the archive itself."""
+    return F.col("member_no") == 0
+
+
+def is_extracted() -> Column:
+    """Whether an :func:`unpacked` row is left on disk by extraction: a safely named file, the last of its name."""
+    return ~is_archive() & F.col("is_last") & (member_kind(F.col("member")) == "file")

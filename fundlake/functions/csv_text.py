@@ -23,6 +23,11 @@ def records(document: Column) -> Column:
     return F.regexp_extract_all(document, F.lit(rf"(?!\A{BYTE_ORDER_MARK})(?:{_RECORD})"), 0)
 
 
+def has_records(document: Column, count: int) -> Column:
+    """Whether a document has at least that many records, reading no further."""
+    return document.rlike(rf"\A{BYTE_ORDER_MARK}?+(?:(?:\r?\n)*+(?>{_RECORD})){{{count}}}")
+
+
 def _unquoted(field: Column) -> Column:
     inside = replace_all(F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1"), {'""': '"'})
     return F.when(field.startswith('"'), inside).otherwise(field)

@@ -15,8 +15,9 @@ from fundlake.functions.numbers import NumberReader, local_number
 
 GRID = "struct<header: array<array<string>>, body: array<array<string>>>"
 
-# The greatest spans that HTML allows.
-_SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+# A few bytes of markup can ask for more positions than one row of a table can hold. Such a page is
+# refused as a whole; no grid is ever shortened.
+_IMPOSSIBLE_POSITIONS = 20_000_000
 _ROW_ENDS = frozenset({"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"})
 
 _Cell = tuple[str, str, list[str]]
@@ -50,7 +51,7 @@ def _table_rows(page: str) -> list[list[_Cell]]:
 
 def _span(declared: dict[str, str], name: str) -> int:
     digits = declared.get(name, "").strip()
-    return int(min(max(float(digits), 1), _SPAN_LIMITS[name])) if digits.isdecimal() else 1
+    return int(min(max(float(digits), 1), _IMPOSSIBLE_POSITIONS)) if digits.isdecimal() else 1
 
 
 def _first_table(page: str) -> dict | None:
@@ -66,8 +67,11 @@ def _first_table(page: str) -> dict | None:
             line[col_no] = text = cell_text(pieces)
             if source and "span" in source.lower():
                 declared = attributes(source)
+                colspan = _span(declared, "colspan")
+                if colspan > 1 and (col_no + colspan) * len(rows) >= _IMPOSSIBLE_POSITIONS:
+                    return {"header": [], "body": []}
                 for spanned in filled[row_no : row_no + _span(declared, "rowspan")]:
-                    for position in range(col_no, col_no + _span(declared, "colspan")):
+                    for position in range(col_no, col_no + colspan):
                         spanned.setdefault(position, text)
     columns = range(max(max(line, default=0) for line in filled) + 1)
     texts = [list(map(line.get, columns)) for line in filled]
@@ -79,7 +83,7 @@ def page_grid(page: Column) -> Column:
     """The page's first table as ``header`` and ``body`` rows of equal width; null if it has no cell.
 
     A cell's text fills all positions that it spans. The header is the first row, and the second too
-    if that has a ``th`` of its own.
+    if that has a ``th`` of its own. A table whose spans cannot be laid out has no rows at all.
     """
     return arrow_map(_first_table, GRID, page)
 

@@ -54,15 +54,21 @@ def cell_text(pieces: Iterable[str]) -> str | None:
     return " ".join(html.unescape("".join(pieces)).split()) or None
 
 
-def _find_tag(page: str, name: str, start: int = 0) -> re.Match | None:
-    return next((tag for tag in _MARKUP.finditer(page, start) if tag[1] and tag[1].lower() == name), None)
+def _up_to_tag(name: str) -> str:
+    """A pattern for all text and markup before the next tag of this name."""
+    return rf"(?:[^<]++|(?!<(?i:{name})(?![^\s/>]))(?:{MARKUP}|<))*+"
 
 
-def _first_heading(page: str) -> dict | None:
-    if not (opening := _find_tag(page, "h3")):
+def start_tags(page: Column, name: str) -> Column:
+    """A page reduced to its start tags of one name."""
+    # The first two groups belong to the markup that is passed over.
+    return F.array_join(F.regexp_extract_all(page, F.lit(rf"\G{_up_to_tag(name)}({MARKUP})"), 3), "")
+
+
+def _heading(element: str) -> dict | None:
+    if not element:
         return None
-    closing = _find_tag(page, "/h3", opening.end())
-    pieces = [html.unescape(text).strip() for _, _, text in tags(page[opening.start() : closing and closing.start()])]
+    pieces = [html.unescape(text).strip() for _, _, text in tags(element)]
     title = " ".join(filter(None, pieces))
     decomposed = unicodedata.normalize("NFKD", html.unescape(title).strip())
     return {"title": title, "plain": decomposed.encode("ascii", "ignore").decode().lower()}
@@ -73,7 +79,8 @@ def page_heading(page: Column) -> Column:
 
     Some sites encode a title's entities twice, so ``plain`` has them decoded once more.
     """
-    return arrow_map(_first_heading, "struct<title: string, plain: string>", page)
+    element = F.regexp_extract(page, rf"\A{_up_to_tag('h3')}({_up_to_tag('/h3')})", 3)
+    return arrow_map(_heading, "struct<title: string, plain: string>", element)
 
 
 def slug(plain: Column) -> Column:

@@ -1,5 +1,6 @@
 """Small text expressions shared by the readers."""
 
+import unicodedata
 from collections.abc import Mapping
 from functools import reduce
 from operator import and_
@@ -11,6 +12,10 @@ from fundlake.vocabulary import METRIC_NAMES
 
 _UNICODE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
+# Each lower-case Latin, Greek or Cyrillic letter that is a base letter with marks. In Spanish, ñ is a letter apart.
+_DECOMPOSED = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0x2000)) if letter.islower()}
+_BASE_LETTERS = {letter: parts[0] for letter, parts in _DECOMPOSED.items() if parts != letter != "ñ"}
+
 
 def trimmed(text: Column) -> Column:
     """The text without outer spaces, tabs and line ends."""
@@ -23,9 +28,10 @@ def stripped(text: Column) -> Column:
 
 
 def folded(text: Column) -> Column:
-    """The text in lower case, with single spaces and without the accents of vowels, to compare spellings by."""
+    """The text in lower case, with single spaces and without accents, to compare spellings by."""
     spaced = F.trim(F.regexp_replace(text, f"{_UNICODE_SPACE}++", " "))
-    return F.translate(F.lower(spaced), "áéíóúü", "aeiouu")
+    unmarked = F.regexp_replace(replace_all(F.lower(spaced), {"n\N{COMBINING TILDE}": "ñ"}), r"\p{Mn}++", "")
+    return F.translate(unmarked, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
 
 
 def non_empty(text: Column) -> Column:

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import change_pct
 from fundlake.functions.periods import month_number
-from fundlake.functions.text import lookup
 from fundlake.operators.asset_sheets import SHEET
+from fundlake.partitioning import BROADCAST_BYTES
 from fundlake.vocabulary import FUNDS, SYSTEM, TOTAL
 
-Roster = dict[str, int]
-
 MARKET = [*SHEET, "month"]
 _ADMINISTRATOR = ["site_id", "administrator"]
 CHANGE_LABEL = "Variación total 12 meses (%)"
@@ -27,25 +25,34 @@ CHANGE_LABEL = "Variación total 12 meses (%)"
 # Assets are published with two decimals, so a total may be off by this much.
 TOLERANCE = 0.05
 
-# The administrators are the lines of a report and become constants of the plan.
-_MAX_ADMINISTRATORS = 1000
+# What a row of a broadcast table takes besides its text.
+_ROW_BYTES = 32
 _FUND_COLUMNS = {fund: f"fund_{fund.lower()}" for fund in FUNDS}
 
 
-def roster(administrators: DataFrame) -> Roster:
-    """The listed administrators with their place in reports; ``ValueError`` if they are too many for one."""
-    listed = administrators.select("name", "list_no").take(_MAX_ADMINISTRATORS + 1)
-    if len(listed) > _MAX_ADMINISTRATORS:
-        raise ValueError(f"a report cannot list more than {_MAX_ADMINISTRATORS} administrators")
-    return dict(listed)
-
+class Roster:
+    """The listed administrators, however many; they are measured on creation and broadcast only if small."""
 
-def _owners(listed: Roster) -> Column:
-    return F.filter(F.lit(list(listed)).cast("array<string>"), lambda owner: F.col("name").startswith(owner))
+    def __init__(self, administrators: DataFrame):
+        self._listed = administrators.select(F.col("name").alias("administrator"), "list_no")
+        size = F.sum(F.octet_length("name") + _ROW_BYTES)
+        measured = administrators.agg(size, F.min(F.length("name")), F.max("list_no")).first()
+        self._bytes, self._shortest, self._last = (figure or 0 for figure in measured)
 
+    def owners(self, assets: DataFrame, how: str = "inner") -> DataFrame:
+        """Each row once for every ``administrator`` that its ``name`` starts with."""
+        name, owner = F.col("name"), F.col("administrator")
+        # What all names have of their first letters gives the join a key.
+        owns = (F.substring(name, 1, self._shortest) == F.substring(owner, 1, self._shortest)) & name.startswith(owner)
+        strategy = "broadcast" if self._bytes <= BROADCAST_BYTES else "merge"
+        return assets.join(self._listed.select(owner).hint(strategy), owns, how)
 
-def _by_administrator(assets: DataFrame, listed: Roster) -> DataFrame:
-    return assets.withColumn("administrator", F.explode(_owners(listed)))
+    def report_lines(self, *closing: str) -> Column:
+        """An array of the ``label`` and ``position`` of each administrator, and of the ``closing`` lines after."""
+        lines = F.collect_list(F.struct(F.col("administrator").alias("label"), F.col("list_no").alias("position")))
+        for position, label in enumerate(closing, start=self._last + 1):
+            lines = F.array_append(lines, F.struct(F.lit(label).alias("label"), F.lit(position).alias("position")))
+        return self._listed.agg(lines).scalar()
 
 
 def _sum_or_zero(amount: Column | str) -> Column:
@@ -61,7 +68,7 @@ def _with_yearly_change(totals: DataFrame, series: list[str], amount: str) -> Da
 
 def administrator_growth(assets: DataFrame, listed: Roster) -> DataFrame:
     """Each administrator's ``total`` over all funds per month, and its change over twelve months."""
-    months = _by_administrator(assets, listed).groupBy(*_ADMINISTRATOR, "month")
+    months = listed.owners(assets).groupBy(*_ADMINISTRATOR, "month")
     return _with_yearly_change(months.agg(_sum_or_zero("assets").alias("total")), _ADMINISTRATOR, "total")
 
 
@@ -77,10 +84,11 @@ def reconciliation(assets: DataFrame, listed: Roster) -> DataFrame:
     """The months in which a fund's published total differs from the sum of its columns."""
     name, amount = F.col("name"), F.col("assets")
     is_part = ~name.startswith(SYSTEM)
-    months = assets.groupBy(*MARKET).agg(
+    columns = listed.owners(assets, "left").groupBy(*assets.columns).agg(F.count("administrator").alias("owners"))
+    months = columns.groupBy(*MARKET).agg(
         F.max(F.when(name == SYSTEM, amount)).alias("published"),
         _sum_or_zero(F.when(is_part, amount)).alias("summed"),
-        _sum_or_zero(F.when(is_part & (F.array_size(_owners(listed)) == 0), amount)).alias("unlisted"),
+        _sum_or_zero(F.when(is_part & (F.col("owners") == 0), amount)).alias("unlisted"),
         F.count_if(is_part & amount.isNull()).alias("null_cells"),
     )
     return months.withColumn("gap", F.round(F.col("published") - F.col("summed"), 2)).where(F.abs("gap") > TOLERANCE)
@@ -88,7 +96,7 @@ def reconciliation(assets: DataFrame, listed: Roster) -> DataFrame:
 
 def shares(assets: DataFrame, listed: Roster) -> DataFrame:
     """Each administrator's share and rank in a fund and month, and the market's Herfindahl index."""
-    held = _by_administrator(assets, listed).groupBy(*MARKET, "administrator")
+    held = listed.owners(assets).groupBy(*MARKET, "administrator")
     held = held.agg(F.round(F.sum("assets"), 6).alias("assets")).where(F.col("assets") > 0)
     by_size = Window.partitionBy(*MARKET).orderBy(F.desc("assets"))
     market = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -104,7 +112,7 @@ def fund_columns(assets: DataFrame, listed: Roster) -> DataFrame:
     A fund's column is 0 if all of the administrator's cells are empty, and null if it has none there.
     """
     amount = F.coalesce("assets", F.lit(0.0))
-    return _by_administrator(assets, listed).groupBy(*_ADMINISTRATOR, "month").agg(
+    return listed.owners(assets).groupBy(*_ADMINISTRATOR, "month").agg(
         *[F.sum(F.when(F.col("fund") == fund, amount)).alias(column) for fund, column in _FUND_COLUMNS.items()],
         F.sum(amount).alias("total"),
     )
@@ -121,14 +129,15 @@ def _report_terms(assets: DataFrame, listed: Roster) -> DataFrame:
     An administrator's ``amount`` goes to its own line and to the total. The ``published`` system figures
     go to all lines, which also gives a line to an administrator without any column.
     """
-    amounts = _by_administrator(assets, listed).select(
+    amounts = listed.owners(assets).select(
         *MARKET,
         F.explode(F.array("administrator", F.lit(TOTAL))).alias("label"),
         F.coalesce("assets", F.lit(0.0)).alias("amount"),
     )
-    published = assets.where(F.col("name") == SYSTEM).select(
+    system = assets.where(F.col("name") == SYSTEM).withColumn("lines", listed.report_lines(TOTAL, CHANGE_LABEL))
+    published = system.select(
         *MARKET,
-        F.explode(F.lit([*listed, TOTAL, CHANGE_LABEL])).alias("label"),
+        F.inline("lines"),
         F.col("assets").alias("published"),
         F.lit(True).alias("is_published"),
     )
@@ -152,9 +161,8 @@ def summary(assets: DataFrame, listed: Roster, month: date) -> DataFrame:
     system_change = change_pct(reduce(add, now), reduce(add, then))
     held = [F.coalesce(sum_of("amount", is_now & in_fund), F.when(is_total, 0.0)) for in_fund in in_funds]
     total = F.coalesce(sum_of("amount", is_now), F.lit(0.0))
-    last = max(listed.values(), default=0)
     lines = _report_terms(assets.where(is_report_month(month)), listed).groupBy("site_id", label).agg(
-        lookup(label, listed | {TOTAL: last + 1, CHANGE_LABEL: last + 2}).alias("position"),
+        F.max("position").alias("position"),
         *[
             F.when(is_change, change_pct(*pair)).otherwise(amount).alias(column)
             for *pair, amount, column in zip(now, then, held, _FUND_COLUMNS.values())

@@ -7,6 +7,7 @@ from fundlake.functions.json_text import list_strings
 from fundlake.functions.text import stripped
 from fundlake.operators.landed import table_files
 from fundlake.operators.links import PUBLICATION
+from fundlake.operators.versions import first_per_key
 
 
 def expected_stems(catalogues: DataFrame) -> DataFrame:
@@ -33,3 +34,8 @@ def period_catalogues(files: DataFrame) -> DataFrame:
     """The sorted names of the non-empty tables in each period's folder."""
     folders = table_files(files).where(F.col("bytes") > 0).groupBy(*PUBLICATION)
     return folders.agg(F.sort_array(F.collect_set("stem")).alias("stems")).withColumn("n_stems", F.array_size("stems"))
+
+
+def earliest_catalogues(files: DataFrame) -> DataFrame:
+    """The first of the :func:`period_catalogues` of each site and dataset."""
+    return first_per_key(period_catalogues(files), ["site_id", "dataset"], ["period"])

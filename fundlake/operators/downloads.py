@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
 from fundlake.functions import periods
-from fundlake.functions.archives import extractable, member_kind, zip_entries
-from fundlake.functions.arrays import total
+from fundlake.functions.archives import is_archive, is_extracted, member_kind, unpacked
 from fundlake.operators.attempts import HTTP_NOT_FOUND, succeeded
 from fundlake.operators.versions import last_per_key
 from fundlake.partitioning import spread
@@ -24,12 +23,6 @@ def served_as_zip() -> Column:
     return succeeded() & F.col("content_type").rlike("(?i)zip").eqNullSafe(True)
 
 
-def member_bytes() -> Column:
-    """The unpacked size of a row's ``members``, 0 without any."""
-    sizes = F.transform("members", lambda member: F.length(member["content"]))
-    return F.coalesce(total(sizes, "bigint"), F.lit(0))
-
-
 def unit_value_downloads(downloads: DataFrame) -> DataFrame:
     """The downloads of unit values for a year and a known fund, with the default fund filled in."""
     yearly = downloads.where((F.col("dataset") == v.UNIT_VALUES) & F.col("period").rlike(r"\A[0-9]{4}\z"))
@@ -79,16 +72,16 @@ def deciding_price_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def price_archives(days: DataFrame) -> DataFrame:
-    """The :func:`deciding_price_downloads` with the ``members`` to extract and the day's ``outcome``."""
+    """The :func:`deciding_price_downloads` with the day's ``outcome``, and a further row per ``member`` to extract."""
     status = F.col("status")
     outcome = (
-        F.when(F.col("members").isNotNull(), "ok")
+        F.when(F.col("readable"), "ok")
         .when(succeeded(), "corrupt")
         .when(status == HTTP_NOT_FOUND, "absent")
         .when(status.isNull(), "error")
         .otherwise("warning")
     )
-    return _with_members(days).withColumn("outcome", outcome).drop("status")
+    return _with_members(days).withColumn("outcome", outcome).drop("status", "readable")
 
 
 def deciding_balance_downloads(downloads: DataFrame) -> DataFrame:
@@ -109,20 +102,19 @@ def deciding_balance_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def balance_archives(months: DataFrame) -> DataFrame:
-    """The :func:`deciding_balance_downloads` with the ``members`` to extract and the month's ``outcome``."""
+    """The :func:`deciding_balance_downloads` with their ``outcome``, and a further row per ``member`` to extract."""
     outcome = (
         F.when(~periods.is_period(F.col("period")), "bad_period")
         .when(~succeeded(), "failed")
         .when(F.col("download_id").isNull(), "not_zip")
-        .when(F.col("members").isNull(), "corrupt")
+        .when(~F.col("readable"), "corrupt")
         .otherwise("ok")
     )
-    return _with_members(months).withColumn("outcome", outcome).drop("status")
+    return _with_members(months).withColumn("outcome", outcome).drop("status", "readable")
 
 
 def _with_members(archives: DataFrame) -> DataFrame:
-    unpacked = archives.withColumn("members", zip_entries(F.col("content")))
-    return unpacked.withColumn("members", extractable(F.col("members")))
+    return unpacked(archives).where(is_archive() | is_extracted()).drop("is_last")
 
 
 def served_archives(downloads: DataFrame) -> DataFrame:
@@ -136,19 +128,9 @@ def archive_entries(archives: DataFrame) -> DataFrame:
     Adds ``member_no``, ``member``, ``kind`` and ``is_last``; for files also ``bytes``, ``sha256`` and
     their own ``content`` in place of the archive's.
     """
-    entry = F.col("entry")
-    unpacked = archives.withColumn("entries", zip_entries(F.col("content")))
-    unpacked = unpacked.where(~F.array_size("entries").eqNullSafe(0))
-    entries = unpacked.select("*", F.posexplode_outer("entries").alias("position", "entry"))
-    kind = F.when(entry.isNull(), "corrupt").otherwise(member_kind(entry["member"]))
-    content = F.when(kind == "file", entry["content"])
-    described = {
-        "member_no": F.coalesce(F.col("position") + 1, F.lit(0)),
-        "member": entry["member"],
-        "kind": kind,
-        "is_last": entry["is_last"],
-        "content": content,
-        "bytes": F.length(content).cast("bigint"),
-        "sha256": F.sha2(content, 256),
-    }
-    return entries.withColumns(described).drop("entries", "position", "entry")
+    entries = unpacked(archives).where(~(is_archive() & F.col("readable"))).drop("readable")
+    kind = F.when(is_archive(), "corrupt").otherwise(member_kind(F.col("member")))
+    content = F.when(kind == "file", F.col("content"))
+    return entries.withColumns(
+        {"kind": kind, "content": content, "bytes": F.length(content).cast("bigint"), "sha256": F.sha2(content, 256)}
+    )

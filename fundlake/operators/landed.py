@@ -15,7 +15,7 @@ ITEM = ["site_id", "dataset", "period", "stem"]
 
 # Whatever the layout above it, a table lies directly in its period's folder.
 _TABLE_PATH = rf"/({PERIOD})/([^/]+)\.csv\z"
-_HEADER_RECORDS = 2
+HEADER_RECORDS = 2
 
 
 def table_files(files: DataFrame) -> DataFrame:
@@ -37,11 +37,11 @@ def _records() -> Column:
     return csv_text.records(strict_utf8(F.col("content")))
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The table files that are not UTF-8 or lack their two header records, with the ``reason``."""
-    too_short = F.array_size(_records()) < _HEADER_RECORDS
-    reason = F.when(~is_utf8(F.col("content")), "not_utf8").when(too_short, "no_header")
-    return table_files(files).select("path", *ITEM, reason.alias("reason")).where(F.col("reason").isNotNull())
+def checked_files(files: DataFrame) -> DataFrame:
+    """The table files, with a ``reason`` for those that are not UTF-8 or lack their two header records."""
+    has_header = csv_text.has_records(strict_utf8(F.col("content")), HEADER_RECORDS)
+    reason = F.when(~is_utf8(F.col("content")), "not_utf8").when(~has_header, "no_header")
+    return table_files(files).withColumn("reason", reason)
 
 
 def wide_tables(files: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def wide_tables(files: DataFrame) -> DataFrame:
     newest = last_per_key(versions, ITEM, ["modified_at", "path"])
     split = newest.select(*ITEM, computed_once(_records()).alias("records"))
     agents = csv_text.fields(F.get("records", 0))
-    return split.where((F.array_size("records") > _HEADER_RECORDS) & (F.array_size(agents) > 1)).select(
+    return split.where((F.array_size("records") > HEADER_RECORDS) & (F.array_size(agents) > 1)).select(
         *ITEM,
         agents.alias("agents"),
         F.transform(csv_text.fields(F.get("records", 1)), metric_name).alias("metrics"),
-        after(F.col("records"), _HEADER_RECORDS).alias("body"),
+        after(F.col("records"), HEADER_RECORDS).alias("body"),
     )
 
 

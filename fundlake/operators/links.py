@@ -62,13 +62,14 @@ def _is_published_table(anchor: Column) -> Column:
     return points_to_table(anchor["href"]) & in_place
 
 
-def with_anchors(index_pages: DataFrame) -> DataFrame:
+def with_anchors(index_pages: DataFrame, item_texts: bool = False) -> DataFrame:
     """The pages with their ``anchors`` in place of ``html``; null for a page that was not served.
 
     Addresses on a statement index are relative to the page, all others to the site's root.
     """
     base = F.when(F.col("dataset") == v.STATEMENTS, F.col("url")).otherwise(site_root(F.col("url")))
-    return index_pages.withColumn("anchors", page_anchors(F.when(succeeded(), F.col("html")), base)).drop("html")
+    anchors = page_anchors(F.when(succeeded(), F.col("html")), base, item_texts)
+    return index_pages.withColumn("anchors", anchors).drop("html")
 
 
 def first_url(rule: AnchorRule) -> Column:
@@ -104,7 +105,7 @@ def published_links(index_pages: DataFrame) -> DataFrame:
 def anchor_rows(index_pages: DataFrame) -> DataFrame:
     """One row per anchor of every served index page, with all that link rules can look at."""
     anchor = F.col("anchor")
-    pages = with_anchors(index_pages.where(succeeded()))
+    pages = with_anchors(index_pages.where(succeeded()), item_texts=True)
     return pages.select("*", F.posexplode("anchors").alias("position", "anchor")).select(
         "index_id",
         (F.col("position") + 1).alias("anchor_no"),
@@ -120,7 +121,7 @@ def anchor_rows(index_pages: DataFrame) -> DataFrame:
 
 def link_by_phrase(index_pages: DataFrame, phrase: str) -> DataFrame:
     """Per served index of aggregated portfolios, its first table link whose list item has ``phrase``."""
-    pages = with_anchors(index_pages.where(succeeded() & (F.col("dataset") == v.AGGREGATE_PORTFOLIOS)))
+    pages = with_anchors(index_pages.where(succeeded() & (F.col("dataset") == v.AGGREGATE_PORTFOLIOS)), item_texts=True)
     return pages.withColumn("anchors", F.filter("anchors", _is_published_table)).select(
         "index_id",
         "site_id",

@@ -6,19 +6,18 @@ can read. The functions below it turn the tables found into rows.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
 from fundlake.functions import csv_text, grids
-from fundlake.functions.arrays import after, stacked
+from fundlake.functions.arrays import after, computed_once, first_where, stacked
 from fundlake.functions.numbers import comma_decimal_number
 from fundlake.functions.text import contains_all, metric_name, number_repeats
 from fundlake.operators import links
 from fundlake.operators.cells import value_cells
-from fundlake.operators.pages import linked_pages, with_grid
+from fundlake.operators.pages import linked_pages, why_no_grid, with_grid
 from fundlake.operators.reshape import flat_heading, split_heading, wide_column
 
 MONTH = ["site_id", "period"]
@@ -34,7 +33,6 @@ _ROW_LABELS = {fund: f"Fondo {fund}" for fund in v.FUNDS} | {v.TOTAL: "Total de
 _POSITIONAL_FUNDS = [*v.FUNDS, v.TOTAL]
 
 _PERIOD_HEADING = "PERIODO"
-_MAX_COLUMNS = 16_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,7 @@ def report_pages(report: Report, index_pages: DataFrame, fetches: DataFrame) ->
         F.when(~F.col("index_read"), "no_index")
         .when(F.col("url").isNull(), "no_link")
         .when(F.col("fetch_id").isNull(), "no_page")
-        .when(grid.isNull(), "no_table")
+        .when(grid.isNull(), why_no_grid("no_table"))
         .when(~report.fits(grid), "unexpected_shape"),
     )
     outcome = F.when(reason.isNull(), "ok").when(reason == "no_link", "no_data").otherwise("error")
@@ -207,28 +205,29 @@ def csv_with_period() -> Column:
     return csv_text.document_of(F.transform(records, with_period))
 
 
-def _free_name(heading: str, taken: list[str]) -> str:
-    used = {name.lower() for name in taken}
-    candidates = chain([heading], (f"{heading} ({number})" for number in count(2)))
-    return next(name for name in candidates if name.lower() not in used)
+def appended_by_heading(panel: DataFrame) -> DataFrame:
+    """Each site's months of :func:`panel_by_heading` as one ``csv`` document, empty where a month lacks a column.
 
-
-def aligned_by_heading(panel: DataFrame) -> DataFrame:
-    """All months of :func:`panel_by_heading` in one wide table, empty where a month lacks a column.
-
-    The headings become column names in order of appearance, so they are collected, and more than a
-    spreadsheet can show raise ``ValueError``. Names that Spark could not tell apart get a counter.
+    Its columns are that site's headings in order of appearance. A site has one page a month, so the
+    calendar bounds the document.
     """
-    line, column = [*MONTH, "line_no", "instrument"], ["heading", "occurrence"]
+    line = ["period", "line_no", "instrument"]
     cells = panel.withColumn("heading", F.coalesce("heading", F.format_string("(column %d)", "col_no")))
-    in_line = Window.partitionBy(*line, "heading").orderBy("col_no")
-    cells = cells.repartition(*line).withColumn("occurrence", F.row_number().over(in_line))
-    first_seen = cells.groupBy(*column).agg(F.min(F.struct("period", "col_no")).alias("place"))
-    headings = first_seen.orderBy("place", *column).take(_MAX_COLUMNS + 1)
-    if len(headings) > _MAX_COLUMNS:
-        raise ValueError(f"the months have more than {_MAX_COLUMNS} different columns; use the long table")
-    figures = {}
-    for heading, occurrence, _ in headings:
-        in_column = (F.col("heading") == heading) & (F.col("occurrence") == occurrence)
-        figures[_free_name(heading, [*line, *figures])] = F.max(F.when(in_column, F.col("value")))
-    return cells.groupBy(*line).agg(*figures.values()).toDF(*line, *figures) if figures else cells.select(*line)
+    occurrence = F.row_number().over(Window.partitionBy("site_id", *line, "heading").orderBy("col_no"))
+    cells = cells.repartition(*MONTH).withColumn("column", F.struct("heading", occurrence.alias("occurrence")))
+    in_order = F.sort_array(F.collect_list(F.struct("col_no", "column", "value")))
+    lines = cells.groupBy("site_id", *line).agg(in_order.alias("cells"))
+    sites = lines.groupBy("site_id").agg(F.sort_array(F.collect_list(F.struct(*line, "cells"))).alias("lines"))
+    headers = F.transform(F.filter("lines", lambda one: one["line_no"] == 0), lambda one: one["cells"]["column"])
+    sites = sites.withColumn("columns", computed_once(F.array_distinct(F.flatten(headers))))
+
+    def record(one: Column) -> Column:
+        def figure(column: Column) -> Column:
+            return first_where(one["cells"], lambda cell: cell["column"] == column)["value"].cast("string")
+
+        labels = F.array(*[csv_text.quoted(one[name].cast("string")) for name in line])
+        return F.concat(labels, F.transform("columns", figure))
+
+    header = F.concat(F.lit(line), F.transform("columns.heading", csv_text.quoted))
+    records = F.array_prepend(F.transform("lines", record), header)
+    return sites.select("site_id", csv_text.document_of(records).alias("csv"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions import charsets, markup
-from fundlake.functions.grids import page_grid
+from fundlake.functions.grids import header_rows, page_grid
 from fundlake.functions.numbers import rewrite_pieces, split_at_numbers
 from fundlake.functions.periods import is_period
 from fundlake.operators.attempts import succeeded
@@ -13,6 +13,7 @@ from fundlake.operators.versions import first_per_key, last_per_key
 
 LINK = ["index_id", "url"]
 ADDRESS = [*PUBLICATION, "url"]
+FETCH = ["fetch_id", "dataset", "period"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 TRY_ORDER = ["attempt", "fetch_id"]
 
@@ -56,14 +57,25 @@ def with_slug(pages: DataFrame) -> DataFrame:
     return _named(pages.withColumn("heading", markup.page_heading(F.col("html"))))
 
 
+def _laid_out(pages: DataFrame) -> DataFrame:
+    impossible = header_rows(F.col("grid")).eqNullSafe(0)
+    return pages.withColumns({"grid": F.when(~impossible, F.col("grid")), "impossible_span": impossible})
+
+
 def with_grid(pages: DataFrame) -> DataFrame:
-    """The pages with their first table as ``grid``."""
-    return pages.withColumn("grid", page_grid(F.col("html")))
+    """The pages with their first table as ``grid``, which is null without one or with an ``impossible_span``."""
+    return _laid_out(pages.withColumn("grid", page_grid(F.col("html"))))
+
+
+def why_no_grid(usual: str) -> Column:
+    """The ``reason`` for which a page has no ``grid``."""
+    return F.when(F.col("impossible_span"), "impossible_span").otherwise(usual).alias("reason")
 
 
 def with_grid_and_slug(pages: DataFrame) -> DataFrame:
-    """:func:`with_grid` and :func:`with_slug` for one transfer of each page to Python."""
-    return _named(pages.withColumns({"grid": page_grid(F.col("html")), "heading": markup.page_heading(F.col("html"))}))
+    """:func:`with_grid` and :func:`with_slug` in one exchange with Python."""
+    parsed = pages.withColumns({"grid": page_grid(F.col("html")), "heading": markup.page_heading(F.col("html"))})
+    return _named(_laid_out(parsed))
 
 
 def served_pages(fetches: DataFrame) -> DataFrame:
@@ -162,7 +174,7 @@ def colliding_slugs(fetches: DataFrame) -> DataFrame:
     named = _first_per_link(with_slug(with_html(_good_tries(fetches))), "title", "slug")
     slugs = named.where(F.col("slug").isNotNull()).groupBy("index_id", "slug").agg(
         F.sort_array(F.collect_list("url")).alias("urls"),
-        F.array_size(F.collect_set("title")).cast("bigint").alias("titles"),
+        F.count_distinct("title").alias("titles"),
         (F.count("*") - 1).alias("lost"),
     )
     return slugs.where(F.col("lost") > 0)

@@ -18,8 +18,12 @@ TABLE = ["site_id", "stem"]
 TABLE_PERIOD = [*TABLE, "period"]
 SERIES = [*TABLE, "agent", "metric", "instrument"]
 LOAD_ORDER = ["landed_at", "load_id"]
+LOAD = [*TABLE_PERIOD, *LOAD_ORDER]
 LINE = ["load_id", "line_no"]
 
+# Rows of a table and period that agree in these are copies.
+_COPY = [*LOAD_ORDER, "line_no"]
+
 # Sketches of 2^14 buckets: a standard error of 0.8 % in 8 kB.
 _SKETCH_BITS = 14
 
@@ -34,6 +38,15 @@ def undated_lines(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~is_period(F.col("period"))).distinct().withColumn("reason", F.lit("bad_period"))
 
 
+def _without_copies(lines: DataFrame) -> DataFrame:
+    return lines.dropDuplicates([*TABLE_PERIOD, *_COPY])
+
+
+def distinct_lines(deliveries: DataFrame) -> DataFrame:
+    """The lines of all loads of valid periods, once each; non-finite values are null."""
+    return _without_copies(dated_lines(deliveries)).withColumn("value", finite(F.col("value")))
+
+
 def _version() -> Column:
     return F.struct(*LOAD_ORDER)
 
@@ -43,14 +56,14 @@ def _mark_by_sorting(lines: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*TABLE_PERIOD).orderBy(*map(F.desc, LOAD_ORDER), "line_no")
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     same_load = [F.col(name) == F.first(name).over(so_far) for name in LOAD_ORDER]
-    same_line = [F.col(name).eqNullSafe(F.lag(name).over(newest_first)) for name in LINE]
+    same_line = [F.col(name).eqNullSafe(F.lag(name).over(newest_first)) for name in _COPY]
     marked = lines.withColumns({"is_current": reduce(and_, same_load), "is_copy": reduce(and_, same_line)})
     return marked.where(~F.col("is_copy")).drop("is_copy")
 
 
 def _mark_by_aggregating(lines: DataFrame, attach: Attach) -> DataFrame:
     """The same for a table too large to sort in one task; its copies are dropped before they are shuffled."""
-    marked = attach(lines.distinct(), TABLE_PERIOD, newest=F.max(_version()))
+    marked = attach(_without_copies(lines), TABLE_PERIOD, newest=F.max(_version()))
     return marked.withColumn("is_current", _version() == F.col("newest")).drop("newest")
 
 
@@ -95,13 +108,15 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return current_lines(stored.unionByName(deliveries))
 
 
+def line_counts() -> list[Column]:
+    """Aggregates that count ``lines`` and their ``numbers``, with the ``total`` of those as absolute values."""
+    total = F.coalesce(F.sum(F.abs("value")), F.lit(0.0))
+    return [F.count("*").alias("lines"), F.count("value").alias("numbers"), total.alias("total")]
+
+
 def load_summary(panel: DataFrame) -> DataFrame:
-    """Per load of the current panel, its ``lines``, its ``numbers`` and the ``total`` of their absolute values."""
-    return panel.groupBy(*TABLE_PERIOD, "load_id", "landed_at").agg(
-        F.count("*").alias("lines"),
-        F.count("value").alias("numbers"),
-        F.coalesce(F.sum(F.abs("value")), F.lit(0.0)).alias("total"),
-    )
+    """The :func:`line_counts` of each load of the current panel."""
+    return panel.groupBy(*TABLE_PERIOD, "load_id", "landed_at").agg(*line_counts())
 
 
 def _compare_last_two(lines: DataFrame, attach: Attach) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import stacked
@@ -20,11 +20,14 @@ TOLERANCE = 0.05
 # Figures are compared in powers of ten, on a scale that runs smoothly through zero below this unit.
 _UNIT = 0.01
 
-# A departure is measured against at least this many other figures, whose spread is taken to be at
-# least this many powers of ten (about a quarter), so that a flat series does not make noise alarming.
-_MIN_OTHERS = 2
+# A departure is measured among at least this many figures, whose spread is taken to be at least
+# this many powers of ten (about a quarter), so that a flat series does not make noise alarming.
+_MIN_FIGURES = 3
 _MIN_SPREAD = 0.1
 
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SPREAD_PER_DEVIATION = 1.4826
+
 # The score from which a figure should be looked at.
 SUSPECT_SCORE = 6.0
 
@@ -33,11 +36,12 @@ def _figures(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("instrument").isNotNull() & F.col("value").isNotNull())
 
 
-def _check_totals(amounts: DataFrame) -> DataFrame:
+def check_totals(amounts: DataFrame, table: list[str] = TABLE_PERIOD) -> DataFrame:
+    """The totals that do not add up among the distinct ``amounts`` of each ``table``."""
     agent, instrument, value, is_total = map(F.col, ("agent", "instrument", "value", "is_total"))
     roles = stacked([(F.lit("across"), instrument, agent == TOTAL), (F.lit("down"), agent, instrument == TOTAL_LINE)])
-    terms = _figures(amounts).select(*TABLE_PERIOD, value, roles.alias("direction", "label", "is_total"))
-    checks = terms.groupBy(*TABLE_PERIOD, "direction", "label").agg(
+    terms = _figures(amounts).select(*table, value, roles.alias("direction", "label", "is_total"))
+    checks = terms.groupBy(*table, "direction", "label").agg(
         F.sum(F.when(is_total, value)).alias("published"),
         F.sum(F.when(is_total, 0.0).otherwise(value)).alias("summed"),
     )
@@ -46,24 +50,25 @@ def _check_totals(amounts: DataFrame) -> DataFrame:
 
 def total_breaks(deliveries: DataFrame) -> DataFrame:
     """Published totals that differ from the sum of their parts, ``across`` agents or ``down`` instruments."""
-    return analyse_current(deliveries, lambda lines, _: _check_totals(lines), F.col("metric") == AMOUNT)
+    return analyse_current(deliveries, lambda lines, _: check_totals(lines), F.col("metric") == AMOUNT)
 
 
-def _check_shares(lines: DataFrame, attach: Attach) -> DataFrame:
+def check_shares(lines: DataFrame, attach: Attach, table: list[str] = TABLE_PERIOD) -> DataFrame:
+    """The shares that contradict their amounts among the distinct ``lines`` of each ``table``."""
     metric, value, amount = F.col("metric"), F.col("value"), F.col("amount")
-    figures = _figures(lines).groupBy(*PORTFOLIO, "instrument").agg(
+    figures = _figures(lines).groupBy(*table, "agent", "instrument").agg(
         F.sum(F.when(metric == AMOUNT, value)).alias("amount"),
         F.sum(F.when(metric == SHARE, value)).alias("published_pct"),
     )
     published_total = F.when((F.col("instrument") == TOTAL_LINE) & (amount > 0), amount)
-    figures = attach(figures, PORTFOLIO, assets=F.max(published_total))
+    figures = attach(figures, [*table, "agent"], assets=F.max(published_total))
     checked = figures.withColumn("computed_pct", 100 * amount / F.col("assets")).drop("assets")
     return checked.where(F.abs(F.round(F.col("published_pct") - F.col("computed_pct"), 6)) > TOLERANCE)
 
 
 def share_breaks(deliveries: DataFrame) -> DataFrame:
     """Published percentages that differ from the amount's share of the agent's published total."""
-    return analyse_current(deliveries, _check_shares)
+    return analyse_current(deliveries, check_shares)
 
 
 def respellings(deliveries: DataFrame) -> DataFrame:
@@ -80,31 +85,31 @@ def respellings(deliveries: DataFrame) -> DataFrame:
     return compared.where(F.col("instrument") != F.col("usual")).drop("label")
 
 
-def _against_others(figures: DataFrame, attach: Attach, keys: list[str], **measures: str) -> DataFrame:
-    """Compare some columns of each figure with the other figures of its group.
+def _against_group(figures: DataFrame, attach: Attach, keys: list[str], **measures: str) -> DataFrame:
+    """Compare some columns of each figure with all figures of its group.
 
-    ``{name}_gap`` is the difference from their mean, and ``{name}_z`` the same in units of their
-    spread. Leaving the figure itself out keeps a wild value from hiding behind the spread it causes.
+    ``{name}_gap`` is the difference from their median, and ``{name}_z`` the same in units of their median
+    absolute deviation. Unlike a mean and a variance, these stay put until half of the figures are wild.
     """
-    sums, departures = {}, {}
-    for name, column in measures.items():
-        own = F.col(column)
-        moments = {f"{name}_count": F.count(own), f"{name}_sum": F.sum(own), f"{name}_squares": F.sum(own * own)}
-        count, total, squares = map(F.col, moments)
-        others = F.when(count > _MIN_OTHERS, count - 1)
-        mean = (total - own) / others
-        variance = (squares - own * own - others * mean * mean) / (others - 1)
-        sums |= moments
-        departures |= {f"{name}_gap": own - mean, f"{name}_z": (own - mean) / F.sqrt(variance + _MIN_SPREAD**2)}
-    return attach(figures, keys, **sums).withColumns(departures).drop(*sums)
+    medians = {name: F.percentile_approx(column, 0.5) for name, column in measures.items()}
+    counts = {f"{name}_count": F.count(column) for name, column in measures.items()}
+    departures = {
+        f"{name}_gap": F.when(F.col(f"{name}_count") >= _MIN_FIGURES, F.col(column) - F.col(name))
+        for name, column in measures.items()
+    }
+    centred = attach(figures, keys, **medians, **counts).withColumns(departures).drop(*medians, *counts)
+    gaps = {name: F.col(f"{name}_gap") for name in measures}
+    scaled = attach(centred, keys, **{name: F.percentile_approx(F.abs(gap), 0.5) for name, gap in gaps.items()})
+    spreads = {name: F.hypot(_SPREAD_PER_DEVIATION * F.col(name), _MIN_SPREAD) for name in measures}
+    return scaled.withColumns({f"{name}_z": gap / spreads[name] for name, gap in gaps.items()}).drop(*measures)
 
 
 def _score(lines: DataFrame, attach: Attach) -> DataFrame:
     value, expected, gap = F.col("value"), F.col("expected"), F.col("history_gap")
     columns = [*LINE, *PORTFOLIO, "metric", "instrument", "value"]
-    figures = _figures(lines).select(*columns, (F.asinh(value / _UNIT) / math.log(10)).alias("level"))
-    figures = _against_others(figures, attach, SERIES, history="level")
-    figures = _against_others(figures, attach, _PEERS, move="history_gap", size="level")
+    figures = lines.where(value.isNotNull()).select(*columns, (F.asinh(value / _UNIT) / math.log(10)).alias("level"))
+    figures = _against_group(figures, attach, SERIES, history="level")
+    figures = _against_group(figures, attach, _PEERS, move="history_gap", size="level")
     peer_z = F.coalesce("move_z", F.when(gap.isNull(), F.col("size_z")))
     scored = figures.withColumns(
         {
@@ -124,7 +129,7 @@ def _score(lines: DataFrame, attach: Attach) -> DataFrame:
 
 
 def anomaly_scores(deliveries: DataFrame) -> DataFrame:
-    """Score every labelled number of the current panel by how much it looks like a slip.
+    """Score every number of the current panel, labelled or not, by how much it looks like a slip.
 
     ``history_z`` measures it against its own series, whose usual value is ``expected``. ``peer_z``
     measures that departure against the other agents' in the same period, or its size against theirs

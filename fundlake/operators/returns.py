@@ -194,6 +194,30 @@ def growth_to_date(series: DataFrame) -> DataFrame:
     )
 
 
+def savings_plans(series: DataFrame, last_month: date) -> DataFrame:
+    """What paying 1 a month from each ``start_month`` has grown to after ``last_month``, and the fund's ``rank`` by it.
+
+    A month without a return counts as flat. Each payment grows by all returns from its own month on, so one
+    pass backwards in time gives the balances of all starts.
+    """
+    r, number, end = F.col("r"), month_number(F.col("month")), month_number(F.lit(last_month))
+    backwards = Window.partitionBy(*SERIES).orderBy(F.desc("month"))
+    to_the_end = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grown = series.withColumn("worth", F.product(1 + F.coalesce(r, F.lit(0.0))).over(to_the_end))
+    absent_after = F.coalesce(F.lag(number).over(backwards), end + 1) - number - 1
+    grown = grown.withColumn("payments", F.col("worth") + absent_after * F.lag("worth", 1, 1.0).over(backwards))
+    plans = grown.select(
+        *SERIES,
+        F.col("month").alias("start_month"),
+        (end - number + 1).alias("paid"),
+        (end - number + 1 - F.count(r).over(to_the_end)).cast("int").alias("unknown_months"),
+        F.sum("payments").over(to_the_end).alias("balance"),
+    )
+    plans = plans.withColumn("rivals", F.collect_list("balance").over(Window.partitionBy("site_id", "start_month")))
+    better = F.filter("rivals", lambda rival: rival - F.col("balance") > _EPSILON)
+    return plans.withColumn("rank", F.array_size(better) + 1).drop("rivals")
+
+
 def yearly_returns(series: DataFrame) -> DataFrame:
     """Each fund's compounded return per calendar year with its best and worst month, the earliest of equals."""
     r = F.col("r")

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# A side of a join whose measured size is at most this is broadcast.
+BROADCAST_BYTES = 10 * 1024**2
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows that are small but costly to process, divided among all cores by ``keys`` or else evenly.

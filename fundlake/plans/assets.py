@@ -24,7 +24,7 @@ def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _roster(spark: SparkSession, data_dir: str) -> assets.Roster:
-    return assets.roster(read_table(spark, data_dir, "administrators"))
+    return assets.Roster(read_table(spark, data_dir, "administrators"))
 
 
 def asset_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

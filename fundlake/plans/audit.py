@@ -1,7 +1,9 @@
 """Audit the data folder against what the sites published and what the catalogues expect.
 
 With ``folder``, a job reads the tree there in place of the ``landed_files`` table; the ``files``
-folder that the landing jobs write is such a tree.
+folder that the landing jobs write is such a tree. ``site`` limits a job to one site, and says whose
+the folder is if its paths name none. ``catalogue`` replaces the ``catalogues`` table by the JSON files
+of such a tree, or by one ``.json`` file for all sites and datasets.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,28 +12,39 @@ from pyspark.sql import functions as F
 from fundlake.functions.periods import Years, in_scope
 from fundlake.operators import audit, catalogues, landed
 from fundlake.operators.families import families, with_family_sizes
+from fundlake.operators.links import PUBLICATION
 from fundlake.sinks.csv_folders import rounded
 from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR
 from fundlake.sinks.output import Output
-from fundlake.sources.folders import read_catalogues, read_landed_files
+from fundlake.sources.folders import of_site, one_catalogue_for, read_catalogues, read_landed_files
 from fundlake.sources.tables import read_spread, read_table
 from fundlake.vocabulary import PAGE_DATASETS
 
-# The last month audited unless another is given. It is not read from the clock, so that a rerun
-# gives the same audit.
+# The last month audited unless another is given, so that calling a job again gives the same audit.
+# The command line passes the clock's month instead.
 CURRENT_MONTH = "202602"
 
 
-def _scope(dataset: str | None, years: Years | None) -> Column:
+def _scope(dataset: str | None, years: Years | None, site: int | None = None) -> Column:
     if dataset not in (None, *PAGE_DATASETS):
         raise ValueError(f"dataset must be one of {', '.join(PAGE_DATASETS)}: {dataset!r}")
-    return in_scope(years=years) & F.col("dataset").isin([dataset] if dataset else list(PAGE_DATASETS))
+    return in_scope(years=years) & of_site(site) & F.col("dataset").isin([dataset] if dataset else list(PAGE_DATASETS))
 
 
-def _coverage(spark: SparkSession, data_dir: str, scope: Column, current_month: str, folder: str | None) -> DataFrame:
-    files = landed.table_files(read_landed_files(spark, data_dir, folder)).where(scope)
-    return audit.monthly_coverage(read_table(spark, data_dir, "index_pages").where(scope), files, current_month)
+def _files(spark: SparkSession, data_dir: str, folder: str | None, site: int | None) -> DataFrame:
+    return landed.table_files(read_landed_files(spark, data_dir, folder, site))
+
+
+def _coverage(data_dir: str, files: DataFrame, scope: Column, current_month: str) -> DataFrame:
+    visits = read_table(files.sparkSession, data_dir, "index_pages")
+    return audit.monthly_coverage(visits.where(scope), files.where(scope), current_month)
+
+
+def _catalogues(data_dir: str, catalogue: str | None, site: int | None, audited: DataFrame) -> DataFrame:
+    if catalogue is not None and catalogue.endswith(".json"):
+        return one_catalogue_for(audited, catalogue)
+    return read_catalogues(audited.sparkSession, data_dir, catalogue, site)
 
 
 def audit_coverage(
@@ -43,12 +56,13 @@ def audit_coverage(
     years: Years | None = None,
     current_month: str = CURRENT_MONTH,
     folder: str | None = None,
+    site: int | None = None,
 ) -> DataFrame:
     """Compare, month by month, the number of tables published with the number landed, and give a status."""
-    scope = _scope(dataset, years)
-    coverage = _coverage(spark, data_dir, scope, current_month, folder)
+    scope = _scope(dataset, years, site)
+    coverage = _coverage(data_dir, _files(spark, data_dir, folder, site), scope, current_month)
     with Output(spark, out_dir) as out:
-        stored = out.table("audit", BY_DATASET_AND_YEAR).replace_folders(coverage)
+        stored = out.keyed("audit", PUBLICATION, BY_DATASET_AND_YEAR).upsert(coverage)
     return stored.where(scope & (F.col("period") <= current_month))
 
 
@@ -61,13 +75,16 @@ def audit_completeness(
     years: Years | None = None,
     current_month: str = CURRENT_MONTH,
     folder: str | None = None,
+    site: int | None = None,
 ) -> DataFrame:
     """Sum the monthly audit into yearly totals and a completeness percentage."""
-    coverage = _coverage(spark, data_dir, _scope(dataset, years), current_month, folder)
+    scope = _scope(dataset, years, site)
+    coverage = _coverage(data_dir, _files(spark, data_dir, folder, site), scope, current_month)
     with Output(spark, out_dir) as out:
-        yearly = out.table("completeness").replace(audit.yearly_completeness(coverage))
+        yearly = out.keyed("completeness", ["site_id", "dataset", "year"]).upsert(audit.yearly_completeness(coverage))
         out.report("completeness", rounded(yearly, 1))
-        return yearly
+    dated = yearly.withColumn("period", F.col("year").cast("string"))
+    return dated.where(scope & (F.col("period") <= current_month)).drop("period")
 
 
 def audit_missing_tables(
@@ -79,22 +96,24 @@ def audit_missing_tables(
     years: Years | None = None,
     current_month: str = CURRENT_MONTH,
     folder: str | None = None,
+    site: int | None = None,
+    catalogue: str | None = None,
     include_missing: bool = False,
 ) -> DataFrame:
     """Name the catalogued tables that each incomplete month lacks, and report catalogues that cannot be used.
 
     Months of which nothing has landed lack their whole catalogue, and are listed only with ``include_missing``.
     """
-    lists = read_catalogues(spark, data_dir)
-    files = landed.table_files(read_landed_files(spark, data_dir, folder))
+    scope, files = _scope(dataset, years, site), _files(spark, data_dir, folder, site)
     listed = F.col("status").isin(["INCOMPLETE", "MISSING"] if include_missing else ["INCOMPLETE"])
     with Output(spark, out_dir) as out:
-        coverage = out.stage(_coverage(spark, data_dir, _scope(dataset, years), current_month, folder))
+        coverage = out.stage(_coverage(data_dir, files, scope, current_month))
+        lists = _catalogues(data_dir, catalogue, site, coverage)
         out.report("catalogue_problems", catalogues.catalogue_problems(lists, coverage))
         missing = audit.missing_tables(coverage.where(listed), catalogues.expected_stems(lists), files)
-        missing = out.table("missing_tables").replace(audit.as_file_list(missing, out.scratch))
-        out.report("missing_tables", missing.orderBy("period", "stem", "site_id", "dataset"))
-        return missing
+        stored = out.keyed("missing_tables", PUBLICATION).upsert(audit.as_file_list(missing, out.scratch), coverage)
+        out.report("missing_tables", stored.orderBy("period", "stem", "site_id", "dataset"))
+    return stored.where(scope & (F.col("period") <= current_month))
 
 
 def audit_renamed_tables(
@@ -106,16 +125,19 @@ def audit_renamed_tables(
     years: Years | None = None,
     current_month: str = CURRENT_MONTH,
     folder: str | None = None,
+    site: int | None = None,
+    catalogue: str | None = None,
 ) -> DataFrame:
     """Find the missing tables that did land, under another number or title, and need not be fetched again."""
-    coverage = _coverage(spark, data_dir, _scope(dataset, years), current_month, folder)
-    expected = catalogues.expected_stems(read_catalogues(spark, data_dir))
-    files = landed.table_files(read_landed_files(spark, data_dir, folder))
-    missing = audit.missing_tables(coverage.where(F.col("status") == "INCOMPLETE"), expected, files)
+    scope, files = _scope(dataset, years, site), _files(spark, data_dir, folder, site)
     with Output(spark, out_dir) as out:
-        staged = out.meanwhile(out.stage, missing)
-        kin = out.stage(families(landed.wide_tables(files), out.scratch))
-        return out.table("renamed_tables").replace(audit.renamed_tables(staged.result(), expected, files, kin))
+        auditing = out.meanwhile(out.stage, _coverage(data_dir, files, scope, current_month))
+        kin, coverage = out.stage(families(landed.wide_tables(files), out.scratch)), auditing.result()
+        expected = catalogues.expected_stems(_catalogues(data_dir, catalogue, site, coverage))
+        missing = audit.missing_tables(coverage.where(F.col("status") == "INCOMPLETE"), expected, files)
+        renamed = out.stage(audit.renamed_tables(missing, expected, files, kin))
+        stored = out.keyed("renamed_tables", PUBLICATION).upsert(renamed, examined=coverage)
+    return stored.where(scope & (F.col("period") <= current_month))
 
 
 def publication_delays(
@@ -125,20 +147,27 @@ def publication_delays(
     return audit.first_listings(read_spread(spark, data_dir, "index_pages").where(_scope(dataset, years)))
 
 
-def landed_items(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def landed_items(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, site: int | None = None
+) -> DataFrame:
     """List the tables that have landed for each period, whichever folder layout they lie in."""
-    return landed.inventory(read_landed_files(spark, data_dir, folder))
+    return landed.inventory(read_landed_files(spark, data_dir, folder, site))
 
 
 def catalogue_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    site: int | None = None,
 ) -> DataFrame:
     """Write the names of each period's non-empty tables to ``s{site}/{dataset}/catalogues/{period}.json``."""
-    files = read_landed_files(spark, data_dir, folder)
+    files = _files(spark, data_dir, folder, site)
     name = F.concat("period", F.lit(".json"))
     file = file_at(site_folder(), F.col("dataset"), "catalogues", name, content=F.to_json("stems"))
     with Output(spark, out_dir) as out:
-        lists = out.table("catalogues").replace(catalogues.period_catalogues(files))
+        lists = out.keyed("catalogues", PUBLICATION).upsert(catalogues.period_catalogues(files), examined=files)
         out.save_files(lists.select(F.array(file).alias("files")))
         return lists
 

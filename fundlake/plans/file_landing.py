@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import vocabulary as v
+from fundlake.functions.archives import is_archive
 from fundlake.functions.periods import Years, in_scope, year_of
 from fundlake.operators import downloads as ops
 from fundlake.operators.downloads import FUND_YEAR, SITE_PERIOD
@@ -26,10 +27,21 @@ def _everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _archive_files(backup: list, member_folder: list) -> Column:
-    """An archive's ``content`` at the path ``backup``, and its ``members`` in a folder of their own."""
-    members = F.transform("members", lambda entry: file_at(*member_folder, entry["member"], content=entry["content"]))
-    return F.array_append(F.coalesce(members, F.array()), file_at(*backup, content=F.col("content")))
+def _save_archives(out: Output, archives: DataFrame, backup: list, member_folder: list, members: Column) -> DataFrame:
+    """Write each archive at the path ``backup`` and its members in a folder of their own; a row per archive.
+
+    ``members`` is the aggregate by which that row describes them.
+    """
+    content = F.col("content")
+    as_member = file_at(*member_folder, F.col("member"), content=content)
+    file = F.when(is_archive(), file_at(*backup, content=content)).otherwise(as_member)
+    size = F.when(is_archive(), 0).otherwise(F.length(content))
+    saved = out.save_files(archives.withColumns({"bytes": size, "files": F.array(file)}).drop("content"))
+    return saved.groupBy(*SITE_PERIOD, "outcome", "download_id").agg(
+        members.alias("members"),
+        F.sum("bytes").alias("bytes"),
+        F.sort_array(F.collect_list(F.get("unwritable", 0))).alias("unwritable"),
+    )
 
 
 def save_unit_values(out: Output, downloads: DataFrame, only: Selection = _everything) -> DataFrame:
@@ -44,24 +56,19 @@ def save_unit_values(out: Output, downloads: DataFrame, only: Selection = _every
             "files": F.array(file_at(site_folder(), v.UNIT_VALUES, path, content=content)),
         }
     )
-    return out.table("unit_value_files", BY_YEAR).upsert(out.save_files(years.drop("content")), FUND_YEAR)
+    return out.keyed("unit_value_files", FUND_YEAR, BY_YEAR).upsert(out.save_files(years.drop("content")))
 
 
 def save_price_archives(out: Output, downloads: DataFrame, only: Selection = _everything) -> DataFrame:
     """Write ``s{site}/precios_if/{year}/{month}/zip/p{day}.zip`` and its members in ``../txt/{day}/``."""
     period = F.col("period")
     folder = [site_folder(), v.DAILY_PRICES, F.substring(period, 1, 4), F.substring(period, 5, 2)]
-    archives = ops.price_archives(only(ops.deciding_price_downloads(downloads))).select(
-        *SITE_PERIOD,
-        "outcome",
-        "download_id",
-        F.array_size("members").cast("bigint").alias("members"),
-        ops.member_bytes().alias("bytes"),
-        _archive_files([*folder, "zip", ops.price_archive_name(period)], [*folder, "txt", period]).alias("files"),
-    )
-    days = only(ops.expected_price_days(downloads)).join(out.save_files(archives), SITE_PERIOD, "left")
+    archives = ops.price_archives(only(ops.deciding_price_downloads(downloads)))
+    backup = [*folder, "zip", ops.price_archive_name(period)]
+    saved = _save_archives(out, archives, backup, [*folder, "txt", period], F.count("member"))
+    days = only(ops.expected_price_days(downloads)).join(saved, SITE_PERIOD, "left")
     days = days.fillna({"outcome": "not_tried", "members": 0, "bytes": 0})
-    return out.table("price_days", BY_YEAR).upsert(days, SITE_PERIOD)
+    return out.keyed("price_days", SITE_PERIOD, BY_YEAR).upsert(days)
 
 
 def save_balance_archives(out: Output, downloads: DataFrame, only: Selection = _everything) -> DataFrame:
@@ -69,15 +76,9 @@ def save_balance_archives(out: Output, downloads: DataFrame, only: Selection = _
     period = F.col("period")
     folder = [site_folder(), v.MONTHLY_BALANCES, F.substring(period, 1, 4)]
     backup = [*folder, "zip", F.format_string(f"{v.MONTHLY_BALANCES}_%s.zip", period)]
-    months = ops.balance_archives(only(ops.deciding_balance_downloads(downloads))).select(
-        *SITE_PERIOD,
-        "outcome",
-        "download_id",
-        F.coalesce(F.sort_array("members.member"), F.array()).alias("members"),
-        ops.member_bytes().alias("bytes"),
-        _archive_files(backup, [*folder, "csv", period]).alias("files"),
-    )
-    return out.table("balance_months", BY_YEAR).upsert(out.save_files(months), SITE_PERIOD)
+    archives = ops.balance_archives(only(ops.deciding_balance_downloads(downloads)))
+    months = _save_archives(out, archives, backup, [*folder, "csv", period], F.sort_array(F.collect_list("member")))
+    return out.keyed("balance_months", SITE_PERIOD, BY_YEAR).upsert(months)
 
 
 def ingest_unit_values(
@@ -132,5 +133,6 @@ def ingest_monthly_balances(
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of every downloaded archive with size and checksum, flagging unsafe and corrupt ones."""
-    entries = ops.archive_entries(ops.served_archives(read_table(spark, data_dir, "downloads")))
+    archives = ops.served_archives(read_table(spark, data_dir, "downloads"))
+    entries = ops.archive_entries(archives.select("download_id", "content"))
     return entries.select("download_id", "member_no", "member", "kind", "bytes", "sha256").distinct()

@@ -1,13 +1,16 @@
 """Read the contents of the downloaded files: unit values, instrument prices and balances."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlake.operators import daily_values, downloads, file_lines, returns
+from fundlake.functions.archives import is_archive
+from fundlake.operators import daily_values, downloads, file_lines, prices, returns
+from fundlake.operators.downloads import FUND_YEAR, SITE_PERIOD
+from fundlake.operators.prices import SITE_DAY
 from fundlake.sinks.layouts import BY_YEAR, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
-_BY_YEAR_OF_DAY = Layout({"year": "year(day)"})
 _BY_MONTH_OF_DAY = Layout({"year": "year(day)", "month": "month(day)"}, gather=True)
 
 
@@ -15,12 +18,17 @@ def _unit_value_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.unit_value_files(read_table(spark, data_dir, "downloads"))
 
 
+def _without_packed_bytes(archives: DataFrame) -> DataFrame:
+    return archives.withColumn("content", F.when(~is_archive(), F.col("content")))
+
+
 def unit_value_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the unit value files as one daily series per fund and administrator, by year."""
     with Output(spark, out_dir) as out:
         files = out.stage(_unit_value_files(spark, data_dir))
         out.quarantine("unit_value_files", file_lines.unreadable_unit_value_files(files))
-        return out.table("unit_values", _BY_YEAR_OF_DAY).replace(file_lines.unit_values(files))
+        table = out.keyed("unit_values", FUND_YEAR, BY_YEAR)
+        return file_lines.from_earliest_file(table.upsert(file_lines.unit_values_by_file(files), examined=files))
 
 
 def unit_value_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +50,40 @@ def unit_value_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_values.daily_indicators(file_lines.unit_values(_unit_value_files(spark, data_dir)))
 
 
+def _store_quotes(out: Output, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Merge the quotes of the downloaded days; all stored quotes, and those days with their ``outcome``."""
+    deciding = downloads.deciding_price_downloads(read_table(out.spark, data_dir, "downloads"))
+    archives = out.stage(_without_packed_bytes(downloads.price_archives(deciding)))
+    lines, days = file_lines.price_lines(archives), archives.where(is_archive()).select(*SITE_DAY, "outcome")
+    out.quarantine("price_lines", file_lines.malformed_lines(lines))
+    return out.keyed("prices", SITE_DAY, _BY_MONTH_OF_DAY).upsert(file_lines.quotes(lines), examined=days), days
+
+
 def daily_price_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the daily price files as one history per instrument, with each price's change, by year and month."""
-    days = downloads.deciding_price_downloads(read_table(spark, data_dir, "downloads"))
+    """Store the daily price files by year and month, and return one history per instrument with its changes."""
+    with Output(spark, out_dir) as out:
+        return prices.with_changes(_store_quotes(out, data_dir)[0])
+
+
+def valuation_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every instrument a price on every weekday, telling holidays, failed landings and missing quotes apart.
+
+    The series of each downloaded site is derived from the quotes and days of all runs so far.
+    """
     with Output(spark, out_dir) as out:
-        lines = file_lines.price_lines(out.stage(downloads.price_archives(days).drop("content")))
-        out.quarantine("price_lines", file_lines.malformed_lines(lines))
-        return out.table("prices", _BY_MONTH_OF_DAY).replace(file_lines.price_history(lines))
+        quotes, days = _store_quotes(out, data_dir)
+        sites = out.stage(days.select("site_id").distinct())
+        outcomes = out.keyed("price_outcomes", SITE_DAY).upsert(days)
+        series = prices.carried_forward(quotes.join(sites, "site_id", "left_semi"), outcomes)
+        return out.keyed("valuation_prices", SITE_DAY, _BY_MONTH_OF_DAY).upsert(series, examined=sites)
 
 
 def balance_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the lines of the monthly balances by year, and total each account per fund and over all funds."""
     months = downloads.deciding_balance_downloads(read_table(spark, data_dir, "downloads"))
     with Output(spark, out_dir) as out:
-        lines = file_lines.balance_lines(out.stage(downloads.balance_archives(months).drop("content")))
+        archives = out.stage(_without_packed_bytes(downloads.balance_archives(months)))
+        lines = file_lines.balance_lines(archives)
         out.quarantine("balance_lines", file_lines.malformed_lines(lines))
-        return file_lines.account_totals(out.table("balances", BY_YEAR).replace(file_lines.balances(lines)))
+        stored = out.keyed("balances", SITE_PERIOD, BY_YEAR).upsert(file_lines.balances(lines), examined=archives)
+        return file_lines.account_totals(stored)

@@ -1,8 +1,8 @@
 """Collect particular tables of the aggregated portfolios over many months.
 
 Every job merges its months into a table, writes them as CSV, and reports each as ``ok``,
-``no_data`` or ``error``. A month that fails stops no other and keeps what an earlier run stored for
-it. With ``append``, all months stored so far are also written to one CSV folder.
+``no_data`` or ``error``. A month that fails stops no other, and gives nothing whatever an earlier run
+stored for it. With ``append``, all months stored so far are also written as one CSV.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,26 +10,30 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.periods import Years, in_scope, year_of
 from fundlake.operators import monthly_reports as reports
+from fundlake.operators.links import within_ids_of
 from fundlake.operators.monthly_reports import MONTH, Report
+from fundlake.sinks.csv_folders import write_csv_years
 from fundlake.sinks.files import file_at, site_folder
-from fundlake.sinks.layouts import BY_MONTH, BY_SITE_AND_YEAR, BY_YEAR, Layout
+from fundlake.sinks.layouts import BY_MONTH, BY_YEAR, BY_YEAR_AND_SITE, Layout
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
 _BY_MONTH_AND_FUND = Layout(BY_MONTH.folders | {"part": "fund"}, gather=True)
 
 
-def _file(report: Report, kind: str, content: Column) -> Column:
+def _file(report: Report, kind: str, content: Column, only_replaces: Column | bool = False) -> Column:
     """The ``files`` of a page: ``s{site}/{report}/{year}/{kind}/{part}_{period}.{kind}``."""
     name = F.format_string(f"%s_%s.{kind}", "part", "period")
-    file = file_at(site_folder(), report.name, F.substring("period", 1, 4), kind, name, content=content)
-    return F.array(file).alias("files")
+    path = site_folder(), report.name, F.substring("period", 1, 4), kind, name
+    return F.array(file_at(*path, content=content, only_replaces=only_replaces)).alias("files")
 
 
 def _collect(out: Output, data_dir: str, report: Report, years: Years | None) -> DataFrame:
     """Find and parse the report's pages, back them up and report the outcome of each."""
-    scope = in_scope(years=years)
-    visits, fetches = (read_table(out.spark, data_dir, name).where(scope) for name in ("index_pages", "table_pages"))
+    visits = read_table(out.spark, data_dir, "index_pages").where(in_scope(years=years))
+    fetches = read_table(out.spark, data_dir, "table_pages")
+    if years is not None:
+        fetches = fetches.where(within_ids_of(visits))
     pages = out.stage(reports.report_pages(report, visits, fetches))
     out.meanwhile(out.save_files, pages.select(_file(report, "html", F.col("html"))))
     out.report(f"{report.name}_outcomes", pages.drop("html", "grid"), BY_YEAR)
@@ -37,14 +41,20 @@ def _collect(out: Output, data_dir: str, report: Report, years: Years | None) ->
 
 
 def _store(
-    out: Output, report: Report, rows: DataFrame, years: Years | None, append: bool = False, layout: Layout = BY_MONTH
+    out: Output,
+    report: Report,
+    pages: DataFrame,
+    rows: DataFrame,
+    years: Years | None,
+    append: bool = False,
+    layout: Layout = BY_MONTH,
 ) -> DataFrame:
-    stored = out.table(report.name, BY_YEAR).upsert(rows, MONTH)
-    asked = stored.where(in_scope(years=years))
-    out.report(report.name, asked, layout)
+    stored = out.keyed(report.name, MONTH, BY_YEAR).upsert(rows, examined=pages)
+    examined_years = [year for (year,) in pages.select(year_of(F.col("period"))).distinct().collect()]
+    out.meanwhile(write_csv_years, stored, f"{out.root}/reports/{report.name}", layout, examined_years)
     if append:
         out.report(f"{report.name}_appended", stored)
-    return asked
+    return stored.where(in_scope(years=years))
 
 
 def first_table_panel(
@@ -56,7 +66,7 @@ def first_table_panel(
         pages = _collect(out, data_dir, report, years)
         site_years = pages.groupBy("site_id", year_of(F.col("period")).alias("year"))
         out.report("first_table_months", site_years.agg(F.count_if(F.col("outcome") == "ok").alias("months_loaded")))
-        return _store(out, report, reports.panel_by_headers(pages), years, layout=BY_SITE_AND_YEAR)
+        return _store(out, report, pages, reports.panel_by_headers(pages), years, layout=BY_YEAR_AND_SITE)
 
 
 def fund_portfolio_panel(
@@ -65,7 +75,7 @@ def fund_portfolio_panel(
     """Build the long panel by fund from each month's spreadsheet-style page, naming columns by position."""
     with Output(spark, out_dir) as out:
         pages = _collect(out, data_dir, reports.FUND_PORTFOLIOS, years)
-        return _store(out, reports.FUND_PORTFOLIOS, reports.panel_by_position(pages), years, append)
+        return _store(out, reports.FUND_PORTFOLIOS, pages, reports.panel_by_position(pages), years, append)
 
 
 def fund_portfolio_wide(
@@ -74,7 +84,7 @@ def fund_portfolio_wide(
     """Write each month's spreadsheet-style page as a clean table with an amount and a share per fund."""
     with Output(spark, out_dir) as out:
         pages = _collect(out, data_dir, reports.WIDE_FUND_PORTFOLIOS, years)
-        return _store(out, reports.WIDE_FUND_PORTFOLIOS, reports.wide_by_position(pages), years, append)
+        return _store(out, reports.WIDE_FUND_PORTFOLIOS, pages, reports.wide_by_position(pages), years, append)
 
 
 def administrator_portfolio_panel(
@@ -84,7 +94,7 @@ def administrator_portfolio_panel(
     report = reports.ADMINISTRATOR_PORTFOLIOS
     with Output(spark, out_dir) as out:
         pages = _collect(out, data_dir, report, years)
-        return _store(out, report, reports.panel_by_administrator(pages), years, append, _BY_MONTH_AND_FUND)
+        return _store(out, report, pages, reports.panel_by_administrator(pages), years, append, _BY_MONTH_AND_FUND)
 
 
 def diversification_report(
@@ -98,14 +108,18 @@ def diversification_report(
 ) -> DataFrame:
     """Collect the monthly diversification report, whose columns change over time, by column name.
 
-    The report is the table whose address contains ``signature``. The appended CSV has every column
-    that any month has.
+    The report is the table whose address contains ``signature``. Each site's appended CSV,
+    ``s{site}/diversification/appended.csv``, has every column that any of its months has.
     """
     report = reports.diversification(signature)
     with Output(spark, out_dir) as out:
         pages = reports.with_one_header(_collect(out, data_dir, report, years))
-        out.meanwhile(out.save_files, pages.select(_file(report, "csv", reports.csv_with_period())))
-        stored = out.table(report.name, BY_YEAR).upsert(reports.panel_by_heading(pages), MONTH)
+        wide = _file(report, "csv", F.coalesce(reports.csv_with_period(), F.lit("")), F.col("grid").isNull())
+        out.meanwhile(out.save_files, pages.select(wide))
+        stored = out.keyed(report.name, MONTH, BY_YEAR).upsert(reports.panel_by_heading(pages), examined=pages)
         if append:
-            out.report(f"{report.name}_appended", reports.aligned_by_heading(stored))
+            sites = pages.select("site_id").distinct().join(reports.appended_by_heading(stored), "site_id", "left")
+            path, csv = (site_folder(), report.name, "appended.csv"), F.col("csv")
+            file = file_at(*path, content=F.coalesce(csv, F.lit("")), only_replaces=csv.isNull())
+            out.save_files(sites.select(F.array(file).alias("files")))
         return stored.where(in_scope(years=years))

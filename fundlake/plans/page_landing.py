@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fundlake import vocabulary as v
 from fundlake.functions.periods import QUARTER_CLOSES, Years, closes_quarter, in_scope
 from fundlake.operators.cells import value_cells
-from fundlake.operators.links import PUBLICATION, is_table_url, published_links
-from fundlake.operators.published_tables import linked_tables, winning_pages
+from fundlake.operators.links import PUBLICATION, is_table_url, published_links, within_ids_of
+from fundlake.operators.published_tables import link_outcomes, linked_tables, table_csv, winning_pages
 from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, BY_YEAR
 from fundlake.sinks.output import Output
@@ -16,34 +16,48 @@ from fundlake.sources.tables import read_spread, read_table
 _LINK = ["index_id", "link_no"]
 
 
-def _file(kind: str) -> Column:
-    """A page's ``html`` or ``csv`` as a file at ``s{site}/{dataset}/{year}/{kind}/{period}/{stem}.{kind}``."""
+def _file(site: Column, kind: str, content: Column) -> Column:
+    """A page or its table as a file at ``s{site}/{dataset}/{year}/{kind}/{period}/{stem}.{kind}``."""
     year, name = F.substring("period", 1, 4), F.concat("stem", F.lit(f".{kind}"))
-    return file_at(site_folder(), F.col("dataset"), year, kind, F.col("period"), name, content=F.col(kind))
+    return file_at(site, F.col("dataset"), year, kind, F.col("period"), name, content=content)
 
 
-def save_tables(out: Output, tables: DataFrame) -> DataFrame:
-    """Write the files of staged :func:`linked_tables` and record every link in the ``page_links`` table.
+def stage_tables(out: Output, data_dir: str, visits: DataFrame, wanted_fetches: Column) -> DataFrame:
+    """The :func:`linked_tables` of some visits; ``wanted_fetches`` lets the scan skip fetches that none can need."""
+    fetches = read_table(out.spark, data_dir, "table_pages").where(wanted_fetches)
+    return out.stage(linked_tables(published_links(visits), fetches))
+
+
+def save_tables(out: Output, tables: DataFrame, visits: DataFrame, site_folders: bool = True) -> DataFrame:
+    """Write the files of the visits' staged tables, and make their links those of their periods in ``page_links``.
 
     Returns that table. A link is recorded after its files exist; ``kept`` marks the one whose table
     is in the CSV, and a failed link is a row like any other.
     """
-    winners = winning_pages(tables, *_LINK, "html", "csv")
-    saved = out.save_files(winners.select(*_LINK, "replaced", F.array(_file("html"), _file("csv")).alias("files")))
+    site = site_folder() if site_folders else F.lit(None)
+    files = F.array(_file(site, "html", F.col("html")), _file(site, "csv", table_csv()))
+    winners = winning_pages(tables, "html", "grid", "figures")
+    saved = out.save_files(winners.select(*_LINK, "replaced", files.alias("files")))
     kept = F.col("replaced").isNotNull() & (F.col("outcome") == "ok")
-    links = tables.drop("html", "csv", "grid").join(saved, _LINK, "left").withColumn("kept", kept)
-    return out.table("page_links", BY_DATASET_AND_YEAR).upsert(links, PUBLICATION)
+    links = link_outcomes(tables).join(saved, _LINK, "left").withColumn("kept", kept)
+    return out.keyed("page_links", PUBLICATION, BY_DATASET_AND_YEAR).upsert(links, examined=visits)
 
 
-def _read_tables(spark: SparkSession, data_dir: str, dataset: str, scope: Column) -> DataFrame:
-    index_pages = read_spread(spark, data_dir, "index_pages").where(scope & (F.col("dataset") == dataset))
-    fetches = read_table(spark, data_dir, "table_pages").where(scope & is_table_url((dataset,)))
-    return linked_tables(published_links(index_pages), fetches)
+def _read_tables(
+    out: Output, data_dir: str, dataset: str, period: str | None, years: Years | None
+) -> tuple[DataFrame, DataFrame]:
+    """The visits to a dataset in some periods, and their staged tables."""
+    wanted = in_scope(period, years) & (F.col("dataset") == dataset)
+    fetches = is_table_url((dataset,))
+    if (period, years) != (None, None):
+        fetches &= within_ids_of(read_table(out.spark, data_dir, "index_pages").where(wanted))
+    visits = read_spread(out.spark, data_dir, "index_pages").where(wanted)
+    return visits, stage_tables(out, data_dir, visits, fetches)
 
 
-def _land(out: Output, data_dir: str, dataset: str, scope: Column) -> DataFrame:
-    tables = out.stage(_read_tables(out.spark, data_dir, dataset, scope).drop("grid"))
-    return save_tables(out, tables).where(scope & (F.col("dataset") == dataset))
+def _land(out: Output, data_dir: str, dataset: str, period: str | None, years: Years | None) -> DataFrame:
+    visits, tables = _read_tables(out, data_dir, dataset, period, years)
+    return save_tables(out, tables, visits).where(in_scope(period, years) & (F.col("dataset") == dataset))
 
 
 def ingest_aggregate_portfolios(
@@ -60,7 +74,7 @@ def ingest_aggregate_portfolios(
     file, and ``kept`` marks the one that is in it.
     """
     with Output(spark, out_dir) as out:
-        links = _land(out, data_dir, v.AGGREGATE_PORTFOLIOS, in_scope(period, years))
+        links = _land(out, data_dir, v.AGGREGATE_PORTFOLIOS, period, years)
     return links.select(*_LINK, "site_id", "period", "outcome", "fetch_id", "stem", "numbers", "total", "kept")
 
 
@@ -74,7 +88,7 @@ def ingest_detailed_portfolios(
 ) -> DataFrame:
     """Land the monthly security-level portfolios and return the shape and checksum of each CSV written."""
     with Output(spark, out_dir) as out:
-        links = _land(out, data_dir, v.DETAILED_PORTFOLIOS, in_scope(period, years))
+        links = _land(out, data_dir, v.DETAILED_PORTFOLIOS, period, years)
     return links.where("kept").select(
         "site_id", "period", "stem", "fetch_id", "replaced", "header_rows", "body_rows", "width", "numbers", "total"
     )
@@ -95,12 +109,11 @@ def ingest_financial_statements(
     scope = in_scope(period, years)
     if period is not None and period[4:] not in ("", *QUARTER_CLOSES):
         raise ValueError(f"statements are published for quarter closes only, not for {period}")
-    visits = read_table(spark, data_dir, "index_pages").where(scope & (F.col("dataset") == v.STATEMENTS))
-    off_quarter = visits.where(~closes_quarter(F.col("period")).eqNullSafe(True))
     with Output(spark, out_dir) as out:
+        visits, tables = _read_tables(out, data_dir, v.STATEMENTS, period, years)
+        off_quarter = visits.where(~closes_quarter(F.col("period")).eqNullSafe(True))
         out.quarantine("statement_visits", off_quarter.drop("html").withColumn("reason", F.lit("not_a_quarter_close")))
-        tables = out.stage(_read_tables(spark, data_dir, v.STATEMENTS, scope))
-        out.meanwhile(save_tables, out, tables)
+        out.meanwhile(save_tables, out, tables, visits)
         figures = value_cells(winning_pages(tables, "grid")).select(
             "site_id",
             "period",
@@ -112,4 +125,5 @@ def ingest_financial_statements(
             F.col("second_header").alias("metric"),
             "value",
         )
-        return out.table("statement_figures", BY_YEAR).upsert(figures, ["site_id", "period"]).where(scope)
+        stored = out.keyed("statement_figures", ["site_id", "period"], BY_YEAR).upsert(figures, examined=visits)
+        return stored.where(scope)

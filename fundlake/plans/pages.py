@@ -76,7 +76,7 @@ def table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with Output(spark, out_dir) as out:
         grids = out.table("page_grids").replace(parsed.drop("html"))
         gridless = grids.where(F.col("grid").isNull())
-        out.quarantine("page_grids", gridless.select("fetch_id", F.lit("no_table").alias("reason")))
+        out.quarantine("page_grids", gridless.select("fetch_id", pages.why_no_grid("no_table")))
         return cells.all_cells(grids).select("fetch_id", "row_no", "col_no", "is_header", "text")
 
 

@@ -68,7 +68,8 @@ FROM checks WHERE abs(round(published_pct - computed_pct, 6)) > 0.05"""
 RESPELT_LABELS = r"""
 WITH spellings AS (
     SELECT site_id, instrument, count(DISTINCT load_id) AS loads,
-           translate(lower(trim(regexp_replace(instrument, '[\s\v\x85\pZ]+', ' ', 'g'))), 'áéíóúü', 'aeiouu') AS label
+           nfc_normalize(lower(trim(regexp_replace(instrument, '[\s\v\x85\pZ]+', ' ', 'g')))) AS spaced,
+           strip_accents(replace(spaced, 'ñ', 'N')) AS label
     FROM panel_rows WHERE instrument IS NOT NULL GROUP BY site_id, instrument
 ),
 commonest AS (

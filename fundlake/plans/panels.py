@@ -3,35 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.functions.periods import Years, in_scope
 from fundlake.functions.text import metric_name
 from fundlake.operators import landed, long_files, pages, panel
 from fundlake.operators.cells import value_cells
 from fundlake.operators.reshape import to_long, to_wide, wide_column
 from fundlake.sinks.csv_folders import read_csv, write_csv
+from fundlake.sinks.keyed import KeyedTable
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, BY_PERIOD, BY_YEAR
 from fundlake.sinks.output import Output
-from fundlake.sinks.tables import StoredTable
-from fundlake.sources.folders import read_landed_files, read_long_files
+from fundlake.sources.folders import of_site, read_landed_files, read_long_files
 from fundlake.sources.tables import read_table
 from fundlake.vocabulary import FUNDS, METRICS
 
 _WIDE_ROW = [*panel.TABLE_PERIOD, "instrument"]
 
 
-def stored_panel(out: Output) -> StoredTable:
-    """The table that deliveries are merged into; a delivery rewrites only its own period's folder."""
-    return out.table("current_panel", BY_PERIOD)
+def stored_panel(out: Output) -> KeyedTable:
+    """The table that deliveries are merged into; a delivery writes only the tables that it changes."""
+    return out.keyed("current_panel", panel.TABLE_PERIOD, BY_PERIOD)
 
 
 def build_long_panel(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: str | None = None,
+    years: Years | None = None,
+    folder: str | None = None,
+    site: int | None = None,
 ) -> DataFrame:
     """Turn every landed two-header CSV, from ``landed_files`` or the tree at ``folder``, into one long panel."""
-    files = read_landed_files(spark, data_dir, folder)
+    scope = in_scope(period, years) & of_site(site)
     with Output(spark, out_dir) as out:
-        out.quarantine("wide_files", landed.unreadable_files(files))
+        files = out.stage(landed.checked_files(read_landed_files(spark, data_dir, folder, site)).where(scope))
+        out.quarantine("wide_files", files.select("path", *landed.ITEM, "reason").dropna(subset="reason"))
         rows = landed.long_panel(landed.wide_tables(files))
-        return out.table("long_panel", BY_DATASET_AND_YEAR).upsert(rows, landed.ITEM)
+        return out.keyed("long_panel", landed.ITEM, BY_DATASET_AND_YEAR).upsert(rows, examined=files).where(scope)
 
 
 def append_long_files(
@@ -44,15 +53,21 @@ def append_long_files(
         return out.table("appended_panel", BY_YEAR).replace(long_files.panel_records(files))
 
 
-def page_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def page_panel(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    period: str | None = None,
+    years: Years | None = None,
+) -> DataFrame:
     """Go from raw pages straight to one long panel of the newest good version of every table."""
-    fetches = read_table(spark, data_dir, "table_pages")
+    scope = in_scope(period, years)
+    fetches = read_table(spark, data_dir, "table_pages").where(scope)
     with Output(spark, out_dir) as out:
-        raw = fetches.dropDuplicates(["fetch_id"])
-        out.meanwhile(out.table("raw_pages", BY_DATASET_AND_YEAR).upsert, raw, ["fetch_id"])
+        out.meanwhile(out.keyed("raw_pages", pages.FETCH, BY_DATASET_AND_YEAR).add_missing, fetches)
         tables = out.stage(pages.with_grid(pages.newest_pages(fetches)).drop("html"))
-        gridless = tables.where(F.col("grid").isNull())
-        gridless = gridless.select("fetch_id", *pages.ADDRESS, F.lit("no_cells").alias("reason"))
+        gridless = tables.where(F.isnull("grid")).select("fetch_id", *pages.ADDRESS, pages.why_no_grid("no_cells"))
         out.quarantine("pages", pages.unusable_fetches(fetches).unionByName(gridless))
         cells = value_cells(tables, skip_empty_rows=True).select(
             "fetch_id",
@@ -64,7 +79,8 @@ def page_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
             F.col("label").alias("instrument"),
             "value",
         )
-        return out.table("page_panel", BY_DATASET_AND_YEAR).upsert(cells, pages.ADDRESS).drop("url")
+        stored = out.keyed("page_panel", pages.ADDRESS, BY_DATASET_AND_YEAR).upsert(cells, examined=tables)
+        return stored.where(scope).drop("url")
 
 
 def panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -130,3 +130,10 @@ def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_style_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how each middle fund behaves as a mix of the riskiest and the safest."""
     return regressions.style_fits(_months(spark, data_dir))
+
+
+def contribution_backtest(
+    spark: SparkSession, data_dir: str, *, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH
+) -> DataFrame:
+    """Compare the funds as a saver meets them: by what equal monthly payments from each start have grown to."""
+    return returns.savings_plans(_histories(spark, data_dir, first_month, last_month), first_day(last_month))

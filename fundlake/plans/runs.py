@@ -11,9 +11,9 @@ from fundlake.functions.periods import Years, checked_years, in_range
 from fundlake.operators import attempts, links, pages, requests
 from fundlake.operators.downloads import FUND_YEAR, SITE_PERIOD
 from fundlake.operators.links import PUBLICATION
-from fundlake.operators.published_tables import linked_tables
+from fundlake.operators.published_tables import link_outcomes
 from fundlake.plans.file_landing import Selection, save_balance_archives, save_price_archives, save_unit_values
-from fundlake.plans.page_landing import save_tables
+from fundlake.plans.page_landing import save_tables, stage_tables
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
@@ -33,12 +33,10 @@ def _with_landed(tasks: DataFrame, outcomes: DataFrame, keys: list[str], landed:
 
 def _land_pages(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:
     visits = read_table(out.spark, data_dir, "index_pages").where(span)
-    fetches = read_table(out.spark, data_dir, "table_pages").where(links.is_table_url(v.PAGE_DATASETS))
     current = links.current_index_pages(visits).transform(_among(tasks, PUBLICATION))
-    tables = linked_tables(links.published_links(current), fetches.where(links.within_ids_of(visits)))
-    tables = out.stage(tables.drop("grid"))
-    save_tables(out, tables)
-    return _with_landed(tasks, tables, PUBLICATION, F.count("fetch_id"))
+    tables = stage_tables(out, data_dir, current, links.is_table_url(v.PAGE_DATASETS) & links.within_ids_of(visits))
+    save_tables(out, tables, current)
+    return _with_landed(tasks, link_outcomes(tables), PUBLICATION, F.count("fetch_id"))
 
 
 def _land_prices(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:
@@ -78,7 +76,7 @@ def _run_landing(out: Output, data_dir: str, tasks: DataFrame, name: str) -> Dat
     datasets, land = _LANDINGS[name]
     outcome = F.when(F.col("landed") > 0, "done").otherwise("no_data")
     tasks = tasks.where(F.col("dataset").isin(*datasets)).drop("requests")
-    table = out.table(f"{name}_tasks")
+    table = out.keyed(f"{name}_tasks", requests.TASK)
     ledger = table.read(tasks.withColumn("landed", F.lit(0).cast("bigint")).withColumn("outcome", outcome))
     pending = out.stage(tasks.join(ledger.where(F.col("outcome") == "done"), tasks.columns, "left_anti"))
     first, last = pending.agg(F.min("period"), F.max("period")).first()
@@ -86,7 +84,7 @@ def _run_landing(out: Output, data_dir: str, tasks: DataFrame, name: str) -> Dat
         return ledger
     # The span reaches the scans, so a run for one month does not read the documents of all the others.
     landed = land(out, data_dir, in_range(first, last), pending)
-    return table.upsert(landed.withColumn("outcome", outcome), requests.TASK)
+    return table.upsert(landed.withColumn("outcome", outcome))
 
 
 def _request_everywhere(

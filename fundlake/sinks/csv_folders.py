@@ -1,6 +1,7 @@
 """Folders of CSV files for spreadsheet users, written so that they read back unchanged."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def write_csv(rows: DataFrame, path: str, layout: Layout = FLAT, *, keep_other_f
     _log.info("Wrote %s", path)
 
 
+def write_csv_years(rows: DataFrame, path: str, layout: Layout, years: Iterable[int]) -> None:
+    """Replace whole years of a folder whose ``layout`` starts with the year, so that no stale month stays in them."""
+    for year in years:
+        of_year = rows.where(F.col("period").startswith(str(year)))
+        write_csv(of_year, f"{path}/year={year}", layout.without({"year"}), keep_other_folders=False)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on a malformed record or a header that is not ``schema``'s."""
     reader = spark.read.schema(schema).options(**_FORMAT)

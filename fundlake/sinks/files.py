@@ -20,10 +20,13 @@ _BAD_NAME = {errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.ENOTDIR, errn
 _SHOW_PARTIAL_FILES = {"local", "hdfs"}
 
 
-def file_at(*path: Column | str, content: Column) -> Column:
-    """An element of the ``files`` column. Texts in ``path`` are literal; null content writes nothing."""
-    joined = F.concat_ws("/", *[F.lit(part) for part in path])
-    return F.struct(joined.alias("path"), content.cast("binary").alias("content"))
+def file_at(*path: Column | str, content: Column, only_replaces: Column | bool = False) -> Column:
+    """An element of the ``files`` column. Texts in ``path`` are literal; null content writes nothing.
+
+    With ``only_replaces``, nothing is written either unless an earlier run wrote that file.
+    """
+    joined = F.concat_ws("/", *[F.lit(part) for part in path]).alias("path")
+    return F.struct(joined, content.cast("binary").alias("content"), F.lit(only_replaces).alias("only_replaces"))
 
 
 def site_folder() -> Column:
@@ -57,9 +60,11 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
         system, root = open_folder(uri)
         make_folder = lru_cache(system.create_dir)
 
-        def refuses(path: str, content: bytes) -> bool:
+        def refuses(path: str, content: bytes, only_replaces: bool) -> bool:
             if path.startswith("/") or ".." in path.split("/"):
                 return True
+            if only_replaces and not system.get_file_info(f"{root}/{path}").is_file:
+                return False
             try:
                 make_folder(posixpath.dirname(f"{root}/{path}"))
                 _write_whole(system, f"{root}/{path}", content)

@@ -1,7 +1,9 @@
 """How stored rows are divided into folders."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -22,6 +24,15 @@ class Layout:
         """The rows with a column for each folder level."""
         return rows.withColumns({name: F.expr(expression) for name, expression in self.folders.items()})
 
+    def without(self, names: set[str]) -> Self:
+        """The layout without the levels that have one of these names or are computed from such a column."""
+        kept = {
+            name: expression
+            for name, expression in self.folders.items()
+            if names.isdisjoint([name, *re.findall(r"\w+", expression)])
+        }
+        return replace(self, folders=kept)
+
     def writer(self, rows: DataFrame, *, keep_other_folders: bool, order: Sequence[str] = ()) -> DataFrameWriter:
         """A writer that replaces either the whole target or only the folders that ``rows`` fall into.
 
@@ -44,5 +55,4 @@ BY_MONTH = Layout({"year": _YEAR, "month": "substring(period, 5, 2)"}, gather=Tr
 BY_PERIOD = Layout({"year": _YEAR, "period": "period"}, gather=True)
 BY_DATASET_AND_YEAR = Layout({"dataset": "dataset", "year": _YEAR})
 BY_DATASET_AND_MONTH = Layout({"dataset": "dataset", "month": "try_cast(left(period, 6) AS int)"}, gather=True)
-BY_SITE_AND_YEAR = Layout({"site": "site_id", "year": _YEAR}, gather=True)
-BY_SITE_BUCKET = Layout({"bucket": "pmod(xxhash64(site_id), 16)"}, gather=True)
+BY_YEAR_AND_SITE = Layout({"year": _YEAR, "site": "site_id"}, gather=True)

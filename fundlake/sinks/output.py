@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.sinks.csv_folders import write_csv
 from fundlake.sinks.files import write_files
+from fundlake.sinks.keyed import KeyedTable
 from fundlake.sinks.layouts import FLAT, Layout
 from fundlake.sinks.tables import StoredTable
 from fundlake.storage import Scratch, fresh_folder
@@ -22,13 +23,15 @@ class Output:
         reports/     CSV for people
         quarantine/  the rows that the latest run turned away, with the reason
 
-    Without ``out_dir`` a new folder inside ``spark.checkpoint.dir`` is used. Reports and quarantine
-    are written while the job goes on; the ``with`` block waits for them and raises their errors.
+    Without ``out_dir`` a new folder inside ``spark.checkpoint.dir`` is used, and ``files_dir`` puts the
+    named files elsewhere. Reports and quarantine are written while the job goes on; the ``with`` block
+    waits for them and raises their errors.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, files_dir: str | None = None):
         self.spark = spark
         self.root = out_dir or fresh_folder(spark, "output")
+        self.files_dir = files_dir or f"{self.root}/files"
         self.scratch = Scratch(spark)
         self._threads = ThreadPoolExecutor()
         self._started: list[Future] = []
@@ -53,12 +56,16 @@ class Output:
         return self.scratch.stage(rows)
 
     def table(self, name: str, layout: Layout = FLAT) -> StoredTable:
-        """The Parquet table ``name``, whether or not it exists yet."""
+        """The Parquet table ``name`` that each run writes whole, whether or not it exists yet."""
         return StoredTable(self.spark, f"{self.root}/tables/{name}", layout)
 
+    def keyed(self, name: str, keys: list[str], layout: Layout = FLAT) -> KeyedTable:
+        """The Parquet table ``name`` in which each run replaces only the ``keys`` that it examined."""
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys, layout)
+
     def save_files(self, rows: DataFrame) -> DataFrame:
         """Write each row's ``files`` and return the rest of the rows, staged; see :func:`write_files`."""
-        return self.stage(write_files(rows, f"{self.root}/files"))
+        return self.stage(write_files(rows, self.files_dir))
 
     def report(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
         """Start writing a CSV report."""

@@ -1,96 +1,45 @@
-"""Plain partitioned Parquet tables with writes that are safe to repeat."""
+"""Plain partitioned Parquet tables that each run writes whole."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fundlake.partitioning import splittable
 from fundlake.sinks.layouts import FLAT, Layout
-from fundlake.storage import HadoopPath, OwnFolder, Scratch
+from fundlake.storage import HadoopPath
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+_log = logging.getLogger(__name__)
 
-# Markers on the rows of a merge: they are complete, and a later run has put them into the table.
-_READY, _APPLIED = "_READY", "_APPLIED"
 
-_log = logging.getLogger(__name__)
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that needs no Python worker."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
 class StoredTable:
-    """A Parquet table with one writer at a time. Every write returns the table as it is afterwards."""
+    """A Parquet table with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = FLAT):
         self._spark = spark
         self._path = path
-        self._pending = f"{path}.pending"
         self._layout = layout
 
-    def read(self, like: DataFrame) -> DataFrame:
-        """The stored rows with the columns of ``like``; none if nothing was written yet."""
+    def scan(self, schema: StructType) -> DataFrame:
+        """The stored rows with these columns and those of the folders; none if nothing was written yet."""
+        placed = self._layout.place(no_rows(self._spark, schema))
         if not HadoopPath(self._spark, self._path).exists():
-            return self._spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema])
-        return self._scan(like).select(*like.columns)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, keep_other_folders=False)
-
-    def replace_folders(self, rows: DataFrame) -> DataFrame:
-        """Replace the folders that ``rows`` fall into and leave the others as they are."""
-        return self._write(rows, keep_other_folders=True)
-
-    def upsert(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add ``rows`` in place of the stored rows with the same ``keys``; a key without new rows keeps its old."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(splittable(new.select(*keys).distinct()), keys, "left_anti"))
-
-        return self.merge(rows, combine)
-
-    def merge(self, updates: DataFrame, combine: Combine) -> DataFrame:
-        """Replace the folders that ``updates`` fall into with ``combine(their rows, updates)``.
-
-        ``combine`` must give the same rows when the same updates come twice. The merged rows are
-        first written in full beside the table; if a run stops while folders are being swapped, the
-        next merge completes the swap from there before it reads anything.
-        """
-        self._complete_stopped_merges(updates)
-        if not HadoopPath(self._spark, self._path).exists():
-            return self.replace_folders(combine(updates.limit(0), updates).select(*updates.columns))
-        merged = OwnFolder(self._spark, self._pending)
-        with Scratch(self._spark) as scratch:
-            updates = scratch.stage(updates)
-            combine(self._folders_of(updates), updates).write.parquet(merged.path)
-        merged.mark(_READY)
-        table = self._swap_in(merged.path, updates)
-        merged.remove(_READY)
-        return table
+            return placed
+        rows = self._spark.read.schema(placed.schema).parquet(self._path)
+        # A folder's name cannot tell empty text from null, and no text that names a folder is null.
+        return rows.fillna("", list(self._layout.folders)) if self._layout.folders else rows
 
-    def _complete_stopped_merges(self, like: DataFrame) -> None:
-        for path in HadoopPath(self._spark, self._pending).children():
-            merged = HadoopPath(self._spark, path)
-            if merged.is_marked(_READY) and not merged.is_marked(_APPLIED):
-                _log.warning("Completing a stopped merge from %s, which can be removed afterwards", path)
-                self._swap_in(path, like)
-                merged.mark(_APPLIED)
+    def read(self, like: DataFrame) -> DataFrame:
+        """The stored rows with the columns of ``like``."""
+        return self.scan(like.schema).select(*like.columns)
 
-    def _write(self, rows: DataFrame, *, keep_other_folders: bool) -> DataFrame:
-        self._layout.writer(rows, keep_other_folders=keep_other_folders).parquet(self._path)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return it."""
+        self._layout.writer(rows, keep_other_folders=False).parquet(self._path)
         _log.info("Wrote %s", self._path)
         return self.read(rows)
-
-    def _swap_in(self, folder: str, like: DataFrame) -> DataFrame:
-        return self.replace_folders(self._spark.read.schema(like.schema).parquet(folder))
-
-    def _scan(self, like: DataFrame) -> DataFrame:
-        rows = self._spark.read.schema(self._layout.place(like).schema).parquet(self._path)
-        # A folder's name cannot tell empty text from null, and no text that names a folder is null.
-        return rows.fillna("", list(self._layout.folders)) if self._layout.folders else rows
-
-    def _folders_of(self, updates: DataFrame) -> DataFrame:
-        """The stored rows in the folders that ``updates`` touch; only folder names are collected."""
-        folder = F.concat_ws("/", *self._layout.folders)
-        touched = [row[0] for row in self._layout.place(updates).select(folder).distinct().collect()]
-        return self._scan(updates).where(folder.isin(touched)).select(*updates.columns)

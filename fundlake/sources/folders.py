@@ -1,5 +1,7 @@
 """Read a folder tree ``{root}/s{site_id}/{dataset}/...`` as if it were one of the input tables.
 
+The folder of a single site may leave out the first level.
+
 Spark's ``binaryFile`` source leaves out empty files, which the audits must count, and keeps the
 whole listing in one process. So the tree is listed by tasks, and read by tasks after the paths have
 been spread evenly, however many files one site has.
@@ -23,7 +25,8 @@ _SPREAD_LEVELS = 5
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
 
-_PLACE = r"\A/s(-?[0-9]+)/([^/]+)/"
+_PLACE = r"\A(?:/s(-?[0-9]+)(?=/))?+/([^/]+)/"
+_ONLY_SITE = 0
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY = "path string, is_folder boolean, modified_at timestamp_ntz, bytes bigint"
 _ARROW_ENTRY = pa.schema(
@@ -71,31 +74,48 @@ def _content(path: Column, uri: str) -> Column:
     return F.arrow_udf(read_files, "binary")(path)
 
 
-def _of_sites(files: DataFrame) -> DataFrame:
-    """The files that lie in a site's folder for a dataset, with that ``site_id`` and ``dataset``."""
-    site, dataset = (F.regexp_extract("path", _PLACE, group) for group in (1, 2))
-    placed = files.where(F.col("path").rlike(_PLACE))
-    return placed.withColumns({"site_id": site.try_cast("bigint"), "dataset": dataset})
+def _of_sites(files: DataFrame, site: int | None = None) -> DataFrame:
+    """The files that lie in a dataset's folder, with that ``dataset`` and their ``site_id``."""
+    named, dataset = (F.regexp_extract("path", _PLACE, group) for group in (1, 2))
+    site_id = F.when(named == "", F.lit(site or _ONLY_SITE).cast("bigint")).otherwise(named.try_cast("bigint"))
+    return files.where(F.col("path").rlike(_PLACE)).withColumns({"site_id": site_id, "dataset": dataset})
+
 
+def of_site(site: int | None) -> Column:
+    """A filter on ``site_id`` that passes every row if no site is given."""
+    return F.lit(True) if site is None else F.col("site_id") == site
 
-def read_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a site: ``path``, ``site_id``, ``dataset``, ``modified_at``, ``bytes``, ``content``.
 
-    Paths start at ``folder``. A missing folder is empty, and no file is opened unless ``content`` is used.
+def list_tree(spark: SparkSession, folder: str, site: int | None = None) -> DataFrame:
+    """One row per file of a dataset: ``path``, ``site_id``, ``dataset``, ``modified_at`` and ``bytes``.
+
+    Paths start at ``folder``, and a missing folder is empty. Those that name no site belong to ``site``, or to 0.
     """
     uri = HadoopPath(spark, folder).qualified()
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
     for level in range(_SPREAD_LEVELS + 1):
         entries = _open_folders(entries, uri, recursive=level == _SPREAD_LEVELS)
-    files = _of_sites(entries.where(~F.col("is_folder")).drop("is_folder"))
-    return files.withColumn("content", _content(F.col("path"), uri))
+    return _of_sites(entries.where(~F.col("is_folder")).drop("is_folder"), site)
+
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the file at each row's ``path`` below ``folder``; none is opened unless it is used."""
+    return files.withColumn("content", _content(F.col("path"), HadoopPath(files.sparkSession, folder).qualified()))
+
+
+def read_tree(spark: SparkSession, folder: str, site: int | None = None) -> DataFrame:
+    """The files of :func:`list_tree` with their ``content``."""
+    return with_content(list_tree(spark, folder, site), folder)
 
 
-def read_landed_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The ``landed_files`` table, or the tree at ``folder`` in its place, with each file's ``bytes``."""
+def read_landed_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, site: int | None = None
+) -> DataFrame:
+    """The ``landed_files`` of all sites or one, or the tree at ``folder`` instead, with each file's ``bytes``."""
     if folder is not None:
-        return read_tree(spark, folder)
-    return read_table(spark, data_dir, "landed_files").withColumn("bytes", F.length("content").cast("bigint"))
+        return read_tree(spark, folder, site).where(of_site(site))
+    files = read_table(spark, data_dir, "landed_files").where(of_site(site))
+    return files.withColumn("bytes", F.length("content").cast("bigint"))
 
 
 def _as_long_files(files: DataFrame) -> DataFrame:
@@ -123,11 +143,23 @@ def stream_long_files(spark: SparkSession, folder: str, batch_bytes: int) -> Dat
     return _as_long_files(_of_sites(files))
 
 
-def read_catalogues(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The ``catalogues`` table, or the ``.json`` files at ``folder``, identified by a hash of their path."""
+def as_catalogues(files: DataFrame) -> DataFrame:
+    """Files with their content as rows of ``catalogues``, identified by a hash of their path."""
+    body = strict_utf8(F.col("content")).alias("body")
+    return files.select(F.xxhash64("path").alias("catalogue_id"), "site_id", "dataset", body)
+
+
+def read_catalogues(
+    spark: SparkSession, data_dir: str, folder: str | None = None, site: int | None = None
+) -> DataFrame:
+    """The ``catalogues`` of all sites or one, or the ``.json`` files of the tree at ``folder`` in their place."""
     if folder is None:
-        return read_table(spark, data_dir, "catalogues")
-    files = read_tree(spark, folder).where(F.col("path").endswith(".json"))
-    return files.select(
-        F.xxhash64("path").alias("catalogue_id"), "site_id", "dataset", strict_utf8(F.col("content")).alias("body")
-    )
+        return read_table(spark, data_dir, "catalogues").where(of_site(site))
+    return as_catalogues(read_tree(spark, folder, site).where(of_site(site) & F.col("path").endswith(".json")))
+
+
+def one_catalogue_for(owners: DataFrame, file: str) -> DataFrame:
+    """One JSON file as the catalogue of every site and dataset among ``owners``; ``ValueError`` if it is missing."""
+    if not HadoopPath(owners.sparkSession, file).exists():
+        raise ValueError(f"there is no catalogue at {file}")
+    return as_catalogues(with_content(owners.select("site_id", "dataset", F.lit("").alias("path")).distinct(), file))

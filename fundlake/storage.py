@@ -1,9 +1,12 @@
 """Access to the shared file system: the scratch folder, and files named one by one."""
 
+import atexit
 import os
 import re
 import tempfile
 import uuid
+from contextlib import closing
+from functools import cache
 from typing import Self
 
 from pyarrow import fs
@@ -12,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> str:
+    """A temporary folder that lasts as long as this process."""
+    folder = tempfile.TemporaryDirectory(prefix="fundlake-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The library's part of the folder that the cluster shares; a local session may do without one."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundlake-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/fundlake"
+    if not shared and not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return f"{(shared or _local_folder()).rstrip('/')}/fundlake"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -32,8 +40,7 @@ class HadoopPath:
     """A path as Spark's readers and writers see it, for the few checks they do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -44,18 +51,21 @@ class HadoopPath:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The paths directly inside this folder; a missing folder has none."""
-        listed = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(status.getPath().toString() for status in listed)
+    def count_children(self) -> int:
+        """The number of paths directly inside this folder; a missing folder has none."""
+        return len(self._system.listStatus(self._path)) if self.exists() else 0
 
-    def mark(self, marker: str) -> None:
-        """Put an empty file of this name into the folder."""
-        self._system.create(self._new_path(self._path, marker)).close()
+    def write_text(self, text: str) -> None:
+        """Make this a small file with that text."""
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(text.encode())
 
-    def is_marked(self, marker: str) -> bool:
-        """Whether the folder holds a file of this name."""
-        return self._system.exists(self._new_path(self._path, marker))
+    def read_text(self) -> str | None:
+        """The text of this small file, or None if it is missing."""
+        if not self.exists():
+            return None
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
 
 class OwnFolder(HadoopPath):
@@ -65,13 +75,21 @@ class OwnFolder(HadoopPath):
         self.path = f"{parent}/{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
-    def remove(self, *markers: str) -> None:
-        """Remove the folder, starting with any ``markers`` that vouch for its being complete."""
-        for marker in markers:
-            self._system.delete(self._new_path(self._path, marker), False)
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
         self._system.delete(self._path, True)
 
 
+def stored(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet table, by default in the shared folder, and return that table.
+
+    Unlike one in a :class:`Scratch`, it stays, so a result that is returned unevaluated may be built on it.
+    """
+    path = path or fresh_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """Intermediate tables in a folder of their own, which is removed when the ``with`` block ends.
 
@@ -80,7 +98,6 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
 
     def __enter__(self) -> Self:
@@ -91,9 +108,7 @@ class Scratch:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return stored(rows, "staged", f"{self._folder.path}/{uuid.uuid4().hex}")
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

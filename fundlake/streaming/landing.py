@@ -8,9 +8,9 @@ from fundlake.operators import downloads, pages
 from fundlake.operators.cells import with_figures
 from fundlake.operators.links import PUBLICATION
 from fundlake.operators.versions import last_per_key
+from fundlake.sinks.keyed import Combine
 from fundlake.sinks.layouts import BY_DATASET_AND_MONTH, BY_DATASET_AND_YEAR
 from fundlake.sinks.output import Output
-from fundlake.sinks.tables import Combine
 from fundlake.sources.tables import stream_table
 from fundlake.streaming.runner import BATCH_BYTES, BatchOutput, run_stream
 from fundlake.vocabulary import DAILY_PRICES
@@ -44,13 +44,14 @@ def stream_page_ingest(
 
     def ingest(out: BatchOutput, batch: DataFrame) -> None:
         out.quarantine("streamed_pages", pages.unusable_fetches(batch))
-        out.append("page_backups", pages.usable_fetches(batch), BY_DATASET_AND_YEAR)
-        tables = out.table("current_tables", BY_DATASET_AND_MONTH)
-        tables.merge(_parsed_tables(batch), _newest_wins(pages.ADDRESS, pages.FETCH_ORDER))
+        backups = out.keyed("page_backups", pages.FETCH, BY_DATASET_AND_YEAR)
+        out.meanwhile(backups.add_missing, pages.usable_fetches(batch))
+        tables = out.keyed("current_tables", pages.ADDRESS, BY_DATASET_AND_MONTH)
+        tables.merge(out.stage(_parsed_tables(batch)), _newest_wins(pages.ADDRESS, pages.FETCH_ORDER))
 
     with Output(spark, out_dir) as out:
         run_stream(out, "current_tables", fetches, ingest, every)
-        stored = out.table("current_tables", BY_DATASET_AND_MONTH).read(_parsed_tables(fetches))
+        stored = out.keyed("current_tables", pages.ADDRESS, BY_DATASET_AND_MONTH).read(_parsed_tables(fetches))
     return stored.select(*pages.ADDRESS, "fetch_id", "slug", "body_rows", "numbers", "total")
 
 
@@ -79,10 +80,10 @@ def stream_archive_members(
         entries = out.stage(_entries(batch))
         refused = entries.where(F.col("kind").isin("corrupt", "unsafe")).withColumnRenamed("kind", "reason")
         out.quarantine("streamed_members", refused.select("download_id", *_MEMBER, "reason").distinct())
-        members = out.table("archive_members", BY_DATASET_AND_MONTH)
+        members = out.keyed("archive_members", _MEMBER, BY_DATASET_AND_MONTH)
         members.merge(_members(entries), _newest_wins(_MEMBER, downloads.DOWNLOAD_ORDER))
 
     with Output(spark, out_dir) as out:
         run_stream(out, "archive_members", files, extract, every)
-        stored = out.table("archive_members", BY_DATASET_AND_MONTH).read(_members(_entries(files)))
+        stored = out.keyed("archive_members", _MEMBER, BY_DATASET_AND_MONTH).read(_members(_entries(files)))
     return stored.select(*_MEMBER, "download_id", "bytes", "sha256")

@@ -27,10 +27,10 @@ def _keep_current(
     out: Output, name: str, counts: DataFrame, keys: list[str], layout: Layout, every: str | None
 ) -> DataFrame:
     def update(batch_out: BatchOutput, changed: DataFrame) -> None:
-        batch_out.table(name, layout).upsert(changed, keys)
+        batch_out.keyed(name, keys, layout).upsert(changed)
 
     run_stream(out, name, counts, update, every, mode="update")
-    return out.table(name, layout).read(counts)
+    return out.keyed(name, keys, layout).read(counts)
 
 
 def stream_fetch_health(

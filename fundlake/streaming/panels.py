@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import long_files, panel, returns
 from fundlake.operators.versions import first_arrivals
 from fundlake.plans.panels import stored_panel
-from fundlake.sinks.layouts import BY_SITE_BUCKET, BY_YEAR
+from fundlake.sinks.layouts import BY_YEAR
 from fundlake.sinks.output import Output
 from fundlake.sources.folders import stream_long_files
 from fundlake.sources.tables import stream_table
@@ -80,13 +80,11 @@ def stream_fund_growth(
         return returns.growth_to_date(returns.histories(months))
 
     def update(out: BatchOutput, batch: DataFrame) -> None:
-        months = out.table("return_months", BY_SITE_BUCKET).merge(
-            returns.monthly_returns(batch), lambda stored, new: returns.first_per_month(stored.unionByName(new))
-        )
-        touched = months.join(batch.select("site_id").distinct(), "site_id", "left_semi")
-        out.table("fund_growth", BY_SITE_BUCKET).upsert(figures(touched), returns.SERIES)
+        arrived, months = out.stage(returns.monthly_returns(batch)), out.keyed("return_months", ["site_id", "month"])
+        months.merge(arrived, lambda stored, new: returns.first_per_month(stored.unionByName(new)))
+        out.keyed("fund_growth", returns.SERIES).upsert(figures(months.rows_of(arrived.select("site_id").distinct())))
 
     with Output(spark, out_dir) as out:
         run_stream(out, "fund_growth", rows, update, every)
-        stored = out.table("fund_growth", BY_SITE_BUCKET).read(figures(returns.monthly_returns(rows)))
+        stored = out.keyed("fund_growth", returns.SERIES).read(figures(returns.monthly_returns(rows)))
     return stored.where(F.col("months") > 0)

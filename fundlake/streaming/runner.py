@@ -1,16 +1,28 @@
 """Run a stream into an output folder, until it has caught up or for good."""
 
 import logging
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fundlake.sinks.layouts import Layout
 from fundlake.sinks.output import Output
 
-# Each batch rewrites the folders it touches, so batches are large unless the caller wants otherwise.
+# Each batch adds files to the tables that it changes, so batches are large unless the caller wants otherwise.
 BATCH_BYTES = 64 * 1024**3
 
+# No row may be dropped for being late, so state only grows. It is kept on the executors' disks rather
+# than their heaps, and each batch checkpoints only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 _log = logging.getLogger(__name__)
 
 
@@ -30,6 +42,19 @@ class BatchOutput(Output):
         super().quarantine(f"{name}/{self._folder}", rows)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with the state settings that the session leaves open; it takes a copy of them along."""
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def run_stream(
     out: Output,
     name: str,
@@ -52,7 +77,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{out.root}/checkpoints/{name}").start()
+    query = _start(out.spark, writer.option("checkpointLocation", f"{out.root}/checkpoints/{name}"))
     try:
         query.awaitTermination()
     finally:

@@ -201,6 +201,30 @@ def ingest_financial_statements(data_dir):
         yield from [(*key, *cell, f.local_number(text)) for *cell, text in rows[-1][4].value_cells()]
 
 
+def monthly_close(data_dir):
+    markers = {AGGREGATE: ["genera_xsl_v2.0.php"], "carteras_inversion": ["genera_desagregada_xsl_v2.0.php"]}
+    for dataset, parts in (markers | {"eeff": ["loadCuadroFecuFondo.php", "tipo=html"]}).items():
+        visits = [v for v in distinct_rows(data_dir, "index_pages") if v.dataset == dataset]
+        visits = [v for v in visits if f.valid_period(v.period)]
+        newest = {(v.site_id, v.period): v for v in sorted(visits, key=lambda v: (v.fetched_at, v.index_id))}
+        folders = {}
+        for (site_id, period, stem), rows in _landing(data_dir, dataset)[1].items():
+            folders.setdefault(site_id, {}).setdefault(period, {})[stem] = rows[-1][4]
+        years = {(site_id, period[:4]) for site_id, period in newest}
+        for site_id, period in [(site_id, f"{year}{month:02d}") for site_id, year in years for month in range(1, 13)]:
+            visit, folder = newest.get((site_id, period)), folders.get(site_id, {})
+            anchors, files = _anchors(visit) if visit and visit.status == 200 else [], folder.get(period, {})
+            published = sum(all(part in anchor.get("href") for part in parts) for anchor in anchors)
+            short = "INCOMPLETE" if files else "MISSING"
+            status = "EMPTY" if not published else "OK" if published == len(files) else short
+            missing = sorted(folder[min(folder)].keys() - files.keys()) if status == "INCOMPLETE" else []
+            cells = [cell for grid in files.values() if grid.header_rows == 2 for cell in grid.value_cells()]
+            sizes = [abs(number) for cell in cells if (number := f.local_number(cell[-1])) is not None]
+            if period <= "202602":
+                checksum = len(cells), len(sizes), sum(sizes, 0.0)
+                yield site_id, dataset, period, published, len(files), status, missing, *checksum
+
+
 def _monthly(data_dir, rule):
     for (site_id, dataset, period), visit in current_visits(data_dir).items():
         urls = [_url(visit, a.get("href")) for a in _anchors(visit) if rule(a)]

@@ -3,15 +3,18 @@
 import csv
 import math
 from collections.abc import Callable, Iterable
+from copy import copy
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from typing import Self
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from fundlake.sinks.keyed import current_rows
 from fundlake.sources.tables import SCHEMAS
 
 Expression = Callable[[Column], Column]
@@ -35,6 +38,11 @@ class Result:
     def collect(self) -> list[Row]:
         return self._rows
 
+    def only(self, wanted: Callable[[Row], bool]) -> Self:
+        part = copy(self)
+        part._rows = list(filter(wanted, self._rows))
+        return part
+
 
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write rows of an input table to one file; columns that a row lacks are null."""
@@ -56,6 +64,11 @@ def read_dicts(path: str | Path) -> list[dict]:
     return pq.read_table(path, partitioning=None).to_pylist()
 
 
+def read_keyed(out_dir: str, name: str) -> list[dict]:
+    """The current rows of a keyed table."""
+    return [row.asDict() for row in current_rows(SparkSession.active(), f"{out_dir}/tables/{name}").collect()]
+
+
 @cache
 def distinct_rows(data_dir: str, table: str) -> list[SimpleNamespace]:
     """The rows of an input table, copies counted once."""

@@ -1,5 +1,6 @@
 """The command line and the output folder."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -34,6 +35,10 @@ def test_bad_arguments_end_with_a_message(spark, small_dir, capsys):
     assert "reversed" in capsys.readouterr().err
 
 
+def test_the_command_line_audits_up_to_the_month_of_the_clock():
+    assert cli.build_parser().parse_args(["audit_coverage", "data"]).current_month == f"{date.today():%Y%m}"
+
+
 def test_help_describes_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.jobs())

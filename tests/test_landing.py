@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from fundlake import vocabulary as v
-from fundlake.plans import audit, file_landing, page_landing, pages, panels, runs
+from fundlake.plans import audit, file_landing, monthly_reports, page_landing, pages, panels, runs
 from tests import builders as b
-from tests.support import read_dicts, read_files, read_report, reasons
+from tests.support import read_dicts, read_files, read_keyed, read_report, reasons
 
 TABLES = f"s{b.SITE}/{v.AGGREGATE_PORTFOLIOS}"
 
@@ -38,7 +38,7 @@ def test_a_rerun_for_one_period_replaces_only_that_period(spark, tables, out_dir
     page_landing.ingest_aggregate_portfolios(spark, tables(**one_table_each(*periods)), out_dir, years=(2025, 2025))
     corrected = tables(**one_table_each(*periods, value="7"))
     assert page_landing.ingest_aggregate_portfolios(spark, corrected, out_dir, period="202502").count() == 1
-    ledger = read_dicts(f"{out_dir}/tables/page_links")
+    ledger = read_keyed(out_dir, "page_links")
     assert sorted((row["period"], row["total"]) for row in ledger) == [("202501", 1234.5), ("202502", 7.0)]
     assert len(read_files(f"{out_dir}/files")) == 4
 
@@ -90,7 +90,7 @@ def test_archives_are_backed_up_and_never_extracted_outside_their_folder(spark,
         f"{month}/txt/20240102/d/a.gz": b"uno",
     }
     assert not list(tmp_path.parent.rglob("evil"))
-    assert [len(row["unwritable"]) for row in read_dicts(f"{out_dir}/tables/price_days") if row["unwritable"]] == [2]
+    assert [len(row["unwritable"]) for row in read_keyed(out_dir, "price_days") if row["unwritable"]] == [2]
     (year,) = read_report(out_dir, "price_years")
     assert (year["successes"], year["failures"], year["not_tried"]) == ("1", "1", "260")
 
@@ -110,7 +110,7 @@ def test_a_restart_skips_finished_tasks_until_they_are_requested_again(spark, ta
         data_dir = tables(run_requests=requests, **one_table_each(*periods, value=value))
         tasks = runs.dispatch_requests(spark, data_dir, out_dir)
         assert sorted(row.period for row in tasks.collect() if row.outcome == "done") == list(periods)
-        return sorted((row["period"], row["total"]) for row in read_dicts(f"{out_dir}/tables/page_links"))
+        return sorted((row["period"], row["total"]) for row in read_keyed(out_dir, "page_links"))
 
     first = [b.request(1, v.AGGREGATE_PORTFOLIOS, "2025"), b.request(2, "otro", "2025")]
     again = b.request(3, v.BOTH_PORTFOLIOS, "202501", requested_at=b.moment(1))
@@ -133,7 +133,7 @@ def test_a_landing_that_fails_leaves_the_others_recorded(spark, tables, out_dir)
     Path(data_dir, "index_pages.parquet").write_text("made up, and not Parquet")
     with pytest.raises(Exception, match="index_pages"):
         runs.dispatch_requests(spark, data_dir, out_dir)
-    assert [row["outcome"] for row in read_dicts(f"{out_dir}/tables/unit_value_tasks")] == ["done"]
+    assert [row["outcome"] for row in read_keyed(out_dir, "unit_value_tasks")] == ["done"]
 
 
 def test_requests_for_some_months_leave_the_others_unlanded(spark, tables, out_dir):
@@ -145,7 +145,7 @@ def test_requests_for_some_months_leave_the_others_unlanded(spark, tables, out_d
     data_dir = tables(run_requests=requests, downloads=downloads, **one_table_each(*periods))
     assert [row.landed for row in runs.dispatch_requests(spark, data_dir, out_dir).collect()] == [1] * 4
     for ledger in ("page_links", "balance_months"):
-        assert sorted(row["period"] for row in read_dicts(f"{out_dir}/tables/{ledger}")) == ["202501", "202503"]
+        assert sorted(row["period"] for row in read_keyed(out_dir, ledger)) == ["202501", "202503"]
 
 
 def test_one_request_can_be_given_as_arguments(spark, tables, out_dir):
@@ -205,3 +205,23 @@ def test_rejected_pages_are_quarantined_and_raw_pages_kept(spark, tables, out_di
     assert reasons(out_dir, "pages") == sorted([*verdicts, "no_cells", "bad_period"])
     stored = {row["fetch_id"]: row["content"] for row in read_dicts(f"{out_dir}/tables/raw_pages")}
     assert stored == {row["fetch_id"]: row["content"] for row in fetches}
+
+
+def test_a_fetch_belongs_to_its_visit_whatever_period_it_is_filed_under(spark, tables):
+    index = b.visit(1, b.table_link("a"))
+    data_dir = tables(index_pages=[index], table_pages=[b.fetch(1, index, "a", b.page(), period="199901")])
+    assert page_landing.ingest_aggregate_portfolios(spark, data_dir, period="202503").first().outcome == "ok"
+    assert monthly_reports.first_table_panel(spark, data_dir, years=2025).count() == 2
+
+
+def test_an_archive_larger_than_a_batch_is_unpacked_member_by_member(spark, tables):
+    packed = b.archive(*[(f"{n}.txt", bytes([n]) * 9_000_000) for n in range(5)])
+    rows = [b.download(1, v.DAILY_PRICES, "20240102", packed), b.download(2, v.DAILY_PRICES, "20240103", b.archive())]
+    members = file_landing.archive_members(spark, tables(downloads=rows)).select("download_id", "member_no", "bytes")
+    assert sorted(members.collect()) == [(1, n, 9_000_000) for n in range(1, 6)]
+
+
+def test_a_table_that_cannot_be_laid_out_is_quarantined_whole(spark, tables, out_dir):
+    page = b.page(table=f"<table><tr><td>a<td colspan={'9' * 5000}>b")
+    assert pages.table_cells(spark, tables(table_pages=[b.fetch(1, b.visit(1, ""), "a", page)]), out_dir).isEmpty()
+    assert reasons(out_dir, "page_grids") == ["impossible_span"]

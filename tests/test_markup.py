@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from fundlake.functions.anchors import page_anchors
+from fundlake.functions.anchors import page_anchors, page_hrefs, resolve
 from fundlake.functions.grids import page_grid
+from fundlake.functions.markup import page_heading
 from fundlake.operators import pages
 from tests.support import evaluate
 
@@ -49,9 +50,32 @@ def test_a_nested_table_is_text_of_its_cell(spark):
     assert grid_of(spark, page) == ([["a b c", "d"]], [])
 
 
-def test_malformed_spans_count_as_html_prescribes(spark):
-    header, _ = grid_of(spark, f"<table><tr><td colspan=0>a<td colspan=x>b<td colspan={'9' * 5000}>c")
-    assert header == [["a", "b", *"c" * 1000]]
+def test_malformed_spans_count_as_one_and_wide_ones_in_full(spark):
+    header, _ = grid_of(spark, f"<table><tr><td colspan=0>a<td colspan=x rowspan={'9' * 5000}>b")
+    assert header == [["a", "b"]]
+    assert grid_of(spark, "<table><tr><td colspan=1500>a<td>b") == ([[*"a" * 1500, "b"]], [])
+
+
+def test_dot_segments_go_from_every_kind_of_reference(spark):
+    addresses = {
+        "//other.example/a/../x": "https://other.example/x",
+        "https://other.example/a/./b/../../../x?y=/../z": "https://other.example/x?y=/../z",
+        "http://other.example/a//b/..": "http://other.example/a//",
+        "http://other.example/.well/..known/.": "http://other.example/.well/..known/",
+        "./c/../../d": "https://h.example/d",
+    }
+    found = anchors_of(spark, "".join(f"<a href='{href}'>" for href in addresses))
+    assert {anchor.href: anchor.url for anchor in found} == addresses
+    buttons = ["https://other.example/a/../x.xls", "//other.example/a/../x.xls"]
+    resolved = evaluate(spark, lambda hrefs: resolve(F.lit("https://h.example"), hrefs), [buttons], "array<string>")
+    assert resolved == [[buttons[0], "https://other.example/x.xls"]]
+
+
+def test_anchors_and_headings_are_cut_out_of_very_long_pages(spark):
+    filler = "<abbr title='<a href=no><h3>'>1 < 2<!-- <a href=no> --><h33>" * 20_000
+    page = f"{filler}<A href=1><script><a href=no></script>{filler}<h3>uno <b>dos</H3><a\nhref='2>"
+    assert evaluate(spark, page_hrefs, [page, "", None]) == [["1", "'2"], [], None]
+    assert evaluate(spark, lambda html: page_heading(html)["title"], [page, filler, "<h3>"]) == ["uno dos", None, ""]
 
 
 def test_pages_without_a_cell_have_no_grid(spark):

@@ -38,12 +38,12 @@ def test_appending_gathers_the_years_of_all_runs_once(spark, tables, out_dir):
     assert sorted(row["period"] for row in read_report(out_dir, "fund_portfolios_appended")) == ["202401", "202501"]
 
 
-def test_a_rerun_keeps_the_months_that_it_lacks_or_cannot_read(spark, tables, out_dir):
+def test_a_rerun_keeps_the_months_that_it_lacks_and_clears_those_it_cannot_read(spark, tables, out_dir):
     first = tables(**months(dict.fromkeys(["202501", "202502", "202503"], b.page(value="1"))))
     monthly_reports.fund_portfolio_panel(spark, first, out_dir)
     second = tables(**months({"202502": None, "202503": b.page(value="2")}))
     panel = monthly_reports.fund_portfolio_panel(spark, second, out_dir)
-    expected = [("202501", 1), ("202502", 1), ("202503", 2)]
+    expected = [("202501", 1), ("202503", 2)]
     assert sorted(panel.select("period", "value").collect()) == expected
     assert [(row["period"], float(row["value"])) for row in read_report(out_dir, "fund_portfolios")] == expected
     assert sorted(row["outcome"] for row in read_report(out_dir, "fund_portfolios_outcomes")) == ["error", "ok"]
@@ -52,7 +52,7 @@ def test_a_rerun_keeps_the_months_that_it_lacks_or_cannot_read(spark, tables, ou
 def test_first_tables_are_written_per_site_and_year_and_counted(spark, tables, out_dir):
     data_dir = tables(**months({"202502": b.page(), "202501": b.page(), "202503": None}))
     monthly_reports.first_table_panel(spark, data_dir, out_dir)
-    written = read_report(out_dir, f"first_table/site={b.SITE}/year=2025")
+    written = read_report(out_dir, f"first_table/year=2025/site={b.SITE}")
     assert [(row["period"], row["metric"]) for row in written] == [
         (period, metric) for period in ("202501", "202502") for metric in ("MMUSD", "PCT")
     ]
@@ -74,12 +74,13 @@ def test_changing_columns_are_appended_by_name(spark, tables, out_dir):
         "202501": b.page(table="<table><tr><th>T<th>A.1<th>B<tr><td>x<td>1,5<td>2"),
         "202502": b.page(table="<table><tr><th>T<th>B<th>Period<th><tr><td>x<td>3<td>4<td>5"),
     }
-    data_dir = tables(**months(pages, "rep3div", b.TABLE_PATH))
-    monthly_reports.diversification_report(spark, data_dir, out_dir, append=True)
+    rows = months(pages, "rep3div", b.TABLE_PATH)
+    rows["index_pages"].append(other := b.visit(9, b.table_link("rep3div"), site_id=1))
+    rows["table_pages"].append(b.fetch(9, other, "rep3div", b.page(table="<table><tr><th>T<th>C, D<tr><td>y<td>6")))
+    monthly_reports.diversification_report(spark, tables(**rows), out_dir, append=True)
     january = read_files(f"{out_dir}/files")[f"s{b.SITE}/diversification/2025/csv/table_202501.csv"]
     assert january.decode("utf-8-sig") == "T,A.1,B,PERIODO\nx,1.5,2.0,202501\n"
-    appended = sorted(read_report(out_dir, "diversification_appended"), key=lambda row: row["period"])
-    assert [dict(list(row.items())[4:]) for row in appended] == [
-        {"A.1": "1.5", "B": "2.0", "Period (2)": "", "(column 3)": ""},
-        {"A.1": "", "B": "3.0", "Period (2)": "4.0", "(column 3)": "5.0"},
-    ]
+    files = read_files(f"{out_dir}/files")
+    own, others = (files[f"s{site}/diversification/appended.csv"].decode("utf-8-sig") for site in (b.SITE, 1))
+    assert own == "period,line_no,instrument,A.1,B,Period,(column 3)\n202501,0,x,1.5,2.0,,\n202502,0,x,,3.0,4.0,5.0\n"
+    assert others == 'period,line_no,instrument,"C, D"\n202503,0,y,6.0\n'

@@ -7,9 +7,10 @@ import pytest
 from fundlake.operators.reshape import to_long
 from fundlake.plans import panel_quality, panels
 from fundlake.plans.panels_sql import CURRENT_PANEL
-from fundlake.sinks.tables import StoredTable
+from fundlake.sinks import keyed
+from fundlake.storage import HadoopPath
 from tests import builders as b
-from tests.support import assert_matches_sql, read_dicts, read_files, reasons
+from tests.support import assert_matches_sql, assert_rows, read_dicts, read_files, read_keyed, reasons
 
 WIDE = "Tipo,A,A\nTipo,MMUS$,%Fondo\nBonos,10,40\nBonos,15,\n"
 
@@ -25,7 +26,8 @@ def test_unreadable_wide_files_are_quarantined_and_a_rerun_adds_nothing(spark, t
     for _ in range(2):
         assert panels.build_long_panel(spark, tables(landed_files=files), out_dir).count() == 4
     assert reasons(out_dir, "wide_files") == ["no_header", "not_utf8"]
-    assert len(read_dicts(f"{out_dir}/tables/long_panel/dataset=carteras_inversion_agregadas/year=2020")) == 4
+    for folder in ("", "/version=0/dataset=carteras_inversion_agregadas/year=2020"):
+        assert len(read_dicts(f"{out_dir}/tables/long_panel{folder}")) == 4
 
 
 def test_wide_files_of_a_later_run_replace_only_their_own_rows(spark, tables, out_dir):
@@ -60,31 +62,43 @@ def test_merging_in_any_batches_gives_the_same_panel(spark, tables, awkward_dir,
     assert_matches_sql(merged, awkward_dir, CURRENT_PANEL)
 
 
-def test_a_merge_leaves_the_files_of_other_periods_alone(spark, tables, out_dir):
-    january = f"{out_dir}/tables/current_panel/year=2025/period=202501"
-    panels.panel_upsert(spark, tables(panel_rows=one_line(1, "202501", 1) + one_line(2, "202502", 2)), out_dir)
-    before = read_files(january)
-    merged = panels.panel_upsert(spark, tables(panel_rows=one_line(3, "202502", 3) + one_line(4, "2025", 4)), out_dir)
-    assert sorted(row.value for row in merged.collect()) == [1, 3]
-    assert before and read_files(january) == before
+def test_a_correction_writes_only_its_own_table_and_an_unchanged_rerun_nothing(spark, tables, out_dir):
+    folder, others = f"{out_dir}/tables", [row for n in range(10, 60) for row in one_line(n, "202501", 1, stem=f"t{n}")]
+    panels.panel_upsert(spark, tables(panel_rows=others + one_line(2, "202501", 2)), out_dir)
+    before = read_files(folder)
+    corrected = tables(panel_rows=others + one_line(3, "202501", 3) + one_line(4, "2025", 4))
+    assert sorted(row.value for row in panels.panel_upsert(spark, corrected, out_dir).collect()) == [1] * 50 + [3]
+    after = read_files(folder)
+    assert before.items() < after.items()
+    assert [row["load_id"] for row in read_dicts(f"{folder}/current_panel/version=1")] == [3]
     assert reasons(out_dir, "panel_lines") == ["bad_period"]
 
+    for unchanged in (corrected, tables(panel_rows=one_line(1, "202501", 9))):
+        assert panels.panel_upsert(spark, unchanged, out_dir).count() == 51
+        assert read_files(folder) == after
 
-def test_a_merge_that_stopped_while_swapping_folders_loses_nothing(spark, tables, out_dir, monkeypatch):
-    def stop_after_clearing_the_folder(*_):
-        for file in Path(out_dir, "tables/current_panel").rglob("*.parquet"):
-            file.unlink()
+
+def test_a_merge_that_stopped_halfway_changes_nothing_and_leaves_nothing_behind(spark, tables, out_dir, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
     january = one_line(1, "202501", 1, stem="otra") + one_line(2, "202501", 2)
     panels.panel_upsert(spark, tables(panel_rows=january), out_dir)
-    correction = tables(panel_rows=one_line(3, "202501", 3))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "replace_folders", stop_after_clearing_the_folder)
-        panels.panel_upsert(spark, correction, out_dir)
-    assert sorted(row.value for row in panels.panel_upsert(spark, correction, out_dir).collect()) == [1, 3]
-    panels.panel_upsert(spark, tables(panel_rows=one_line(4, "202501", 4)), out_dir)
-    assert sorted(row.value for row in panels.panel_upsert(spark, tables(), out_dir).collect()) == [1, 4]
+        patch.setattr(HadoopPath, "write_text", stop)
+        panels.panel_upsert(spark, tables(panel_rows=one_line(3, "202501", 3)), out_dir)
+    assert sorted(row["value"] for row in read_keyed(out_dir, "current_panel")) == [1, 2]
+    merged = panels.panel_upsert(spark, tables(panel_rows=one_line(4, "202502", 4)), out_dir)
+    assert sorted(row.value for row in merged.collect()) == [1, 2, 4]
+    assert sorted(row["value"] for row in read_dicts(f"{out_dir}/tables/current_panel")) == [1, 2, 4]
+
+
+def test_a_value_that_only_moves_between_columns_is_a_change(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 0)
+    table, schema = keyed.KeyedTable(spark, out_dir, ["key"]), "key int, x string, y string, texts array<string>"
+    table.upsert(spark.createDataFrame([(1, "a", None, None), (2, None, None, ["a", None])], schema))
+    moved = [(1, None, "a", None), (2, None, None, [None, "a"])]
+    assert_rows(table.upsert(spark.createDataFrame(moved, schema)), moved)
 
 
 def test_exported_tables_are_imported_unchanged(spark, tables, out_dir):
@@ -109,7 +123,9 @@ def test_melting_splits_headings_at_their_last_underscore(spark):
 
 
 def test_respelt_labels_are_mapped_to_the_spelling_of_most_loads(spark, tables):
-    labels = ["Acción A", "Acción A", "ACCION  A ", "Acción B", "Año", "Ano"]
+    labels = ["Acción A", "Acción A", "ACCION  A ", "Acción B", "Año", "Año", "Ano"]
+    labels += ["Acciòn A", "Accio\N{COMBINING ACUTE ACCENT}n A", "AN\N{COMBINING TILDE}O"]
     rows = [row for n, label in enumerate(labels) for row in b.load(n, "202501", [("A", "MMUSD", label, 1.0)])]
     spellings = panel_quality.instrument_spellings(spark, tables(panel_rows=rows + [rows[2]] * 5))
-    assert spellings.collect() == [(b.SITE, "ACCION  A ", 1, "Acción A", 2)]
+    usual = dict.fromkeys([labels[2], *labels[-3:-1]], "Acción A") | {labels[-1]: "Año"}
+    assert_rows(spellings, [(b.SITE, label, 1, spelling, 2) for label, spelling in usual.items()])

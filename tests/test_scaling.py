@@ -88,6 +88,27 @@ def test_anomaly_scores_do_not_depend_on_the_way_a_table_takes(spark, lopsided_d
     assert_rows(divided, in_place.collect())
 
 
+def test_a_crowded_table_adds_no_scan_of_the_panel(spark, sample_dir, lopsided_dir, session_settings, plan_of):
+    session_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = [plan_of(portfolios.portfolio_weights(spark, data_dir)) for data_dir in (sample_dir, lopsided_dir)]
+    assert [plan.count("panel_rows.parquet") for plan in plans] == [2, 2]
+    assert ["crowded-groups" in plan for plan in plans] == [False, True]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**7])
+def test_the_asset_jobs_take_thousands_of_administrators(spark, tables, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("fundlake.operators.assets.BROADCAST_BYTES", broadcast_bytes)
+    sheet = [["FECHA", "P4999", "P12 BIS", "OTRA", "SISTEMA"], ["2024-12-01", *"1239"], ["2025-12-01", *"4569"]]
+    data_dir = tables(
+        administrators=[{"name": f"P{n}", "list_no": n} for n in range(1, 5001)],
+        asset_cells=[cell for fund in "ABCDE" for cell in b.asset_sheet(1, fund, sheet)],
+    )
+    for job in (assets.market_shares, assets.assets_reconciliation):
+        assert_matches_sql(job(spark, data_dir), data_dir, STATED[job])
+    lines = {row.label: (row.position, row.total) for row in assets.assets_summary(spark, data_dir).collect()}
+    assert (len(lines), lines["P499"], lines["P5000"], lines["TOTAL"]) == (5002, (499, 20), (5000, 0), (5001, 130))
+
+
 def test_a_crowded_group_is_spread_over_tasks(spark, session_settings):
     session_settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 5000).otherwise(-1))

@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from fundlake.operators.pages import usable_fetches
+from fundlake.sources.tables import read_table
 from fundlake.streaming import landing, monitoring, panels
 from fundlake.streaming.runner import BatchOutput
 from tests import builders as b
@@ -25,6 +27,9 @@ STREAMS = {
     monitoring.stream_audit_coverage: (["index_pages", "landed_files"], {}),
 }
 
+# These remember ids, which they must do in RocksDB, whose files are changelogs, and not on the heap.
+KEEP_STATE = {panels.stream_panel_append, monitoring.stream_fetch_health, monitoring.stream_audit_coverage}
+
 
 def stop_before_the_batch_is_committed(monkeypatch) -> None:
     finish = BatchOutput.__exit__
@@ -63,6 +68,13 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, tmp
     for name, reason in quarantines.items():
         assert reason in reasons(out_dir, name)
 
+    state_files = {path.suffix for path in Path(out_dir, "checkpoints").glob("*/state/*/*/*")}
+    assert ".delta" not in state_files and (".changelog" in state_files) == (job in KEEP_STATE)
+    if job is landing.stream_page_ingest:
+        backups = [row["fetch_id"] for row in read_dicts(f"{out_dir}/tables/page_backups")]
+        good = usable_fetches(read_table(spark, awkward_dir, "table_pages")).select("fetch_id").distinct()
+        assert sorted(backups) == sorted(row.fetch_id for row in good.collect())
+
 
 def land(folder: Path, name: str, value: int) -> Path:
     """Move a long file of one record into a site's folder, as a finished download is."""
