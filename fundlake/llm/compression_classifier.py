@@ -93,7 +93,8 @@ class CompressionModel:
 
         def compress(slices: Iterator[pa.Array]) -> Iterator[np.ndarray]:
             intercept, *slopes = self.weights
-            return (_logistic(intercept + (rows * slopes).sum(axis=1)) for rows in _features(slices, self.bad, self.good))
+            for features in _features(slices, self.bad, self.good):
+                yield _logistic(intercept + (features * slopes).sum(axis=1))
 
         return map_texts(compress, "double", text)
 
@@ -142,9 +143,8 @@ def train_classifier(
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.stage(_training_sample(docs, labels, label, max_rows))
         calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-        bad, good = (
-            _dictionary(_training_chunks(sample.where(~calibrates & (F.col("good") == wanted)))) for wanted in (False, True)
-        )
+        teaching, is_good = sample.where(~calibrates), F.col("good")
+        bad, good = (_dictionary(_training_chunks(teaching.where(kind))) for kind in (~is_good, is_good))
 
         def measure(slices: Iterator[pa.Array]) -> Iterator[list]:
             return (rows.tolist() for rows in _features(slices, bad, good))

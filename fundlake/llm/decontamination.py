@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import total
 from fundlake.llm.columns import let, map_texts, spare_name, with_fields
-from fundlake.llm.staging import stored
 from fundlake.llm.words import HASH_STEP, NOT_ALPHANUMERIC, Words, ranges, split_words
+from fundlake.storage import stored
 
 WINDOW_WORDS = 10
 

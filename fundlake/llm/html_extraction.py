@@ -106,7 +106,8 @@ def _with_siblings(blocks: Column, labels: Column) -> Column:
 
         return F.zip_with(places, labels, letter)
 
-    return let(F.array_distinct(F.zip_with(places, labels, lambda place, label: F.when(label == _GOOD, place))), relabel)
+    of_good_blocks = F.zip_with(places, labels, lambda place, label: F.when(label == _GOOD, place))
+    return let(F.array_distinct(of_good_blocks), relabel)
 
 
 def _first_pass(blocks: Column, marked: Column, rules: BlockRules) -> Column:

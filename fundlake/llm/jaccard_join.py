@@ -27,12 +27,12 @@ from fundlake.functions.arrays import stacked
 from fundlake.llm.columns import or_empty, spare_name
 from fundlake.llm.divide_skip import InvertedIndex
 from fundlake.llm.shingles import low_shingles, shingle_set
-from fundlake.llm.staging import lean_scratch, stored
+from fundlake.llm.staging import lean_scratch
 from fundlake.llm.words import text_bytes
 from fundlake.operators.components import component_roots
 from fundlake.operators.groups import attach_by_salted_join
 from fundlake.partitioning import splittable
-from fundlake.storage import Scratch
+from fundlake.storage import Scratch, stored
 
 SLICE_SHINGLES = 100_000
 
@@ -151,7 +151,8 @@ class _Join:
 
     def _members(self, docs: DataFrame) -> DataFrame:
         words, counted = self._similarity.words, _COUNTED_MARGIN * (1 - self._similarity.percent / 100)
-        holders = docs.select("key.*", F.explode(low_shingles("text", words, counted)).alias("shingle")).groupBy("shingle")
+        postings = docs.select("key.*", F.explode(low_shingles("text", words, counted)).alias("shingle"))
+        holders = postings.groupBy("shingle")
         holder = F.struct(F.min("doc_id").alias("doc_id"), F.min("checksum").alias("checksum"))
         alone = holders.agg(F.count("*").alias("holders"), holder.alias("key")).where("holders = 1")
         private = self._scratch.stage(alone.groupBy("key").agg(F.count("*").alias("private")))
@@ -169,9 +170,11 @@ class _Join:
             data, bounds = text_bytes(packed)
             return pa.ListArray.from_arrays(bounds // 8, data.view(np.int64))
 
-        postings = self.sets.select("set_id", F.explode(F.arrow_udf(unpack, "array<long>")("shingles")).alias("shingle"))
+        each_shingle = F.explode(F.arrow_udf(unpack, "array<long>")("shingles"))
+        postings = self.sets.select("set_id", each_shingle.alias("shingle"))
         lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("block"))
-        shared = postings.join(splittable(lists.where("length > 1")), "shingle").groupBy("set_id", "length", "block").count()
+        listed = postings.join(splittable(lists.where("length > 1")), "shingle")
+        shared = listed.groupBy("set_id", "length", "block").count()
 
         # If a pair first meets in these shingles, it shares at most them and the more frequent ones.
         from_most_frequent = Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("block"))
@@ -206,7 +209,7 @@ class _Join:
         """The ``root`` of each ``set_id`` that is connected to a lesser one."""
 
         def edges(tiles: DataFrame) -> DataFrame:
-            return self._search(tiles, spanning=True).select(F.col("set_id").alias("node"), F.col("other").alias("root"))
+            return self._search(tiles, spanning=True).drop("overlap").toDF("node", "root")
 
         roots = component_roots(edges(_within_slices(self.blocks)), [], self._scratch)
         if not (sliced := self.blocks.where("slices > 1")).isEmpty():
@@ -315,7 +318,8 @@ def similar_pairs(
         join = _Join(docs, scratch, similarity, doc_id, text, slice_shingles)
         links = scratch.stage(join.links())
         classes = join.members.where("size > 0").groupBy("digest", "size")
-        classes = classes.agg(F.min("set_id").alias("set_id"), F.min("key.doc_id").alias("id"), F.count("*").alias("copies"))
+        firsts = F.min("set_id").alias("set_id"), F.min("key.doc_id").alias("id")
+        classes = classes.agg(*firsts, F.count("*").alias("copies"))
         classes = scratch.stage(classes.select("set_id", "id", "size", "copies"))
         others = classes.toDF("other", "other_id", "other_size", "other_copies")
         named = scratch.stage(links.join(classes, "set_id").join(others, "other"))
@@ -326,7 +330,8 @@ def similar_pairs(
             (F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))).alias("jaccard"),
         )
         partners = named.select(stacked([("set_id", "other_copies"), ("other", "copies")]).alias("set_id", "n"))
-        degrees = partners.union(classes.select("set_id", F.col("copies") - 1)).groupBy("set_id").agg(F.sum("n").alias("n"))
+        partners = partners.union(classes.select("set_id", F.col("copies") - 1))
+        degrees = partners.groupBy("set_id").agg(F.sum("n").alias("n"))
         members = join.attach_to_members(classes.select("set_id", "id").join(degrees, "set_id")).select(
             "key.doc_id",
             F.col("size").alias("n_shingles"),

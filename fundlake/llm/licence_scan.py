@@ -78,7 +78,7 @@ class _Matcher:
     def __init__(self, templates: Sequence[Template], min_dice: float):
         self._templates, self._min_dice, self._size_ratio = templates, min_dice, (2 - min_dice) / min_dice + 1e-9
         words = _normalised_words(pa.array([template.text for template in templates], pa.large_string()))
-        usual = {variant.encode(): word.encode() for word, variants in _VARIANTS.items() for variant in variants.split()}
+        usual = {other.encode(): word.encode() for word, others in _VARIANTS.items() for other in others.split()}
         spellings = sorted({*words.vocabulary.to_pylist(), *usual, *usual.values()})
         self._spellings = pa.array(spellings, pa.large_binary())
         self._word_ids = np.searchsorted(spellings, [usual.get(word, word) for word in spellings])
@@ -136,7 +136,8 @@ class _Matcher:
             if at < reach[at]
             for match in self._matches_from(start, ends[at : reach[at]], templates, bigrams, rows)
         ]
-        by_template = groupby(sorted(found, key=lambda match: (match.template, -match.dice)), lambda match: match.template)
+        found.sort(key=lambda match: (match.template, -match.dice))
+        by_template = groupby(found, lambda match: match.template)
         closest = [match for _, matches in by_template for match in _without_overlaps(matches)]
         return _without_overlaps(sorted(closest, key=lambda match: (-match.overlap * match.dice, match)))
 
@@ -146,7 +147,8 @@ class _Matcher:
         """All matches among the passages with one start."""
         firsts = start + np.sort(np.unique(bigrams[start : ends[-1] - 1], return_index=True)[1])
         sizes = np.searchsorted(firsts, ends - 1)[:, None]
-        fitting = (self._sizes[templates] <= sizes * self._size_ratio) & (sizes <= self._sizes[templates] * self._size_ratio)
+        smaller, larger = np.minimum(sizes, self._sizes[templates]), np.maximum(sizes, self._sizes[templates])
+        fitting = larger <= smaller * self._size_ratio
         templates = templates[fitting.any(axis=0)]
         overlaps = np.cumsum(self._has[np.ix_(np.append(-1, rows[firsts]), templates)], axis=0)[sizes[:, 0]]
         dice = 2 * overlaps / (sizes + self._sizes[templates])
@@ -154,7 +156,9 @@ class _Matcher:
             yield _Match(start, ends[end], templates[template], overlaps[end, template], dice[end, template])
 
 
-def licence_matches(text: Column | str, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> Column:
+def licence_matches(
+    text: Column | str, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE
+) -> Column:
     """The passages of a text that match a template, in order: ``licence``, ``terms``, ``dice``, ``start``, ``end``.
 
     Offsets are UTF-8 bytes with an open end. Case, punctuation, line wrapping, comment marks and a few
@@ -175,7 +179,7 @@ def licence_matches(text: Column | str, templates: Sequence[Template] = TEMPLATE
 def scan_licences(
     docs: DataFrame, *, text: str = "text", templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
-    """Add all :func:`licence_matches` as ``matches``, and the ``licence``, ``terms`` and ``dice`` of the one that binds.
+    """Add all :func:`licence_matches` as ``matches``, and ``licence``, ``terms`` and ``dice`` of the one that binds.
 
     That is the match with the most restrictive terms, then the best, then the last by name. The three are null
     for a document without a match.

@@ -1,4 +1,4 @@
-"""The licence wordings that a scan looks for by default: short licences in full, standard headers and one-line notices."""
+"""The wordings that a scan looks for by default: short licences in full, standard headers and one-line notices."""
 
 from typing import NamedTuple
 
@@ -110,6 +110,7 @@ TEMPLATES = (
     Template("Apache-2.0", PERMISSIVE, _APACHE_HEADER),
     Template("MPL-2.0", COPYLEFT, _MOZILLA_HEADER),
     *[Template(key, COPYLEFT, _GNU_HEADER.format(name=name, version=version)) for key, (name, version) in _GNU.items()],
-    *[name._replace(text=f"{lead} under {name.text}") for name in _NAMES for lead in ("Licensed", "This work is licensed")],
+    *[name._replace(text=f"Licensed under {name.text}") for name in _NAMES],
+    *[name._replace(text=f"This work is licensed under {name.text}") for name in _NAMES],
     Template("All-Rights-Reserved", PROPRIETARY, "All rights reserved."),
 )

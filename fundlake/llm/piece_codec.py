@@ -105,7 +105,8 @@ def _encoded(texts: pa.Array, model: PieceModel, cutter: SentencePieceProcessor,
         edges = np.column_stack([bounds[:-1], bounds[1:]]).ravel()
         offsets = np.column_stack([np.zeros_like(origins), np.diff(text_bounds)]).ravel()
         ids = np.insert(ids, edges, np.tile([cutter.bos_id(), cutter.eos_id()], len(texts)))
-        starts, ends, bounds = np.insert(starts, edges, offsets), np.insert(ends, edges, offsets), bounds_of(n_pieces + 2)
+        starts, ends = np.insert(starts, edges, offsets), np.insert(ends, edges, offsets)
+        bounds = bounds_of(n_pieces + 2)
 
     lists = {"ids": ids, "starts": starts, "ends": ends}
     packed = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import after, total
 from fundlake.llm.columns import let, or_empty, with_fields
-from fundlake.llm.staging import stored
+from fundlake.storage import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 5
@@ -94,7 +94,7 @@ def _repeated_starts(ordered: Column) -> Column:
     """The ascending starts of the windows that have an equal neighbour in sorted order."""
 
     def repeats(window: Column, at: Column) -> Column:
-        return (window["words"] == F.get(ordered, at - 1)["words"]) | (window["words"] == F.get(ordered, at + 1)["words"])
+        return window["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
 
     return F.sort_array(F.filter(ordered, repeats)["start"])
 

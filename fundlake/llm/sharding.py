@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.columns import spare_name
-from fundlake.llm.staging import stored
+from fundlake.storage import stored
 
 # The multiplier of the paper's linear congruential generator.
 _GENERATOR = np.uint64(2862933555777941757)

@@ -1,22 +1,15 @@
-"""Tables in the shared folder, for the steps of an operator and for results that outlive it."""
+"""Intermediate tables for operators that take many steps."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from fundlake.storage import Scratch, fresh_folder
+from fundlake.storage import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new Parquet table, by default in the shared folder, and return that table."""
-    path = path or fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def lean_scratch(spark: SparkSession) -> Iterator[Scratch]:
     """A :class:`Scratch` in which a step's shuffle files go as soon as its table is written.

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.columns import or_empty
-from fundlake.llm.staging import stored
 from fundlake.operators.groups import attach_by_salted_join
-from fundlake.storage import HadoopPath, open_folder
+from fundlake.storage import HadoopPath, open_folder, stored
 
 # Below this size a revisit record would save too little to be worth the reference.
 MIN_REVISIT_BYTES = 1000
@@ -74,7 +73,7 @@ def write_warc(
     ``n_records`` and ``n_bytes``; no pages give no files.
     """
     target = HadoopPath(pages.sparkSession, folder)
-    if target.children():
+    if target.count_children():
         raise ValueError(f"{folder} is not empty")
     uri, suffix = target.qualified(), ".warc" if gzip_level is None else ".warc.gz"
 
@@ -97,7 +96,7 @@ def write_warc(
     records = attach_by_salted_join(digested, ["digest"], original=F.max("page_id"))
     records = records.select(_record(date or datetime.now(UTC), min_revisit_bytes).alias("record"))
     files = stored(records.mapInArrow(write_records, "path string, n_records long, n_bytes long"), "warc-files")
-    target.mark("_SUCCESS")
+    HadoopPath(pages.sparkSession, f"{folder}/_SUCCESS").write_text("")
     return files
 
 

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundlake.llm.staging import stored
 from fundlake.llm.warc_records import Archive
-from fundlake.storage import Scratch, open_folder
+from fundlake.storage import Scratch, open_folder, stored
 
 SPLIT_BYTES = 4 << 20
 

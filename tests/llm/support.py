@@ -22,7 +22,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 LONG_TEXT = prose(0, 400_000)
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "a\0b \x1c c\xa0d\N{LINE SEPARATOR}e", "ÉÀ İ ß 𝔘 👩‍👩‍👧 漢字", "same row", "same row"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "a\0b \x1c c\xa0d\N{LINE SEPARATOR}e", "ÉÀ İ ß 𝔘 👍 漢字", *["same row"] * 2]
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:

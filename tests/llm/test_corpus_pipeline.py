@@ -20,10 +20,12 @@ def document(doc_id: int | None, text: str | None) -> tuple:
 def test_the_sample_comes_out_clean_and_mostly_whole(spark, sample_dir):
     docs = {doc["doc_id"]: doc["text"] for doc in read_dicts(f"{sample_dir}/documents.parquet")}
     decoder = load_model().decoder()
-    kept = {row.doc_id: decoder.decode(row.ids) for row in corpus_pipeline.run(spark, sample_dir).select("doc_id", "ids").collect()}
+    tokens = corpus_pipeline.run(spark, sample_dir).select("doc_id", "ids").collect()
+    kept = {row.doc_id: decoder.decode(row.ids) for row in tokens}
     assert len(set(kept.values())) == len(kept) > 0.65 * len(docs)
     assert all(text == docs[doc_id] or "[REDACTED]" in text for doc_id, text in kept.items())
-    assert not any(item["text"] in text for item in read_dicts(f"{sample_dir}/benchmark.parquet") for text in kept.values() if len(item["text"]) > 80)
+    items = [item["text"] for item in read_dicts(f"{sample_dir}/benchmark.parquet")]
+    assert not any(item in text for item in items for text in kept.values())
     bad = [label["doc_id"] for label in read_dicts(f"{sample_dir}/labels.parquet") if label["quality"] == 0]
     assert sum(doc_id in kept for doc_id in bad) <= 0.1 * len(bad)
 

@@ -70,7 +70,8 @@ def test_a_hash_collision_is_not_a_hit():
 
 def test_spans_are_cut_out_and_documents_beyond_the_share_dropped(spark):
     benchmark = table(spark, [(1, "the test item")], ITEMS)
-    rows = [(1, "Ça: The TEST-item, où the test item é à ü!", 0), (2, "the test item here", 0), (3, None, 0), (4, "é", 0)]
+    rows = [(1, "Ça: The TEST-item, où the test item é à ü!", 0), (2, "the test item here", 0)]
+    rows += [(3, None, 0), (4, "é", 0)]
     docs = table(spark, rows, "doc_id long, text string, spans int")
     assert_rows(decontaminate(docs, benchmark), rows[2:])
     assert_rows(decontaminate(docs, benchmark, max_hit_share=0.6), [(1, "Ça: , où  é à ü!", 0), *rows[2:]])

@@ -4,8 +4,6 @@ import html
 import re
 from itertools import product
 
-from pyspark.sql import functions as F
-
 from fundlake.llm import queries
 from fundlake.llm.html_extraction import BlockRules, extract_main_text, main_text, second_pass
 from tests.llm.support import LONG_TEXT, in_order, numbered, physical_plan, table
@@ -69,7 +67,8 @@ def test_marked_furniture_goes_and_everything_else_in_the_article_stays(spark):
         <ul><li>one<li>two</ul><table><tr><td>1<td>2</table>{MENU}<form><label>Mail</label></form>
         <section class="comments"><p>{SEQUEL}</section><article>{SEQUEL}</article></article></main>
         <aside><article>{SEQUEL}</article></aside><footer>{SEQUEL}</form>"""
-    blocks = ["Flood", "Short.", STORY, "A &amp; B é! bold next end", "After two breaks", "A paragraph that is one link"]
+    blocks = ["Flood", "Short.", STORY, "A &amp; B é! bold next end"]
+    blocks += ["After two breaks", "A paragraph that is one link"]
     assert extracted(spark, [page]) == [[*blocks, "one", "two", "1", "2"]]
 
 
@@ -96,6 +95,6 @@ def test_broken_and_very_long_pages(spark):
 
 
 def test_null_pages_repeated_rows_clashing_columns_and_empty_tables(spark):
-    pages = table(spark, [(None, None), (None, None), (1, "")], "page_id long, html string").withColumn("text", F.lit(1))
+    pages = table(spark, [(None, None, 1), (None, None, 1), (1, "", 1)], "page_id long, html string, text int")
     assert_rows(extract_main_text(pages), [(None, "", 0), (None, "", 0), (1, "", 0)])
     assert extract_main_text(pages.limit(0)).isEmpty()

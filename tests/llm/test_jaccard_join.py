@@ -23,7 +23,8 @@ def shingles(text: str | None, width: int) -> frozenset:
 def all_links(sets: list[frozenset], percent: int) -> list[tuple[int, int]]:
     pairs = combinations([number for number, one in enumerate(sets) if one], 2)
     overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in pairs)
-    return [(one, other) for one, other, both in overlaps if 100 * both >= percent * (len(sets[one]) + len(sets[other]) - both)]
+    unions = ((one, other, both, len(sets[one]) + len(sets[other]) - both) for one, other, both in overlaps)
+    return [(one, other) for one, other, both, either in unions if 100 * both >= percent * either]
 
 
 def all_groups(sets: list[frozenset], percent: int) -> list[tuple]:
@@ -51,12 +52,13 @@ def families(seed: int) -> list[str | None]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=1, max_size=25), st.integers(1, 12), st.integers(1, 3))
+@given(st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=1), st.integers(1, 12), st.integers(1, 3))
 def test_divide_skip_equals_counting(sets, required, step):
     index = InvertedIndex(np.array([item for one in sets for item in sorted(one)]), np.array(list(map(len, sets))))
     wanted = range(1, len(sets), step)
     found = index.search(0, required, lambda least: next((other for other in wanted if other >= least), None))
-    assert list(found) == [(other, len(sets[0] & sets[other])) for other in wanted if len(sets[0] & sets[other]) >= required]
+    overlaps = [(other, len(sets[0] & sets[other])) for other in wanted]
+    assert list(found) == [(other, overlap) for other, overlap in overlaps if overlap >= required]
 
 
 def test_the_sample_equals_the_sql(spark, sample_dir):
@@ -79,18 +81,18 @@ def test_pairs_and_link_counts_equal_all_pairs(spark):
     assert (len(texts) - 3, len(texts) - 2) in links and (len(texts) - 3, len(texts) - 1) not in links
 
     pairs, members = similar_pairs(numbered(spark, texts), slice_shingles=1500)
-    between = [(one, other, sets[one], sets[other]) for one, other in links if (first[one], first[other]) == (one, other)]
-    assert_rows(pairs, [(*ids, len(left & right), len(left & right) / len(left | right)) for *ids, left, right in between])
+    between = [(*link, sets[link[0]], sets[link[1]]) for link in links if all(first[end] == end for end in link)]
+    assert_rows(pairs, [(*ids, len(one & other), len(one & other) / len(one | other)) for *ids, one, other in between])
     degrees = [sum(number in link for link in links) for number in range(len(sets))]
     assert_rows(members, zip(range(len(sets)), map(len, sets), first, degrees))
 
 
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     one, two, three = (prose(seed, 80) for seed in (1, 2, 3))
-    rows = [(5, one), (5, one), (5, two), (2, two + " more"), (None, one + " more"), (None, three), (7, None), (7, None)]
+    rows = [(5, one), (5, one), (5, two), (2, two + " more"), (None, one + " more"), (None, three), *[(7, None)] * 2]
     rows += [(8, ""), (10, LONG_TEXT), (9, LONG_TEXT[1000:]), (11, LONG_TEXT[:1_000_000])]
     docs = table(spark, [(*row, "k", 1) for row in rows], "doc_id long, text string, key string, size int")
-    components = [(5, 5), (5, 5), (5, 2), (2, 2), (None, 5), (None, None), (7, 7), (7, 7), (8, 8), (10, 9), (9, 9), (11, 11)]
+    components = zip([row[0] for row in rows], [5, 5, 2, 2, 5, None, 7, 7, 8, 9, 9, 11])
     assert_rows(similar_groups(docs).select("doc_id", "component_id"), components)
     assert_rows(drop_near_duplicates(docs), [(*rows[at], "k", 1) for at in (0, 3, 5, 6, 8, 10, 11)])
 

@@ -40,7 +40,8 @@ def test_the_sample_has_exactly_its_notices(spark, sample_dir):
 
 def test_every_template_is_told_from_all_others_inside_a_document(spark):
     texts = [f"{prose(1, 30)}.\n{template.text}\n{prose(2, 30)}" for template in TEMPLATES]
-    found = [[(match.licence, match.dice) for match in row.matches] for row in in_order(scan_licences(numbered(spark, texts)))]
+    rows = in_order(scan_licences(numbered(spark, texts)))
+    found = [[(match.licence, match.dice) for match in row.matches] for row in rows]
     assert found == [[(template.licence, 1.0)] for template in TEMPLATES]
 
 
@@ -48,7 +49,7 @@ def test_formatting_and_small_edits_do_not_hide_a_licence(spark):
     commented = textwrap.indent(textwrap.fill(MIT.replace('"AS IS"', "“as is”").swapcase(), 40), " * ")
     edited = MIT.replace("AUTHORS OR\nCOPYRIGHT HOLDERS", "Made Up Company").replace("merge, ", "")
     both = "© Ñandú. All rights reserved. This file is distributed under the MIT licence"
-    texts = [commented, edited, MIT[:400], both, "We read the license of the software.", "Licensed under the Foo License."]
+    texts = [commented, edited, MIT[:400], both, "We read the license of the work.", "Licensed under the Foo License."]
     rows = in_order(scan_licences(numbered(spark, texts)))
     assert [row.licence for row in rows] == ["MIT", "MIT", None, "All-Rights-Reserved", None, None]
     assert rows[0].dice == 1 and 0.9 < rows[1].dice < 1

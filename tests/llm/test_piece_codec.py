@@ -50,7 +50,12 @@ def test_the_sample_equals_the_library(spark, sample_dir, model):
 
 @pytest.mark.parametrize(
     "settings",
-    [(None, False, True, False), ("nmt_nfkc", True, True, False), ("nmt_nfkc_cf", False, True, True), ("nfkc", True, False, False)],
+    [
+        (None, False, True, False),
+        ("nmt_nfkc", True, True, False),
+        ("nmt_nfkc_cf", False, True, True),
+        ("nfkc", True, False, False),
+    ],
     ids=str,
 )
 def test_ids_spans_and_decoding_equal_the_library(spark, model, tmp_path, settings):

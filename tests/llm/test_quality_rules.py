@@ -22,7 +22,8 @@ def counted(text: str | None) -> tuple:
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measurements_of_odd_texts_equal_a_plain_count(spark):
@@ -60,7 +61,8 @@ def test_each_rule_sets_its_own_bit(spark):
         " ".join(word * 4 for word in words): ["long_words"],
     }
     ledger = rules.build_ledger(numbered(spark, list(cases)))
-    assert [row[1] for row in in_order(ledger.select("doc_id", rules.rule_names(ledger.failures)))] == list(cases.values())
+    failed = in_order(ledger.select("doc_id", rules.rule_names(ledger.failures)))
+    assert [row[1] for row in failed] == list(cases.values())
 
 
 def test_policies_and_ablations_need_only_the_bits(spark):
@@ -69,7 +71,8 @@ def test_policies_and_ablations_need_only_the_bits(spark):
     rows = [(n_words, rules.mask(failed), rules.mask(rules.RULES)) for n_words, failed in failures.items()]
     ledger, policy = table(spark, rows, LEDGER), rules.Policy("trial", 3, (short, symbols), (lines, digits), 1)
 
-    assert_rows(rules.apply_policy(ledger, policy).where("kept").select("n_words", "policy"), [(1, "trial/3"), (8, "trial/3")])
+    kept = rules.apply_policy(ledger, policy).where("kept")
+    assert_rows(kept.select("n_words", "policy"), [(1, "trial/3"), (8, "trial/3")])
     assert_rows(
         rules.ablations(ledger, policy),
         [

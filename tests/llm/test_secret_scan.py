@@ -56,7 +56,8 @@ def test_the_sample_equals_the_plain_patterns(spark, sample_dir):
 
 def test_known_forms_in_random_mixtures(spark):
     chance = random.Random(5)
-    parts = ["token", "PassWD", "Api_Key", "apikey", "ſecret", "to\N{KELVIN SIGN}en", "=", ": ", " ", '"', "'", "\t", "é👍"]
+    parts = ["token", "PassWD", "Api_Key", "apikey", "ſecret", "to\N{KELVIN SIGN}en"]
+    parts += ["=", ": ", " ", '"', "'", "\t", "é👍"]
     parts += ["abc", "x.y-z", "AKIA", "Z9" * 4, "0af" * 4, HEX, ACCESS]
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(400)] + [f"{LONG_TEXT} secret='{KEY}'"]
     found = [[span for span in spans if not span[0].startswith("entropy")] for spans in spans_of(spark, texts)]

@@ -79,7 +79,8 @@ def test_archives_inside_payloads_are_candidates_but_no_records(spark, tmp_path)
         (tmp_path / name).write_bytes(content)
         expected += [(name, *item) for item in blocks.items()]
     records = read_warc(spark, str(tmp_path), split_bytes=700).collect()
-    assert sorted((Path(row.path).name, row.headers["warc-record-id"], row.payload) for row in records) == sorted(expected)
+    found = [(Path(row.path).name, row.headers["warc-record-id"], row.payload) for row in records]
+    assert sorted(found) == sorted(expected)
 
 
 def test_a_false_record_that_ends_with_its_host_is_not_read(spark, tmp_path):
