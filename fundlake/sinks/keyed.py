@@ -103,8 +103,9 @@ class KeyedTable:
         placed = self._layout.without(set(self._keys) - set(given)).place(keys.select(*given))
         extremes = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in placed.columns]
         ranges = placed.agg(*extremes).first()
+        # A malformed period lies in the folder of no year or month.
         within = [
-            F.col(name).between(*[F.lit(end).cast(data_type) for end in ends])
+            F.isnull(name) | F.col(name).between(*[F.lit(end).cast(data_type) for end in ends])
             for (name, data_type), ends in zip(placed.dtypes, ranges)
         ]
         return self._current(reduce(and_, within)).join(keys, given, "left_semi")
