@@ -29,6 +29,10 @@ SPLIT_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
 _BUFFER_BYTES = 1 << 18
 
+# Records are handed back whenever about this much has gathered, however well they compressed.
+_BATCH_BYTES = 16 << 20
+_HEADER_BYTES = 2000
+
 _CANDIDATES = "path string, offset long, successor long, jump long"
 _RECORDS = "path string, offset long, headers map<string, string>, http_headers string, payload binary, error string"
 
@@ -118,6 +122,13 @@ def read_warc(spark: SparkSession, folder: str, *, split_bytes: int = SPLIT_BYTE
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(list(_records(*opened)), schema) for opened in _open_ranges(batches))
+        gathered, size = [], 0
+        for record in (record for opened in _open_ranges(batches) for record in _records(*opened)):
+            gathered.append(record)
+            size += len(record.get("payload", b"")) + _HEADER_BYTES
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(gathered, schema)
+                gathered, size = [], 0
+        yield pa.RecordBatch.from_pylist(gathered, schema)
 
     return to_end_of_split(entries).mapInArrow(read_records, _RECORDS)
