@@ -38,7 +38,7 @@ _WORD_IN_CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 OUTSIDE, MAIN, ARTICLE = range(3)
 
-_BLOCK = "struct<text: string, link_chars: int, tag: string, parent: int, furniture: boolean, region: int>"
+_BLOCK = "text: string, link_chars: int, tag: string, parent: int, furniture: boolean, region: int, headed: boolean"
 
 # How firmly an element is furniture. Some sites wrap a whole page in a form, so an article within one is
 # content; and the header of an article keeps its heading.
@@ -56,6 +56,7 @@ class _Element(NamedTuple):
     furniture: int = _CONTENT
     unseen: bool = False
     link: bool = False
+    headed: bool = False
 
     def child(self, name: str, source: str, number: int) -> Self:
         given = attributes(source) if source else {}
@@ -73,9 +74,11 @@ class _Element(NamedTuple):
             furniture = max(furniture, _own_furniture(name, given, region))
         hidden = name in _UNSEEN or "hidden" in given or "style" in given and _HIDING_STYLE.search(given["style"])
         if name in _BLOCKS:
-            return _Element(name, name, number, self.number, region, furniture, bool(self.unseen or hidden), self.link)
-        unseen = bool(self.unseen or hidden or furniture > self.furniture)
-        return _Element(name, *self[1:4], region, furniture, unseen, self.link or name == "a" and "href" in given)
+            place = name, number, self.number
+        else:
+            place, hidden = (self.block, self.number, self.parent), hidden or furniture > self.furniture
+        link = self.link or name == "a" and "href" in given
+        return _Element(name, *place, region, furniture, bool(self.unseen or hidden), link, self.headed)
 
 
 def _own_furniture(name: str, given: dict[str, str], region: int) -> int:
@@ -101,6 +104,8 @@ class _OpenElements:
                 self.end(self.stack[-1].block)
         elif name == "a":
             self.end("a")
+        if name == "h1" and not self.stack[-1].furniture:
+            self.stack[-1] = self.stack[-1]._replace(headed=True)
         if name not in _VOID and not (name in _UNSEEN and source.endswith("/")):
             element = self.stack[-1].child(name, source, number)
             # Formatting is often left open. It changes nothing here, so its end tag should close nothing either.
@@ -122,7 +127,7 @@ def _blocks(page: str) -> Iterator[tuple]:
         name = tag.removeprefix("/") if tag else ""
         if name in _BLOCKS or name == "br" and pieces[-1:] == ["\n"]:
             if text := " ".join("".join(pieces).split()):
-                yield text, link_chars, home.block, home.parent, bool(home.furniture), home.region
+                yield text, link_chars, home.block, home.parent, bool(home.furniture), home.region, home.headed
             pieces, link_chars = [], 0
         elif name == "br":
             pieces.append("\n")
@@ -141,10 +146,11 @@ def page_blocks(page: Column | str) -> Column:
 
     A block ends at a block-level tag or at two line breaks in a row. Besides ``text`` it has ``link_chars``,
     its ``tag``, a number for its ``parent``, whether it is marked as ``furniture`` (menus, adverts, comments and
-    so on), and its ``region``: ``ARTICLE``, else ``MAIN``, else ``OUTSIDE``.
+    so on), its ``region`` (``ARTICLE``, else ``MAIN``, else ``OUTSIDE``), and whether it is ``headed``: in an
+    element that has begun with an ``h1``.
     """
 
     def cut_blocks(slices: Iterator[pa.Array]) -> Iterator[list]:
         return ([list(_blocks(one)) for one in pages.to_pylist()] for pages in slices)
 
-    return map_texts(cut_blocks, f"array<{_BLOCK}>", page)
+    return map_texts(cut_blocks, f"array<struct<{_BLOCK}>>", page)

@@ -46,18 +46,28 @@ class BlockRules:
 DEFAULT_RULES = BlockRules()
 
 
-def _marked_content(blocks: Column) -> Column:
-    """The blocks of the innermost marked region, unless it lacks a headline and most text, as a teaser does."""
+def _unlinked_chars(blocks: Column) -> Column:
+    return total(F.transform(blocks, lambda block: F.length(block["text"]) - block["link_chars"]), "long")
 
-    def chars(some: Column) -> Column:
-        return total(F.transform(some, lambda block: F.length(block["text"]) - block["link_chars"]), "long")
 
-    def holds_content(region: int) -> Column:
-        inside = F.filter(blocks, lambda block: block["region"] >= region)
-        return F.array_contains(inside["tag"], "h1") | (3 * chars(inside) > chars(blocks))
+def _narrowed(blocks: Column) -> Column:
+    """The blocks of the article, else of the element around the headline, else of the main region, else all.
 
-    chosen = F.when(holds_content(ARTICLE), ARTICLE).when(holds_content(MAIN), MAIN).otherwise(OUTSIDE)
-    return let(chosen, lambda region: F.filter(blocks, lambda block: block["region"] >= region))
+    A teaser is marked as an article too, so a region must have the headline or a good part of the text.
+    """
+    article, main = (F.filter(blocks, partial(_is_within, region)) for region in (ARTICLE, MAIN))
+    headed = F.filter(blocks, lambda block: block["headed"])
+
+    def is_content(region: Column) -> Column:
+        return F.array_contains(region["tag"], "h1") | (3 * _unlinked_chars(region) > _unlinked_chars(blocks))
+
+    mostly_headed = 2 * _unlinked_chars(headed) > _unlinked_chars(blocks)
+    chosen = F.when(is_content(article), article).when(mostly_headed, headed).when(is_content(main), main)
+    return chosen.otherwise(blocks)
+
+
+def _is_within(region: int, block: Column) -> Column:
+    return block["region"] >= region
 
 
 def _stop_word_density(text: Column, stop_words: frozenset[str]) -> Column:
@@ -158,7 +168,7 @@ def main_text(page: Column | str, rules: BlockRules = DEFAULT_RULES) -> Column:
 
     if not rules.trust_markup:
         return let(page_blocks(page), lambda blocks: extract(blocks, F.lit(False)))
-    content = let(F.filter(page_blocks(page), lambda block: ~block["furniture"]), _marked_content)
+    content = let(F.filter(page_blocks(page), lambda block: ~block["furniture"]), _narrowed)
     return let(content, lambda blocks: let(~F.array_contains(blocks["region"], OUTSIDE), partial(extract, blocks)))
 
 

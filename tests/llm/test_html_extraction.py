@@ -79,6 +79,12 @@ def test_without_markup_length_links_and_stop_words_decide(spark):
     assert extracted(spark, [page]) == [["Flood", STORY, "A caption", SEQUEL, "The end."]]
 
 
+def test_prose_outside_the_element_of_the_headline_goes(spark):
+    page = f"<div><p>{SEQUEL}</div><div><h1>Flood</h1><p>{STORY}<div><p>{STORY}<p>{STORY}</div></div><div>{SEQUEL}"
+    site_title = f"<div><h1>Site</h1><p>A motto</div>{MENU}<div><p>{STORY}</div>"
+    assert extracted(spark, [page, site_title]) == [["Flood", STORY, STORY, STORY], [STORY]]
+
+
 def test_broken_and_very_long_pages(spark):
     many = [f"line {number}" for number in range(30_000)]
     cases = {
