@@ -5,7 +5,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,24 +25,25 @@ _UNREADABLE = (
 )
 
 
-def _verified(content: bytes | None) -> zipfile.ZipFile | None:
-    """The open archive, if every entry can be read to its end."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for entry in archive.infolist():
-            with archive.open(entry) as stream:
-                while stream.read(_BATCH_BYTES):
-                    pass
-    except _UNREADABLE:
-        return None
-    return archive
+def _contents(archive: zipfile.ZipFile) -> Iterable[bytes]:
+    """The contents of all entries, raising before it gives any unless every one can be read."""
+    if sum(entry.file_size for entry in archive.infolist()) <= _BATCH_BYTES:
+        return list(map(archive.read, archive.infolist()))
+    for entry in archive.infolist():
+        archive.read(entry)
+    return map(archive.read, archive.infolist())
 
 
-def _entries(content: bytes | None) -> Iterator[tuple]:
-    archive = _verified(content)
-    yield 0, None, content, None, archive is not None
-    for member_no, entry in enumerate(archive.infolist() if archive else (), start=1):
-        yield member_no, entry.filename, archive.read(entry), archive.getinfo(entry.filename) is entry, True
+def _entries(packed: bytes | None) -> Iterator[tuple]:
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(packed or b""))
+        contents = _contents(archive)
+    except _UNREADABLE:
+        yield 0, None, packed, None, False
+        return
+    yield 0, None, packed, None, True
+    for member_no, (entry, content) in enumerate(zip(archive.infolist(), contents), start=1):
+        yield member_no, entry.filename, content, archive.getinfo(entry.filename) is entry, True
 
 
 def unpacked(archives: DataFrame) -> DataFrame:

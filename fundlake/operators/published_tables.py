@@ -1,6 +1,6 @@
 """From the links of index pages to the tables that are saved."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions import csv_text, grids
@@ -18,7 +18,7 @@ _LINK_ORDER = ["visited_at", "index_id", "link_no"]
 def linked_tables(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each linked page with an ``outcome`` (ok, no_table or failed) and all that one parse makes of it.
 
-    That is its ``html`` and ``slug``, and its table as ``grid`` and ``figures``, with its shape and checksum.
+    That is its ``html`` and ``slug``, and its table as ``grid`` and as ``csv``, with its shape and checksum.
     A page that a visit links several times is one row, with all those ``link_nos``.
     """
     grid = F.col("grid")
@@ -29,32 +29,25 @@ def linked_tables(links: DataFrame, fetches: DataFrame) -> DataFrame:
         "header_rows": grids.header_rows(grid),
         "body_rows": grids.body_rows(grid),
         "width": grids.width(grid),
+        "csv": csv_text.document_of(grids.csv_records(grid, F.col("figures"))),
     }
-    return with_figures(with_grid_and_slug(pages)).withColumns(described).drop("title")
+    return with_figures(with_grid_and_slug(pages)).withColumns(described).drop("title", "figures")
 
 
-def link_outcomes(tables: DataFrame) -> DataFrame:
-    """One row per link of :func:`linked_tables`, with the ``stem`` of its file and without the page's contents."""
-    links = tables.withColumn("link_no", F.explode("link_nos"))
+def each_link(tables: DataFrame) -> DataFrame:
+    """One row per link of :func:`linked_tables`, with the ``stem`` of its file."""
     stem = F.when(F.col("fetch_id").isNotNull(), F.coalesce("slug", F.format_string(_UNTITLED_STEM, "link_no")))
-    return links.withColumn("stem", stem).drop("link_nos", "slug", "html", "grid", "figures")
+    return tables.withColumn("link_no", F.explode("link_nos")).withColumn("stem", stem).drop("link_nos", "slug")
 
 
-def winning_pages(tables: DataFrame, *contents: str) -> DataFrame:
-    """The link that is saved under each stem, how many other tables it ``replaced``, and some of its ``contents``.
+def winning_pages(tables: DataFrame, *columns: str) -> DataFrame:
+    """Some ``columns`` of the link that is saved under each stem, and how many other tables it ``replaced``.
 
     The newest visit wins, then the last link; a page without a table only where no page has one.
     """
     has_table = F.col("outcome") == "ok"
-    stems = link_outcomes(tables).where(F.col("stem").isNotNull()).groupBy(*SAVED_TABLE)
-    winners = stems.agg(
-        F.max_by(F.struct("fetch_id", "index_id", "link_no"), F.struct(has_table, *_LINK_ORDER)).alias("link"),
+    stems = each_link(tables).where(F.col("stem").isNotNull()).groupBy(*SAVED_TABLE)
+    return stems.agg(
+        F.max_by(F.struct(*columns), F.struct(has_table, *_LINK_ORDER)).alias("page"),
         (F.count_if(has_table) - 1).alias("replaced"),
-    )
-    pages = tables.select("fetch_id", *contents).hint("merge")
-    return winners.select(*SAVED_TABLE, "link.*", "replaced").join(pages, "fetch_id")
-
-
-def table_csv() -> Column:
-    """A row's ``grid`` and ``figures`` as a CSV document with plain numbers."""
-    return csv_text.document_of(grids.csv_records(F.col("grid"), F.col("figures")))
+    ).select(*SAVED_TABLE, "page.*", "replaced")

@@ -12,7 +12,7 @@ from fundlake.operators.links import PUBLICATION, is_table_url, within_ids_of
 from fundlake.operators.panel import line_counts
 from fundlake.partitioning import spread
 from fundlake.plans.audit import CURRENT_MONTH
-from fundlake.plans.page_landing import save_tables, stage_tables
+from fundlake.plans.page_landing import save_tables, tables_of
 from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR
 from fundlake.sinks.output import Output
@@ -28,8 +28,8 @@ def _land(out: Output, data_dir: str, scope: Column, site: int | None) -> DataFr
     """
     visits = read_table(out.spark, data_dir, "index_pages").where(scope)
     spread_visits = read_spread(out.spark, data_dir, "index_pages").where(scope)
-    tables = stage_tables(out, data_dir, spread_visits, is_table_url(PAGE_DATASETS) & within_ids_of(visits))
-    links = save_tables(out, tables, visits, site_folders=site is None).where(scope)
+    tables = tables_of(data_dir, spread_visits, is_table_url(PAGE_DATASETS) & within_ids_of(visits))
+    links = save_tables(out, out.stage(tables.drop("grid")), visits, site_folders=site is None).where(scope)
     out.report("failed_links", links.where("outcome != 'ok'").select(*PUBLICATION, "index_id", "url", "outcome"))
 
     listing = landed.table_files(list_tree(out.spark, out.files_dir, site)).where(of_site(site))

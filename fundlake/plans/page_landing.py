@@ -7,7 +7,7 @@ from fundlake import vocabulary as v
 from fundlake.functions.periods import QUARTER_CLOSES, Years, closes_quarter, in_scope
 from fundlake.operators.cells import value_cells
 from fundlake.operators.links import PUBLICATION, is_table_url, published_links, within_ids_of
-from fundlake.operators.published_tables import link_outcomes, linked_tables, table_csv, winning_pages
+from fundlake.operators.published_tables import each_link, linked_tables, winning_pages
 from fundlake.sinks.files import file_at, site_folder
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, BY_YEAR
 from fundlake.sinks.output import Output
@@ -16,16 +16,16 @@ from fundlake.sources.tables import read_spread, read_table
 _LINK = ["index_id", "link_no"]
 
 
-def _file(site: Column, kind: str, content: Column) -> Column:
-    """A page or its table as a file at ``s{site}/{dataset}/{year}/{kind}/{period}/{stem}.{kind}``."""
+def _file(site: Column, kind: str) -> Column:
+    """A page's ``html`` or ``csv`` as a file at ``s{site}/{dataset}/{year}/{kind}/{period}/{stem}.{kind}``."""
     year, name = F.substring("period", 1, 4), F.concat("stem", F.lit(f".{kind}"))
-    return file_at(site, F.col("dataset"), year, kind, F.col("period"), name, content=content)
+    return file_at(site, F.col("dataset"), year, kind, F.col("period"), name, content=F.col(kind))
 
 
-def stage_tables(out: Output, data_dir: str, visits: DataFrame, wanted_fetches: Column) -> DataFrame:
+def tables_of(data_dir: str, visits: DataFrame, wanted_fetches: Column) -> DataFrame:
     """The :func:`linked_tables` of some visits; ``wanted_fetches`` lets the scan skip fetches that none can need."""
-    fetches = read_table(out.spark, data_dir, "table_pages").where(wanted_fetches)
-    return out.stage(linked_tables(published_links(visits), fetches))
+    fetches = read_table(visits.sparkSession, data_dir, "table_pages").where(wanted_fetches)
+    return linked_tables(published_links(visits), fetches)
 
 
 def save_tables(out: Output, tables: DataFrame, visits: DataFrame, site_folders: bool = True) -> DataFrame:
@@ -35,29 +35,30 @@ def save_tables(out: Output, tables: DataFrame, visits: DataFrame, site_folders:
     is in the CSV, and a failed link is a row like any other.
     """
     site = site_folder() if site_folders else F.lit(None)
-    files = F.array(_file(site, "html", F.col("html")), _file(site, "csv", table_csv()))
-    winners = winning_pages(tables, "html", "grid", "figures")
+    files = F.array(_file(site, "html"), _file(site, "csv"))
+    winners = winning_pages(tables, *_LINK, "html", "csv")
     saved = out.save_files(winners.select(*_LINK, "replaced", files.alias("files")))
     kept = F.col("replaced").isNotNull() & (F.col("outcome") == "ok")
-    links = link_outcomes(tables).join(saved, _LINK, "left").withColumn("kept", kept)
+    links = each_link(tables).drop("html", "csv", "grid").join(saved, _LINK, "left").withColumn("kept", kept)
     return out.keyed("page_links", PUBLICATION, BY_DATASET_AND_YEAR).upsert(links, examined=visits)
 
 
 def _read_tables(
-    out: Output, data_dir: str, dataset: str, period: str | None, years: Years | None
+    spark: SparkSession, data_dir: str, dataset: str, period: str | None, years: Years | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The visits to a dataset in some periods, and their staged tables."""
+    """The visits to a dataset in some periods, and their tables."""
     wanted = in_scope(period, years) & (F.col("dataset") == dataset)
     fetches = is_table_url((dataset,))
     if (period, years) != (None, None):
-        fetches &= within_ids_of(read_table(out.spark, data_dir, "index_pages").where(wanted))
-    visits = read_spread(out.spark, data_dir, "index_pages").where(wanted)
-    return visits, stage_tables(out, data_dir, visits, fetches)
+        fetches &= within_ids_of(read_table(spark, data_dir, "index_pages").where(wanted))
+    visits = read_spread(spark, data_dir, "index_pages").where(wanted)
+    return visits, tables_of(data_dir, visits, fetches)
 
 
 def _land(out: Output, data_dir: str, dataset: str, period: str | None, years: Years | None) -> DataFrame:
-    visits, tables = _read_tables(out, data_dir, dataset, period, years)
-    return save_tables(out, tables, visits).where(in_scope(period, years) & (F.col("dataset") == dataset))
+    visits, tables = _read_tables(out.spark, data_dir, dataset, period, years)
+    links = save_tables(out, out.stage(tables.drop("grid")), visits)
+    return links.where(in_scope(period, years) & (F.col("dataset") == dataset))
 
 
 def ingest_aggregate_portfolios(
@@ -110,9 +111,10 @@ def ingest_financial_statements(
     if period is not None and period[4:] not in ("", *QUARTER_CLOSES):
         raise ValueError(f"statements are published for quarter closes only, not for {period}")
     with Output(spark, out_dir) as out:
-        visits, tables = _read_tables(out, data_dir, v.STATEMENTS, period, years)
+        visits, tables = _read_tables(spark, data_dir, v.STATEMENTS, period, years)
         off_quarter = visits.where(~closes_quarter(F.col("period")).eqNullSafe(True))
         out.quarantine("statement_visits", off_quarter.drop("html").withColumn("reason", F.lit("not_a_quarter_close")))
+        tables = out.stage(tables)
         out.meanwhile(save_tables, out, tables, visits)
         figures = value_cells(winning_pages(tables, "grid")).select(
             "site_id",

@@ -11,9 +11,9 @@ from fundlake.functions.periods import Years, checked_years, in_range
 from fundlake.operators import attempts, links, pages, requests
 from fundlake.operators.downloads import FUND_YEAR, SITE_PERIOD
 from fundlake.operators.links import PUBLICATION
-from fundlake.operators.published_tables import link_outcomes
+from fundlake.operators.published_tables import each_link
 from fundlake.plans.file_landing import Selection, save_balance_archives, save_price_archives, save_unit_values
-from fundlake.plans.page_landing import save_tables, stage_tables
+from fundlake.plans.page_landing import save_tables, tables_of
 from fundlake.sinks.output import Output
 from fundlake.sources.tables import read_table
 
@@ -34,9 +34,10 @@ def _with_landed(tasks: DataFrame, outcomes: DataFrame, keys: list[str], landed:
 def _land_pages(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:
     visits = read_table(out.spark, data_dir, "index_pages").where(span)
     current = links.current_index_pages(visits).transform(_among(tasks, PUBLICATION))
-    tables = stage_tables(out, data_dir, current, links.is_table_url(v.PAGE_DATASETS) & links.within_ids_of(visits))
+    tables = tables_of(data_dir, current, links.is_table_url(v.PAGE_DATASETS) & links.within_ids_of(visits))
+    tables = out.stage(tables.drop("grid"))
     save_tables(out, tables, current)
-    return _with_landed(tasks, link_outcomes(tables), PUBLICATION, F.count("fetch_id"))
+    return _with_landed(tasks, each_link(tables), PUBLICATION, F.count("fetch_id"))
 
 
 def _land_prices(out: Output, data_dir: str, span: Column, tasks: DataFrame) -> DataFrame:

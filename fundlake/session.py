@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Java's own case mapping does for headings and labels; ICU's takes each JVM seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Jobs and stream batches repeat many small plans. Keep their compiled code, and let streams share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

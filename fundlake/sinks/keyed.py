@@ -174,7 +174,7 @@ class KeyedTable:
             size = listed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
             replaced_bytes = self._manifest.replaced_bytes + (size or 0)
         folder = f"{self._path}/version={version}"
-        self._layout.writer(rows, keep_other_folders=False, order=self._keys[:1]).parquet(folder)
+        self._layout.writer(rows, keep_other_folders=False).parquet(folder)
         manifest = _Manifest(version, self._keys, self._layout.folders, rows.schema.jsonValue(), replaced_bytes)
         manifest.save(self._spark, self._path)
         self._manifest = manifest
