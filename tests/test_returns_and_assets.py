@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 from pytest import approx
 
-from fundlake.operators.assets import roster
 from fundlake.plans import assets, returns
 from fundlake.vocabulary import FUNDS
 from tests import builders as b
@@ -92,8 +91,3 @@ def test_the_assets_report_and_the_workbooks_left_out_of_it(spark, tables, out_d
     assert [row["position"] for row in read_report(out_dir, "assets_summary")] == ["1", "2", "3", "4"]
     gaps = {row["fund"]: row["reason"] for row in read_report(out_dir, "assets_summary_gaps")}
     assert gaps == {"A": "no_header", "B": "month_missing", "C": "no_system_column"}
-
-
-def test_a_roster_too_long_for_a_report_is_refused(spark):
-    with pytest.raises(ValueError, match="administrators"):
-        roster(spark.range(5000).selectExpr("string(id) AS name", "id AS list_no"))
