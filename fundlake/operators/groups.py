@@ -44,6 +44,10 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salt(rows: DataFrame, salts: Column) -> Column:
+    return F.pmod(F.xxhash64(*[name for name, data_type in rows.dtypes if data_type in _STABLE_TYPES]), salts)
+
+
 def attach_by_window(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """An :class:`Attach` for groups that fit a task."""
     group = Window.partitionBy(*keys)
@@ -52,9 +56,8 @@ def attach_by_window(rows: DataFrame, keys: list[str], **aggregates: Column) ->
 
 def attach_by_salted_join(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
     """An :class:`Attach` for groups of any size: the aggregates are sent to every part of their group."""
-    stable = [name for name, data_type in rows.dtypes if data_type in _STABLE_TYPES]
     salts = min(_SALTS_PER_TASK * _tasks(rows), _MAX_SALTS)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*stable), F.lit(salts)))
+    salted = rows.withColumn("salt", _salt(rows, F.lit(salts)))
     totals = salted.groupBy(*keys).agg(
         F.collect_set("salt").alias("salt"), *[aggregate.alias(name) for name, aggregate in aggregates.items()]
     )
@@ -64,6 +67,25 @@ def attach_by_salted_join(rows: DataFrame, keys: list[str], **aggregates: Column
     return salted.select(*rows.columns, part).join(totals, "part").drop("part")
 
 
+def join_evenly(
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join of ``rows``, among which any key may be hot, to ``other``, which has few rows per key.
+
+    Each key gets salts in proportion to its rows, nearly always one, and its rows of ``other`` are copied to each.
+    ``sizes``, the ``count`` of rows by key, saves counting them again; it may leave out keys that are rare.
+    """
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    divided = sizes.select(*keys, F.ceil(share * _SALTS_PER_TASK * _tasks(rows)).alias("salts"))
+    # The shares add up to one, so fewer than four keys per task get a second salt, however many rows there are.
+    hot, salts = F.broadcast(divided.where(F.col("salts") > 1)), F.coalesce("salts", F.lit(1))
+    salted = rows.join(hot, keys, "left").select(*rows.columns, _salt(rows, salts).alias("salt"))
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = other.join(hot, keys, "left").select(*other.columns, each_salt.alias("salt"))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def with_position(rows: DataFrame, keys: list[str], order: str, scratch: Scratch) -> DataFrame:
     """Add each row's ``position`` in its group by ``order``, from 1, for groups of any size.
 

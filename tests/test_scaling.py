@@ -184,3 +184,16 @@ def test_pages_are_parsed_once_after_the_scan_has_filtered_them(spark, small_dir
     plan = plan_of(pages.number_rejects(spark, small_dir))
     assert plan.count("ArrowEvalPython") == 1
     assert "EqualNullSafe(status,200)" in plan and "url" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_an_even_join_divides_a_hot_key_without_adaptive_help(spark, session_settings, how):
+    session_settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(3000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 0 ELSE nullif(id, 1) END"))
+    other = spark.range(2000).select(F.expr("id div 2").alias("key"), F.col("id").alias("value"))
+    joined = groups.join_evenly(rows, other, ["key"], how)
+    assert_rows(joined, rows.join(other, "key", how).collect())
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    hot_rows_by_task = Counter(task for key, task in placed if key == 0)
+    assert max(hot_rows_by_task.values()) < hot_rows_by_task.total() / 3
+    assert groups.join_evenly(rows.limit(0), other, ["key"], how).isEmpty()
