@@ -3,13 +3,14 @@
 No file is ever rewritten. A run appends the rows of its changed keys as the next ``version=N`` folder,
 and lists the keys that had rows before under ``{table}.replaced``. :func:`current_rows` leaves out what
 a later version replaced. A version counts once its manifest exists, so a run that stops halfway changes
-nothing, and the next run writes that version again.
+nothing, and the next run writes that version again. :func:`compact` starts afresh from one whole version.
 """
 
 import json
 import logging
+import re
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from operator import and_, or_
 from typing import Self
@@ -37,10 +38,12 @@ class _Manifest:
     folders: dict[str, str]
     schema: dict
     replaced_bytes: int
+    base: int = 0  # the last version that holds the whole table
 
     @classmethod
     def newest(cls, spark: SparkSession, path: str) -> Self | None:
-        for version in reversed(range(HadoopPath(spark, path).count_children())):
+        named = (re.fullmatch("version=([0-9]+)", name) for name in HadoopPath(spark, path).child_names())
+        for version in sorted((int(match[1]) for match in named if match), reverse=True):
             if text := HadoopPath(spark, f"{path}/version={version}/_manifest.json").read_text():
                 return cls(**json.loads(text))
         return None
@@ -50,7 +53,7 @@ class _Manifest:
 
 
 def _snapshot(spark: SparkSession, path: str, manifest: _Manifest, wanted: Column | None = None) -> DataFrame:
-    schema, complete = StructType.fromJson(manifest.schema), F.col("version") <= manifest.version
+    schema, complete = StructType.fromJson(manifest.schema), F.col("version").between(manifest.base, manifest.version)
     versioned = StructType(list(schema)).add("version", "integer")
     rows = StoredTable(spark, path, Layout(manifest.folders)).scan(versioned)
     rows = rows.where(complete if wanted is None else complete & wanted)
@@ -63,11 +66,32 @@ def _snapshot(spark: SparkSession, path: str, manifest: _Manifest, wanted: Colum
     return rows.select(*schema.names)
 
 
-def current_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that the keyed table at ``path`` holds now; later writes do not disturb the result."""
+def _existing(spark: SparkSession, path: str) -> _Manifest:
     if (manifest := _Manifest.newest(spark, path)) is None:
         raise ValueError(f"there is no keyed table at {path}")
-    return _snapshot(spark, path, manifest)
+    return manifest
+
+
+def current_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that the keyed table at ``path`` holds now; later writes do not disturb the result."""
+    return _snapshot(spark, path, _existing(spark, path))
+
+
+def compact(spark: SparkSession, path: str) -> int:
+    """Write the current rows of the keyed table at ``path`` as one version, and return its number.
+
+    Reading the table is then a plain scan of well-sized files. Later readers and writers need no ``version=``
+    folder with a lower number, in the table or in ``{table}.replaced``, so its owner may remove those once
+    earlier readers have finished. A table that has not changed since it was last whole is left as it is.
+    """
+    manifest = _existing(spark, path)
+    if manifest.base == manifest.version:
+        return manifest.version
+    rows, version = _snapshot(spark, path, manifest), manifest.version + 1
+    Layout(manifest.folders, gather=True).writer(rows, keep_other_folders=False).parquet(f"{path}/version={version}")
+    replace(manifest, version=version, base=version, replaced_bytes=0).save(spark, path)
+    _log.info("Compacted %s into version %d", path, version)
+    return version
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -167,15 +191,15 @@ class KeyedTable:
         return keys.where("differs").drop("differs")
 
     def _append(self, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
-        version, replaced_bytes = 0, 0
+        version, base, replaced_bytes = 0, 0, 0
         if self._manifest:
-            version = self._manifest.version + 1
+            version, base = self._manifest.version + 1, self._manifest.base
             listed = StoredTable(self._spark, f"{self._path}.replaced/version={version}").replace(replaced)
             size = listed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
             replaced_bytes = self._manifest.replaced_bytes + (size or 0)
         folder = f"{self._path}/version={version}"
         self._layout.writer(rows, keep_other_folders=False).parquet(folder)
-        manifest = _Manifest(version, self._keys, self._layout.folders, rows.schema.jsonValue(), replaced_bytes)
+        manifest = _Manifest(version, self._keys, self._layout.folders, rows.schema.jsonValue(), replaced_bytes, base)
         manifest.save(self._spark, self._path)
         self._manifest = manifest
         _log.info("Wrote %s", folder)

@@ -55,6 +55,10 @@ class HadoopPath:
         """The number of paths directly inside this folder; a missing folder has none."""
         return len(self._system.listStatus(self._path)) if self.exists() else 0
 
+    def child_names(self) -> list[str]:
+        """The names directly inside this folder; a missing folder has none."""
+        return [child.getPath().getName() for child in self._system.listStatus(self._path)] if self.exists() else []
+
     def write_text(self, text: str) -> None:
         """Make this a small file with that text."""
         with closing(self._system.create(self._path)) as stream:
