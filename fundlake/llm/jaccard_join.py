@@ -30,7 +30,7 @@ from fundlake.llm.shingles import low_shingles, shingle_set
 from fundlake.llm.staging import lean_scratch
 from fundlake.llm.words import text_bytes
 from fundlake.operators.components import component_roots
-from fundlake.operators.groups import attach_by_salted_join
+from fundlake.operators.groups import attach_by_salted_join, join_evenly
 from fundlake.partitioning import splittable
 from fundlake.storage import Scratch, stored
 
@@ -77,7 +77,7 @@ def _ceiling(numerator: int | Column, denominator: int) -> int | Column:
 
 def _row_key(doc_id: str, text: str) -> Column:
     """What tells rows apart even where ids repeat. As a struct it also joins where the id is null."""
-    return F.struct(F.col(doc_id).alias("doc_id"), F.crc32(or_empty(text).cast("binary")).alias("checksum"))
+    return F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(or_empty(text)).alias("checksum"))
 
 
 def _search_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[tuple[int, int, int]]:
@@ -173,8 +173,9 @@ class _Join:
         each_shingle = F.explode(F.arrow_udf(unpack, "array<long>")("shingles"))
         postings = self.sets.select("set_id", each_shingle.alias("shingle"))
         lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("block"))
-        listed = postings.join(splittable(lists.where("length > 1")), "shingle")
-        shared = listed.groupBy("set_id", "length", "block").count()
+        lists = self._scratch.stage(lists.where("length > 1"))
+        lengths = lists.select("shingle", F.col("length").alias("count"))
+        shared = join_evenly(postings, lists, ["shingle"], sizes=lengths).groupBy("set_id", "length", "block").count()
 
         # If a pair first meets in these shingles, it shares at most them and the more frequent ones.
         from_most_frequent = Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("block"))

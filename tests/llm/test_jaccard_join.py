@@ -1,6 +1,7 @@
 """The join finds exactly the links and components that comparing all pairs finds."""
 
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -97,5 +98,11 @@ def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     assert_rows(drop_near_duplicates(docs), [(*rows[at], "k", 1) for at in (0, 3, 5, 6, 8, 10, 11)])
 
 
+def test_different_texts_with_one_id_and_one_crc_both_stay(spark):
+    rows = [(None, "plumless"), (None, "buckeroo")]
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    assert_rows(drop_near_duplicates(table(spark, rows)), rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(table(spark, [])).isEmpty()
