@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.columns import or_empty
-from fundlake.operators.groups import attach_by_salted_join
+from fundlake.operators.groups import attach_by_salted_join, join_evenly
 from fundlake.storage import HadoopPath, open_folder, stored
 
 # Below this size a revisit record would save too little to be worth the reference.
@@ -122,3 +122,17 @@ def archived_pages(records: DataFrame) -> DataFrame:
         F.when(response, F.length("payload").cast("long")).otherwise(stated_bytes).alias("payload_bytes"),
         F.when(response, F.sha1("payload")).otherwise(stated_digest).alias("payload_digest"),
     )
+
+
+def restored_pages(records: DataFrame) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of the :func:`archived_pages`, each revisit with the page it repeats.
+
+    A page that was null comes back empty. ``html`` is null only for a revisit whose payload is in none of the
+    records, as when a part of an archive is read.
+    """
+    pages, digest = stored(archived_pages(records), "warc-pages"), ["payload_digest"]
+    responses = pages.where(F.col("record_type") == "response")
+    revisits = pages.where(F.col("record_type") == "revisit").select("page_id", "url", *digest)
+    filled = join_evenly(revisits, responses.select(*digest, "payload").dropDuplicates(digest), digest, "left")
+    columns = "page_id", "url", F.col("payload").cast("string").alias("html")
+    return responses.select(*columns).union(filled.select(*columns))

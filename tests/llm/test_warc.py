@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fundlake.llm import queries, queries_sql
-from fundlake.llm.warc_pages import archived_pages, write_warc
+from fundlake.llm.warc_pages import archived_pages, restored_pages, write_warc
 from fundlake.llm.warc_reader import read_warc
 from fundlake.llm.warc_records import Archive
 from tests.llm.support import LONG_TEXT, assert_matches_corpus_sql, prose, table
@@ -62,7 +62,15 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, gzip_level):
         read = payload if record_type == "response" else None
         return page_id, url, record_type, refers_to, read, len(payload), hashlib.sha1(payload).hexdigest()
 
-    assert_rows(archived_pages(read_warc(spark, str(tmp_path))), [expected(*page) for page in pages])
+    records = read_warc(spark, str(tmp_path))
+    assert_rows(archived_pages(records), [expected(*page) for page in pages])
+    assert_rows(restored_pages(records), [(page_id, url, html or "") for page_id, url, html, *_ in pages])
+
+
+def test_a_revisit_without_its_response_is_restored_without_a_page(spark, tmp_path):
+    write_warc(table(spark, [(number, "http://a/", "x" * 1000, 0, 0) for number in (1, 2)], PAGES), str(tmp_path))
+    revisits = read_warc(spark, str(tmp_path)).where("headers['warc-type'] = 'revisit'")
+    assert_rows(restored_pages(revisits), [(1, "http://a/", None)])
 
 
 def test_line_breaks_in_an_address_cannot_forge_a_header(spark, tmp_path):
@@ -121,6 +129,7 @@ def test_damage_is_reported_where_the_chain_breaks(spark, tmp_path):
 def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, out_dir):
     nothing = table(spark, [], PAGES)
     assert write_warc(nothing, out_dir).isEmpty()
-    assert archived_pages(read_warc(spark, out_dir)).isEmpty()
+    records = read_warc(spark, out_dir)
+    assert archived_pages(records).isEmpty() and restored_pages(records).isEmpty()
     with pytest.raises(ValueError, match="not empty"):
         write_warc(nothing, out_dir)
