@@ -2,6 +2,7 @@
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple, Self
@@ -33,6 +34,12 @@ _FURNITURE_NAME = re.compile(
     r"|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply"
     r"|share|sidebar|social|sponsored|subscribe)(?![a-z])"
 )
+# Headings of reader comments and recommendations in English, German, French and Spanish, with or without a count.
+_FURNITURE_HEADING = re.compile(
+    r"(?i)(\d+ )?((readers?['’]? |user )?comments?|replies|leave a (comment|reply)|related (articles|posts|stories)"
+    r"|(leser)?kommentare?|ähnliche artikel|commentaires?|articles similaires|comentarios?|artículos relacionados)"
+    r"( ?\(\d+\))? ?:?"
+)
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none")
 _WORD_IN_CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -121,13 +128,35 @@ class _OpenElements:
                 return
 
 
+class _Section(NamedTuple):
+    """What a heading introduces: the rest of its parent, up to a heading of the same or a higher rank."""
+
+    heading: str
+    parent: int
+    depth: int
+
+    def holds(self, home: _Element, stack: list[_Element]) -> bool:
+        in_parent = len(stack) > self.depth and stack[self.depth].number == self.parent
+        return in_parent and not (home.block in _HEADINGS and home.block <= self.heading)
+
+
+def _furniture_section(text: str, home: _Element, stack: list[_Element]) -> _Section | None:
+    """The section of comments or recommendations that a block opens, if it is the heading of one."""
+    if home.block == "h1" or home.block not in _HEADINGS or not _FURNITURE_HEADING.fullmatch(text):
+        return None
+    return _Section(home.block, home.parent, bisect_left(stack, home.parent, key=lambda element: element.number))
+
+
 def _blocks(page: str) -> Iterator[tuple]:
-    elements, pieces, link_chars, home = _OpenElements(), [], 0, None
+    elements, pieces, link_chars, home, section = _OpenElements(), [], 0, None, None
     for number, (tag, source, after) in enumerate([*tags("<html>" + page.removeprefix("\ufeff")), ("hr", "", "")]):
         name = tag.removeprefix("/") if tag else ""
         if name in _BLOCKS or name == "br" and pieces[-1:] == ["\n"]:
             if text := " ".join("".join(pieces).split()):
-                yield text, link_chars, home.block, home.parent, bool(home.furniture), home.region, home.headed
+                if not (section and section.holds(home, elements.stack)):
+                    section = _furniture_section(text, home, elements.stack)
+                furniture = bool(home.furniture or section)
+                yield text, link_chars, home.block, home.parent, furniture, home.region, home.headed
             pieces, link_chars = [], 0
         elif name == "br":
             pieces.append("\n")
@@ -145,9 +174,9 @@ def page_blocks(page: Column | str) -> Column:
     """The blocks that have visible text, in page order, with references decoded and white space made single spaces.
 
     A block ends at a block-level tag or at two line breaks in a row. Besides ``text`` it has ``link_chars``,
-    its ``tag``, a number for its ``parent``, whether it is marked as ``furniture`` (menus, adverts, comments and
-    so on), its ``region`` (``ARTICLE``, else ``MAIN``, else ``OUTSIDE``), and whether it is ``headed``: in an
-    element that has begun with an ``h1``.
+    its ``tag``, a number for its ``parent``, whether an element or a heading marks it as ``furniture`` (menus,
+    adverts, comments and so on), its ``region`` (``ARTICLE``, else ``MAIN``, else ``OUTSIDE``), and whether it is
+    ``headed``: in an element that has begun with an ``h1``.
     """
 
     def cut_blocks(slices: Iterator[pa.Array]) -> Iterator[list]:

@@ -50,10 +50,11 @@ def _unlinked_chars(blocks: Column) -> Column:
     return total(F.transform(blocks, lambda block: F.length(block["text"]) - block["link_chars"]), "long")
 
 
-def _narrowed(blocks: Column) -> Column:
+def _narrowed(rules: BlockRules, blocks: Column) -> Column:
     """The blocks of the article, else of the element around the headline, else of the main region, else all.
 
     A teaser is marked as an article too, so a region must have the headline or a good part of the text.
+    A headline may share its element with a summary alone, so that must have most of the text or two long blocks.
     """
     article, main = (F.filter(blocks, partial(_is_within, region)) for region in (ARTICLE, MAIN))
     headed = F.filter(blocks, lambda block: block["headed"])
@@ -61,8 +62,9 @@ def _narrowed(blocks: Column) -> Column:
     def is_content(region: Column) -> Column:
         return F.array_contains(region["tag"], "h1") | (3 * _unlinked_chars(region) > _unlinked_chars(blocks))
 
-    mostly_headed = 2 * _unlinked_chars(headed) > _unlinked_chars(blocks)
-    chosen = F.when(is_content(article), article).when(mostly_headed, headed).when(is_content(main), main)
+    long_blocks = F.filter(headed, lambda block: F.length(block["text"]) - block["link_chars"] >= rules.long_from)
+    has_story = (F.size(long_blocks) > 1) | (2 * _unlinked_chars(headed) > _unlinked_chars(blocks))
+    chosen = F.when(is_content(article), article).when(has_story, headed).when(is_content(main), main)
     return chosen.otherwise(blocks)
 
 
@@ -168,7 +170,7 @@ def main_text(page: Column | str, rules: BlockRules = DEFAULT_RULES) -> Column:
 
     if not rules.trust_markup:
         return let(page_blocks(page), lambda blocks: extract(blocks, F.lit(False)))
-    content = let(F.filter(page_blocks(page), lambda block: ~block["furniture"]), _narrowed)
+    content = let(F.filter(page_blocks(page), lambda block: ~block["furniture"]), partial(_narrowed, rules))
     return let(content, lambda blocks: let(~F.array_contains(blocks["region"], OUTSIDE), partial(extract, blocks)))
 
 

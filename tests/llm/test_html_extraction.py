@@ -85,6 +85,22 @@ def test_prose_outside_the_element_of_the_headline_goes(spark):
     assert extracted(spark, [page, site_title]) == [["Flood", STORY, STORY, STORY], [STORY]]
 
 
+def test_a_story_wins_over_longer_comments_but_a_summary_not_over_its_story(spark):
+    outweighed = f"<div><h1>Flood</h1><p>{STORY}<p>{STORY}</div><div>" + f"<div><p>{SEQUEL}</div>" * 5
+    summarised = f"<div><h1>Flood</h1><p>{SEQUEL}</div><div><p>{STORY}<p>{STORY}</div>"
+    assert extracted(spark, [outweighed, summarised]) == [["Flood", STORY, STORY], ["Flood", SEQUEL, STORY, STORY]]
+
+
+def test_a_heading_of_comments_removes_its_section_and_no_more(spark):
+    cases = {
+        f"<div><p>{STORY}<h3>12 Comments</h3><div><h4>Ana</h4><p>{SEQUEL}</div><p>{SEQUEL}</div>": [STORY],
+        f"<article><p>{STORY}<div><h2><b>Kommentare (3)</b></h2><p>{SEQUEL}</div><div><p>{STORY}": [STORY, STORY],
+        f"<article><p>{STORY}<h2>Related posts:</h2><p>{SEQUEL}<h2>Later</h2><p>{STORY}": [STORY, "Later", STORY],
+        f"<article><h1>Comments</h1><h2>Comments on a flood</h2><p>{STORY}": ["Comments", "Comments on a flood", STORY],
+    }
+    assert extracted(spark, list(cases)) == list(cases.values())
+
+
 def test_broken_and_very_long_pages(spark):
     many = [f"line {number}" for number in range(30_000)]
     cases = {
