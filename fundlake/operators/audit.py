@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.anchors import page_hrefs
 from fundlake.functions.periods import checked_period, is_period, last_day_of, periods_of_year, year_of
 from fundlake.operators.attempts import succeeded
-from fundlake.operators.groups import with_position
+from fundlake.operators.groups import join_evenly, with_position
 from fundlake.operators.landed import ITEM
 from fundlake.operators.links import PUBLICATION, VISIT_ORDER, last_visits, points_to_table
 from fundlake.operators.versions import first_arrivals
@@ -89,7 +89,7 @@ def yearly_completeness(coverage: DataFrame) -> DataFrame:
 
 def missing_tables(months: DataFrame, expected: DataFrame, files: DataFrame) -> DataFrame:
     """The ``expected`` stems that each of some audited ``months`` lacks."""
-    due = months.join(expected, ["site_id", "dataset"]).select(*ITEM)
+    due = join_evenly(expected, months.select(*PUBLICATION), ["site_id", "dataset"]).select(*ITEM)
     return due.join(files.select(*ITEM).distinct(), ITEM, "left_anti")
 
 
