@@ -151,11 +151,13 @@ class _Join:
 
     def _members(self, docs: DataFrame) -> DataFrame:
         words, counted = self._similarity.words, _COUNTED_MARGIN * (1 - self._similarity.percent / 100)
-        postings = docs.select("key.*", F.explode(low_shingles("text", words, counted)).alias("shingle"))
-        holders = postings.groupBy("shingle")
-        holder = F.struct(F.min("doc_id").alias("doc_id"), F.min("checksum").alias("checksum"))
-        alone = holders.agg(F.count("*").alias("holders"), holder.alias("key")).where("holders = 1")
-        private = self._scratch.stage(alone.groupBy("key").agg(F.count("*").alias("private")))
+        postings = docs.select("key.doc_id", F.explode(low_shingles("text", words, counted)).alias("shingle"))
+        holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        by_id = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+        # A count says nothing of a row whose id is null or repeated, so such rows are always searched.
+        ids = docs.groupBy("key.doc_id").agg(F.count("*").alias("uses"), F.min("key.checksum").alias("checksum"))
+        by_row = by_id.join(ids.where("uses = 1"), "doc_id")
+        private = self._scratch.stage(by_row.select(F.struct("doc_id", "checksum").alias("key"), "private"))
 
         sets = docs.join(private, "key", "left").select("key", "private", shingle_set("text", words).alias("set"))
         size = F.col("set.size")
