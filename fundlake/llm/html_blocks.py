@@ -45,7 +45,7 @@ _WORD_IN_CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 OUTSIDE, MAIN, ARTICLE = range(3)
 
-_BLOCK = "text: string, link_chars: int, tag: string, parent: int, furniture: boolean, region: int, headed: boolean"
+_BLOCK = "text: string, link_chars: int, tag: string, family: int, furniture: boolean, region: int, headed: boolean"
 
 # How firmly an element is furniture. Some sites wrap a whole page in a form, so an article within one is
 # content; and the header of an article keeps its heading.
@@ -149,14 +149,15 @@ def _furniture_section(text: str, home: _Element, stack: list[_Element]) -> _Sec
 
 def _blocks(page: str) -> Iterator[tuple]:
     elements, pieces, link_chars, home, section = _OpenElements(), [], 0, None, None
+    families: dict[tuple[str, int], int] = {}
     for number, (tag, source, after) in enumerate([*tags("<html>" + page.removeprefix("\ufeff")), ("hr", "", "")]):
         name = tag.removeprefix("/") if tag else ""
         if name in _BLOCKS or name == "br" and pieces[-1:] == ["\n"]:
             if text := " ".join("".join(pieces).split()):
                 if not (section and section.holds(home, elements.stack)):
                     section = _furniture_section(text, home, elements.stack)
-                furniture = bool(home.furniture or section)
-                yield text, link_chars, home.block, home.parent, furniture, home.region, home.headed
+                family = families.setdefault((home.block, home.parent), len(families))
+                yield text, link_chars, home.block, family, bool(home.furniture or section), home.region, home.headed
             pieces, link_chars = [], 0
         elif name == "br":
             pieces.append("\n")
@@ -174,9 +175,9 @@ def page_blocks(page: Column | str) -> Column:
     """The blocks that have visible text, in page order, with references decoded and white space made single spaces.
 
     A block ends at a block-level tag or at two line breaks in a row. Besides ``text`` it has ``link_chars``,
-    its ``tag``, a number for its ``parent``, whether an element or a heading marks it as ``furniture`` (menus,
-    adverts, comments and so on), its ``region`` (``ARTICLE``, else ``MAIN``, else ``OUTSIDE``), and whether it is
-    ``headed``: in an element that has begun with an ``h1``.
+    its ``tag``, its ``family`` (a number from 0 for all blocks with that tag and parent), whether an element or a
+    heading marks it as ``furniture`` (menus, adverts, comments and so on), its ``region`` (``ARTICLE``, else
+    ``MAIN``, else ``OUTSIDE``), and whether it is ``headed``: in an element that has begun with an ``h1``.
     """
 
     def cut_blocks(slices: Iterator[pa.Array]) -> Iterator[list]:

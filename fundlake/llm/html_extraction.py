@@ -107,19 +107,29 @@ def _with_best_as_good(blocks: Column, labels: Column) -> Column:
     return F.when(F.array_contains(labels, _GOOD), labels).otherwise(promoted)
 
 
+def _membership(members: Column, greatest: Column) -> Column:
+    """For each number from 0 to ``greatest``, whether it is one of the distinct ``members``."""
+
+    def flagged(numbers: Column, member: bool) -> Column:
+        return F.transform(numbers, lambda number: F.struct(number.alias("number"), F.lit(member).alias("member")))
+
+    others = F.array_except(F.sequence(F.lit(0), greatest), members)
+    return F.sort_array(F.concat(flagged(members, True), flagged(others, False)))["member"]
+
+
 def _with_siblings(blocks: Column, labels: Column) -> Column:
     """A block with the tag and parent of a good one is near good unless bad; other wordless blocks are bad."""
-    places = F.transform(blocks, lambda block: F.concat_ws(" ", block["tag"], block["parent"]))
+    families = blocks["family"]
 
-    def relabel(good_places: Column) -> Column:
-        def letter(place: Column, label: Column) -> Column:
-            alike = label.isin(_SHORT, _WORDLESS) & F.array_contains(good_places, place)
+    def relabel(has_good_block: Column) -> Column:
+        def letter(family: Column, label: Column) -> Column:
+            alike = label.isin(_SHORT, _WORDLESS) & F.get(has_good_block, family)
             return F.when(alike, _NEAR_GOOD).when(label == _WORDLESS, _BAD).otherwise(label)
 
-        return F.zip_with(places, labels, letter)
+        return F.zip_with(families, labels, letter)
 
-    of_good_blocks = F.zip_with(places, labels, lambda place, label: F.when(label == _GOOD, place))
-    return let(F.array_distinct(of_good_blocks), relabel)
+    good_families = F.array_distinct(F.filter(families, lambda _, at: F.get(labels, at) == _GOOD))
+    return let(let(good_families, lambda members: _membership(members, F.array_max(families))), relabel)
 
 
 def _first_pass(blocks: Column, marked: Column, rules: BlockRules) -> Column:

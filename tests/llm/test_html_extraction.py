@@ -116,6 +116,11 @@ def test_broken_and_very_long_pages(spark):
     assert extracted(spark, list(cases)) == list(cases.values())
 
 
+def test_each_of_many_sections_keeps_the_short_paragraph_beside_its_story(spark):
+    section = f"<div><p>{STORY}<p>The end.</div><div><p>Print</div>{MENU}"
+    assert extracted(spark, [section * 20_000]) == [[STORY, "The end."] * 20_000]
+
+
 def test_null_pages_repeated_rows_clashing_columns_and_empty_tables(spark):
     pages = table(spark, [(None, None, 1), (None, None, 1), (1, "", 1)], "page_id long, html string, text int")
     assert_rows(extract_main_text(pages), [(None, "", 0), (None, "", 0), (1, "", 0)])
