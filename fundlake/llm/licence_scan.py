@@ -32,9 +32,6 @@ _VARIANTS = {
 }
 _TYPOGRAPHY = re.compile("\xa0|©|«|»|–|—|‘|’|“|”|•".encode())
 
-# A passage may hold this many words in a row that are no licence wording, such as the names of its authors.
-_MAX_GAP_WORDS = 40
-
 _MATCHES = "array<struct<licence: string, terms: string, dice: double, start: long, end: long>>"
 
 
@@ -111,8 +108,8 @@ class _Matcher:
         known = known_before[ends] - known_before[np.maximum(starts - 1, 0)]
         worded = known >= (ends - starts) * self._min_dice / 2
         starts, ends = starts[worded], ends[worded]
-        owners = words.texts_of(starts)
-        apart = np.flatnonzero((starts[1:] - ends[:-1] > _MAX_GAP_WORDS) | (owners[1:] != owners[:-1])) + 1
+        owners, longest_passage = words.texts_of(starts), self._lengths.max() * self._size_ratio
+        apart = np.flatnonzero((ends[1:] - starts[:-1] > longest_passage) | (owners[1:] != owners[:-1])) + 1
 
         matches = [[] for _ in range(len(texts))]
         for first, last in pairwise([0, *apart.tolist(), len(starts)] if len(starts) else []):

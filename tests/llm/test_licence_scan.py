@@ -57,6 +57,13 @@ def test_formatting_and_small_edits_do_not_hide_a_licence(spark):
     assert passages == ["All rights reserved", "This file is distributed under the MIT licence"]
 
 
+def test_only_the_coefficient_limits_what_may_be_inserted_into_a_licence(spark):
+    wording = f"{prose(1, 150)}\n{prose(2, 150)}"
+    texts = [wording.replace("\n", f"\n{prose(3, n_words)}\n") for n_words in (30, 60, 140, 160)]
+    rows = in_order(scan_licences(numbered(spark, texts), templates=[Template("T", "permissive", wording)]))
+    assert [row.dice for row in rows] == [*(dice(text, wording)[1] for text in texts[:3]), None]
+
+
 def test_the_best_match_equals_a_comparison_of_all_passages_with_all_templates(spark):
     chance = random.Random(4)
     templates = [Template(f"T{size}", "permissive", prose(size, size)) for size in (4, 9, 15, 24, 40)]
