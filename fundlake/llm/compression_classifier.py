@@ -21,10 +21,10 @@ from fundlake.llm.columns import let, map_texts, or_empty
 from fundlake.storage import Scratch
 
 MAX_TRAINING_ROWS = 8000
+MAX_TRAINING_CHUNKS = 4096
 
 # A long text soon becomes its own best dictionary, so every text is compressed in chunks of this size.
 _CHUNK_BYTES = 1024
-_CHUNKS_PER_DICTIONARY = 4096
 _DICTIONARY_BYTES = 1 << 16
 _LEVEL = 3
 
@@ -119,32 +119,39 @@ def _training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: i
     return texts.groupBy("doc_id", "good").agg(F.max("text").alias("text"))
 
 
-def _training_chunks(sample: DataFrame) -> list[bytes]:
-    """A bounded number of chunks, drawn evenly from the whole of the texts."""
+def _training_chunks(sample: DataFrame, max_chunks: int) -> list[bytes]:
+    """At most ``max_chunks`` chunks, drawn evenly from the whole of the texts."""
 
     def cut(encoded: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(encoded), F.lit(_CHUNK_BYTES))
         return F.transform(starts, lambda start: F.substr(encoded, start, F.lit(_CHUNK_BYTES)))
 
     chunks = sample.where("text != ''").select(F.explode(let(F.col("text").cast("binary"), cut)).alias("chunk"))
-    return [bytes(row.chunk) for row in chunks.orderBy(F.xxhash64("chunk")).take(_CHUNKS_PER_DICTIONARY)]
+    return [bytes(row.chunk) for row in chunks.orderBy(F.xxhash64("chunk")).take(max_chunks)]
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, *, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    label: str = "quality",
+    max_rows: int = MAX_TRAINING_ROWS,
+    max_chunks: int = MAX_TRAINING_CHUNKS,
 ) -> CompressionModel:
     """Learn from ``docs`` (``doc_id``, ``text``) which of them ``labels`` (``doc_id``, ``label``) marks 1, not 0.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their ids: half for the dictionaries
-    and half for the calibration. Labels that are null or have no document are ignored. A repeated id counts
-    once, with its greatest text and its majority label, and not at all on a tie. Without any labels every
-    text scores 0.5.
+    and half for the calibration. Each dictionary learns from at most ``max_chunks`` chunks of 1 kB, drawn from
+    the whole of those texts, which bounds the memory that training takes however long they are.
+
+    Labels that are null or have no document are ignored. A repeated id counts once, with its greatest text and
+    its majority label, and not at all on a tie. Without any labels every text scores 0.5.
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.stage(_training_sample(docs, labels, label, max_rows))
         calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
         teaching, is_good = sample.where(~calibrates), F.col("good")
-        bad, good = (_dictionary(_training_chunks(teaching.where(kind))) for kind in (~is_good, is_good))
+        bad, good = (_dictionary(_training_chunks(teaching.where(kind), max_chunks)) for kind in (~is_good, is_good))
 
         def measure(slices: Iterator[pa.Array]) -> Iterator[list]:
             return (rows.tolist() for rows in _features(slices, bad, good))

@@ -56,6 +56,12 @@ def test_odd_rows_get_a_score_and_null_scores_as_empty(spark, model):
     assert classify(docs.limit(0), model).isEmpty()
 
 
+def test_a_dictionary_learns_from_no_more_chunks_than_allowed(spark):
+    docs = numbered(spark, [(junk, prose)[seed % 2](seed, 1000) for seed in range(20)])
+    small = train_classifier(docs, table(spark, [(seed, seed % 2) for seed in range(20)], LABELS), max_chunks=2)
+    assert 0 < len(small.bad) <= 2048 and 0 < len(small.good) <= 2048
+
+
 def test_a_model_survives_being_saved(model):
     assert CompressionModel.from_json(model.to_json()) == model
 
