@@ -5,6 +5,8 @@ holds the ``documents``, ``labels`` and ``benchmark`` tables. All but the last r
 An empty table stays empty, and columns that a stage does not know pass through it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from fundlake.llm.jaccard_join import Similarity, drop_near_duplicates
 from fundlake.llm.piece_codec import encode, load_model
 from fundlake.llm.queries import read_corpus_table
 from fundlake.llm.secret_scan import redact_secrets
-from fundlake.storage import stored
+from fundlake.llm.staging import resumed
+from fundlake.storage import Scratch, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +72,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading what the one before it wrote to the shared folder."""
+    """Apply the stages to ``documents``, each reading what the one before it wrote to the shared folder.
+
+    Only the table of the last stage stays there.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (name, last) = STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.stage(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir), name)
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """As :func:`run`, but keep every stage's table in ``work_dir``, and skip the stages that are finished there.
+
+    A run that was stopped thus loses one stage at most. Changed input needs a new ``work_dir``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = resumed(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

@@ -1,11 +1,12 @@
 """Intermediate tables for operators that take many steps."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.storage import Scratch
+from fundlake.storage import HadoopPath, Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,3 +24,16 @@ def lean_scratch(spark: SparkSession) -> Iterator[Scratch]:
             yield scratch
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def resumed(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished in ``folder``, or else the rows of ``build``, written there.
+
+    Each attempt has a subfolder of its own, and the file ``_FINISHED`` names the one that came to its end.
+    """
+    marker = HadoopPath(spark, f"{folder}/_FINISHED")
+    if not (attempt := marker.read_text()):
+        attempt = uuid.uuid4().hex
+        build().write.parquet(f"{folder}/{attempt}")
+        marker.write_text(attempt)
+    return spark.read.parquet(f"{folder}/{attempt}")

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from fundlake.llm.piece_codec import load_model
+from fundlake.storage import HadoopPath
 from tests.llm.support import prose, table
 from tests.support import assert_rows, read_dicts
 
@@ -42,6 +43,32 @@ def test_planted_cases_meet_their_stage(spark, small_dir):
     assert_rows(corpus_pipeline.redact(spark, docs, small_dir), [*clean, *copies, leak, redacted])
 
 
+def test_a_run_leaves_only_its_last_table(spark, small_dir, monkeypatch):
+    read = []
+
+    def keep_all(spark, docs, sf_dir):
+        read.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keep_all) for name in "abc"])
+    assert corpus_pipeline.run(spark, small_dir).count() == len(read_dicts(f"{small_dir}/documents.parquet"))
+    assert [HadoopPath(spark, path).exists() for path in read] == [True, False, False]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, out_dir, monkeypatch):
+    def run(**conditions: str):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumable(spark, small_dir, out_dir).select("doc_id")
+
+    stop = "raise_error(concat('stopped at ', doc_id)) IS NULL"
+    with pytest.raises(Exception, match="stopped at"):
+        run(first="doc_id % 2 = 0", second=stop)
+    ids = [(doc["doc_id"],) for doc in read_dicts(f"{small_dir}/documents.parquet") if doc["doc_id"] % 6 == 0]
+    assert_rows(run(first=stop, second="doc_id % 3 = 0"), ids)
+    assert_rows(run(first=stop, second=stop), ids)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_keeps_its_columns(spark, small_dir, name, stage):
     docs = table(spark, [], DOCUMENTS)
