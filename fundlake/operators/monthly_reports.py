@@ -137,6 +137,22 @@ def _figures(pages: DataFrame) -> DataFrame:
     return value_cells(pages, comma_decimal_number).where(F.col("value").isNotNull())
 
 
+def with_unnamed_as_labels(pages: DataFrame) -> DataFrame:
+    """Read every column that has an empty header cell as one more label column.
+
+    It gives no figures, and a row without a label takes the first text in such columns. All others keep their places.
+    """
+
+    def is_label(col_no: Column) -> Column:
+        return (col_no == 0) | F.exists("grid.header", lambda headings: F.get(headings, col_no).isNull())
+
+    def relabelled(row: Column) -> Column:
+        label = F.get(F.filter(row, lambda text, col_no: text.isNotNull() & is_label(col_no)), 0)
+        return F.transform(row, lambda text, col_no: F.when(col_no == 0, label).when(~is_label(col_no), text))
+
+    return pages.withColumn("grid", F.col("grid").withField("body", F.transform("grid.body", relabelled)))
+
+
 def panel_by_position(pages: DataFrame) -> DataFrame:
     """The long panel of spreadsheet-style pages, where a column's place gives its fund and metric."""
     place = F.col("col_no") - 1

@@ -70,21 +70,41 @@ def first_table_panel(
 
 
 def fund_portfolio_panel(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: Years | None = None, append: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    years: Years | None = None,
+    append: bool = False,
+    unnamed_as_labels: bool = False,
 ) -> DataFrame:
-    """Build the long panel by fund from each month's spreadsheet-style page, naming columns by position."""
+    """Build the long panel by fund from each month's spreadsheet-style page, naming columns by position.
+
+    With ``unnamed_as_labels``, a column that has an empty header cell holds labels and not figures.
+    """
     with Output(spark, out_dir) as out:
         pages = _collect(out, data_dir, reports.FUND_PORTFOLIOS, years)
-        return _store(out, reports.FUND_PORTFOLIOS, pages, reports.panel_by_position(pages), years, append)
+        rows = reports.panel_by_position(reports.with_unnamed_as_labels(pages) if unnamed_as_labels else pages)
+        return _store(out, reports.FUND_PORTFOLIOS, pages, rows, years, append)
 
 
 def fund_portfolio_wide(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: Years | None = None, append: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    years: Years | None = None,
+    append: bool = False,
+    unnamed_as_labels: bool = False,
 ) -> DataFrame:
-    """Write each month's spreadsheet-style page as a clean table with an amount and a share per fund."""
+    """Write each month's spreadsheet-style page as a clean table with an amount and a share per fund.
+
+    With ``unnamed_as_labels``, a column that has an empty header cell holds labels and not figures.
+    """
     with Output(spark, out_dir) as out:
         pages = _collect(out, data_dir, reports.WIDE_FUND_PORTFOLIOS, years)
-        return _store(out, reports.WIDE_FUND_PORTFOLIOS, pages, reports.wide_by_position(pages), years, append)
+        rows = reports.wide_by_position(reports.with_unnamed_as_labels(pages) if unnamed_as_labels else pages)
+        return _store(out, reports.WIDE_FUND_PORTFOLIOS, pages, rows, years, append)
 
 
 def administrator_portfolio_panel(

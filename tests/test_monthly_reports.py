@@ -31,6 +31,21 @@ def test_every_month_is_reported_and_none_stops_the_others(spark, tables, out_di
     assert read_files(f"{out_dir}/files")[f"s{b.SITE}/fund_portfolios/2025/html/table_202501.html"] == b.page().encode()
 
 
+def test_columns_without_a_heading_can_be_read_as_labels(spark, tables):
+    grid = "<table><tr><th>Tipo<th><th>%<tr><td>Bonos<td>2030<td>1,5<tr><td><td>Letras<td>2,5</table>"
+    data_dir = tables(**months({"202501": b.page(table=grid), "202502": None}))
+
+    def figures(**options) -> set:
+        panel = monthly_reports.fund_portfolio_panel(spark, data_dir, **options)
+        return set(panel.select("instrument", "metric", "value").collect())
+
+    assert figures() == {("Bonos", "MMUSD", 2030), ("Bonos", "PCT", 1.5), (None, "PCT", 2.5)}
+    assert figures(unnamed_as_labels=True) == {("Bonos", "PCT", 1.5), ("Letras", "PCT", 2.5)}
+    wide = monthly_reports.fund_portfolio_wide(spark, data_dir, unnamed_as_labels=True)
+    lines = wide.select("instrument", "fondo_a_mmusd", "fondo_a_pct")
+    assert set(lines.collect()) == {("Bonos", None, 1.5), ("Letras", None, 2.5)}
+
+
 def test_appending_gathers_the_years_of_all_runs_once(spark, tables, out_dir):
     data_dir = tables(**months(dict.fromkeys(["202312", "202401", "202501"], b.page())))
     for years in [(2024, 2024), (2025, 2025), (2025, 2025)]:
