@@ -41,10 +41,11 @@ class CharacterClass(NamedTuple):
     mix: tuple[str, ...]
 
 
-# From the widest alphabet to the narrowest. The mix keeps long words, paths and plain numbers out.
+# From the widest alphabet to the narrowest. The mix keeps long words, names, paths and plain numbers out.
 CHARACTER_CLASSES = (
     CharacterClass("base64", r"[A-Za-z0-9+/_-]+=*", 24, 4.0, ("[A-Z].*[A-Z].*[A-Z]", "[a-z]", "[0-9]")),
     CharacterClass("base36", r"[A-Za-z0-9]+", 20, 3.6, ("[0-9][A-Za-z]+[0-9]",)),
+    CharacterClass("letters", r"[A-Za-z]+", 24, 3.9, ("([A-Z][a-z]*){9}", "([a-z]+[A-Z]+){5}")),
     CharacterClass("hex", r"[0-9A-Fa-f]+", 32, 3.0, ("[A-Fa-f]", "[0-9]")),
 )
 
@@ -53,7 +54,7 @@ ALLOW_LIST = (
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"^sha(1|256|384|512)-.*",
     r"(?i)abcdefghijklmnopqrstuvwxyz|0123456789(abcdef)?",
-    r"(?i)^.*(example|placeholder|changeme).*",
+    r"(?i)(?<![a-z0-9])[a-z0-9]*(example|placeholder|changeme)[a-z0-9]*",
 )
 
 MARKER = "[REDACTED]"

@@ -73,6 +73,10 @@ def test_entropy_finds_bare_keys_and_spares_public_strings(spark):
         "3f2a9c1e-7b4d-4e8a-9c5f-1d6b8e0a4c72": [],
         f"sha256-{KEY}": [],
         f"{KEY}EXAMPLE": [],
+        f"EXAMPLE_SERVICE_KEY={KEY}": [("entropy_base64", 20, 52)],
+        f"host.org/examples/{KEY}": [("entropy_base64", 17, 50)],
+        "qZpLxVbNcRtKwYmHsJdGfAeu": [("entropy_letters", 0, 24)],
+        "findUserByIdAndOrgNameOrThrow XMLHttpRequestURLToJSONMapper": [],
         string.ascii_letters + string.digits: [],
         "https://host.org/questions/20481/how-to-quickly-parse-big-files": [],
         "AbstractSingletonProxyFactoryBean 31415926535897932384a": [],
