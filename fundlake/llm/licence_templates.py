@@ -112,5 +112,6 @@ TEMPLATES = (
     *[Template(key, COPYLEFT, _GNU_HEADER.format(name=name, version=version)) for key, (name, version) in _GNU.items()],
     *[name._replace(text=f"Licensed under {name.text}") for name in _NAMES],
     *[name._replace(text=f"This work is licensed under {name.text}") for name in _NAMES],
+    *dict.fromkeys(name._replace(text=f"SPDX-License-Identifier: {name.licence}") for name in _NAMES),
     Template("All-Rights-Reserved", PROPRIETARY, "All rights reserved."),
 )

@@ -57,6 +57,12 @@ def test_formatting_and_small_edits_do_not_hide_a_licence(spark):
     assert passages == ["All rights reserved", "This file is distributed under the MIT licence"]
 
 
+def test_identifier_lines_of_source_files_name_their_licence(spark):
+    cases = {"MIT": "MIT", "GPL-3.0-or-later": "GPL-3.0", "LGPL-2.1-only": "LGPL-2.1", "BSD-4-Clause": None}
+    texts = [f"// SPDX-License-Identifier: {identifier}\nint main() {{}}" for identifier in cases]
+    assert [row.licence for row in in_order(scan_licences(numbered(spark, texts)))] == list(cases.values())
+
+
 def test_only_the_coefficient_limits_what_may_be_inserted_into_a_licence(spark):
     wording = f"{prose(1, 150)}\n{prose(2, 150)}"
     texts = [wording.replace("\n", f"\n{prose(3, n_words)}\n") for n_words in (30, 60, 140, 160)]
