@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.charsets import strict_utf8
 from fundlake.partitioning import spread
 from fundlake.sources.tables import read_table, stream_reader
-from fundlake.storage import HadoopPath, open_folder
+from fundlake.storage import HadoopPath, open_folder, stored
 
 # The levels down to a period's folder are listed one at a time; below that, each task walks its own subtrees.
 _SPREAD_LEVELS = 5
@@ -56,7 +56,7 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         for part in batched(contents(batches), _ENTRIES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(part), _ARROW_ENTRY)
 
-    return spread(entries.mapInArrow(list_folders, _ENTRY), "path")
+    return entries.mapInArrow(list_folders, _ENTRY)
 
 
 def _content(path: Column, uri: str) -> Column:
@@ -90,12 +90,14 @@ def list_tree(spark: SparkSession, folder: str, site: int | None = None) -> Data
     """One row per file of a dataset: ``path``, ``site_id``, ``dataset``, ``modified_at`` and ``bytes``.
 
     Paths start at ``folder``, and a missing folder is empty. Those that name no site belong to ``site``, or to 0.
+    The tree is listed once, by this call, so all outputs of a job and all retries of its tasks see the same files.
     """
     uri = HadoopPath(spark, folder).qualified()
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    for level in range(_SPREAD_LEVELS + 1):
-        entries = _open_folders(entries, uri, recursive=level == _SPREAD_LEVELS)
-    return _of_sites(entries.where(~F.col("is_folder")).drop("is_folder"), site)
+    for _ in range(_SPREAD_LEVELS):
+        entries = spread(_open_folders(entries, uri, recursive=False), "path")
+    files = _open_folders(entries, uri, recursive=True).where(~F.col("is_folder")).drop("is_folder")
+    return spread(stored(_of_sites(files, site), "listing"), "path")
 
 
 def with_content(files: DataFrame, folder: str) -> DataFrame:

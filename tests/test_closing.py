@@ -6,6 +6,7 @@ import pytest
 
 from fundlake.plans import audit, closing, page_landing, panels
 from fundlake.sinks.keyed import current_rows
+from fundlake.sources.folders import read_tree
 from fundlake.vocabulary import AGGREGATE_PORTFOLIOS
 from tests import builders as b
 from tests.support import assert_rows, read_files, read_report
@@ -60,3 +61,11 @@ def test_closing_a_month_again_replaces_it_and_keeps_the_others(spark, tables, t
 def test_a_catalogue_file_that_does_not_exist_is_refused(spark, tables, tmp_path):
     with pytest.raises(ValueError, match="no catalogue"):
         audit.audit_missing_tables(spark, tables(), catalogue=str(tmp_path / "absent.json"))
+
+
+def test_files_that_land_during_a_job_are_left_to_the_next(spark, tmp_path):
+    (folder := tmp_path / "eeff").mkdir()
+    (folder / "early.csv").write_text("a")
+    files = read_tree(spark, str(tmp_path))
+    (folder / "late.csv").write_text("b")
+    assert files.select("path", "content").collect() == [("/eeff/early.csv", b"a")]
