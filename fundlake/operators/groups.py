@@ -14,6 +14,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.partitioning import measure, portioned, tasks_for
 from fundlake.storage import Scratch, stored
 
 # A group is crowded if it would add more than this share to an average task, unless it is tiny anyway.
@@ -101,18 +102,18 @@ def with_position(rows: DataFrame, keys: list[str], order: str, scratch: Scratch
 
 
 class Groups:
-    """The groups of a table by ``keys``, which are never null, sized on creation by a scan of those columns alone.
+    """The groups of a table by ``keys``, which are never null, sized on creation from those and its binary columns.
 
-    Only the keys of crowded groups are collected, and there cannot be more than four per task.
+    A larger table gets more tasks rather than larger ones. Only the keys of crowded groups are collected,
+    and there cannot be more than four per task.
     """
 
     def __init__(self, table: DataFrame, keys: list[str]):
         self._keys = keys
-        most = int(_tasks(table) / _SHARE_OF_TASK)
-        sizes = table.groupBy(*keys).count().where(F.col("count") > _MIN_CROWDED_ROWS)
-        largest = sizes.withColumn("hash", F.xxhash64(*keys)).orderBy(F.desc("count")).take(most)
-        limit = table.count() / most if largest else 0
-        self._crowded = [group for group in largest if group["count"] > limit]
+        count, self._size = measure(table)
+        limit = max(_SHARE_OF_TASK * count / max(_tasks(table), tasks_for(self._size)), _MIN_CROWDED_ROWS)
+        crowded = table.groupBy(*keys).count().where(F.col("count") > limit)
+        self._crowded = crowded.withColumn("hash", F.xxhash64(*keys)).collect() if count > limit else []
 
     def apply(self, analysis: Analysis, rows: DataFrame, if_crowded: Analysis | None = None) -> DataFrame:
         """Run ``analysis``, which must stay within groups, on rows of the table.
@@ -121,11 +122,11 @@ class Groups:
         steps read the crowded groups several times, those are first set aside as a table of their own.
         """
         if not self._crowded:
-            return analysis(rows.repartition(*self._keys), attach_by_window)
+            return analysis(portioned(rows, self._keys, self._size), attach_by_window)
         _log.info("Dividing %d crowded groups by %s", len(self._crowded), ", ".join(self._keys))
         crowded = F.xxhash64(*self._keys).isin([group["hash"] for group in self._crowded])
         # The hash decides, and the values let the scan skip what cannot match.
         possible = reduce(and_, [F.col(key).isin({group[key] for group in self._crowded}) for key in self._keys])
         set_aside = stored(rows.where(possible & crowded), "crowded-groups")
-        in_place = analysis(rows.where(~(possible & crowded)).repartition(*self._keys), attach_by_window)
+        in_place = analysis(portioned(rows.where(~(possible & crowded)), self._keys, self._size), attach_by_window)
         return in_place.unionByName((if_crowded or analysis)(set_aside, attach_by_salted_join))

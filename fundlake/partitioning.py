@@ -1,10 +1,45 @@
-"""Two corrections for the cases in which Spark's own division of the work falls short."""
+"""Corrections for the cases in which Spark's own division of the work falls short."""
+
+import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A side of a join whose measured size is at most this is broadcast.
 BROADCAST_BYTES = 10 * 1024**2
 
+# What a row of keys, labels and figures takes in memory, and how much of such rows a task should get.
+ROW_BYTES = 200
+_TASK_BYTES = 100 * 1024**2
+
+# For more tasks than this, Spark by default sorts each input split in memory in order to shuffle it.
+# Tasks may grow to a few times their size before that is worth it.
+_UNSORTED_TASKS = 200
+_TASK_STRETCH = 5
+
+
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in memory with their binary contents."""
+    contents = [F.sum(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "binary"]
+    count, *sizes = rows.agg(F.count("*"), *contents).first()
+    return count, count * ROW_BYTES + sum(filter(None, sizes))
+
+
+def tasks_for(size: int) -> int:
+    """The number of tasks that ``size`` bytes of rows need, if the part of each is to stay bounded."""
+    wanted = math.ceil(size / _TASK_BYTES)
+    return max(min(wanted, _UNSORTED_TASKS), math.ceil(wanted / _TASK_STRETCH))
+
+
+def portioned(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Rows that take or unfold into ``size`` bytes of memory, divided by ``keys`` among enough tasks for that.
+
+    Spark merges shuffle partitions by their compressed bytes, down to one per core, so that what a
+    task has to sort would grow with the table.
+    """
+    tasks, cores = tasks_for(size), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows.repartition(*keys)
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows that are small but costly to process, divided among all cores by ``keys`` or else evenly.
