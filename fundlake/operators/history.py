@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.arrays import stacked
-from fundlake.operators.panel import LOAD, TABLE_PERIOD
+from fundlake.operators.groups import Groups
+from fundlake.operators.panel import LOAD, LOAD_ORDER, TABLE_PERIOD
 from fundlake.partitioning import splittable
 
 _LABELS = ["agent", "metric", "instrument"]
@@ -18,8 +19,41 @@ def _successions(lines: DataFrame) -> DataFrame:
     return loads.withColumn("replaced_at", F.lead("landed_at").over(in_time))
 
 
-def figure_versions(lines: DataFrame) -> DataFrame:
-    """One row per figure and unbroken run of loads in which it has the same value, from distinct ``lines``.
+def _ever_current(lines: DataFrame) -> DataFrame:
+    """The lines of the :func:`_successions` with their ``replaced_at``, found in one sorted pass."""
+    newest_first = Window.partitionBy(*TABLE_PERIOD).orderBy(*map(F.desc, LOAD_ORDER))
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.when(~F.col("later").eqNullSafe(F.col("landed_at")), F.struct("load_id", "later"))
+    marked = lines.withColumn("later", F.lag("landed_at").over(newest_first))
+    marked = marked.withColumn("winner", F.last(opening, ignorenulls=True).over(so_far))
+    current = marked.where(F.col("load_id") == F.col("winner.load_id"))
+    return current.select(*lines.columns, F.col("winner.later").alias("replaced_at"))
+
+
+def _versions_by_sorting(lines: DataFrame) -> DataFrame:
+    """The versions in :func:`_ever_current` lines: sorted newest first, a run hands its end on to its first load."""
+    landed_at, replaced_at, value = map(F.col, ("landed_at", "replaced_at", "value"))
+    newest_first = Window.partitionBy(*FIGURE).orderBy(F.desc(landed_at))
+    same_load = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def equals(own: Column, neighbour: Column) -> Column:
+        return own.eqNullSafe(neighbour.over(newest_first))
+
+    labelled = lines.where(F.col("instrument").isNotNull())
+    summed = {"value": F.round(F.sum(value).over(same_load), 6), "is_repeat": equals(landed_at, F.lag(landed_at))}
+    figures = labelled.withColumns(summed).where(~F.col("is_repeat"))
+    bounds = {
+        "ends": ~(equals(replaced_at, F.lag(landed_at)) & equals(value, F.lag(value))),
+        "starts": ~(equals(landed_at, F.lead(replaced_at)) & equals(value, F.lead(value))),
+    }
+    until = F.last(F.when(F.col("ends"), replaced_at), ignorenulls=True).over(so_far)
+    versions = figures.withColumns(bounds).withColumn("valid_to", until).where("starts")
+    return versions.select(*FIGURE, landed_at.alias("valid_from"), "valid_to", "load_id", "value")
+
+
+def _versions_by_aggregating(lines: DataFrame) -> DataFrame:
+    """The versions of tables too large to sort in one task.
 
     A value comes with its load and goes with the next. Where it goes and comes at the same moment the two
     cancel in an aggregate, so only real changes are ever sorted, however often a table is delivered again.
@@ -39,6 +73,23 @@ def figure_versions(lines: DataFrame) -> DataFrame:
     return versions.select(*FIGURE, F.col("moment").alias("valid_from"), "valid_to", "load_id", "value")
 
 
+def figure_versions(lines: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+    """One row per figure and unbroken run of loads in which it has the same value, from distinct ``lines``.
+
+    ``tables``, distinct tables and periods, limits the result to those. All steps share one shuffle of the lines.
+    """
+
+    def wanted(part: DataFrame) -> DataFrame:
+        # Catalyst would move a semi join below the shared shuffle, and give it one of its own.
+        return part if tables is None else part.join(tables.hint("shuffle_hash"), TABLE_PERIOD)
+
+    return Groups(lines, TABLE_PERIOD).apply(
+        lambda part, _: _versions_by_sorting(wanted(_ever_current(part))),
+        lines,
+        if_crowded=lambda part, _: wanted(_versions_by_aggregating(part)),
+    )
+
+
 def valid_at(moment: Column) -> Column:
     """Whether a version was the current one at that moment."""
     return (F.col("valid_from") <= moment) & ~(F.col("valid_to") <= moment).eqNullSafe(True)

@@ -43,8 +43,12 @@ def _without_copies(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(deliveries: DataFrame) -> DataFrame:
-    """The lines of all loads of valid periods, once each; non-finite values are null."""
-    return _without_copies(dated_lines(deliveries)).withColumn("value", finite(F.col("value")))
+    """The lines of all loads of valid periods, once each; non-finite values are null.
+
+    The lines of a load stay together, so that their repeated labels compress in the shuffle and in files.
+    """
+    lines = Groups(deliveries, LOAD).apply(lambda part, _: _without_copies(part), dated_lines(deliveries))
+    return lines.withColumn("value", finite(F.col("value")))
 
 
 def _version() -> Column:

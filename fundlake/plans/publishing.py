@@ -53,5 +53,5 @@ def panel_history(
         dated, loads = panel.dated_lines(deliveries), out.keyed("delivered_lines", LOAD, BY_YEAR)
         loads.merge(dated, lambda stored, new: panel.distinct_lines(stored.unionByName(new)))
         tables = out.stage(dated.select(*TABLE_PERIOD).distinct())
-        versions = history.figure_versions(loads.rows_of(tables))
+        versions = history.figure_versions(loads.rows_near(tables), tables)
         return out.keyed("panel_history", TABLE_PERIOD, BY_YEAR).upsert(versions, examined=tables).where(wanted)

@@ -119,7 +119,11 @@ class KeyedTable:
         return self._current() if self._manifest else no_rows(self._spark, like.schema)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, a staged table with some or all of the key columns.
+        """The current rows that match ``keys``, a staged table with some or all of the key columns."""
+        return self.rows_near(keys).join(keys, [key for key in self._keys if key in keys.columns], "left_semi")
+
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """The :meth:`rows_of` ``keys`` and others between them, for a step that matches them in its own shuffle.
 
         The scan skips the folders and row groups that lie outside the range of those keys.
         """
@@ -132,7 +136,7 @@ class KeyedTable:
             F.isnull(name) | F.col(name).between(*[F.lit(end).cast(data_type) for end in ends])
             for (name, data_type), ends in zip(placed.dtypes, ranges)
         ]
-        return self._current(reduce(and_, within)).join(keys, given, "left_semi")
+        return self._current(reduce(and_, within))
 
     def upsert(self, rows: DataFrame, examined: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` all that is stored for the ``examined`` keys, which may leave some of those with nothing.

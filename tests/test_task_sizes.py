@@ -1,12 +1,15 @@
 """Larger tables get more tasks rather than larger ones, and their rows are moved no more often than needed."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundlake import partitioning
-from fundlake.plans import portfolios
+from fundlake.plans import portfolios, publishing
+from fundlake.sinks.keyed import KeyedTable
 from tests import builders as b
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, write_tables
 from tests.test_against_sql import STATED
 
 TABLES = 480
@@ -48,3 +51,50 @@ def test_the_part_of_a_task_is_bounded_at_any_size(megabytes):
 
 def test_allocation_changes_are_divided_by_the_size_of_the_panel(spark, small_tasks, many_tables_dir):
     assert_whole_and_divided(spark, many_tables_dir, portfolios.allocation_change_12m)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """For each keyed table that is written, the ``plan`` of its rows and the largest ``share`` that a task has."""
+    seen, append = {}, KeyedTable._append
+
+    def observed(table, rows, *args, **options):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        seen[table._path.rpartition("/")[2]] = SimpleNamespace(plan=plan, share=largest_task_share(rows))
+        return append(table, rows, *args, **options)
+
+    monkeypatch.setattr(KeyedTable, "_append", observed)
+    return seen
+
+
+def test_the_history_shuffles_the_stored_lines_once(spark, small_tasks, many_tables_dir, written):
+    assert publishing.panel_history(spark, many_tables_dir).count() == TABLES * 3 * 8
+    # The other shuffle is that of the tables' keys.
+    assert written["panel_history"].plan.count("Exchange") == 2
+    assert max(table.share for table in written.values()) < 0.1
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 10**9])
+def test_versions_do_not_depend_on_the_way_a_table_takes(spark, tables, monkeypatch, crowded_rows):
+    monkeypatch.setattr("fundlake.operators.groups._MIN_CROWDED_ROWS", crowded_rows)
+    loads = [(0, [1.0]), (1, [0.25, 0.75]), (2, [9.0]), (2, [1.0]), (3, []), (4, [1.0]), (5, [None]), (6, [None])]
+    rows = []
+    for load_id, (hour, values) in enumerate(loads):
+        lines = [("A", "MMUSD", None, 5.0), *[("A", "MMUSD", "Bonos", value) for value in values]]
+        rows += b.load(load_id, "202501", lines, landed_at=b.moment(hour)) * 2
+    versions = publishing.panel_history(spark, tables(panel_rows=rows))
+    assert_rows(
+        versions.select("load_id", "valid_from", "valid_to", "value"),
+        [(0, b.moment(0), b.moment(3), 1.0), (5, b.moment(4), b.moment(5), 1.0), (6, b.moment(5), None, None)],
+    )
+
+
+def test_a_delivery_leaves_the_history_of_the_tables_between_its_own(spark, tables, out_dir):
+    def delivery(stems: str, hour: int) -> str:
+        line, landed_at = ("A", "MMUSD", "Bonos", float(hour)), b.moment(hour)
+        loads = [b.load(hour * 1000 + ord(stem), "202501", [line], stem=stem, landed_at=landed_at) for stem in stems]
+        return tables(panel_rows=[row for load in loads for row in load])
+
+    publishing.panel_history(spark, delivery("abc", 1), out_dir)
+    versions = publishing.panel_history(spark, delivery("ac", 2), out_dir)
+    assert_rows(versions.select("stem", "value"), [("a", 1.0), ("a", 2.0), ("b", 1.0), ("c", 1.0), ("c", 2.0)])
