@@ -98,3 +98,7 @@ def test_a_delivery_leaves_the_history_of_the_tables_between_its_own(spark, tabl
     publishing.panel_history(spark, delivery("abc", 1), out_dir)
     versions = publishing.panel_history(spark, delivery("ac", 2), out_dir)
     assert_rows(versions.select("stem", "value"), [("a", 1.0), ("a", 2.0), ("b", 1.0), ("c", 1.0), ("c", 2.0)])
+
+
+def test_turnover_is_divided_by_the_size_of_the_panel(spark, small_tasks, many_tables_dir):
+    assert_whole_and_divided(spark, many_tables_dir, portfolios.portfolio_turnover)
