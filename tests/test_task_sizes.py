@@ -102,3 +102,7 @@ def test_a_delivery_leaves_the_history_of_the_tables_between_its_own(spark, tabl
 
 def test_turnover_is_divided_by_the_size_of_the_panel(spark, small_tasks, many_tables_dir):
     assert_whole_and_divided(spark, many_tables_dir, portfolios.portfolio_turnover)
+
+
+def test_top_holdings_are_divided_by_the_size_of_the_panel(spark, small_tasks, many_tables_dir):
+    assert_whole_and_divided(spark, many_tables_dir, portfolios.top_holdings)
