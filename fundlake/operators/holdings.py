@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.periods import period_at, period_number
-from fundlake.operators.groups import Analysis, Attach
+from fundlake.operators.groups import Analysis, Attach, Groups
 from fundlake.operators.panel import TABLE, TABLE_PERIOD, analyse_current, current_lines
 from fundlake.vocabulary import AMOUNT, FUNDS, SHARE, TOTAL, TOTAL_LINE
 
 PORTFOLIO = [*TABLE_PERIOD, "agent"]
+_BLOCK = [*TABLE_PERIOD, "block"]
 
 # A portfolio worth less than this has no weights, and a smaller weight is no position.
 _MIN_ASSETS = 1e-6
@@ -120,25 +121,26 @@ def positions(holdings: DataFrame, attach: Attach) -> DataFrame:
     )
 
 
+def _pairs_of_blocks(held: DataFrame, attach: Attach) -> DataFrame:
+    in_block = F.pmod(F.xxhash64("agent"), "blocks") == F.col("block")
+    holder = F.struct(F.col("agent").alias("agent_x"), F.col("weight").alias("weight_x"))
+    held = attach(held, [*_BLOCK, "label"], holders=F.collect_list(F.when(in_block, holder)))
+    met = held.select(*_BLOCK, F.inline("holders"), F.col("agent").alias("agent_y"), "weight")
+    return met.where(F.col("agent_x") < F.col("agent_y")).groupBy(*_BLOCK, "agent_x", "agent_y").agg(
+        F.count("weight_x").alias("shared"),
+        F.coalesce(F.sum(F.least("weight_x", "weight")), F.lit(0.0)).alias("overlap"),
+    )
+
+
 def overlap(held: DataFrame) -> DataFrame:
     """For each two agents of a table and period, the instruments both hold and the weight they have in common.
 
     The stored :func:`positions` meet only on equal labels, and the empty label keeps the pairs that
     share nothing. Pairs are divided into blocks by their first agent, so that no task works through
-    all those of a table with many agents.
+    all those of a table with many agents. A block's pairs are formed and summed in one shuffle.
     """
-
-    def side(name: str, block: Column) -> DataFrame:
-        renamed = {"agent": f"agent_{name}", "weight": f"weight_{name}"}
-        return held.withColumn("block", block).withColumnsRenamed(renamed)
-
-    first = side("x", F.pmod(F.xxhash64("agent"), "blocks"))
-    second = side("y", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = first.join(second.hint("merge"), [*TABLE_PERIOD, "label", "block"]).where(F.col("agent_x") < F.col("agent_y"))
-    return met.groupBy(*TABLE_PERIOD, "agent_x", "agent_y").agg(
-        F.count("weight_x").alias("shared"),
-        F.coalesce(F.sum(F.least("weight_x", "weight_y")), F.lit(0.0)).alias("overlap"),
-    )
+    sent = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return Groups(sent, _BLOCK).apply(_pairs_of_blocks, sent).drop("block")
 
 
 def share_quantiles(deliveries: DataFrame) -> DataFrame:

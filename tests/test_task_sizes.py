@@ -106,3 +106,9 @@ def test_turnover_is_divided_by_the_size_of_the_panel(spark, small_tasks, many_t
 
 def test_top_holdings_are_divided_by_the_size_of_the_panel(spark, small_tasks, many_tables_dir):
     assert_whole_and_divided(spark, many_tables_dir, portfolios.top_holdings)
+
+
+def test_overlap_is_summed_in_one_shuffle_that_is_sized_by_the_positions(spark, small_tasks, many_tables_dir, capsys):
+    assert_whole_and_divided(spark, many_tables_dir, portfolios.portfolio_overlap)
+    portfolios.portfolio_overlap(spark, many_tables_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
