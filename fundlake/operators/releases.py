@@ -11,8 +11,9 @@ from fundlake.vocabulary import AMOUNT
 
 def load_breaks(lines: DataFrame) -> DataFrame:
     """The totals and shares that do not add up within a load of distinct ``lines``; ``check`` says which."""
-    totals = check_totals(lines.where(F.col("metric") == AMOUNT), LOAD).withColumn("check", F.lit("total"))
-    shares = Groups(lines, LOAD).apply(lambda part, attach: check_shares(part, attach, LOAD), lines)
+    loads, amounts = Groups(lines, LOAD), lines.where(F.col("metric") == AMOUNT)
+    totals = loads.apply(lambda part, _: check_totals(part, LOAD), amounts).withColumn("check", F.lit("total"))
+    shares = loads.apply(lambda part, attach: check_shares(part, attach, LOAD), lines)
     return totals.unionByName(shares.withColumn("check", F.lit("share")), allowMissingColumns=True)
 
 
@@ -58,5 +59,5 @@ def release_decisions(verdicts: DataFrame) -> DataFrame:
 
 def released_lines(lines: DataFrame, decisions: DataFrame) -> DataFrame:
     """The lines of the loads that :func:`release_decisions` name."""
-    released = decisions.withColumnRenamed("released_load_id", "load_id")
-    return lines.join(released, LOAD, "left_semi").select(*lines.columns)
+    released = decisions.withColumnRenamed("released_load_id", "load_id").select(*LOAD).hint("shuffle_hash")
+    return Groups(lines, LOAD).apply(lambda part, _: part.join(released, LOAD), lines).select(*lines.columns)

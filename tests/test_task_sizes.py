@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake import partitioning
+from fundlake.operators import releases
 from fundlake.plans import portfolios, publishing
 from fundlake.sinks.keyed import KeyedTable
 from tests import builders as b
@@ -112,3 +113,11 @@ def test_overlap_is_summed_in_one_shuffle_that_is_sized_by_the_positions(spark,
     assert_whole_and_divided(spark, many_tables_dir, portfolios.portfolio_overlap)
     portfolios.portfolio_overlap(spark, many_tables_dir).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_release_checks_and_writes_its_lines_in_small_tasks(spark, small_tasks, many_tables_dir, written, capsys):
+    decisions = publishing.panel_release(spark, many_tables_dir)
+    assert_rows(decisions.groupBy("state").agg(F.sum("lines")), [("current", TABLES * 3 * 8)])
+    assert written["published_panel"].share < 0.2
+    releases.load_breaks(spark.read.parquet(f"{many_tables_dir}/panel_rows.parquet")).explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
