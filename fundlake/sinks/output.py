@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.functions.arrow import small_batches
 from fundlake.sinks.csv_folders import write_csv
 from fundlake.sinks.files import write_files
 from fundlake.sinks.keyed import KeyedTable
@@ -25,7 +27,7 @@ class Output:
 
     Without ``out_dir`` a new folder inside ``spark.checkpoint.dir`` is used, and ``files_dir`` puts the
     named files elsewhere. Reports and quarantine are written while the job goes on; the ``with`` block
-    waits for them and raises their errors.
+    waits for them and raises their errors. Within it, documents reach Python in :func:`small_batches`.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None, files_dir: str | None = None):
@@ -35,12 +37,14 @@ class Output:
         self.scratch = Scratch(spark)
         self._threads = ThreadPoolExecutor()
         self._started: list[Future] = []
+        self._settings = ExitStack()
 
     def __enter__(self) -> Self:
+        self._settings.enter_context(small_batches(self.spark))
         return self
 
     def __exit__(self, error_type, *_) -> None:
-        with self.scratch:
+        with self._settings, self.scratch:
             self._threads.shutdown()
         if error_type is None:
             for write in self._started:

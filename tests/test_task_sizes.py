@@ -2,13 +2,16 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundlake import partitioning
+from fundlake.functions.arrow import arrow_map
 from fundlake.operators import releases
 from fundlake.plans import portfolios, publishing
 from fundlake.sinks.keyed import KeyedTable
+from fundlake.sinks.output import Output
 from tests import builders as b
 from tests.support import assert_matches_sql, assert_rows, write_tables
 from tests.test_against_sql import STATED
@@ -121,3 +124,33 @@ def test_a_release_checks_and_writes_its_lines_in_small_tasks(spark, small_tasks
     assert written["published_panel"].share < 0.2
     releases.load_breaks(spark.read.parquet(f"{many_tables_dir}/panel_rows.parquet")).explain()
     assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+
+def test_a_job_hands_its_documents_to_python_in_small_batches(spark, out_dir):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]})
+
+    documents = spark.range(3000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, "x"))
+    with Output(spark, out_dir):
+        batches = documents.mapInArrow(sizes, "rows bigint, bytes bigint").collect()
+    assert sum(batch.rows for batch in batches) == 3000
+    assert max(batch.bytes for batch in batches) < 3 * 1024**2
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_few_results_of_a_helper_are_alive_at_once(spark):
+    class Counted(list):
+        alive = 0
+
+        def __del__(self):
+            Counted.alive -= 1
+
+    def counted(number: int) -> list:
+        Counted.alive += 1
+        return Counted([number, Counted.alive])
+
+    results = spark.range(1000, numPartitions=1).select(arrow_map(counted, "array<bigint>", F.col("id"))).collect()
+    numbers, alive = zip(*[row[0] for row in results])
+    assert numbers == tuple(range(1000))
+    assert max(alive) < 100
