@@ -20,6 +20,12 @@ def all_cells(pages: DataFrame) -> DataFrame:
     return cells.withColumn("is_header", F.col("row_no") < F.col("header_rows")).drop("grid", "row", "header_rows")
 
 
+def count_cells(pages: DataFrame) -> int:
+    """The number of body positions in all grids."""
+    grid = F.col("grid")
+    return pages.agg(F.sum(grids.body_rows(grid).cast("bigint") * grids.width(grid))).first()[0] or 0
+
+
 def value_cells(pages: DataFrame, read_number: NumberReader = local_number, skip_empty_rows: bool = False) -> DataFrame:
     """One row per body position right of the labels.
 

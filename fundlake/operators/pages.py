@@ -8,6 +8,7 @@ from fundlake.functions.grids import header_rows, page_grid
 from fundlake.functions.numbers import rewrite_pieces, split_at_numbers
 from fundlake.functions.periods import is_period
 from fundlake.operators.attempts import succeeded
+from fundlake.operators.groups import Groups
 from fundlake.operators.links import PUBLICATION
 from fundlake.operators.versions import first_per_key, last_per_key
 
@@ -165,8 +166,12 @@ def unusable_fetches(fetches: DataFrame) -> DataFrame:
 
 def newest_pages(fetches: DataFrame) -> DataFrame:
     """The newest usable page of each table, over all visits."""
+
+    def newest(versions: DataFrame, *_) -> DataFrame:
+        return with_html(last_per_key(versions, ADDRESS, FETCH_ORDER))
+
     usable = usable_fetches(fetches).select(*ADDRESS, *FETCH_ORDER, "content")
-    return with_html(last_per_key(usable, ADDRESS, FETCH_ORDER))
+    return newest(usable) if fetches.isStreaming else Groups(fetches, ADDRESS).apply(newest, usable)
 
 
 def colliding_slugs(fetches: DataFrame) -> DataFrame:

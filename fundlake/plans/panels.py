@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fundlake.functions.periods import Years, in_scope
 from fundlake.functions.text import metric_name
 from fundlake.operators import landed, long_files, pages, panel
-from fundlake.operators.cells import value_cells
+from fundlake.operators.cells import count_cells, value_cells
 from fundlake.operators.reshape import to_long, to_wide, wide_column
+from fundlake.partitioning import ROW_BYTES, portioned
 from fundlake.sinks.csv_folders import read_csv, write_csv
 from fundlake.sinks.keyed import KeyedTable
 from fundlake.sinks.layouts import BY_DATASET_AND_YEAR, BY_PERIOD, BY_YEAR
@@ -69,7 +70,9 @@ def page_panel(
         tables = out.stage(pages.with_grid(pages.newest_pages(fetches)).drop("html"))
         gridless = tables.where(F.isnull("grid")).select("fetch_id", *pages.ADDRESS, pages.why_no_grid("no_cells"))
         out.quarantine("pages", pages.unusable_fetches(fetches).unionByName(gridless))
-        cells = value_cells(tables, skip_empty_rows=True).select(
+        # The writer sorts a task's cells by folder, and a split of packed grids unfolds into millions of them.
+        divided = portioned(tables, ["fetch_id"], count_cells(tables) * ROW_BYTES)
+        cells = value_cells(divided, skip_empty_rows=True).select(
             "fetch_id",
             "row_no",
             "col_no",

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
+from fundlake.operators.groups import Groups
 from fundlake.partitioning import BROADCAST_BYTES
 from fundlake.sinks.layouts import FLAT, Layout
 from fundlake.sinks.tables import StoredTable, no_rows
@@ -159,12 +160,17 @@ class KeyedTable:
     def add_missing(self, rows: DataFrame) -> DataFrame:
         """Store one row for each key that has none yet, which reads only the stored keys."""
         if self._manifest is None:
-            return self._append(rows.dropDuplicates(self._keys))
+            return self._append(self._one_per_key(rows))
         with Scratch(self._spark) as scratch:
             keys = scratch.stage(rows.select(*self._keys).distinct())
             new = scratch.stage(keys.join(self.rows_of(keys), self._keys, "left_anti"))
-            missing = rows.dropDuplicates(self._keys).join(new, self._keys, "left_semi").select(*rows.columns)
-            return self._current() if new.isEmpty() else self._append(missing, replaced=new.limit(0))
+            if new.isEmpty():
+                return self._current()
+            missing = self._one_per_key(rows).join(new, self._keys).select(*rows.columns)
+            return self._append(missing, replaced=new.limit(0))
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        return Groups(rows, self._keys).apply(lambda part, _: part.dropDuplicates(self._keys), rows)
 
     def _current(self, wanted: Column | None = None) -> DataFrame:
         return _snapshot(self._spark, self._path, self._manifest, wanted)

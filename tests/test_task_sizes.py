@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fundlake import partitioning
 from fundlake.functions.arrow import arrow_map
-from fundlake.operators import releases
-from fundlake.plans import portfolios, publishing
+from fundlake.operators import pages, releases
+from fundlake.plans import panels, portfolios, publishing
 from fundlake.sinks.keyed import KeyedTable
 from fundlake.sinks.output import Output
 from tests import builders as b
@@ -154,3 +154,12 @@ def test_few_results_of_a_helper_are_alive_at_once(spark):
     numbers, alive = zip(*[row[0] for row in results])
     assert numbers == tuple(range(1000))
     assert max(alive) < 100
+
+
+def test_pages_and_their_cells_are_stored_by_small_tasks(spark, small_tasks, tables, written):
+    table = "<table><tr><th>Tipo<th>A" + "<tr><td>Bonos<td>1,5" * 20 + "</table>"
+    fetches = [b.fetch(n, b.visit(1, None), str(n // 2), b.page(table=table)) for n in range(2000)]
+    data_dir = tables(table_pages=fetches + fetches[:100])
+    assert_rows(panels.page_panel(spark, data_dir).groupBy("fetch_id").count(), [(n, 20) for n in range(1, 2000, 2)])
+    assert written["raw_pages"].share < 0.1 and written["page_panel"].share < 0.1
+    assert largest_task_share(pages.newest_pages(spark.read.parquet(f"{data_dir}/table_pages.parquet"))) < 0.1
